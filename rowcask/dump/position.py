@@ -1,0 +1,96 @@
+"""The place in the source's log from which a replica or a recovery must continue."""
+
+import re
+from collections.abc import Iterable, Mapping
+from datetime import datetime
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+
+from rowcask.functions.constants import text
+from rowcask.functions.ordinals import instant
+from rowcask.operators.changes import LOG_ORDER
+
+FILE_LABEL = "Master File:"
+OFFSET_LABEL = "Master Position:"
+
+# The lines of the position file, by the column of the server's log status that fills them.
+_POSITION_LINES = {
+    "file": FILE_LABEL + " {}",
+    "position": OFFSET_LABEL + "  {}",
+    "binlog_do_db": "Binlog Do DB:  {}",
+    "binlog_ignore_db": "Binlog Ignore DB:  {}",
+    "executed_gtid_set": "Executed Gtid Set:  {}",
+}
+
+# The lines of the replication file, by the column of the server's replica status that fills them.
+_REPLICATION_LINES = {
+    "connection_name": "Connection Name:  {}",
+    "relay_master_log_file": "  Relay Master Log File:  {}",
+    "master_host": "  Master Host:  {}",
+    "master_port": "  Master Port:  {}",
+    "exec_master_log_pos": "  Exec Master Log Pos:  {}",
+    "executed_gtid_set": "  Executed GTID Set:  {}",
+    "gtid_slave_pos": "  GTID Slave Pos:  {}",
+}
+
+
+class LogPosition(NamedTuple):
+    """A place in a change log. Positions are ordered by file name, then offset."""
+
+    log_file: str
+    log_pos: int
+
+    def reached(self) -> str:
+        """The condition that a change lies at or after this position; it can prune log files."""
+        file = text(self.log_file)
+        return f"(log_file > {file} OR (log_file = {file} AND log_pos >= {self.log_pos}))"
+
+
+def position_at(changes: DataFrame, moment: datetime) -> LogPosition | None:
+    """The first position, in log order, of a change made at or after ``moment``, if any."""
+    later = changes.where(f"changed_at >= {instant(moment)}")
+    (first,) = later.selectExpr(f"min(struct({', '.join(LOG_ORDER)}))").first()
+    return LogPosition(*first) if first else None
+
+
+def position_text(position: LogPosition | None) -> str:
+    """The position file for a known position; without one its values are left empty."""
+    log_file, log_pos = position or (None, None)
+    return log_status_text({"file": log_file, "position": log_pos})
+
+
+def log_status_text(status: Mapping[str, object]) -> str:
+    """The position file for a server's log status, whose column names are in lower case."""
+    return _status_lines({"binlog_do_db": None, "binlog_ignore_db": None, **status}, _POSITION_LINES)
+
+
+def replication_text(channels: Iterable[Mapping[str, object]]) -> str:
+    """The replication file: how far the server had followed each of its own sources."""
+    return "".join(
+        _status_lines({"connection_name": status.get("channel_name"), **status}, _REPLICATION_LINES)
+        for status in channels
+    )
+
+
+def parse_position(lines: Iterable[str]) -> LogPosition | None:
+    """The position in the lines of a position file, where the first line of each kind counts."""
+    lines = list(lines)
+    log_file = _first_value(lines, FILE_LABEL, "[^ ].*")
+    log_pos = _first_value(lines, OFFSET_LABEL, "0*[0-9]{1,18}")
+    return LogPosition(log_file, int(log_pos)) if log_file and log_pos else None
+
+
+def _status_lines(status: Mapping[str, object], lines: Mapping[str, str]) -> str:
+    shown = {name: "" if value is None else str(value) for name, value in status.items()}
+    return "".join(
+        line.format(shown[name].replace("\n", "")) + "\n"
+        for name, line in lines.items()
+        if name in shown
+    )
+
+
+def _first_value(lines: list[str], label: str, pattern: str) -> str | None:
+    line = next((line for line in lines if line.startswith(label)), "")
+    found = re.fullmatch(f"{label} +({pattern})", line)
+    return found[1] if found else None

@@ -1,0 +1,114 @@
+"""Small files and renames on whichever Hadoop file system holds a folder."""
+
+import json
+import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+
+def unique_name(purpose: str) -> str:
+    """A file or folder name that no other run will choose."""
+    return f"{purpose}-{uuid.uuid4().hex}"
+
+
+def exact_path(path: str) -> str:
+    """A path that Spark's readers take as it is, not as a glob pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+class Folder:
+    """A folder on HDFS, an object store or a local disk. Names are relative to it.
+
+    This is for bookkeeping files. Rows are always read and written by Spark jobs.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = str(root).rstrip("/")
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        configuration = spark._jsparkSession.sessionState().newHadoopConf()
+        self._file_system = self._new_path(self.root).getFileSystem(configuration)
+
+    def path(self, name: str = "") -> str:
+        """The full path of an entry."""
+        return f"{self.root}/{name}" if name else self.root
+
+    def absolute_path(self) -> str:
+        """The folder's path with its file system, which means the same in every application."""
+        return self._file_system.makeQualified(self._hadoop_path("")).toString()
+
+    def exists(self, name: str = "") -> bool:
+        """Whether the entry, or without a name the folder itself, exists."""
+        return self._file_system.exists(self._hadoop_path(name))
+
+    def names(self, name: str = "") -> list[str]:
+        """The sorted names in a subfolder, without the hidden ones that start with ``_`` or ``.``."""
+        if not self.exists(name):
+            return []
+        statuses = self._file_system.listStatus(self._hadoop_path(name))
+        found = (status.getPath().getName() for status in statuses)
+        return sorted(entry for entry in found if not entry.startswith(("_", ".")))
+
+    def make(self, name: str) -> None:
+        """Create a subfolder, and the folders above it, unless it exists."""
+        self._file_system.mkdirs(self._hadoop_path(name))
+
+    def read_bytes(self, name: str) -> bytes:
+        """The whole content of a file."""
+        stream = self._file_system.open(self._hadoop_path(name))
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Create a file. It appears under its name whole or not at all."""
+        pending = unique_name("_pending")
+        stream = self._file_system.create(self._hadoop_path(pending), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+        self.rename(pending, name)
+
+    def read_json(self, name: str) -> Any:
+        """The document in a JSON file."""
+        return json.loads(self.read_bytes(name))
+
+    def write_json(self, name: str, document: Any) -> None:
+        """Create a JSON file, whole or not at all."""
+        self.write_bytes(name, json.dumps(document, indent=1).encode())
+
+    def rename(self, old: str, new: str) -> None:
+        """Give an entry a name that is still free; nothing is ever overwritten."""
+        target = self._hadoop_path(new)
+        if self._file_system.exists(target):
+            raise FileExistsError(self.path(new))
+        if "/" in new:
+            self._file_system.mkdirs(target.getParent())
+        if not self._file_system.rename(self._hadoop_path(old), target):
+            raise OSError(f"cannot rename {self.path(old)} to {self.path(new)}")
+
+    @contextmanager
+    def staging(self) -> Iterator[str]:
+        """Name a new hidden subfolder, and remove it when the block has succeeded.
+
+        After a failure it stays, because a later run may still need what lies in it.
+        """
+        name = unique_name("_staging")
+        yield name
+        self._file_system.delete(self._hadoop_path(name), True)
+
+    def scratch(self) -> str:
+        """Make a new subfolder that is removed when the application ends, and return its path."""
+        name = unique_name("scratch")
+        self.make(name)
+        self._file_system.deleteOnExit(self._hadoop_path(name))
+        return self.path(name)
+
+    def _hadoop_path(self, name: str) -> Any:
+        return self._new_path(self.path(name))

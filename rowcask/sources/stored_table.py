@@ -1,0 +1,79 @@
+"""A Parquet table that is changed in one step, so that a stopped job leaves it readable.
+
+Rows are written to a new subfolder, a *part*. A small version file then lists the parts that make
+up the table, and readers follow the newest version file. Parts that it does not list are never
+read and never removed. There must be one writer at a time.
+"""
+
+from collections.abc import Mapping, Sequence
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from rowcask.sources.folder import Folder, exact_path, unique_name
+
+_VERSIONS = "versions"
+
+
+class StoredTable:
+    """The table at ``path``, which need not exist yet."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.folder = Folder(spark, path)
+
+    def exists(self) -> bool:
+        """Whether any version has been committed."""
+        return bool(self.folder.names(_VERSIONS))
+
+    def parts(self) -> list[str]:
+        """The subfolders that hold the current rows."""
+        return self._current().get("parts", [])
+
+    def properties(self) -> dict[str, Any]:
+        """What was recorded together with the current rows."""
+        return self._current().get("properties", {})
+
+    def read(self) -> DataFrame:
+        """The current rows. Later changes to the table do not affect the DataFrame."""
+        version = self._current()
+        if not version:
+            raise FileNotFoundError(f"there is no table at {self.folder.root}")
+        return self.read_parts(version["parts"], StructType.fromJson(version["columns"]))
+
+    def read_parts(self, parts: Sequence[str], columns: StructType) -> DataFrame:
+        """The given columns of the given parts, committed or not."""
+        paths = [exact_path(self.folder.path(part)) for part in parts]
+        return self.spark.read.schema(columns).parquet(*paths)
+
+    def replace(self, rows: DataFrame, properties: Mapping[str, Any] | None = None) -> DataFrame:
+        """Make ``rows``, which may be computed from this very table, its content; return that."""
+        parts = [self.write_part(rows)]
+        self.commit(parts, rows.schema, properties)
+        return self.read_parts(parts, rows.schema)
+
+    def write_part(self, rows: DataFrame) -> str:
+        """Write rows where no reader sees them before :meth:`commit`."""
+        part = unique_name("part")
+        rows.write.parquet(self.folder.path(part))
+        return part
+
+    def commit(
+        self, parts: Sequence[str], columns: StructType, properties: Mapping[str, Any] | None = None
+    ) -> None:
+        """Make exactly ``parts`` the table."""
+        number = max((int(name.removesuffix(".json")) for name in self._versions()), default=0) + 1
+        version = {
+            "parts": list(parts),
+            "columns": columns.jsonValue(),
+            "properties": dict(properties or {}),
+        }
+        self.folder.write_json(f"{_VERSIONS}/{number:010}.json", version)
+
+    def _versions(self) -> list[str]:
+        return self.folder.names(_VERSIONS)
+
+    def _current(self) -> dict[str, Any]:
+        versions = self._versions()
+        return self.folder.read_json(f"{_VERSIONS}/{versions[-1]}") if versions else {}

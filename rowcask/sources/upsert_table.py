@@ -1,0 +1,50 @@
+"""A stored table that keeps the newest version of each key, however versions arrive."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from rowcask.operators.keyed import latest_per_key
+from rowcask.sources.stored_table import StoredTable
+
+_PARTS_PER_MERGE = 8
+_LEVELS = "levels"
+
+
+class UpsertTable:
+    """Rows by ``key``, where the version that is greatest by ``order_by`` wins.
+
+    An upsert writes only its own rows, so its cost follows the batch and not the table; reading
+    picks the winners. An old or repeated version therefore changes nothing, which makes it safe to
+    replay a batch. Whenever eight parts of one level have piled up they are merged into one of the
+    next level, so the number of parts, and of times that a row is rewritten, grows logarithmically.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], order_by: Sequence[str]):
+        self._table = StoredTable(spark, path)
+        self._key = key
+        self._order_by = order_by
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Add versions of rows. Readers see all of them or none."""
+        parts = self._table.parts()
+        levels = self._table.properties().get(_LEVELS, [])
+        parts.append(self._table.write_part(self._winners(rows)))
+        levels.append(0)
+        while levels[-_PARTS_PER_MERGE:] == [levels[-1]] * _PARTS_PER_MERGE:
+            piled_up = self._table.read_parts(parts[-_PARTS_PER_MERGE:], rows.schema)
+            parts[-_PARTS_PER_MERGE:] = [self._table.write_part(self._winners(piled_up))]
+            levels[-_PARTS_PER_MERGE:] = [levels[-1] + 1]
+        self._table.commit(parts, rows.schema, {_LEVELS: levels})
+
+    def create_if_missing(self, like: DataFrame) -> None:
+        """Make the table readable, with the columns of ``like``, before any row has arrived."""
+        if not self._table.exists():
+            self._table.commit([], like.schema)
+
+    def read(self) -> DataFrame:
+        """The newest version of every key."""
+        return self._winners(self._table.read())
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, self._key, self._order_by).select(*rows.columns)

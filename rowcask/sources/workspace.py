@@ -1,0 +1,83 @@
+"""Intermediate results in the cluster's shared folder, where they outlive any executor."""
+
+import operator
+import tempfile
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from rowcask.errors import OptionError
+from rowcask.sources.folder import Folder, exact_path, unique_name
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+_CONCURRENT_CALLS = 16
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the cluster names in ``spark.checkpoint.dir``.
+
+    Only a local session may leave it unset, and then gets a temporary folder of its own.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise OptionError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="rowcask-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder, for output that has been given no other place."""
+    return f"{shared_folder(spark)}/{unique_name(purpose)}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once, into a table that lasts as long as the application, and read them back.
+
+    This cuts the lineage like ``checkpoint()``, and later jobs can also prune columns and plan
+    their joins from the true size.
+    """
+    spark = rows.sparkSession
+    path = Folder(spark, shared_folder(spark)).scratch()
+    rows.write.mode("append").parquet(path)
+    return spark.read.schema(rows.schema).parquet(exact_path(path))
+
+
+def observed(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, Observation]:
+    """Have the first job that runs ``rows`` compute the named aggregates on the way."""
+    observation = Observation()
+    columns = [F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()]
+    return rows.observe(observation, *columns), observation
+
+
+def materialize_observed(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+    """:func:`materialize`, which also returns the named aggregates without a second job."""
+    rows, observation = observed(rows, **aggregates)
+    return materialize(rows), observation.get
+
+
+def in_parallel[Item, Result](
+    spark: SparkSession, function: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Call ``function`` on each item from several threads, so that their Spark jobs overlap.
+
+    The threads inherit the caller's job group and scheduler pool. Results keep the items' order.
+    """
+    items = list(items)
+    if len(items) < 2:
+        return [function(item) for item in items]
+    with ThreadPoolExecutor(_CONCURRENT_CALLS) as pool:
+        calls = [pool.submit(inheritable_thread_target(spark)(function), item) for item in items]
+        return [call.result() for call in calls]
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run steps that do not depend on one another at the same time, and return their results."""
+    return in_parallel(spark, operator.call, steps)
