@@ -1 +1,32 @@
-"""Logical backup and restore of tables on Apache Spark."""
+"""Logical backup and restore of tables on Apache Spark.
+
+The names below cover dumping, verifying and restoring. The subpackages hold the rest.
+"""
+
+from rowcask.catalog.selection import TableSelection
+from rowcask.dump.folder import DumpFolder
+from rowcask.dump.job import DumpJob, run_dump
+from rowcask.dump.options import DumpOptions, KeylessPolicy
+from rowcask.dump.verify import verify_files
+from rowcask.restore.database import restore_dump
+from rowcask.sources.jdbc import Database
+from rowcask.sources.parquet import ParquetSource
+from rowcask.sources.server import ServerSource
+from rowcask.sources.stored_table import StoredTable
+
+__version__ = "0.1.0"
+
+__all__ = [
+    "Database",
+    "DumpFolder",
+    "DumpJob",
+    "DumpOptions",
+    "KeylessPolicy",
+    "ParquetSource",
+    "ServerSource",
+    "StoredTable",
+    "TableSelection",
+    "restore_dump",
+    "run_dump",
+    "verify_files",
+]

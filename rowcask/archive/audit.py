@@ -1,4 +1,4 @@
-"""What backups hold and where they are damaged, judged from their files alone."""
+"""What backups hold and where they are damaged, told from their files alone."""
 
 from pyspark.sql import DataFrame
 
@@ -81,10 +81,11 @@ def chunk_contents(archive: Archive) -> DataFrame:
         .distinct()
     )
     slices = Slices.sample(archive.lines, LINE_IDENTITY)
-    placed = with_nearest(facts, ["folder", "file_name"], ["line_no"], "header", "above", slices=slices)
+    file = ["folder", "file_name"]
+    placed = with_nearest(facts, file, ["line_no"], "header", "above", slices=slices)
     return aggregate(
         placed.selectExpr("*", "coalesce(header, above) AS chunk").where("chunk IS NOT NULL"),
-        ["folder", "file_name", "chunk.line_no AS line_no", "chunk.seq AS seq"],
+        [*file, "chunk.line_no AS line_no", "chunk.seq AS seq"],
         "count_if(is_tuple) AS n_tuples",
         "count_if(is_tuple AND NOT well_formed) AS n_malformed",
         "count_if(well_formed AND (key < chunk.lo OR key > chunk.hi)) AS n_outside",

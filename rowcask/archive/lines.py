@@ -5,7 +5,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from rowcask.dump.position import FILE_LABEL, OFFSET_LABEL, LogPosition, parse_position
-from rowcask.dump.reader import FILE_NAME, uncompressed_name
+from rowcask.dump.reader import UNCOMPRESSED_NAME
 from rowcask.functions import dump_format
 from rowcask.functions.constants import is_one_of, text
 from rowcask.operators.frames import aggregate, union_all
@@ -39,7 +39,7 @@ def read_backup_lines(spark: SparkSession, folders: Mapping[str, str]) -> DataFr
     pieces = union_all(
         spark.read.text(exact_path(path), lineSep="\n", pathGlobFilter="*.sql{,.gz}").selectExpr(
             f"{text(name)} AS folder",
-            f"{uncompressed_name(FILE_NAME)} AS file_name",
+            f"{UNCOMPRESSED_NAME} AS file_name",
             "_metadata.file_block_start AS split_start",
             "monotonically_increasing_id() AS read_order",
             "value AS line",
@@ -47,9 +47,9 @@ def read_backup_lines(spark: SparkSession, folders: Mapping[str, str]) -> DataFr
         for name, path in folders.items()
     )
     piece = ["folder", "file_name", "split_start"]
+    in_file = "OVER (PARTITION BY folder, file_name ORDER BY split_start)"
     offsets = aggregate(pieces, piece, "count(*) AS n_lines").selectExpr(
-        *piece,
-        "sum(n_lines) OVER (PARTITION BY folder, file_name ORDER BY split_start) - n_lines AS n_before",
+        *piece, f"sum(n_lines) {in_file} - n_lines AS n_before"
     )
     in_piece = f"row_number() OVER (PARTITION BY {', '.join(piece)} ORDER BY read_order)"
     return pieces.join(offsets, piece).selectExpr(

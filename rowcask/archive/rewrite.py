@@ -1,6 +1,6 @@
 """Turning a scattered and damaged backup into a clean dump, without the source."""
 
-from rowcask.archive.lines import small_files
+from rowcask.archive.lines import data_lines, small_files
 from rowcask.archive.tuples import Archive
 from rowcask.dump.folder import DumpFolder
 from rowcask.dump.job import DumpJob
@@ -15,7 +15,7 @@ QUARANTINE = "meta/quarantine"
 
 
 def rewrite(archive: Archive, folder: str, options: DumpOptions) -> DumpFolder:
-    """Write the known tables of one backup as a new dump, with one tuple per key, in key order.
+    """Write the known tables that one backup has as a new dump, with one tuple per key.
 
     Every tuple keeps its text, and the definitions and the log position are carried over as they
     are. The new dump has complete statements and a manifest, so it can be verified and restored
@@ -26,9 +26,10 @@ def rewrite(archive: Archive, folder: str, options: DumpOptions) -> DumpFolder:
     tuples_path = new_folder(spark, "valid-tuples")
     carried = [POSITION_FILE, REPLICATION_FILE, *(t + DEFINITION_ENDING for t in archive.tables)]
     quarantine = StoredTable(spark, f"{options.destination}/{QUARANTINE}")
-    attachments, *_ = side_by_side(
+    attachments, with_data, *_ = side_by_side(
         spark,
         lambda: small_files(archive.lines, folder, carried),
+        lambda: data_lines(backup.lines, archive.tables).select("table_name").distinct().collect(),
         lambda: backup.latest_tuples().write.parquet(tuples_path),
         lambda: quarantine.replace(backup.rejected_lines(list(archive.tables))),
     )
@@ -44,5 +45,6 @@ def rewrite(archive: Archive, folder: str, options: DumpOptions) -> DumpFolder:
             is_text=True,
         )
         for table, columns in archive.tables.items()
+        if (table,) in with_data or table + DEFINITION_ENDING in attachments
     ]
     return DumpJob(spark, Snapshot(tables, attachments), options).run()

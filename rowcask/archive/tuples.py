@@ -9,8 +9,8 @@ from pyspark.sql.types import StructType
 
 from rowcask.archive.lines import IS_TUPLE_LINE, LINE_IDENTITY, LINE_ORDER, data_lines, in_folder
 from rowcask.dump.reader import typed_rows
-from rowcask.functions.constants import text
-from rowcask.functions.parsing import FULL, Grammar
+from rowcask.functions.constants import is_one_of, text
+from rowcask.functions.parsing import FULL, Grammar, without_ends
 from rowcask.operators.frames import with_computed
 from rowcask.operators.keyed import latest_per_key
 
@@ -19,12 +19,13 @@ from rowcask.operators.keyed import latest_per_key
 class Archive:
     """Backup lines together with what is known about their tables.
 
-    Each tuple line is judged by itself, with no shuffle: a valid tuple counts even if its statement
-    broke off or its key lies outside its chunk, and no damaged line stops a job.
+    Each tuple line is checked by itself, with no shuffle: a valid tuple counts even if its
+    statement broke off or its key lies outside its chunk, and no damaged line stops a job.
 
     Attributes:
         lines: The backups' lines, at rest or as a stream.
-        tables: The columns of each known ``schema.table``. The first is its integer key.
+        tables: The columns of each known ``schema.table``. Whatever works per ``id`` needs the
+            first column to be the table's integer key, and declared as not nullable.
         grammar: The literals that the backups may hold.
     """
 
@@ -46,13 +47,13 @@ class Archive:
         """
         known = {name: self.tables[name] for name in tables or self.tables}
         lines = data_lines(self.lines.where(IS_TUPLE_LINE), tables)
-        tokens = f"IF({self.grammar.is_well_formed('line')}, {self.grammar.tokens('line')}, NULL)"
         arity = _per_table({name: str(len(columns)) for name, columns in known.items()})
         first_unfit = _per_table({name: self._first_unfit(c) for name, c in known.items()})
+        is_keyed = is_one_of("table_name", (name for name in known if not known[name][0].nullable))
         flaw = f"""CASE WHEN tokens IS NULL THEN 'syntax'
                         WHEN size(tokens) <> {arity} THEN 'arity'
-                        WHEN size(tokens) = {arity} AND get(tokens, 0) = 'NULL' THEN 'null_key' END"""
-        shaped = with_computed(lines, "tokens", tokens).selectExpr("*", f"{flaw} AS flaw")
+                        WHEN {is_keyed} AND get(tokens, 0) = 'NULL' THEN 'null_key' END AS flaw"""
+        shaped = with_computed(lines, "tokens", self.grammar.tokens("line")).selectExpr("*", flaw)
         typed = with_computed(shaped, "bad_position", f"IF(flaw IS NULL, {first_unfit}, NULL)")
         return typed.selectExpr(
             *LINE_IDENTITY,
@@ -71,7 +72,7 @@ class Archive:
         """Every valid line of some known tables, or all: its place, ``id`` and ``tuple_text``."""
         valid = self.checked_lines(tables or list(self.tables)).where("reason IS NULL")
         return valid.selectExpr(
-            *LINE_IDENTITY, "table_name", "id", "left(line, length(line) - 1) AS tuple_text"
+            *LINE_IDENTITY, "table_name", "id", f"{without_ends('line', 0, 1)} AS tuple_text"
         )
 
     def latest_tuples(self, tables: Sequence[str] | None = None) -> DataFrame:
@@ -84,10 +85,8 @@ class Archive:
         return typed_rows(self.backup(folder).latest_tuples([table]), self.tables[table])
 
     def _first_unfit(self, columns: StructType) -> str:
-        checks = " ".join(
-            f"WHEN NOT {self.grammar.fits(f'get(tokens, {index})', column.dataType)} THEN {index + 1}"
-            for index, column in enumerate(columns)
-        )
+        fits = (self.grammar.fits(f"get(tokens, {n})", c.dataType) for n, c in enumerate(columns))
+        checks = " ".join(f"WHEN NOT {fit} THEN {place}" for place, fit in enumerate(fits, start=1))
         return f"CASE {checks} END"
 
 

@@ -19,7 +19,7 @@ _IS_COUNTER_TABLE = "(table_schema = 'performance_schema')"
 
 @dataclass(frozen=True)
 class TableSelection:
-    """Whole ``databases`` and single ``tables``, or else ``all_databases``, which overrides both."""
+    """Whole ``databases`` and single ``tables``, or ``all_databases``, which overrides both."""
 
     databases: tuple[str, ...] = ()
     tables: tuple[tuple[str, str], ...] = ()

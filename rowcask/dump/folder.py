@@ -24,7 +24,7 @@ from rowcask.dump.layout import DataFile
 from rowcask.dump.position import LogPosition, parse_position
 from rowcask.dump.reader import read_statements, split_tuples
 from rowcask.errors import IncompleteDumpError
-from rowcask.functions.constants import constant_array
+from rowcask.functions.constants import constant_array, text
 from rowcask.functions.dump_format import GZIP_ENDING, POSITION_FILE
 from rowcask.operators.frames import listed_rows
 from rowcask.sources.folder import Folder
@@ -50,12 +50,13 @@ class Commit(NamedTuple):
 
     Attributes:
         run_no: Which run of the job wrote them, from 1.
-        staged: For each file's final name, where in the folder it was written.
+        staged: For each file's final name, where in the folder it was written. This is None for a
+            hash bucket of a keyless table into which no row has fallen.
         n_not_finite: How many of their values were NaN or infinite and became null.
     """
 
     run_no: int
-    staged: Mapping[str, str]
+    staged: Mapping[str, str | None]
     n_not_finite: int
 
 
@@ -113,6 +114,17 @@ class DumpFolder:
         """How many source values had no SQL literal and have been written as null."""
         return sum(commit.n_not_finite for commit in self.commits())
 
+    @cached_property
+    def data_files(self) -> dict[str, list[str]]:
+        """The names of the data files of a complete dump, by ``schema.table``."""
+        self.require_complete()
+        staged = {name: path for commit in self.commits() for name, path in commit.staged.items()}
+        names = {table.stem: [] for table in self.tables}
+        for file in self.description.files:
+            if staged[file.name]:
+                names[self.tables[file.table_no].stem].append(file.name)
+        return names
+
     def runs(self) -> DataFrame:
         """For each finished ``file_name``, the ``run_no`` that wrote it."""
         files = [
@@ -123,7 +135,7 @@ class DumpFolder:
         return listed_rows(self.spark, files, "file_name string, run_no int")
 
     def manifest(self) -> DataFrame:
-        """One row per chunk of a complete dump; see :func:`rowcask.dump.manifest.write_manifest`."""
+        """One row per chunk of a complete dump; see :mod:`rowcask.dump.manifest`."""
         self.require_complete()
         return self.manifest_table.read()
 
@@ -134,9 +146,10 @@ class DumpFolder:
         statements = read_statements(self.spark, self.folder.root)
         return statements.selectExpr(f"{by_stem}[stem] AS table_name", "*")
 
-    def tuples(self) -> DataFrame:
-        """Like :meth:`statements`, with one row and its ``tuple_text`` for each written tuple."""
-        return split_tuples(self.statements())
+    def tuples(self, table: TableSnapshot | None = None) -> DataFrame:
+        """Like :meth:`statements`, with the ``tuple_text`` of each tuple of one table or of all."""
+        wanted = f"stem = {text(table.stem)}" if table else "true"
+        return split_tuples(self.statements().where(wanted))
 
     def position(self) -> LogPosition | None:
         """The log position that was recorded beside the data, if any."""

@@ -8,19 +8,18 @@ from itertools import batched
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowcask.dump.dry_run import summarise_tables
 from rowcask.dump.folder import Commit, Description, DumpFolder
 from rowcask.dump.layout import TABLES_PER_JOB, DataFile, commit_groups, lay_out
 from rowcask.dump.manifest import write_manifest
 from rowcask.dump.options import DumpOptions, KeylessPolicy
 from rowcask.dump.writer import write_data_files
-from rowcask.errors import IntegrityError, KeylessTableError, OptionError
-from rowcask.functions.constants import pick
-from rowcask.functions.ddl import create_table_sql, definition_template
+from rowcask.errors import KeylessTableError, OptionError
+from rowcask.functions.ddl import definition_template
 from rowcask.functions.dump_format import DEFINITION_ENDING, GZIP_ENDING
 from rowcask.functions.literals import tuple_text
-from rowcask.functions.names import quote_name, quoted_name
-from rowcask.operators.frames import aggregate, union_all
-from rowcask.plans.chunks import count_chunks, plan_tables
+from rowcask.functions.names import quote_name
+from rowcask.plans.chunks import plan_tables
 from rowcask.sources.snapshot import Snapshot, Source, TableSnapshot
 from rowcask.sources.workspace import in_parallel, side_by_side
 
@@ -45,13 +44,13 @@ def run_dump(
         execute: Write the dump. This is the default unless ``dry_run`` is set.
 
     Returns:
-        The manifest, with one row per chunk. For a dry run, one row per table: ``table_schema``,
-        ``table_name``, ``chunk_key``, ``n_rows``, ``n_chunks`` and a ``summary`` line.
+        The manifest, with one row per chunk. For a dry run, one row per table; see
+        :func:`rowcask.dump.dry_run.summarise_tables`.
     """
     if dry_run == (not dry_run if execute is None else execute):
         raise OptionError("choose either a dry run or to execute the dump")
     if dry_run:
-        return _count_chunks(spark, _take_snapshot(source, options).tables, options.chunk_size)
+        return summarise_tables(spark, _take_snapshot(source, options).tables, options.chunk_size)
     return DumpJob(spark, source, options).run().manifest()
 
 
@@ -133,7 +132,8 @@ class DumpJob:
         if changed := [name for name in given if given[name] != stored[name]]:
             raise OptionError(f"the dump was started with other options: {', '.join(changed)}")
         unfinished = {file.table_no for file in self.pending_files()}
-        in_parallel(self.spark, lambda n: self.dump.tables[n].check_unchanged(self.spark), unfinished)
+        tables = [self.dump.tables[table_no] for table_no in unfinished]
+        in_parallel(self.spark, lambda table: table.check_unchanged(self.spark), tables)
 
     def _write_group(self, files: Sequence[DataFile], run_no: int) -> None:
         folder = self.dump.folder
@@ -141,13 +141,13 @@ class DumpJob:
             n_not_finite = write_data_files(
                 self.spark, self.dump.tables, files, self.options, folder.path(staging)
             )
-            staged = {}
-            for number, file in enumerate(files):
+
+            def locate(number: int) -> tuple[str, str | None]:
                 subfolder = f"{staging}/file_no={number}"
-                written = folder.names(subfolder)
-                if len(written) != 1:
-                    raise IntegrityError(f"{len(written)} files were written for {file.name}")
-                staged[file.name] = f"{subfolder}/{written[0]}"
+                (written,) = folder.names(subfolder) or [None]
+                return files[number].name, written and f"{subfolder}/{written}"
+
+            staged = dict(in_parallel(self.spark, locate, range(len(files))))
             commit = Commit(run_no, staged, n_not_finite)
             self.dump.record_commit(commit)
             self._publish(commit)
@@ -159,7 +159,7 @@ class DumpJob:
         in_parallel(
             self.spark,
             lambda name: self.dump.folder.rename(commit.staged[name], name),
-            [name for name in commit.staged if name not in present],
+            [name for name, staged in commit.staged.items() if staged and name not in present],
         )
 
     def _write_text_files(self) -> None:
@@ -168,7 +168,7 @@ class DumpJob:
             table.stem + DEFINITION_ENDING: template.format(
                 schema=quote_name(table.schema),
                 table=quote_name(table.name),
-                create_sql=table.create_sql or create_table_sql(table.name, table.columns, table.key),
+                create_sql=table.definition(),
             )
             for table in self.dump.tables
         }
@@ -199,25 +199,3 @@ def _take_snapshot(source: Source, options: DumpOptions) -> Snapshot:
         except TypeError as error:
             raise OptionError(f"{table.quoted_name} cannot be dumped: {error}") from error
     return snapshot
-
-
-def _count_chunks(
-    spark: SparkSession, tables: Sequence[TableSnapshot], chunk_size: int
-) -> DataFrame:
-    """A dry run needs only row counts, which Parquet has in its footers: no key is sorted."""
-    marks = [table.rows(spark).selectExpr(f"{n}L AS id", "1 AS n") for n, table in enumerate(tables)]
-    marks.append(spark.range(len(tables), numPartitions=1).selectExpr("id", "0 AS n"))
-    labels = [{"table_schema": t.schema, "table_name": t.name, "chunk_key": t.key} for t in tables]
-    label = pick(labels, "struct<table_schema: string, table_name: string, chunk_key: string>", "id")
-    n_chunks = count_chunks("n_rows", "label.chunk_key IS NOT NULL", chunk_size)
-    name = quoted_name("label.table_schema", "label.table_name")
-    return (
-        aggregate(union_all(marks), ["id"], "sum(n) AS n_rows")
-        .selectExpr(f"{label} AS label", "n_rows")
-        .selectExpr(
-            "label.*",
-            "n_rows",
-            f"{n_chunks} AS n_chunks",
-            f"concat('   ', {n_chunks}, ' -> ', {name}) AS summary",
-        )
-    )

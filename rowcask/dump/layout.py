@@ -52,7 +52,8 @@ def lay_out(
         IntegrityError: A table's key is null somewhere, or repeats across a chunk border.
     """
     sizes = _table_sizes(plan, tables)
-    n_files = _files_per_table(sizes, tables, options, plan)
+    cores = plan.sparkSession.sparkContext.defaultParallelism
+    n_files = _files_per_table(sizes, tables, options, cores)
     strides = [
         math.ceil(sizes[number].n_chunks / n_files[number]) if number in sizes else 1
         for number in range(len(tables))
@@ -70,7 +71,8 @@ def lay_out(
             heads = [(chunk.seq, chunk.lo, chunk.min_key) for chunk in chunks]
         ends = [start for _, _, start in heads[1:]] + [None]
         for number, (head, end) in enumerate(zip(heads, ends, strict=True)):
-            files.append(DataFile(table_no, data_file_name(table.stem, number) + ending, *head, end))
+            name = data_file_name(table.stem, number) + ending
+            files.append(DataFile(table_no, name, *head, end))
     return files
 
 
@@ -98,6 +100,11 @@ def commit_groups(
         yield group
 
 
+def bad_key_error(table: TableSnapshot) -> IntegrityError:
+    """The error for a table whose declared key has turned out to be none."""
+    return IntegrityError(f"the key {table.key} of {table.quoted_name} is null or repeats")
+
+
 def _table_sizes(plan: DataFrame, tables: Sequence[TableSnapshot]) -> dict[int, Row]:
     sizes = aggregate(
         plan,
@@ -108,24 +115,21 @@ def _table_sizes(plan: DataFrame, tables: Sequence[TableSnapshot]) -> dict[int,
     ).collect()
     for size in sizes:
         if size.n_unbounded:
-            table = tables[size.table_no]
-            raise IntegrityError(f"the key {table.key} of {table.quoted_name} is null or repeats")
+            raise bad_key_error(tables[size.table_no])
     return {size.table_no: size for size in sizes}
 
 
 def _files_per_table(
-    sizes: dict[int, Row], tables: Sequence[TableSnapshot], options: DumpOptions, plan: DataFrame
+    sizes: dict[int, Row], tables: Sequence[TableSnapshot], options: DumpOptions, cores: int
 ) -> dict[int, int]:
     """Enough files to keep each of a bearable size, and to give a small dump work for all cores."""
-    cores = max(2, plan.sparkSession.sparkContext.defaultParallelism)
     all_rows = sum(size.n_rows for size in sizes.values())
     n_files = {}
     for table_no, size in sizes.items():
-        n_bytes = sum(file.n_bytes for file in tables[table_no].files)
         wanted = max(
-            n_bytes / options.source_bytes_per_file,
+            tables[table_no].n_bytes / options.source_bytes_per_file,
             size.n_rows / _MAX_ROWS_PER_FILE,
-            cores * size.n_rows / all_rows,
+            max(2, cores) * size.n_rows / all_rows,
         )
         n_files[table_no] = math.ceil(min(wanted, size.n_rows / options.chunk_size, MAX_SLICES))
     return n_files

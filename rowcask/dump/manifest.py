@@ -2,20 +2,23 @@
 
 from pyspark.sql import DataFrame
 
+from rowcask.dump.digests import DIGEST_PARTS, DIGEST_TUPLES
 from rowcask.dump.folder import DumpFolder
-from rowcask.dump.reader import TUPLE_DIGESTS, read_statements, split_tuples
+from rowcask.dump.reader import read_statements, split_tuples
 from rowcask.errors import IntegrityError
 from rowcask.functions.constants import pick
 from rowcask.operators.frames import aggregate
 from rowcask.sources.workspace import observed
 
+_FROM_PLAN = ("table_no", "kind", "lo", "hi", "min_key", "max_key", "planned_rows")
+
 
 def write_manifest(dump: DumpFolder) -> None:
     """Read the data files back, hold them against the plan and store the result.
 
-    The manifest has one row per chunk: ``table_schema``, ``table_name``, ``stem``, ``chunk_key``
-    and ``seq``; from the plan ``kind``, ``lo``, ``hi``, ``min_key`` and ``max_key``; from the files
-    ``n_rows``, ``n_bytes``, ``checksum`` (the sum of the tuples' CRC-32) and ``fingerprint``.
+    The manifest has one row per chunk: ``table_schema``, ``table_name``, ``chunk_key``, ``stem``
+    and ``seq``; from the plan ``kind``, ``lo``, ``hi``, ``min_key`` and ``max_key``; and from the
+    files the figures of :mod:`rowcask.dump.digests`.
 
     Raises:
         IntegrityError: The files do not hold the planned number of rows for every chunk.
@@ -23,29 +26,30 @@ def write_manifest(dump: DumpFolder) -> None:
     chunks, seen = observed(
         _planned_and_found(dump), n_wrong="count_if(NOT n_rows <=> planned_rows)"
     )
-    manifest = chunks.drop("planned_rows")
+    manifest = chunks.drop("table_no", "planned_rows")
     part = dump.manifest_table.write_part(manifest)
-    if n_wrong := seen.get.get("n_wrong"):
+    if n_wrong := seen.get["n_wrong"]:
         raise IntegrityError(f"{n_wrong} chunks in {dump.folder.root} differ from the plan")
     dump.manifest_table.commit([part], manifest.schema)
 
 
 def _planned_and_found(dump: DumpFolder) -> DataFrame:
-    labels = {"table_schema": "schema", "table_name": "name", "stem": "stem", "chunk_key": "key"}
-    planned = dump.plan_table.read().selectExpr(
-        *(
-            f"{pick([getattr(t, field) for t in dump.tables], 'string', 'table_no')} AS {column}"
-            for column, field in labels.items()
-        ),
-        "seq",
-        "kind",
-        "lo",
-        "hi",
-        "min_key",
-        "max_key",
-        "n_rows AS planned_rows",
-    )
+    def of_table(attribute: str) -> str:
+        return pick([getattr(table, attribute) for table in dump.tables], "string", "table_no")
+
+    plan = dump.plan_table.read().withColumnRenamed("n_rows", "planned_rows")
+    planned = plan.selectExpr("*", f"{of_table('stem')} AS stem")
     tuples = split_tuples(read_statements(dump.spark, dump.folder.root))
-    sums = (f"sum({digest}) AS {name}" for name, digest in TUPLE_DIGESTS.items())
-    found = aggregate(tuples, ["stem", "seq"], *sums)
-    return planned.join(found, ["stem", "seq"], "full").select(*planned.columns, *TUPLE_DIGESTS)
+    found = aggregate(tuples, ["file_name", "stem", "seq"], *DIGEST_TUPLES)
+    chunks = aggregate(
+        planned.unionByName(found, allowMissingColumns=True),
+        ["stem", "seq"],
+        *(f"max({name}) AS {name}" for name in _FROM_PLAN),
+        *DIGEST_PARTS,
+    )
+    return chunks.selectExpr(
+        f"{of_table('schema')} AS table_schema",
+        f"{of_table('name')} AS table_name",
+        f"{of_table('key')} AS chunk_key",
+        "*",
+    )

@@ -21,7 +21,7 @@ def cut_by_bytes(rows: DataFrame, max_bytes: int, max_rows: int) -> DataFrame:
         max_rows: The row limit.
 
     Returns:
-        The rows with ``stmt``, counted from 0 in each chunk, and the flags ``opens`` and ``closes``.
+        The rows with ``stmt``, from 0 in each chunk, and the flags ``opens`` and ``closes``.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -62,7 +62,8 @@ def position_text(position: LogPosition | None) -> str:
 
 def log_status_text(status: Mapping[str, object]) -> str:
     """The position file for a server's log status, whose column names are in lower case."""
-    return _status_lines({"binlog_do_db": None, "binlog_ignore_db": None, **status}, _POSITION_LINES)
+    no_filters = {"binlog_do_db": None, "binlog_ignore_db": None}
+    return _status_lines({**no_filters, **status}, _POSITION_LINES)
 
 
 def replication_text(channels: Iterable[Mapping[str, object]]) -> str:

@@ -12,42 +12,24 @@ from pyspark.sql.types import StructType
 
 from rowcask.functions import dump_format
 from rowcask.functions.constants import text
-from rowcask.functions.parsing import FULL, typed_columns
+from rowcask.functions.parsing import tuple_tokens, typed_columns, without_ends
 from rowcask.operators.frames import with_computed
 from rowcask.sources.folder import exact_path
 
 # Spark reports file names in URI form, in which a plus sign stands for itself.
 FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
-
-# What the manifest records of a chunk's tuples, and what each tuple adds to it. The CRC-32 can be
-# checked with any tool. But it is linear, so like changes to two rows may cancel in its sum; the
-# fingerprint has no such weakness. Both are summed as decimals, which no table can overflow.
-TUPLE_DIGESTS = {
-    "n_rows": "1",
-    "n_bytes": "octet_length(tuple_text)",
-    "checksum": "CAST(crc32(tuple_text) AS decimal(18, 0))",
-    "fingerprint": "CAST(shiftrightunsigned(xxhash64(tuple_text), 24) AS decimal(18, 0))",
-}
-
-
-def _first_value(tuple_text: str) -> str:
-    return f"bigint(btrim(substring_index({tuple_text}, ',', 1), '();'))"
-
+UNCOMPRESSED_NAME = f"regexp_replace({FILE_NAME}, {text(r'\.gz\z')}, '')"
 
 # For tables whose first column is their integer key: a tuple's key, and what a statement holds.
-TUPLE_KEY = _first_value("tuple_text")
+_FIRST_VALUE = text(r"(?md)^\((-?[0-9]+)")
+TUPLE_KEY = f"bigint(regexp_extract(tuple_text, {_FIRST_VALUE}))"
 STATEMENT_FIGURES = (
     "bigint(octet_length(statement) - octet_length(replace(statement, '\\n'))) AS n_rows",
-    _first_value("substring_index(substring_index(statement, '\\n', 2), '\\n', -1)") + " AS first_key",
-    _first_value("substring_index(statement, '\\n', -1)") + " AS last_key",
+    f"bigint(regexp_extract(substring_index(statement, '\\n', 2), {_FIRST_VALUE})) AS first_key",
+    f"bigint(regexp_extract(substring_index(statement, '\\n', -1), {_FIRST_VALUE})) AS last_key",
 )
 
 
-def uncompressed_name(file_name: str) -> str:
-    """The expression for a file's name without the ending that compression has added."""
-    return f"regexp_replace({file_name}, {text(r'\.gz\z')}, '')"
-
-
 def read_records(spark: SparkSession, folder: str, **reader_options: str) -> DataFrame:
     """The text between the statement ends of a folder's plain and gzip data files.
 
@@ -58,10 +40,9 @@ def read_records(spark: SparkSession, folder: str, **reader_options: str) -> Dat
     records = spark.read.options(**reader_options).text(
         exact_path(folder), lineSep=dump_format.STATEMENT_END, pathGlobFilter="*[0-9].sql{,.gz}"
     )
-    plain_name = uncompressed_name(FILE_NAME)
-    return records.where(dump_format.is_data_file(plain_name)).selectExpr(
+    return records.where(dump_format.is_data_file(UNCOMPRESSED_NAME)).selectExpr(
         f"{FILE_NAME} AS file_name",
-        f"{dump_format.data_file_table(plain_name)} AS stem",
+        f"{dump_format.data_file_table(UNCOMPRESSED_NAME)} AS stem",
         "_metadata.file_block_start AS split_start",
         "value AS record",
     )
@@ -73,6 +54,7 @@ def read_statements(spark: SparkSession, folder: str) -> DataFrame:
     The text of a statement runs from its first word up to and including its semicolon.
     """
     comment = "substring_index(record, '\\n', 1)"
+    below_comment = without_ends("record", f"octet_length({comment}) + 1", 0)
     return (
         read_records(spark, folder)
         .where("startswith(record, '-- ')")
@@ -81,16 +63,16 @@ def read_statements(spark: SparkSession, folder: str) -> DataFrame:
             "stem",
             f"{dump_format.labelled_seq(comment)} AS seq",
             f"{dump_format.labelled_stmt(comment)} AS stmt",
-            f"concat(string(substring(binary(record), octet_length({comment}) + 2)), ';') "
-            "AS statement",
+            f"concat({below_comment}, ';') AS statement",
         )
     )
 
 
-def split_tuples(statements: DataFrame, column: str = "statement") -> DataFrame:
-    """Replace a column of statements by ``tuple_text``, with one row for each of their tuples."""
-    kept = [name for name in statements.columns if name != column]
-    return tuple_lines(statements.selectExpr(*kept, f"explode(split({column}, '\\n')) AS value"), kept)
+def split_tuples(statements: DataFrame) -> DataFrame:
+    """Replace the column ``statement`` by ``tuple_text``, with one row for each of its tuples."""
+    kept = [name for name in statements.columns if name != "statement"]
+    lines = statements.selectExpr(*kept, "explode(split(statement, '\\n')) AS value")
+    return tuple_lines(lines, kept)
 
 
 def read_tuple_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -98,16 +80,16 @@ def read_tuple_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return tuple_lines(spark.read.text([exact_path(path) for path in paths], lineSep="\n"))
 
 
+def tuple_lines(lines: DataFrame, kept: Sequence[str] = ()) -> DataFrame:
+    """The tuples among the lines in ``value``, as ``tuple_text`` without the final separator."""
+    tuple_text = f"{without_ends('value', 0, 1)} AS tuple_text"
+    return lines.where("startswith(value, '(')").selectExpr(*kept, tuple_text)
+
+
 def typed_rows(tuples: DataFrame, columns: StructType, *more: str) -> DataFrame:
     """Parse the well-formed tuples in ``tuple_text`` into the given columns.
 
     ``more`` are further expressions to select; they may use ``tokens``, the tuple's literals.
     """
-    tokenized = with_computed(tuples, "tokens", FULL.tokens("tuple_text"))
+    tokenized = with_computed(tuples, "tokens", tuple_tokens("tuple_text", columns))
     return tokenized.selectExpr(*typed_columns("tokens", columns), *more)
-
-
-def tuple_lines(lines: DataFrame, kept: Sequence[str] = ()) -> DataFrame:
-    """The tuples among the lines in ``value``, as ``tuple_text`` without the final separator."""
-    tuple_text = "trim(TRAILING ',;' FROM value) AS tuple_text"
-    return lines.where("startswith(value, '(')").selectExpr(*kept, tuple_text)

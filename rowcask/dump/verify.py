@@ -1,8 +1,9 @@
 """Checking data files against a manifest, without the source."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from rowcask.dump.reader import TUPLE_DIGESTS, read_records, split_tuples
+from rowcask.dump.digests import DIGEST_PARTS, DIGEST_TUPLES, OF_PARTS
+from rowcask.dump.reader import read_records, split_tuples
 from rowcask.functions.constants import text
 from rowcask.functions.dump_format import labelled_seq
 from rowcask.operators.frames import aggregate
@@ -19,44 +20,45 @@ def verify_files(manifest: DataFrame, folder: str) -> DataFrame:
         ``ok``, ``count`` if the numbers differ, ``content`` if only the checksums do, or
         ``unlisted`` for tuples of a chunk that the manifest does not have.
     """
-    digests = ", ".join(TUPLE_DIGESTS)
-    expected = manifest.selectExpr("stem", "seq", f"struct({digests}) AS expected")
+    expected = manifest.selectExpr("stem", "seq", f"struct({', '.join(OF_PARTS)}) AS expected")
     found = aggregate(
-        _statement_digests(manifest, folder),
+        _statement_digests(manifest.sparkSession, folder),
         ["stem", "seq"],
-        f"struct({', '.join(f'sum({name}) AS {name}' for name in TUPLE_DIGESTS)}) AS found",
+        f"struct({', '.join(DIGEST_PARTS)}) AS found",
     )
-    same_content = " AND ".join(f"expected.{name} = found.{name}" for name in TUPLE_DIGESTS)
-    return expected.join(found.where("found.n_rows > 0"), ["stem", "seq"], "full").selectExpr(
+    return expected.join(found, ["stem", "seq"], "full").selectExpr(
         "stem",
         "seq",
         "coalesce(expected.n_rows, 0) AS expected_rows",
         "coalesce(found.n_rows, 0) AS found_rows",
-        f"""CASE WHEN expected IS NULL THEN 'unlisted'
-                 WHEN NOT expected.n_rows <=> found.n_rows THEN 'count'
-                 WHEN {same_content} THEN 'ok'
-                 ELSE 'content' END AS status""",
+        """CASE WHEN expected IS NULL THEN 'unlisted'
+                WHEN expected = found THEN 'ok'
+                WHEN expected.n_rows = found.n_rows THEN 'content'
+                ELSE 'count' END AS status""",
     )
 
 
-def _statement_digests(manifest: DataFrame, folder: str) -> DataFrame:
-    """The sums of each run of tuples, with the chunk of the nearest comment above it.
+def _statement_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """The digests of each run of tuples, with the chunk of the nearest comment above it.
 
     Damage can remove the semicolon between two statements or put one in the middle of another.
     So records are also cut at comments, and a piece without a comment inherits the one before.
     """
-    records = read_records(manifest.sparkSession, folder, ignoreCorruptFiles="true")
-    pieces = records.selectExpr(
-        "file_name", "stem", "split_start", f"explode(split(record, {text(r'\n(?=-- )')})) AS piece"
-    ).selectExpr(
-        "*",
-        "monotonically_increasing_id() AS piece_no",
-        f"{labelled_seq('piece')} AS own_seq",
+    piece = f"explode(split(concat(record, ';'), {text(r'\n(?=-- )')})) AS statement"
+    first_line = "substring_index(statement, '\\n', 1)"
+    pieces = (
+        read_records(spark, folder, ignoreCorruptFiles="true")
+        .selectExpr("file_name", "stem", "split_start", piece)
+        .selectExpr(
+            "*",
+            "monotonically_increasing_id() AS piece_no",
+            f"{labelled_seq(first_line)} AS own_seq",
+        )
     )
     digests = aggregate(
-        split_tuples(pieces, "piece"),
+        split_tuples(pieces),
         ["file_name", "stem", "split_start", "piece_no", "own_seq"],
-        *(f"sum({digest}) AS {name}" for name, digest in TUPLE_DIGESTS.items()),
+        *DIGEST_TUPLES,
     )
     in_file = "OVER (PARTITION BY file_name ORDER BY split_start, piece_no)"
     return digests.selectExpr("*", f"last(own_seq, true) {in_file} AS seq")

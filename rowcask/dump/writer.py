@@ -10,7 +10,7 @@ from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowcask.dump.layout import DataFile
+from rowcask.dump.layout import DataFile, bad_key_error
 from rowcask.dump.options import DumpOptions
 from rowcask.dump.packing import cut_by_bytes
 from rowcask.functions import dump_format
@@ -49,6 +49,9 @@ def write_data_files(
 
     Returns:
         How many values were NaN or infinite and have been written as null.
+
+    Raises:
+        IntegrityError: A key occurs twice.
     """
     tuples = union_all(
         _rendered_rows(spark, table_no, tables[table_no], list(own_files))
@@ -59,12 +62,14 @@ def write_data_files(
     routed = routes.assign(tuples, "file_no").repartitionById(len(files), "file_no")
 
     lines = _lines(routed, _FileConstants(tables, files, options), options)
-    lines, seen = observed(lines, n_not_finite="sum(n_not_finite)")
+    lines, seen = observed(lines, n_not_finite="sum(n_not_finite)", ambiguous="min(ambiguous)")
     writer = lines.sortWithinPartitions("file_no", "key").select("file_no", "line").write
     if options.compress:
         level = _GZIP_LEVELS[options.compression_level - 1]
         writer = writer.option("compression", "gzip").option("zlib.compress.level", level)
     writer.partitionBy("file_no").text(path)
+    if (file_no := seen.get["ambiguous"]) is not None:
+        raise bad_key_error(tables[files[file_no].table_no])
     return seen.get["n_not_finite"] or 0
 
 
@@ -92,7 +97,7 @@ class _FileConstants:
 def _rendered_rows(
     spark: SparkSession, table_no: int, table: TableSnapshot, files: Sequence[DataFile]
 ) -> DataFrame:
-    """The tuples that belong in ``files``, with a ``key`` to sort by and a ``route`` to the file."""
+    """The tuples of ``files``, with a ``key`` to sort by and a ``route`` to their file."""
     rows = table.rows(spark)
     if table.key is None:
         # The input partition is hashed too, so that many copies of one row do not share a file.
@@ -123,7 +128,7 @@ def _lines(tuples: DataFrame, file: _FileConstants, options: DumpOptions) -> Dat
         "tuple",
         "n_not_finite",
         f"{file.first_rank} + row_number() {_IN_FILE} - 1 AS rank",
-        f"coalesce(lag(key) {_IN_FILE} + 1, {file.lo}) AS lo",
+        f"lag(key) {_IN_FILE} AS previous_key",
         f"lead(key) {_IN_FILE} IS NULL AS ends_file",
         f"lead(key, {size}) {_IN_FILE} AS first_chunk_hi",
         f"lead(key, {size - 1}) {_IN_FILE} AS later_chunk_hi",
@@ -134,26 +139,28 @@ def _lines(tuples: DataFrame, file: _FileConstants, options: DumpOptions) -> Dat
         f"ends_file OR {fills_chunk('rank', size)} AS ends_chunk",
     )
 
+    lo = f"coalesce(previous_key + 1, {file.lo})"
     hi = "IF(seq = 0, first_chunk_hi, later_chunk_hi)"
     comment = f"""coalesce(
         {file.single_header},
         IF(position = 0,
-           {dump_format.range_header("seq", "lo", hi)},
+           {dump_format.range_header("seq", lo, hi)},
            {dump_format.statement_label("seq", "stmt")}))"""
     opening = f"""concat(
         IF(rank = {file.first_rank}, {text(dump_format.DATA_FILE_SETTINGS)}, ''),
         IF(position = 0, {file.use}, ''),
         {comment},
         {file.insert})"""
-    return _cut_into_statements(placed, file, options).selectExpr(
+    return _with_statements(placed, file, options).selectExpr(
         "file_no",
         "key",
         "n_not_finite",
+        "IF(key = previous_key, file_no, NULL) AS ambiguous",
         f"concat(IF(opens, {opening}, ''), tuple, IF(closes, ';', ',')) AS line",
     )
 
 
-def _cut_into_statements(placed: DataFrame, file: _FileConstants, options: DumpOptions) -> DataFrame:
+def _with_statements(placed: DataFrame, file: _FileConstants, options: DumpOptions) -> DataFrame:
     """Add each row's ``stmt`` within its chunk, and whether it ``opens`` and ``closes`` that."""
     max_rows = options.rows_per_statement
     if options.max_statement_bytes is not None:

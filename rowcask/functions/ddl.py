@@ -71,8 +71,18 @@ def definition_template(use_database: bool, add_drop_table: bool) -> str:
 
 def defined_columns(definition: str) -> T.StructType:
     """The columns of one ``CREATE TABLE`` text, with Spark types wide enough for their values."""
-    found = filter(None, map(_COLUMN_WITH_SIZE.match, definition.split("\n")))
-    return T.StructType([_defined_column(*line.groups(default="")) for line in found])
+    key = defined_primary_key(definition)
+    columns = T.StructType()
+    for line in filter(None, map(_COLUMN_WITH_SIZE.match, definition.split("\n"))):
+        name = line[1].replace("``", "`")
+        columns.add(name, _spark_type(*line.groups(default="")[1:]), nullable=name not in key)
+    return columns
+
+
+def defined_primary_key(definition: str) -> list[str]:
+    """The columns of the primary key of one ``CREATE TABLE`` text; none if it has no such key."""
+    line = next((line for line in definition.split("\n") if line.startswith("  PRIMARY KEY")), "")
+    return [name.replace("``", "`") for name in re.findall(QUOTED_NAME, line)]
 
 
 def is_column_line(line: str) -> str:
@@ -119,10 +129,8 @@ def _column_definition(column: T.StructField, is_key: bool) -> str:
     return f"  {quote_name(column.name)} {declared}"
 
 
-def _defined_column(name: str, kind: str, size: str, scale: str, unsigned: str) -> T.StructField:
+def _spark_type(kind: str, size: str, scale: str, unsigned: str) -> T.DataType:
     kind = kind.lower()
     if kind == "decimal":
-        data_type = T.DecimalType(min(int(size or 10), 38), int(scale or 0))
-    else:
-        data_type = _SPARK_TYPES.get(kind + unsigned) or _SPARK_TYPES.get(kind, T.StringType())
-    return T.StructField(name.replace("``", "`"), data_type)
+        return T.DecimalType(min(int(size or 10), 38), int(scale or 0))
+    return _SPARK_TYPES.get(kind + unsigned) or _SPARK_TYPES.get(kind, T.StringType())

@@ -17,6 +17,11 @@ _QUOTED = r"'(?:[^'\\]++|\\.)*+'"
 _INTEGER = r"-?[0-9]++"
 _DAY = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CLOCK = r"[0-9]{2}:[0-5][0-9]:[0-5][0-9]"
+_TOKEN = f"(?s)[^(),;'X]++|X?{_QUOTED}"
+
+_TYPES_WITHOUT_COMMAS = (
+    T.BooleanType | T.NumericType | T.DateType | T.TimestampType | T.TimestampNTZType
+)
 
 
 @dataclass(frozen=True)
@@ -32,9 +37,9 @@ class Grammar:
         pattern = rf"(?s)\A\((?:{self.value})(?:,(?:{self.value}))*+\)[,;]\z"
         return f"({line} RLIKE {text(pattern)})"
 
-    def tokens(self, tuple_text: str) -> str:
-        """The literals of a well-formed tuple, as an array."""
-        return f"regexp_extract_all({tuple_text}, {text('(?s)' + self.value)}, 0)"
+    def tokens(self, line: str) -> str:
+        """The literals of a line as an array, or null if the line is not well-formed."""
+        return f"IF({self.is_well_formed(line)}, {_scanned_tokens(line)}, NULL)"
 
     def fits(self, token: str, data_type: T.DataType) -> str:
         """Whether a token is ``NULL`` or spells a value of the type, within the type's range."""
@@ -72,6 +77,13 @@ FULL = Grammar(
 )
 
 
+def tuple_tokens(tuple_text: str, columns: T.StructType) -> str:
+    """The literals, as an array, of a tuple that is known to fit ``columns``."""
+    if all(isinstance(column.dataType, _TYPES_WITHOUT_COMMAS) for column in columns):
+        return f"split({without_ends(tuple_text, 1, 1)}, ',')"
+    return _scanned_tokens(tuple_text)
+
+
 def typed_columns(tokens: str, columns: T.StructType) -> list[str]:
     """One named expression per column, taken by position from an array of tokens."""
     return [
@@ -82,20 +94,22 @@ def typed_columns(tokens: str, columns: T.StructType) -> list[str]:
 
 def typed_value(token: str, data_type: T.DataType) -> str:
     """The value that a token spells; null for ``NULL`` and for what cannot be converted."""
-    bare = f"btrim({token}, '\\'')"
+    bare = without_ends(token, 1, 1)
     match data_type:
         case T.BooleanType():
             value = f"{token} <> '0'"
         case T.IntegralType():
             value = f"try_cast({token} AS {data_type.simpleString()})"
-        case T.NumericType() | T.DateType() | T.TimestampNTZType():
+        case T.NumericType():
+            value = f"try_cast(replace({token}, '\\'') AS {data_type.simpleString()})"
+        case T.DateType() | T.TimestampNTZType():
             value = f"try_cast({bare} AS {data_type.simpleString()})"
         case T.TimestampType():
             value = f"try_cast(concat({bare}, 'Z') AS timestamp)"
         case T.StringType() | T.VarcharType() | T.CharType() | T.NullType():
             value = unquoted(token)
         case T.BinaryType():
-            digits = f"substring({token}, 3, length({token}) - 3)"
+            digits = without_ends(token, 2, 1)
             value = f"IF(startswith({token}, 'X'), unhex({digits}), binary({unquoted(token)}))"
         case T.ArrayType() | T.StructType() | T.MapType():
             value = f"from_json({unquoted(token)}, {text(data_type.json())}, {JSON_OPTIONS})"
@@ -114,7 +128,7 @@ def unquoted(token: str) -> str:
 
     ``\n`` is a line feed, ``\r`` a carriage return, and any other escaped character is itself.
     """
-    inner = f"substring({token}, 2, length({token}) - 2)"
+    inner = without_ends(token, 1, 1)
     # Each escaped backslash first gets a space after it, so that its second half cannot be taken
     # for the start of \n or \r. The last step drops that space with the remaining escapes.
     value = inner
@@ -124,10 +138,20 @@ def unquoted(token: str) -> str:
     return f"IF(contains({token}, '\\\\'), {value}, {inner})"
 
 
+def without_ends(value: str, first: int | str, last: int) -> str:
+    """Text without its ``first`` and ``last`` bytes. Cutting by characters would scan all of it."""
+    length = f"octet_length({value}) - ({first}) - {last}"
+    return f"string(substring(binary({value}), {first} + 1, {length}))"
+
+
 def integer_key(tuple_text: str) -> str:
     """The digits of a tuple's first value if that is an integer, of any size; else null."""
     return f"nullif(regexp_extract({tuple_text}, {text(rf'\A\(({_INTEGER})[,)]')}), '')"
 
 
+def _scanned_tokens(tuple_text: str) -> str:
+    return f"regexp_extract_all({tuple_text}, {text(_TOKEN)}, 0)"
+
+
 def _is_exactly(value: str, pattern: str) -> str:
     return f"{value} RLIKE {text(rf'\A(?:{pattern})\z')}"

@@ -39,7 +39,9 @@ def changed_columns(pairs: DataFrame) -> str:
     return f"IF(old <> new, concat_ws(',', array({names})), NULL)"
 
 
-def count_mismatches(sources: Mapping[str, DataFrame], copies: Mapping[str, DataFrame]) -> DataFrame:
+def count_mismatches(
+    sources: Mapping[str, DataFrame], copies: Mapping[str, DataFrame]
+) -> DataFrame:
     """Per ``table_name``, ``n_mismatched``: rows in only one of source and copy, with repeats.
 
     No key is needed. Source rows count +1 and copied rows -1, so equal rows cancel in one shuffle.

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from rowcask.functions.names import quote_name
 from rowcask.operators.frames import aggregate
 
 _MAX_HOT_KEYS = 500
@@ -16,9 +17,11 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str])
     This is an aggregate, not a window: each task forwards one row per key, so a key with very
     many versions is no heavier in the shuffle than any other.
     """
-    others = ", ".join(f"`{column}`" for column in rows.columns if column not in key)
+    key_columns = [quote_name(column) for column in key]
+    others = ", ".join(quote_name(column) for column in rows.columns if column not in key)
     winner = f"max_by(struct({others}), struct({', '.join(order_by)})) AS winner"
-    return aggregate(rows, key, winner).select(*key, "winner.*")
+    winners = aggregate(rows, key_columns, winner).select(*key_columns, "winner.*")
+    return winners.select(*map(quote_name, rows.columns))
 
 
 def lookup_join(
@@ -58,5 +61,6 @@ def lookup_join(
 
 
 def _hot_values(rows: DataFrame, value: str, share: float) -> list[int]:
-    n_rows, frequent = rows.selectExpr("count(*)", f"approx_top_k({value}, {_MAX_HOT_KEYS})").first()
+    most_frequent = f"approx_top_k({value}, {_MAX_HOT_KEYS})"
+    n_rows, frequent = rows.selectExpr("count(*)", most_frequent).first()
     return [item for item, count in frequent if count > share * n_rows]

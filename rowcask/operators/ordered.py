@@ -100,7 +100,8 @@ def with_nearest(
     border = f"struct({group} AS owner, {value} AS value)"
 
     # Groups lie side by side, so only the outermost value of a slice can reach into another.
-    outermost = f"{'min_by' if following else 'max_by'}({border}, struct({', '.join(slices.order_by)}))"
+    place = f"struct({', '.join(slices.order_by)})"
+    outermost = f"{'min_by' if following else 'max_by'}({border}, {place})"
     borders = dict(
         aggregate(sliced.where(f"{value} IS NOT NULL"), [SLICE], f"to_json({outermost})").collect()
     )

@@ -1,10 +1,7 @@
-"""Column statistics for many tables at once.
-
-The tables' values are stacked into one narrow relation, so every table is scanned once and the
-number of shuffles does not depend on the number of tables or columns.
-"""
+"""Column statistics for many tables at once, from one scan of each."""
 
 from collections.abc import Mapping
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -22,6 +19,9 @@ _SKETCH_BITS = 14
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Exact figures for every column of the named tables, empty ones included.
 
+    All values are stacked into one narrow relation, so there are two shuffles however many tables
+    and columns there are.
+
     Returns ``table_name``, ``column_name``, ``position`` (from 1), ``n_rows``, ``n_nulls``,
     ``n_distinct``, and for integer and time columns the ordinals ``min_value`` and ``max_value``.
     """
@@ -52,14 +52,8 @@ def sketch_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     Returns ``table_name``, ``column_name``, ``position``, exact ``n_rows`` and ``n_nulls``, and
     ``approx_distinct`` from a HyperLogLog sketch.
     """
-    sketches = aggregate(
-        _stacked_values(tables),
-        ["column_no"],
-        "sum(weight) AS n_rows",
-        "sum(weight) - count(number) AS n_nulls",
-        f"hll_sketch_estimate(hll_sketch_agg(number, {_SKETCH_BITS})) AS approx_distinct",
-    )
-    return _labelled(sketches, tables)
+    estimate = f"hll_sketch_estimate(hll_sketch_agg({{value}}, {_SKETCH_BITS}))"
+    return _per_ordinal_column(tables, f"{estimate} AS approx_distinct")
 
 
 def span_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -67,15 +61,22 @@ def span_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     Returns the columns of :func:`profile_columns` except ``n_distinct``.
     """
-    spans = aggregate(
-        _stacked_values(tables),
-        ["column_no"],
-        "sum(weight) AS n_rows",
-        "sum(weight) - count(number) AS n_nulls",
-        "min(number) AS min_value",
-        "max(number) AS max_value",
-    )
-    return _labelled(spans, tables)
+    return _per_ordinal_column(tables, "min({value}) AS min_value, max({value}) AS max_value")
+
+
+def _per_ordinal_column(tables: Mapping[str, DataFrame], figures: str) -> DataFrame:
+    """Aggregate all columns of a table side by side; ``{value}`` in ``figures`` stands for each."""
+    frames = []
+    numbers = count()
+    for rows in tables.values():
+        cells = ", ".join(
+            f"struct({next(numbers)} AS column_no, count(*) AS n_rows, "
+            f"count(*) - count({quote_name(column.name)}) AS n_nulls, "
+            f"{figures.format(value=ordinal(quote_name(column.name), column.dataType))})"
+            for column in rows.schema
+        )
+        frames.append(rows.selectExpr(f"array({cells}) AS cells"))
+    return _labelled(union_all(frames).selectExpr("inline(cells)"), tables)
 
 
 def _stacked_values(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -111,10 +111,11 @@ def plan_tables(tables: Sequence[tuple[DataFrame, str | None]], chunk_size: int)
     check_chunk_size(chunk_size)
     keyed, keyless, plans = [], [], []
     for number, (rows, key) in enumerate(tables):
+        table_no = f"{number} AS table_no"
         if key is None:
-            keyless.append(rows.selectExpr(f"{number} AS table_no"))
+            keyless.append(rows.selectExpr(table_no))
         else:
-            keyed.append(rows.selectExpr(f"{number} AS table_no", f"{key_ordinal(rows, key)} AS key"))
+            keyed.append(rows.selectExpr(table_no, f"{key_ordinal(rows, key)} AS key"))
     if keyed:
         assigned = assign_chunks(union_all(keyed), ["key"], chunk_size, series="table_no")
         plans.append(chunk_ranges(assigned, chunk_size))

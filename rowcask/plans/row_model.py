@@ -46,7 +46,7 @@ _TARGET = "log1p(table_rows)"
 
 
 class ModelReport(NamedTuple):
-    """Mean absolute errors of ln(1 + rows) on held-out tables; None where there is no such table."""
+    """Mean absolute errors of ln(1 + rows) on held-out tables; None if there are none."""
 
     n_tables: int
     model_error: float | None
@@ -101,6 +101,10 @@ class RowCountModel:
 def _features() -> list[str]:
     log_data = "log1p(greatest(data_length, 0))"
     log_index = "log1p(greatest(index_length, 0))"
+    type_shares = [
+        f"coalesce(array_size(filter(types, t -> t = '{name}')), 0) * {n_bytes} / row_bytes"
+        for name, n_bytes in _TYPE_BYTES.items()
+    ]
     with_size = [
         "1",
         log_data,
@@ -109,8 +113,7 @@ def _features() -> list[str]:
         f"least({_PAGE_BYTES} / data_length, 1)",
         "int(column_list IS NULL)",
         "int(engine <=> 'InnoDB')",
-        *(f"coalesce(array_size(filter(types, t -> t = '{name}')), 0) * {n_bytes} / row_bytes"
-          for name, n_bytes in _TYPE_BYTES.items()),
+        *type_shares,
     ]
     without_size = ["1", "int(data_length IS NULL)", f"int({log_index} > 0)", log_index]
     return [
@@ -122,8 +125,6 @@ def _features() -> list[str]:
 def _with_features(tables: DataFrame) -> DataFrame:
     widths = ", ".join(f"'{name}', {n_bytes}" for name, n_bytes in _TYPE_BYTES.items())
     add_width = f"(total, c) -> total + coalesce(map({widths})[c.data_type], {_OTHER_TYPE_BYTES})"
-    return tables.selectExpr(
-        "*",
-        "column_list.data_type AS types",
-        f"aggregate(coalesce(column_list, array()), {_ROW_OVERHEAD_BYTES}, {add_width}) AS row_bytes",
-    ).selectExpr("*", f"array({', '.join(_features())}) AS features")
+    row_bytes = f"aggregate(coalesce(column_list, array()), {_ROW_OVERHEAD_BYTES}, {add_width})"
+    guessed = tables.selectExpr("*", "column_list.data_type AS types", f"{row_bytes} AS row_bytes")
+    return guessed.selectExpr("*", f"array({', '.join(_features())}) AS features")

@@ -66,8 +66,8 @@ def reconcile_chunks(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def diff_backups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The customers and films added, removed or changed between the two backups."""
-    tables = ["shop.renters", "shop.films"]
-    return reconcile.changes_between(shop_archive(spark, sf_dir), OLDER_BACKUP, NEWER_BACKUP, tables)
+    archive, tables = shop_archive(spark, sf_dir), ["shop.renters", "shop.films"]
+    return reconcile.changes_between(archive, OLDER_BACKUP, NEWER_BACKUP, tables)
 
 
 def rewrite_backup(

@@ -27,7 +27,8 @@ def _compared(table: str, live: str) -> str:
 BACKUP_INVENTORY = f"""
 SELECT folder, table_name, count(DISTINCT file_name) AS n_data_files,
        count(*) FILTER (is_tuple) AS n_tuple_lines,
-       coalesce(sum(strlen(line) + 1), 0)::BIGINT AS n_bytes, bool_or(line IS NULL) AS has_definition
+       coalesce(sum(strlen(line) + 1), 0)::BIGINT AS n_bytes,
+       bool_or(line IS NULL) AS has_definition
 FROM (FROM ({DATA_LINES}) UNION ALL BY NAME FROM ({DEFINITION_LINES}))
 GROUP BY folder, table_name
 """

@@ -61,12 +61,13 @@ def literal_of(value: str, kind: str) -> str:
     if kind == "instant":
         value, kind = f"make_timestamp(epoch_us({value}))", "clock"
     escaped = rf"""regexp_replace({value}, '([''"\\])', '\\\1', 'g')"""
+    time = f"replace(strftime({value}, '%Y-%m-%d %H:%M:%S.%f'), '.000000', '')"
     spelled = {
         "int": f"{value}::VARCHAR",
         "decimal": f"{value}::VARCHAR",
         "boolean": f"{value}::INT::VARCHAR",
         "bytes": f"'X''' || hex({value}) || ''''",
-        "clock": f"'''' || replace(strftime({value}, '%Y-%m-%d %H:%M:%S.%f'), '.000000', '') || ''''",
+        "clock": f"'''' || {time} || ''''",
         "string": rf"'''' || replace(replace({escaped}, chr(10), '\n'), chr(13), '\r') || ''''",
     }
     return f"coalesce({spelled[kind]}, 'NULL')"
@@ -97,7 +98,8 @@ def chunked(rows: str, key: str, size: int = 1000, per: str = "") -> str:
     """Rows with their chunk ``seq`` and their ``position`` in it; ``per`` chunks groups apart."""
     partition = f"PARTITION BY {per}" if per else ""
     return f"""
-    SELECT * EXCLUDE (place), CASE WHEN place <= {size} + 1 THEN 0 ELSE (place - 2) // {size} END AS seq,
+    SELECT * EXCLUDE (place),
+           CASE WHEN place <= {size} + 1 THEN 0 ELSE (place - 2) // {size} END AS seq,
            CASE WHEN place <= {size} + 1 THEN place - 1 ELSE (place - 2) % {size} END AS position
     FROM (SELECT *, row_number() OVER ({partition} ORDER BY {key}) AS place FROM {rows})"""
 
@@ -113,7 +115,8 @@ def plan_of(table: str, key: str | None) -> str:
     SELECT seq, CASE WHEN n_rows = 1000 + (seq = 0)::INT THEN 'range' ELSE 'last' END AS kind,
            coalesce(lag(max_key) OVER (ORDER BY seq) + 1, least(0, min_key)) AS lo,
            CASE WHEN kind = 'range' THEN max_key END AS hi, n_rows, min_key, max_key
-    FROM (SELECT seq, count(*) AS n_rows, min({key})::BIGINT AS min_key, max({key})::BIGINT AS max_key
+    FROM (SELECT seq, count(*) AS n_rows,
+                 min({key})::BIGINT AS min_key, max({key})::BIGINT AS max_key
           FROM ({chunked(table, key)}) GROUP BY seq)"""
 
 
@@ -135,7 +138,8 @@ def _typed(token: str, sql_type: str) -> str:
         "TIMESTAMP": (time, f"{token}[2:-2]"),
         "TIMESTAMPTZ": (time, f"{token}[2:-2] || '+00'"),
     }.get(sql_type.partition("(")[0], ("-?[0-9]+", token))
-    return f"CASE WHEN regexp_full_match({token}, '{spelling}') THEN try_cast({bare} AS {sql_type}) END"
+    is_spelled = f"regexp_full_match({token}, '{spelling}')"
+    return f"CASE WHEN {is_spelled} THEN try_cast({bare} AS {sql_type}) END"
 
 
 def typed_columns_of(table: str) -> str:
@@ -151,7 +155,10 @@ def column_names_of(table: str) -> list[str]:
 
 def _fits(table: str) -> str:
     columns = enumerate(_pairs(_ARCHIVED[table]), start=1)
-    checks = (f"tokens[{n}] = 'NULL' OR {_typed(f'tokens[{n}]', c[1])} IS NOT NULL" for n, c in columns)
+    checks = (
+        f"tokens[{n}] = 'NULL' OR {_typed(f'tokens[{n}]', kind)} IS NOT NULL"
+        for n, (_, kind) in columns
+    )
     return f"WHEN '{table}' THEN [{', '.join(checks)}]"
 
 

@@ -11,12 +11,11 @@ from rowcask.dump.incremental import dump_increment
 from rowcask.dump.job import DumpJob, run_dump
 from rowcask.dump.options import DumpOptions, KeylessPolicy
 from rowcask.dump.position import position_at, position_text
-from rowcask.dump.reader import STATEMENT_FIGURES, TUPLE_KEY
+from rowcask.dump.reader import STATEMENT_FIGURES, TUPLE_KEY, typed_rows
 from rowcask.functions.constants import is_one_of, text
 from rowcask.functions.dump_format import POSITION_FILE
-from rowcask.functions.parsing import FULL, typed_value
 from rowcask.operators.changes import LOG_ORDER
-from rowcask.operators.frames import aggregate, listed_rows
+from rowcask.operators.frames import aggregate, listed_rows, union_all
 from rowcask.shop import film_text
 from rowcask.shop.tables import (
     NEWER_BACKUP_TIME,
@@ -98,9 +97,9 @@ def dump_file_tables(spark: SparkSession, sf_dir: str, destination: str | None =
 def dump_manifest(spark: SparkSession, sf_dir: str, destination: str | None = None) -> DataFrame:
     """Back up three tables and return each chunk's key span, rows, bytes and CRC-32 sum."""
     options = _options(spark, destination, ["payments", "rentals", "inventory"])
-    return run_dump(spark, shop_source(spark, sf_dir), options).selectExpr(
-        "table_name", "seq", "n_rows", "min_key", "max_key", "n_bytes", "bigint(checksum) AS checksum"
-    )
+    manifest = run_dump(spark, shop_source(spark, sf_dir), options)
+    figures = ["n_rows", "min_key", "max_key", "n_bytes", "bigint(checksum) AS checksum"]
+    return manifest.selectExpr("table_name", "seq", *figures)
 
 
 def dump_resume(spark: SparkSession, sf_dir: str, destination: str | None = None) -> DataFrame:
@@ -127,13 +126,11 @@ def dump_incremental(spark: SparkSession, sf_dir: str, destination: str | None =
     """Back up the rows of three tables written since the newer archived backup, and list them."""
     options = _options(spark, destination, ["payments", "rentals", "renters"])
     dump = dump_increment(spark, shop_source(spark, sf_dir), options, since=NEWER_BACKUP_TIME)
-    places = ", ".join(f"{text(t.name)}, {t.columns.names.index('last_update')}" for t in dump.tables)
-    token = f"get({FULL.tokens('tuple_text')}, map({places})[table_name]) AS token"
-    last_update = typed_value("token", dump.tables[0].columns["last_update"].dataType)
-    return (
-        dump.tuples()
-        .selectExpr("*", token)
-        .selectExpr("table_name", f"{TUPLE_KEY} AS id", "seq", f"{last_update} AS last_update")
+    return union_all(
+        typed_rows(dump.tuples(table), table.columns, "table_name", "seq").selectExpr(
+            "table_name", f"{table.key} AS id", "seq", "last_update"
+        )
+        for table in dump.tables
     )
 
 

@@ -48,7 +48,8 @@ def _statements(table: str) -> str:
 def _chunks_if_chosen(table: str, key: str | None) -> str:
     tests = (f"WHEN count(DISTINCT {c}) = count(*) THEN '{c}'" for c in _INTEGER_COLUMNS[table])
     return f"""
-    SELECT '{table}' AS table_name, seq, nullif('{key or ""}', '') AS chunk_key, kind, lo, hi, n_rows
+    SELECT '{table}' AS table_name, seq, nullif('{key or ""}', '') AS chunk_key,
+           kind, lo, hi, n_rows
     FROM ({plan_of(table, key)})
     WHERE (SELECT CASE {" ".join(tests)} ELSE '' END FROM {table}) = '{key or ""}'"""
 
@@ -112,7 +113,8 @@ WITH RECURSIVE sized AS MATERIALIZED (
     SELECT film_id, seq, position, strlen({tuple_of("film_text")}) + 2 AS size
     FROM ({chunked("films", "film_id")})),
 packed AS (
-    SELECT film_id, seq, position, 0::BIGINT AS stmt, 31 + size AS used FROM sized WHERE position = 0
+    SELECT film_id, seq, position, 0::BIGINT AS stmt, 31 + size AS used
+    FROM sized WHERE position = 0
     UNION ALL
     SELECT s.film_id, s.seq, s.position, stmt + (used + size > 16384)::INT,
            CASE WHEN used + size > 16384 THEN 31 ELSE used END + size

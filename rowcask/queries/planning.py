@@ -11,7 +11,9 @@ from rowcask.sources.parquet import read_table, read_tables
 from rowcask.sources.workspace import materialize_observed
 
 
-def plan_chunks(spark: SparkSession, sf_dir: str, chunk_size: int = DEFAULT_CHUNK_SIZE) -> DataFrame:
+def plan_chunks(
+    spark: SparkSession, sf_dir: str, chunk_size: int = DEFAULT_CHUNK_SIZE
+) -> DataFrame:
     """The key ranges of ``rentals``, whose ids are sparse, clustered and partly negative."""
     return chunks.plan_chunks(read_table(spark, sf_dir, "rentals"), "rental_id", chunk_size)
 
@@ -19,9 +21,8 @@ def plan_chunks(spark: SparkSession, sf_dir: str, chunk_size: int = DEFAULT_CHUN
 def plan_chunks_by_time(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The chunks of ``payments`` by ``last_update``: equal times stay together, nulls apart."""
     plan = chunks.plan_by_repeated_key(read_table(spark, sf_dir, "payments"), "last_update")
-    return plan.selectExpr(
-        "seq", "kind", "timestamp_micros(min_key) AS min_time", "timestamp_micros(hi) AS hi", "n_rows"
-    )
+    times = ["timestamp_micros(min_key) AS min_time", "timestamp_micros(hi) AS hi"]
+    return plan.selectExpr("seq", "kind", *times, "n_rows")
 
 
 def plan_chunks_repeated_key(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ def render_tuples(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def render_binary_tuples(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each address and employee as a SQL tuple, with bytes in hexadecimal and booleans as digits."""
+    """Each address and employee as a SQL tuple, with bytes in hex and booleans as digits."""
     return union_all(
         rows.selectExpr(
             f"{text(name)} AS table_name",

@@ -39,8 +39,9 @@ GROUP BY film_id, category, title, description, rental_rate, length, rating
 
 FILM_LIST_RECASED = f"""
 SELECT film_id, category, title, description, rental_rate AS price, length, rating,
-       array_to_string(list_sort(list(upper(first_name[1]) || lower(first_name[2:]) || ' '
-                                      || upper(last_name[1]) || lower(last_name[2:]))), ', ') AS actors
+       array_to_string(list_sort(list(
+           upper(first_name[1]) || lower(first_name[2:]) || ' '
+           || upper(last_name[1]) || lower(last_name[2:]))), ', ') AS actors
 FROM {_ROLES}
 GROUP BY film_id, category, title, description, rental_rate, length, rating
 """
@@ -111,7 +112,8 @@ SELECT inventory_id, n_open = 0 AS in_stock, n_rentals, n_open FROM {_COPIES}
 """
 
 INVENTORY_HELD_BY_CUSTOMER = f"""
-SELECT inventory_id, CASE n_open WHEN 0 THEN 'free' WHEN 1 THEN 'held' ELSE 'conflict' END AS status,
+SELECT inventory_id,
+       CASE n_open WHEN 0 THEN 'free' WHEN 1 THEN 'held' ELSE 'conflict' END AS status,
        CASE n_open WHEN 1 THEN holder END AS customer_id
 FROM {_COPIES}
 """

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowcask.archive.lines import recorded_position
 from rowcask.dump.folder import DumpFolder
+from rowcask.dump.incremental import dump_increment
 from rowcask.dump.job import DumpJob
 from rowcask.dump.options import DumpOptions, KeylessPolicy
 from rowcask.functions.ordinals import instant
@@ -13,7 +14,7 @@ from rowcask.operators.compare import count_mismatches
 from rowcask.operators.profile import profile_columns
 from rowcask.restore.archived import restore_all_tables, restore_table
 from rowcask.restore.cascade import cascade
-from rowcask.restore.database import read_dumped_table, restore_dump
+from rowcask.restore.database import apply_increment, read_dumped_table, restore_dump
 from rowcask.restore.integrity import count_orphans
 from rowcask.restore.merge import merge_into
 from rowcask.restore.recovery import recover
@@ -24,7 +25,7 @@ from rowcask.sources.jdbc import Database, embedded_database
 from rowcask.sources.parquet import read_table, read_tables, table_path
 from rowcask.sources.snapshot import Snapshot, TableSnapshot
 from rowcask.sources.stored_table import StoredTable
-from rowcask.sources.workspace import materialize, new_folder
+from rowcask.sources.workspace import materialize, new_folder, side_by_side
 
 
 def restore_database(spark: SparkSession, sf_dir: str, destination: str | None = None) -> DataFrame:
@@ -57,7 +58,7 @@ def roundtrip_long_text(
 def roundtrip_floats_and_times(
     spark: SparkSession, sf_dir: str, destination: str | None = None
 ) -> DataFrame:
-    """Dump ``events``, whose ids may repeat, and read them back. Only non-finite numbers are lost."""
+    """Dump ``events``, whose ids may repeat, and read them back. Non-finite numbers turn null."""
     dump = _dump_one(spark, sf_dir, destination, "events", key=None)
     return read_dumped_table(dump, dump.tables[0])
 
@@ -72,16 +73,16 @@ def restore_retired_table(
     spark: SparkSession, sf_dir: str, destination: str | None = None
 ) -> DataFrame:
     """Bring the dropped table ``payments_2022`` back from the older, partly damaged backup."""
-    target = destination or new_folder(spark, "restore")
-    return restore_table(shop_archive(spark, sf_dir), OLDER_BACKUP, "shop.payments_2022", target).rows
+    archive, target = shop_archive(spark, sf_dir), destination or new_folder(spark, "restore")
+    return restore_table(archive, OLDER_BACKUP, "shop.payments_2022", target).rows
 
 
 def restore_escaped_text(
     spark: SparkSession, sf_dir: str, destination: str | None = None
 ) -> DataFrame:
     """Restore ``films``, with its long and awkward texts, from the newer backup."""
-    target = destination or new_folder(spark, "restore")
-    return restore_table(shop_archive(spark, sf_dir), NEWER_BACKUP, "shop.films", target).rows
+    archive, target = shop_archive(spark, sf_dir), destination or new_folder(spark, "restore")
+    return restore_table(archive, NEWER_BACKUP, "shop.films", target).rows
 
 
 def restore_by_definitions(
@@ -108,6 +109,26 @@ def restore_merge(spark: SparkSession, sf_dir: str, destination: str | None = No
     return merge_into(target, backup, "customer_id")
 
 
+def restore_with_increment(
+    spark: SparkSession, sf_dir: str, destination: str | None = None
+) -> DataFrame:
+    """Rebuild ``renters`` from the newer backup and an incremental dump of what was written since.
+
+    This is what a disaster recovery would get back. Purged customers return, and edits that did not
+    move ``last_update`` are lost. ``action`` tells what the increment did to each row.
+    """
+    folder = destination or new_folder(spark, "recovery")
+    options = DumpOptions(f"{folder}/increment", shop.shop_tables("renters"))
+    source, table = shop.shop_source(spark, sf_dir), "shop.renters"
+    backup = shop_archive(spark, sf_dir).rows(NEWER_BACKUP, table)
+    side_by_side(
+        spark,
+        lambda: StoredTable(spark, f"{folder}/tables/{table}").replace(backup),
+        lambda: dump_increment(spark, source, options, since=shop.NEWER_BACKUP_TIME),
+    )
+    return apply_increment(spark, options.destination, f"{folder}/tables")[table]
+
+
 def restore_point_in_time(
     spark: SparkSession,
     sf_dir: str,

@@ -104,6 +104,16 @@ UNION ALL
 SELECT *, 'kept' FROM renters ANTI JOIN backup USING (customer_id)
 """
 
+RESTORE_WITH_INCREMENT = f"""
+WITH backup AS ({archived_rows("2024-11-30", "shop.renters")}),
+recent AS (FROM renters WHERE last_update IS NULL OR last_update >= '2024-11-30 02:00:00+00')
+SELECT r.*, CASE WHEN b.customer_id IS NULL THEN 'inserted'
+                 WHEN b IS DISTINCT FROM r THEN 'updated' ELSE 'unchanged' END AS action
+FROM recent r LEFT JOIN backup b ON r.customer_id = b.customer_id
+UNION ALL
+SELECT *, 'kept' FROM backup ANTI JOIN recent USING (customer_id)
+"""
+
 RESTORE_POINT_IN_TIME = f"""
 WITH source AS (
     SELECT nullif(regexp_extract(arg_min(line, line_no) FILTER (line LIKE 'Master File:%'),

@@ -1,17 +1,29 @@
 """Restoring tables from older backups, setting aside whatever cannot be loaded."""
 
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from rowcask.archive.lines import IS_TUPLE_LINE, LINE_IDENTITY, data_lines, definition_lines
+from rowcask.archive.lines import (
+    IS_TUPLE_LINE,
+    LINE_ORDER,
+    data_lines,
+    definition_lines,
+    small_files,
+)
 from rowcask.archive.tuples import Archive
+from rowcask.dump.reader import typed_rows
+from rowcask.errors import IncompleteDumpError
 from rowcask.functions import ddl
+from rowcask.functions.dump_format import DEFINITION_ENDING
 from rowcask.functions.parsing import untyped_value
 from rowcask.operators.frames import aggregate, with_computed
-from rowcask.operators.keyed import lookup_join
+from rowcask.operators.keyed import latest_per_key, lookup_join
 from rowcask.sources.stored_table import StoredTable
-from rowcask.sources.workspace import side_by_side
+from rowcask.sources.workspace import in_parallel
+
+_PLACE = "place_in_backup"
 
 
 class RestoredTable(NamedTuple):
@@ -58,15 +70,25 @@ def restore_table(archive: Archive, folder: str, table: str, target: str) -> Res
 
     Of several valid lines for one key the last counts. A rerun replaces both tables.
     """
-    spark = archive.lines.sparkSession
-    rows, quarantine = StoredTable(spark, f"{target}/rows"), StoredTable(spark, f"{target}/quarantine")
-    return RestoredTable(
-        *side_by_side(
-            spark,
-            lambda: rows.replace(archive.rows(folder, table)),
-            lambda: quarantine.replace(archive.backup(folder).rejected_lines([table])),
-        )
-    )
+    rejected = archive.backup(folder).rejected_lines([table])
+    return RestoredTable(*_store(target, rows=archive.rows(folder, table), quarantine=rejected))
+
+
+def restore_defined_table(archive: Archive, folder: str, table: str, target: str) -> RestoredTable:
+    """Like :func:`restore_table` for any table, with the types and key of its definition file.
+
+    The primary key may have any columns. A table without one keeps its repeated rows.
+    """
+    name = table + DEFINITION_ENDING
+    definition = small_files(archive.lines, folder, [name]).get(name, "")
+    columns, key = ddl.defined_columns(definition), ddl.defined_primary_key(definition)
+    if not columns:
+        raise IncompleteDumpError(f"the backup {folder} has no definition of {table}")
+    backup = replace(archive.backup(folder), tables={table: columns})
+    place = f"struct({', '.join(LINE_ORDER)}) AS {_PLACE}"
+    versions = typed_rows(backup.valid_tuples(), columns, place)
+    rows = latest_per_key(versions, key or [_PLACE], [_PLACE]).drop(_PLACE)
+    return RestoredTable(*_store(target, rows=rows, quarantine=backup.rejected_lines([table])))
 
 
 def restore_all_tables(archive: Archive, folder: str, target: str) -> RestoredBackup:
@@ -75,9 +97,8 @@ def restore_all_tables(archive: Archive, folder: str, target: str) -> RestoredBa
     A backup may hold very many small tables, so tables are data here and the number of jobs is
     fixed. Types are not checked and repeated keys stay.
     """
-    spark = archive.lines.sparkSession
     backup = archive.backup(folder)
-    definitions = StoredTable(spark, f"{target}/definitions").replace(_defined_columns(backup))
+    (definitions,) = _store(target, definitions=_defined_columns(backup))
 
     delivered = data_lines(backup.lines.where(IS_TUPLE_LINE))
     lines = lookup_join(
@@ -88,11 +109,10 @@ def restore_all_tables(archive: Archive, folder: str, target: str) -> RestoredBa
         how="left",
         keys_like=delivered,
     )
-    tokens = f"IF({archive.grammar.is_well_formed('line')}, {archive.grammar.tokens('line')}, NULL)"
     reason = """CASE WHEN tokens IS NULL THEN 'syntax'
                      WHEN columns IS NULL THEN 'no_definition'
                      WHEN size(tokens) <> size(columns) THEN 'arity' END AS reason"""
-    checked = with_computed(lines, "tokens", tokens).selectExpr("*", reason)
+    checked = with_computed(lines, "tokens", archive.grammar.tokens("line")).selectExpr("*", reason)
 
     row = ["table_name", "file_name", "line_no"]
     values = (
@@ -105,14 +125,14 @@ def restore_all_tables(archive: Archive, folder: str, target: str) -> RestoredBa
             f"{untyped_value('token')} AS value",
         )
     )
-    rejected = checked.where("reason IS NOT NULL").select(*LINE_IDENTITY, "table_name", "reason", "line")
-    return RestoredBackup(
-        definitions,
-        *side_by_side(
-            spark,
-            lambda: StoredTable(spark, f"{target}/values").replace(values),
-            lambda: StoredTable(spark, f"{target}/quarantine").replace(rejected),
-        ),
+    rejected = checked.where("reason IS NOT NULL").drop("columns", "tokens")
+    return RestoredBackup(definitions, *_store(target, values=values, quarantine=rejected))
+
+
+def _store(target: str, **tables: DataFrame) -> list[DataFrame]:
+    spark = next(iter(tables.values())).sparkSession
+    return in_parallel(
+        spark, lambda name: StoredTable(spark, f"{target}/{name}").replace(tables[name]), tables
     )
 
 

@@ -43,8 +43,9 @@ def cascade(children: DataFrame, child_key: str, changes: DataFrame, key: str) -
 def _linked_events(changes: DataFrame, key: str) -> DataFrame:
     """The moves and deletes, each move linked to the next event of the key that it leads to."""
     old, new = f"old_{key}", f"new_{key}"
+    is_delete, is_move = f"op = 'delete' AND {old} IS NOT NULL", f"op = 'update' AND {old} <> {new}"
     events = (
-        changes.where(f"(op = 'delete' AND {old} IS NOT NULL) OR (op = 'update' AND {old} <> {new})")
+        changes.where(f"({is_delete}) OR ({is_move})")
         .selectExpr(*LOG_ORDER, f"{old} AS start", f"IF(op = 'update', {new}, NULL) AS target")
         .distinct()
     )

@@ -1,19 +1,19 @@
 """Restoring a complete dump from its folder alone."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from rowcask.catalog.selection import TableSelection
+from rowcask.dump.digests import DIGEST_PARTS, OF_TUPLES
 from rowcask.dump.folder import DumpFolder
-from rowcask.dump.reader import TUPLE_DIGESTS, read_tuple_lines, typed_rows
+from rowcask.dump.reader import read_tuple_lines, typed_rows
 from rowcask.errors import IntegrityError
 from rowcask.operators.frames import aggregate
+from rowcask.restore.merge import merge_into
 from rowcask.sources.snapshot import TableSnapshot
 from rowcask.sources.stored_table import StoredTable
-from rowcask.sources.workspace import in_parallel, observed
+from rowcask.sources.workspace import in_parallel, observed, scratch_folder
 
-_SUMS = {name: f"sum({TUPLE_DIGESTS[name]})" for name in ("n_rows", "fingerprint")}
+_CHECKED = {name: OF_TUPLES[name] for name in ("n_rows", "n_bytes", "fingerprint")}
 
 
 def read_dumped_table(dump: DumpFolder, table: TableSnapshot, *more: str) -> DataFrame:
@@ -21,8 +21,7 @@ def read_dumped_table(dump: DumpFolder, table: TableSnapshot, *more: str) -> Dat
 
     ``more`` is as for :func:`rowcask.dump.reader.typed_rows`.
     """
-    dump.require_complete()
-    return typed_rows(read_tuple_lines(dump.spark, _data_files(dump, table)), table.columns, *more)
+    return typed_rows(_tuples(dump, table), table.columns, *more)
 
 
 def restore_dump(
@@ -45,9 +44,12 @@ def restore_dump(
         IntegrityError: The data files are not what the manifest recorded.
     """
     dump = DumpFolder(spark, dump_path)
-    totals = aggregate(dump.manifest(), ["stem"], *(f"sum({name}) AS {name}" for name in _SUMS))
+    totals = aggregate(dump.manifest(), ["stem"], *DIGEST_PARTS)
     recorded = {row.stem: row for row in totals.collect()}
     tables = dump.description.snapshot.snapshot(selection).tables
+    needed = {name for table in tables for name in dump.data_files[table.stem]}
+    if lost := needed.difference(dump.folder.names()):
+        raise IntegrityError(f"{len(lost)} data files are missing, such as {min(lost)}")
 
     def restore(table: TableSnapshot) -> tuple[str, DataFrame]:
         stored = StoredTable(spark, f"{target}/{table.stem}")
@@ -56,14 +58,31 @@ def restore_dump(
     return dict(in_parallel(spark, restore, tables))
 
 
+def apply_increment(spark: SparkSession, dump_path: str, target: str) -> dict[str, DataFrame]:
+    """Lay an incremental dump over the tables that :func:`restore_dump` has put at ``target``.
+
+    Increments must be applied oldest first. Applying the newest one again changes nothing.
+
+    Returns:
+        By ``schema.table``, the rows with their ``action``; see :mod:`rowcask.restore.merge`.
+    """
+    increments = restore_dump(spark, dump_path, scratch_folder(spark))
+
+    def merge(table: TableSnapshot) -> tuple[str, DataFrame]:
+        stored = StoredTable(spark, f"{target}/{table.stem}")
+        return table.stem, merge_into(stored, increments[table.stem], table.key)
+
+    return dict(in_parallel(spark, merge, DumpFolder(spark, dump_path).tables))
+
+
 def _restore_table(
     dump: DumpFolder, table: TableSnapshot, recorded: Row | None, target: StoredTable
 ) -> DataFrame:
     parts = []
     if recorded:
-        tuples, seen = observed(read_tuple_lines(dump.spark, _data_files(dump, table)), **_SUMS)
+        tuples, seen = observed(_tuples(dump, table), **_CHECKED)
         parts.append(target.write_part(typed_rows(tuples, table.columns)))
-        if any(seen.get[name] != recorded[name] for name in _SUMS):
+        if any(seen.get[name] != recorded[name] for name in _CHECKED):
             raise IntegrityError(
                 f"the data files of {table.quoted_name} have been altered: they hold "
                 f"{seen.get['n_rows'] or 0} rows, and {recorded.n_rows} were dumped"
@@ -72,6 +91,6 @@ def _restore_table(
     return target.read_parts(parts, table.columns)
 
 
-def _data_files(dump: DumpFolder, table: TableSnapshot) -> Sequence[str]:
-    table_no = dump.tables.index(table)
-    return [dump.folder.path(f.name) for f in dump.description.files if f.table_no == table_no]
+def _tuples(dump: DumpFolder, table: TableSnapshot) -> DataFrame:
+    paths = [dump.folder.path(name) for name in dump.data_files[table.stem]]
+    return read_tuple_lines(dump.spark, paths)

@@ -18,4 +18,5 @@ def create_copy(copy: StoredTable, films: DataFrame) -> None:
 
 def sync_copy(copy: StoredTable, changes: DataFrame) -> DataFrame:
     """Merge film changes into the copy and return it. Merging the same again changes nothing."""
-    return copy.replace(apply_changes(copy.read(), changes.where(_FIRES), "film_id").select(*COLUMNS))
+    merged = apply_changes(copy.read(), changes.where(_FIRES), "film_id")
+    return copy.replace(merged.select(*COLUMNS))

@@ -38,8 +38,8 @@ def films_with_cast(
     ``recase``, first and last name each get one capital at the start and lower case after it. The
     cast is gathered once per film, from names alone, before descriptions and categories join in.
     """
-    name = f"concat({_recased('first_name')}, ' ', {_recased('last_name')})" if recase else FULL_NAME
-    names = actors.selectExpr("actor_id", f"{name} AS name")
+    recased_name = f"concat({_recased('first_name')}, ' ', {_recased('last_name')})"
+    names = actors.selectExpr("actor_id", f"{recased_name if recase else FULL_NAME} AS name")
     casts = aggregate(
         lookup_join(film_actors, names, on=["actor_id"], spread_by=["film_id"]),
         ["film_id"],

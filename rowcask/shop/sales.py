@@ -76,9 +76,12 @@ def monthly_takings(payments: DataFrame, restored: DataFrame, staff: DataFrame)
         ``store_id``, ``month``, ``n_payments``, ``n_restored`` and ``total_amount``.
     """
     columns = ["staff_id", "trunc(date(payment_date), 'MONTH') AS month", "amount"]
-    both = payments.selectExpr(*columns, "0 AS is_restored").union(restored.selectExpr(*columns, "1"))
     per_employee = aggregate(
-        both, ["staff_id", "month"], "count(*) AS n_payments", "sum(is_restored) AS n_restored", _SUM
+        payments.selectExpr(*columns, "0 AS is_restored").union(restored.selectExpr(*columns, "1")),
+        ["staff_id", "month"],
+        "count(*) AS n_payments",
+        "sum(is_restored) AS n_restored",
+        _SUM,
     )
     return aggregate(
         per_employee.join(staff, "staff_id", "left"),

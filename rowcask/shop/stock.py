@@ -32,7 +32,9 @@ def copy_holders(inventory: DataFrame, rentals: DataFrame) -> DataFrame:
     """
     return inventory.join(_open_rentals(rentals), "inventory_id", "left").selectExpr(
         "inventory_id",
-        "CASE WHEN n_open = 1 THEN 'held' WHEN n_open > 1 THEN 'conflict' ELSE 'free' END AS status",
+        """CASE WHEN n_open = 1 THEN 'held'
+                WHEN n_open > 1 THEN 'conflict'
+                ELSE 'free' END AS status""",
         "IF(n_open = 1, customer_id, NULL) AS customer_id",
     )
 

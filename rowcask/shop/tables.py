@@ -52,7 +52,8 @@ FOREIGN_KEYS = (
 
 
 def _columns(**types: T.DataType) -> T.StructType:
-    return T.StructType([T.StructField(name, data_type) for name, data_type in types.items()])
+    """Columns of which only the first, the key, cannot be null."""
+    return T.StructType([T.StructField(*column, n > 0) for n, column in enumerate(types.items())])
 
 
 # The columns that the tables had when the older backups were taken.

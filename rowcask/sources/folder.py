@@ -46,7 +46,7 @@ class Folder:
         return self._file_system.exists(self._hadoop_path(name))
 
     def names(self, name: str = "") -> list[str]:
-        """The sorted names in a subfolder, without the hidden ones that start with ``_`` or ``.``."""
+        """The sorted names in a subfolder, except those that start with ``_`` or ``.``."""
         if not self.exists(name):
             return []
         statuses = self._file_system.listStatus(self._hadoop_path(name))

@@ -53,7 +53,8 @@ class ParquetSource:
         return Snapshot([replace(table, key=keys[table.name]) for table in tables])
 
     def _fix_table(self, name: str) -> TableSnapshot:
-        return TableSnapshot.of_parquet(self.spark, self.schema, name, table_path(self.folder, name))
+        path = table_path(self.folder, name)
+        return TableSnapshot.of_parquet(self.spark, self.schema, name, path)
 
     def _discover(self, tables: Sequence[TableSnapshot]) -> dict[str, str | None]:
         if not tables:

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from rowcask.catalog.selection import TableSelection
 from rowcask.errors import IntegrityError
+from rowcask.functions.ddl import create_table_sql
 from rowcask.functions.dump_format import file_stem
 from rowcask.functions.names import quote_name
 from rowcask.sources.folder import Folder, exact_path
@@ -65,7 +66,9 @@ class TableSnapshot:
     is_text: bool = False
 
     @classmethod
-    def of_parquet(cls, spark: SparkSession, schema: str, name: str, root: str, **more: Any) -> Self:
+    def of_parquet(
+        cls, spark: SparkSession, schema: str, name: str, root: str, **more: Any
+    ) -> Self:
         """Fix the Parquet table at ``root`` as it is now; ``more`` sets further attributes."""
         files = list_files(spark, [root])
         if "columns" not in more:
@@ -96,6 +99,15 @@ class TableSnapshot:
         """What the names of the table's files in a dump start with."""
         return file_stem(self.schema, self.name)
 
+    @property
+    def n_bytes(self) -> int:
+        """The size of the source files."""
+        return sum(file.n_bytes for file in self.files)
+
+    def definition(self) -> str:
+        """The table's ``CREATE TABLE`` statement."""
+        return self.create_sql or create_table_sql(self.name, self.columns, self.key)
+
     def rows(self, spark: SparkSession) -> DataFrame:
         """The rows as of the snapshot."""
         reader = spark.read.schema(_TEXT_COLUMNS if self.is_text else self.columns)

@@ -47,4 +47,4 @@ class UpsertTable:
         return self._winners(self._table.read())
 
     def _winners(self, rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, self._key, self._order_by).select(*rows.columns)
+        return latest_per_key(rows, self._key, self._order_by)

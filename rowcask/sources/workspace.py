@@ -38,6 +38,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{unique_name(purpose)}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder in the shared folder, which is removed when the application ends."""
+    return Folder(spark, shared_folder(spark)).scratch()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, into a table that lasts as long as the application, and read them back.
 
@@ -45,7 +50,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     their joins from the true size.
     """
     spark = rows.sparkSession
-    path = Folder(spark, shared_folder(spark)).scratch()
+    path = scratch_folder(spark)
     rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(exact_path(path))
 

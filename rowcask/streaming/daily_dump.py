@@ -57,9 +57,9 @@ class DailyDump:
 
     def tuples(self) -> DataFrame:
         """The ``day`` and ``tuple_text`` of every row in the committed files."""
-        reader = self._spark.read.schema("value string, day string")
-        lines = reader.text(exact_path(self._data), lineSep="\n")
-        return tuple_lines(lines, kept=["date(day) AS day"])
+        lines = self._spark.read.text(exact_path(self._data), lineSep="\n")
+        day = "day" if "day" in lines.columns else "NULL"
+        return tuple_lines(lines, kept=[f"date({day}) AS day"])
 
     def daily_totals(self) -> DataFrame:
         """Per ``day`` of a table keyed by its first column: rows, key span and sum of CRC-32."""
@@ -81,10 +81,10 @@ def _joined_by_day(tuples: DataFrame, statement_size: int) -> DataFrame:
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            days = pa.table(batch).group_by("day", use_threads=False).aggregate([("tuples", "list")])
+            days = pa.table(batch).group_by("day", use_threads=False)
             bodies = [
                 {"day": day["day"], "tuples": ",\n".join(some)}
-                for day in days.to_pylist()
+                for day in days.aggregate([("tuples", "list")]).to_pylist()
                 for some in batched(day["tuples_list"], statement_size)
             ]
             yield pa.RecordBatch.from_pylist(bodies, batch.schema)
