@@ -15,7 +15,7 @@ from rowcask.archive.lines import (
 )
 from rowcask.archive.tuples import Archive
 from rowcask.functions.dump_format import SINGLE_CHUNK_SEQ, data_file_table, is_data_file
-from rowcask.functions.parsing import integer_key
+from rowcask.functions.parsing import first_token
 from rowcask.operators.frames import aggregate
 from rowcask.operators.ordered import with_nearest
 from rowcask.operators.slices import Slices
@@ -63,9 +63,9 @@ def chunk_contents(archive: Archive) -> DataFrame:
     range_header = f"struct(line_no, {', '.join(RANGE_HEADER_FIELDS)})"
     single_header = f"struct(line_no, {SINGLE_CHUNK_SEQ}L AS seq, NULL AS lo, NULL AS hi)"
     # A key too long for a bigint is beyond every bound, so the largest bigint can stand for it.
-    digits = integer_key("line")
-    key = f"""CASE WHEN {digits} IS NOT NULL THEN coalesce(
-        try_cast({digits} AS bigint), IF(startswith(line, '(-'), -1, 1) * {_LARGEST_KEY}) END"""
+    key = f"""CASE WHEN contains('-0123456789', substring(line, 2, 1)) THEN coalesce(
+        try_cast({first_token("line")} AS bigint),
+        IF(startswith(line, '(-'), -{_LARGEST_KEY}, {_LARGEST_KEY})) END"""
     facts = (
         data_lines(archive.lines)
         .where(f"{IS_TUPLE_LINE} OR startswith(line, '-- ')")

@@ -1,13 +1,16 @@
 """Turning a scattered and damaged backup into a clean dump, without the source."""
 
+from dataclasses import dataclass
+
 from rowcask.archive.lines import data_lines, small_files
 from rowcask.archive.tuples import Archive
+from rowcask.catalog.selection import TableSelection
 from rowcask.dump.folder import DumpFolder
 from rowcask.dump.job import DumpJob
 from rowcask.dump.options import DumpOptions
-from rowcask.functions.constants import text
+from rowcask.functions.constants import constant_array
 from rowcask.functions.dump_format import DEFINITION_ENDING, POSITION_FILE, REPLICATION_FILE
-from rowcask.sources.snapshot import Snapshot, TableSnapshot, list_files
+from rowcask.sources.snapshot import Snapshot, Source, SourceFile, TableSnapshot, list_files
 from rowcask.sources.stored_table import StoredTable
 from rowcask.sources.workspace import new_folder, side_by_side
 
@@ -22,29 +25,50 @@ def rewrite(archive: Archive, folder: str, options: DumpOptions) -> DumpFolder:
     like any other. Lines that had to be left out are kept in the stored table ``meta/quarantine``.
     """
     spark = archive.lines.sparkSession
-    backup = archive.backup(folder)
-    tuples_path = new_folder(spark, "valid-tuples")
-    carried = [POSITION_FILE, REPLICATION_FILE, *(t + DEFINITION_ENDING for t in archive.tables)]
     quarantine = StoredTable(spark, f"{options.destination}/{QUARANTINE}")
-    attachments, with_data, *_ = side_by_side(
+    job, _ = side_by_side(
         spark,
-        lambda: small_files(archive.lines, folder, carried),
-        lambda: data_lines(backup.lines, archive.tables).select("table_name").distinct().collect(),
-        lambda: backup.latest_tuples().write.parquet(tuples_path),
-        lambda: quarantine.replace(backup.rejected_lines(list(archive.tables))),
+        lambda: DumpJob(spark, BackupSource(archive, folder), options),
+        lambda: quarantine.replace(archive.backup(folder).rejected_lines(list(archive.tables))),
     )
+    return job.run()
+
+
+@dataclass(frozen=True)
+class BackupSource(Source):
+    """The valid tuples of one archived backup, as the source of a dump."""
 
-    files = list_files(spark, [tuples_path])
-    tables = [
-        TableSnapshot(
-            *table.split(".", 1),
-            columns=columns,
-            files=files,
-            key=columns.names[0],
-            condition=f"table_name = {text(table)}",
-            is_text=True,
+    archive: Archive
+    folder: str
+
+    def snapshot(self, selection: TableSelection) -> Snapshot:
+        """Put each key's last valid tuple into the shared folder."""
+        backup = self.archive.backup(self.folder)
+        carried = [POSITION_FILE, REPLICATION_FILE, *(t + DEFINITION_ENDING for t in backup.tables)]
+        files, attachments, with_data = side_by_side(
+            backup.lines.sparkSession,
+            lambda: _write_latest_tuples(backup),
+            lambda: small_files(backup.lines, self.folder, carried),
+            data_lines(backup.lines, backup.tables).select("table_name").distinct().collect,
         )
-        for table, columns in archive.tables.items()
-        if (table,) in with_data or table + DEFINITION_ENDING in attachments
-    ]
-    return DumpJob(spark, Snapshot(tables, attachments), options).run()
+        tables = [
+            TableSnapshot(
+                *table.split(".", 1),
+                columns=columns,
+                files=tuple(file for file in files if f"/table_no={number}/" in file.path),
+                key=columns.names[0],
+                is_text=True,
+            )
+            for number, (table, columns) in enumerate(backup.tables.items(), start=1)
+            if (table,) in with_data or table + DEFINITION_ENDING in attachments
+        ]
+        return Snapshot(tables, attachments).snapshot(selection)
+
+
+def _write_latest_tuples(backup: Archive) -> tuple[SourceFile, ...]:
+    spark = backup.lines.sparkSession
+    path = new_folder(spark, "valid-tuples")
+    table_no = f"array_position({constant_array(list(backup.tables), 'string')}, table_name)"
+    tuples = backup.latest_tuples().selectExpr(f"{table_no} AS table_no", "id", "tuple_text")
+    tuples.write.partitionBy("table_no").parquet(path)
+    return list_files(spark, [path])

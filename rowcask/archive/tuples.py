@@ -1,6 +1,6 @@
 """Telling loadable tuples from damaged ones, and turning the former into rows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from rowcask.archive.lines import IS_TUPLE_LINE, LINE_IDENTITY, LINE_ORDER, data_lines, in_folder
 from rowcask.dump.reader import typed_rows
 from rowcask.functions.constants import is_one_of, text
-from rowcask.functions.parsing import FULL, Grammar, without_ends
+from rowcask.functions.parsing import FULL, Grammar, first_token, is_plainly_valid, without_ends
 from rowcask.operators.frames import with_computed
 from rowcask.operators.keyed import latest_per_key
 
@@ -38,7 +38,7 @@ class Archive:
         return replace(self, lines=in_folder(self.lines, *folders))
 
     def checked_lines(self, tables: Sequence[str] | None = None) -> DataFrame:
-        """The tuple lines of some tables, or of all, with ``id``, ``reason`` and ``bad_position``.
+        """The tuple lines of some tables, or of all, with ``reason`` and ``bad_position``.
 
         ``reason`` is null for a valid line. Otherwise it is the first that applies of ``syntax``,
         ``arity`` (a wrong number of values), ``null_key`` and ``type``; for the last,
@@ -47,32 +47,38 @@ class Archive:
         """
         known = {name: self.tables[name] for name in tables or self.tables}
         lines = data_lines(self.lines.where(IS_TUPLE_LINE), tables)
-        arity = _per_table({name: str(len(columns)) for name, columns in known.items()})
-        first_unfit = _per_table({name: self._first_unfit(c) for name, c in known.items()})
+        is_plain = _per_table(known, lambda columns: is_plainly_valid("line", columns), "false")
+        arity = _per_table(known, len, "int(NULL)")
+        first_unfit = _per_table(known, self._first_unfit, "int(NULL)")
         is_keyed = is_one_of("table_name", (name for name in known if not known[name][0].nullable))
-        flaw = f"""CASE WHEN tokens IS NULL THEN 'syntax'
+        flaw = f"""CASE WHEN is_plain THEN NULL
+                        WHEN tokens IS NULL THEN 'syntax'
                         WHEN size(tokens) <> {arity} THEN 'arity'
                         WHEN {is_keyed} AND get(tokens, 0) = 'NULL' THEN 'null_key' END AS flaw"""
-        shaped = with_computed(lines, "tokens", self.grammar.tokens("line")).selectExpr("*", flaw)
-        typed = with_computed(shaped, "bad_position", f"IF(flaw IS NULL, {first_unfit}, NULL)")
-        return typed.selectExpr(
+
+        lines = with_computed(lines, "is_plain", is_plain)
+        lines = with_computed(lines, "tokens", f"IF(is_plain, NULL, {self.grammar.tokens('line')})")
+        bad_position = f"IF(is_plain OR flaw IS NOT NULL, NULL, {first_unfit})"
+        return with_computed(lines.selectExpr("*", flaw), "bad_position", bad_position).selectExpr(
             *LINE_IDENTITY,
             "table_name",
             "IF(bad_position IS NULL, flaw, 'type') AS reason",
             "bad_position",
             "line",
-            "try_cast(get(tokens, 0) AS bigint) AS id",
         )
 
     def rejected_lines(self, tables: Sequence[str] | None = None) -> DataFrame:
         """The tuple lines that cannot be loaded, each once, with where they stand and why."""
-        return self.checked_lines(tables).where("reason IS NOT NULL").drop("id").distinct()
+        return self.checked_lines(tables).where("reason IS NOT NULL").distinct()
 
     def valid_tuples(self, tables: Sequence[str] | None = None) -> DataFrame:
         """Every valid line of some known tables, or all: its place, ``id`` and ``tuple_text``."""
         valid = self.checked_lines(tables or list(self.tables)).where("reason IS NULL")
         return valid.selectExpr(
-            *LINE_IDENTITY, "table_name", "id", f"{without_ends('line', 0, 1)} AS tuple_text"
+            *LINE_IDENTITY,
+            "table_name",
+            f"try_cast({first_token('line')} AS bigint) AS id",
+            f"{without_ends('line', 0, 1)} AS tuple_text",
         )
 
     def latest_tuples(self, tables: Sequence[str] | None = None) -> DataFrame:
@@ -90,6 +96,8 @@ class Archive:
         return f"CASE {checks} END"
 
 
-def _per_table(numbers: Mapping[str, str]) -> str:
-    branches = " ".join(f"WHEN {text(table)} THEN {number}" for table, number in numbers.items())
-    return f"CASE table_name {branches} END" if branches else "int(NULL)"
+def _per_table(
+    tables: Mapping[str, StructType], expression: Callable[[StructType], object], otherwise: str
+) -> str:
+    branches = " ".join(f"WHEN {text(name)} THEN {expression(tables[name])}" for name in tables)
+    return f"CASE table_name {branches} ELSE {otherwise} END" if branches else otherwise

@@ -32,6 +32,9 @@ OK, DAMAGE_FOUND, FAILED = range(3)
 
 _FINDINGS_SHOWN = 50
 
+# The JVM only interprets methods of over 8000 bytes, which Spark may generate for wide tables.
+_HUGE_METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command in the current or a new Spark session, and return its exit status."""
@@ -39,6 +42,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     _log.setLevel(logging.WARNING if given.quiet else logging.INFO)
     spark = SparkSession.builder.appName(f"rowcask {given.command}").getOrCreate()
+    if spark.conf.get(_HUGE_METHOD_LIMIT, None) is None:
+        spark.conf.set(_HUGE_METHOD_LIMIT, "8000")
     try:
         return given.run(spark, given)
     except RowcaskError as error:

@@ -4,14 +4,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowcask.functions.constants import pick
-from rowcask.operators.frames import aggregate, union_all
+from rowcask.functions.names import quoted_name
+from rowcask.operators.frames import listed_rows
 from rowcask.plans.chunks import count_chunks
-from rowcask.sources.snapshot import TableSnapshot
+from rowcask.sources.snapshot import TableCount
 
 
 def summarise_tables(
-    spark: SparkSession, tables: Sequence[TableSnapshot], chunk_size: int
+    spark: SparkSession, tables: Sequence[TableCount], chunk_size: int
 ) -> DataFrame:
     """Each table's number of chunks. Row counts decide it, so no key is read or sorted.
 
@@ -19,19 +19,13 @@ def summarise_tables(
         ``table_schema``, ``table_name``, ``chunk_key``, ``n_rows``, ``n_chunks`` and ``summary``, a
         line for people to read.
     """
-
-    def of_table(attribute: str) -> str:
-        return pick([getattr(table, attribute) for table in tables], "string", "table_no")
-
-    placeholders = spark.range(len(tables), numPartitions=1).selectExpr("id AS table_no", "0 AS n")
-    marks = [table.rows(spark).selectExpr(f"{number}L", "1") for number, table in enumerate(tables)]
-    counts = aggregate(union_all([placeholders, *marks]), ["table_no"], "sum(n) AS n_rows")
-    n_chunks = count_chunks("n_rows", f"{of_table('key')} IS NOT NULL", chunk_size)
-    return counts.selectExpr(
-        f"{of_table('schema')} AS table_schema",
-        f"{of_table('name')} AS table_name",
-        f"{of_table('key')} AS chunk_key",
+    columns = "schema string, name string, key string, n_rows bigint"
+    n_chunks = count_chunks("n_rows", "key IS NOT NULL", chunk_size)
+    return listed_rows(spark, [table._asdict() for table in tables], columns).selectExpr(
+        "schema AS table_schema",
+        "name AS table_name",
+        "key AS chunk_key",
         "n_rows",
         f"{n_chunks} AS n_chunks",
-        f"concat('   ', {n_chunks}, ' -> ', {of_table('quoted_name')}) AS summary",
+        f"concat('   ', {n_chunks}, ' -> ', {quoted_name('schema', 'name')}) AS summary",
     )

@@ -60,7 +60,7 @@ def high_water_marks(dump: DumpFolder) -> dict[str, datetime]:
 
 
 @dataclass(frozen=True)
-class _RecentRows:
+class _RecentRows(Source):
     """A source narrowed to the rows of an increment."""
 
     source: Source

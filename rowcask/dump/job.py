@@ -20,7 +20,7 @@ from rowcask.functions.dump_format import DEFINITION_ENDING, GZIP_ENDING
 from rowcask.functions.literals import tuple_text
 from rowcask.functions.names import quote_name
 from rowcask.plans.chunks import plan_tables
-from rowcask.sources.snapshot import Snapshot, Source, TableSnapshot
+from rowcask.sources.snapshot import Snapshot, Source, TableCount, TableSnapshot
 from rowcask.sources.workspace import in_parallel, side_by_side
 
 _log = logging.getLogger(__name__)
@@ -50,7 +50,9 @@ def run_dump(
     if dry_run == (not dry_run if execute is None else execute):
         raise OptionError("choose either a dry run or to execute the dump")
     if dry_run:
-        return summarise_tables(spark, _take_snapshot(source, options).tables, options.chunk_size)
+        tables = source.count_rows(spark, options.selection)
+        _check_tables(tables, options)
+        return summarise_tables(spark, tables, options.chunk_size)
     return DumpJob(spark, source, options).run().manifest()
 
 
@@ -184,18 +186,28 @@ class DumpJob:
 
 def _take_snapshot(source: Source, options: DumpOptions) -> Snapshot:
     """The snapshot to dump, if every table in it can be dumped under these options."""
+    if options.keyless_policy == KeylessPolicy.ERROR:
+        _refuse_keyless(source.known_keyless(options.selection))
     snapshot = source.snapshot(options.selection)
-    if not snapshot.tables:
-        raise OptionError("no table is selected")
-    keyless = [table.quoted_name for table in snapshot.tables if table.key is None]
-    if keyless and options.keyless_policy == KeylessPolicy.ERROR:
-        raise KeylessTableError(
-            f"no chunk key in {', '.join(keyless)}; "
-            f"the keyless policy {KeylessPolicy.SINGLE_CHUNK} dumps such tables"
-        )
+    _check_tables(snapshot.tables, options)
     for table in snapshot.tables:
         try:
             tuple_text(table.columns)
         except TypeError as error:
             raise OptionError(f"{table.quoted_name} cannot be dumped: {error}") from error
     return snapshot
+
+
+def _check_tables(tables: Sequence[TableSnapshot | TableCount], options: DumpOptions) -> None:
+    if not tables:
+        raise OptionError("no table is selected")
+    if options.keyless_policy == KeylessPolicy.ERROR:
+        _refuse_keyless([(table.schema, table.name) for table in tables if table.key is None])
+
+
+def _refuse_keyless(names: Sequence[tuple[str, str]]) -> None:
+    if names:
+        raise KeylessTableError(
+            f"no chunk key in {', '.join(quote_name(*name) for name in names)}; "
+            f"the keyless policy {KeylessPolicy.SINGLE_CHUNK} dumps such tables"
+        )

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from rowcask.functions import dump_format
 from rowcask.functions.constants import text
-from rowcask.functions.parsing import tuple_tokens, typed_columns, without_ends
+from rowcask.functions.parsing import first_token, tuple_tokens, typed_columns, without_ends
 from rowcask.operators.frames import with_computed
 from rowcask.sources.folder import exact_path
 
@@ -20,13 +20,15 @@ from rowcask.sources.folder import exact_path
 FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
 UNCOMPRESSED_NAME = f"regexp_replace({FILE_NAME}, {text(r'\.gz\z')}, '')"
 
+_FIRST_TUPLE = "substring_index(substring_index(statement, '\\n', 2), '\\n', -1)"
+_LAST_TUPLE = "substring_index(statement, '\\n', -1)"
+
 # For tables whose first column is their integer key: a tuple's key, and what a statement holds.
-_FIRST_VALUE = text(r"(?md)^\((-?[0-9]+)")
-TUPLE_KEY = f"bigint(regexp_extract(tuple_text, {_FIRST_VALUE}))"
+TUPLE_KEY = f"bigint({first_token('tuple_text')})"
 STATEMENT_FIGURES = (
     "bigint(octet_length(statement) - octet_length(replace(statement, '\\n'))) AS n_rows",
-    f"bigint(regexp_extract(substring_index(statement, '\\n', 2), {_FIRST_VALUE})) AS first_key",
-    f"bigint(regexp_extract(substring_index(statement, '\\n', -1), {_FIRST_VALUE})) AS last_key",
+    f"bigint({first_token(_FIRST_TUPLE)}) AS first_key",
+    f"bigint({first_token(_LAST_TUPLE)}) AS last_key",
 )
 
 

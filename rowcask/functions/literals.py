@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from rowcask.functions.constants import text
 from rowcask.functions.names import quote_name
-from rowcask.functions.ordinals import utc_wall_clock
+from rowcask.functions.ordinals import SESSION_IS_UTC, utc_wall_clock
 
 # The characters that are escaped in quoted text, and their escapes. The backslash comes first so
 # that the backslashes of the other escapes are not doubled.
@@ -77,9 +77,10 @@ def _literal_or_null(value: str, data_type: T.DataType) -> str:
         case T.DateType():
             return _in_quotes(f"string({value})")
         case T.TimestampType():
-            return _literal_or_null(utc_wall_clock(value), T.TimestampNTZType())
+            in_utc = f"IF({SESSION_IS_UTC}, string({value}), string({utc_wall_clock(value)}))"
+            return _in_quotes(_with_full_fraction(in_utc))
         case T.TimestampNTZType():
-            return _in_quotes(_time_text(value))
+            return _in_quotes(_with_full_fraction(f"string({value})"))
         case T.ArrayType() | T.StructType() | T.MapType(keyType=T.StringType()):
             return _in_quotes(_escaped(json_text(value)))
     raise TypeError(f"a value of type {data_type.simpleString()} has no SQL literal")
@@ -95,10 +96,10 @@ def _escaped(value: str) -> str:
     return value
 
 
-def _time_text(wall_clock: str) -> str:
-    # The cast drops trailing zeros from the fraction, and the whole fraction if it is zero.
-    shown = f"string({wall_clock})"
-    return f"rpad({shown}, IF(contains({shown}, '.'), 26, 19), '0')"
+def _with_full_fraction(time: str) -> str:
+    """Casting a time to text drops the trailing zeros of its fraction; this puts them back."""
+    has_fraction = f"octet_length({time}) > 19 AND instr({time}, '.') = 20"
+    return f"IF({has_fraction}, rpad({time}, 26, '0'), {time})"
 
 
 def _holds_floats(data_type: T.DataType) -> bool:

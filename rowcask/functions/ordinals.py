@@ -1,14 +1,17 @@
 """Chunk keys as 64-bit integers, so that one planner serves integers, dates and times.
 
 Dates count days and times count microseconds since 1970-01-01. Wall-clock times are read as UTC.
-No expression here depends on the session's time zone.
+No result here depends on the session's time zone.
 """
 
 from datetime import UTC, datetime
 
 from pyspark.sql import types as T
 
-WALL_CLOCK_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_WALL_CLOCK_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
+# Catalyst decides this while planning, so a session in UTC does not pay for conversions to it.
+SESSION_IS_UTC = "current_timezone() IN ('UTC', 'Etc/UTC')"
 
 
 def has_ordinal(data_type: T.DataType) -> bool:
@@ -34,7 +37,7 @@ def ordinal(value: str, data_type: T.DataType) -> str:
 
 def utc_wall_clock(instant: str) -> str:
     """What a clock in UTC shows at an instant, as a ``timestamp_ntz``."""
-    return f"timestampadd(MICROSECOND, unix_micros({instant}), {WALL_CLOCK_EPOCH})"
+    return f"timestampadd(MICROSECOND, unix_micros({instant}), {_WALL_CLOCK_EPOCH})"
 
 
 def instant(moment: datetime) -> str:

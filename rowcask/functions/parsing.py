@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from rowcask.functions.constants import text
 from rowcask.functions.literals import JSON_OPTIONS
 from rowcask.functions.names import quote_name
+from rowcask.functions.ordinals import SESSION_IS_UTC
 
 # Possessive quantifiers keep Java's matcher from recursing, so a literal may have any length.
 _QUOTED = r"'(?:[^'\\]++|\\.)*+'"
@@ -19,6 +20,23 @@ _DAY = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CLOCK = r"[0-9]{2}:[0-5][0-9]:[0-5][0-9]"
 _TOKEN = f"(?s)[^(),;'X]++|X?{_QUOTED}"
 
+# Spellings that are valid by their form alone: every time of every day but 29 February, and
+# integers too short to leave their type's range.
+_PLAIN_TIME = (
+    "'[1-9][0-9]{3}-(?!02-(?:29|3)|(?:0[469]|11)-31)(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01]) "
+    "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]'"
+)
+_PLAIN_SPELLINGS = {
+    T.BooleanType(): "[01]",
+    T.ByteType(): "-?[0-9]{1,2}+",
+    T.ShortType(): "-?[0-9]{1,4}+",
+    T.IntegerType(): "-?[0-9]{1,9}+",
+    T.LongType(): "-?[0-9]{1,18}+",
+    T.StringType(): _QUOTED,
+    T.TimestampType(): _PLAIN_TIME,
+    T.TimestampNTZType(): _PLAIN_TIME,
+}
+
 _TYPES_WITHOUT_COMMAS = (
     T.BooleanType | T.NumericType | T.DateType | T.TimestampType | T.TimestampNTZType
 )
@@ -77,6 +95,18 @@ FULL = Grammar(
 )
 
 
+def is_plainly_valid(line: str, columns: T.StructType) -> str:
+    """A quick test that nearly all valid lines pass, and no invalid one, under either grammar.
+
+    It is one pattern match. Only the lines that fail it need to be cut up and converted.
+    """
+    values = (
+        f"(?:{_plain_spelling(column.dataType)}{'|NULL' if column.nullable else ''})"
+        for column in columns
+    )
+    return _is_exactly(line, rf"(?s)\({','.join(values)}\)[,;]")
+
+
 def tuple_tokens(tuple_text: str, columns: T.StructType) -> str:
     """The literals, as an array, of a tuple that is known to fit ``columns``."""
     if all(isinstance(column.dataType, _TYPES_WITHOUT_COMMAS) for column in columns):
@@ -94,28 +124,27 @@ def typed_columns(tokens: str, columns: T.StructType) -> list[str]:
 
 def typed_value(token: str, data_type: T.DataType) -> str:
     """The value that a token spells; null for ``NULL`` and for what cannot be converted."""
+    token = f"IF({token} = 'NULL', NULL, {token})"
     bare = without_ends(token, 1, 1)
     match data_type:
         case T.BooleanType():
-            value = f"{token} <> '0'"
+            return f"({token} <> '0')"
         case T.IntegralType():
-            value = f"try_cast({token} AS {data_type.simpleString()})"
+            return f"try_cast({token} AS {data_type.simpleString()})"
         case T.NumericType():
-            value = f"try_cast(replace({token}, '\\'') AS {data_type.simpleString()})"
+            return f"try_cast(replace({token}, '\\'') AS {data_type.simpleString()})"
         case T.DateType() | T.TimestampNTZType():
-            value = f"try_cast({bare} AS {data_type.simpleString()})"
+            return f"try_cast({bare} AS {data_type.simpleString()})"
         case T.TimestampType():
-            value = f"try_cast(concat({bare}, 'Z') AS timestamp)"
+            return f"try_cast(IF({SESSION_IS_UTC}, {bare}, concat({bare}, 'Z')) AS timestamp)"
         case T.StringType() | T.VarcharType() | T.CharType() | T.NullType():
-            value = unquoted(token)
+            return unquoted(token)
         case T.BinaryType():
             digits = without_ends(token, 2, 1)
-            value = f"IF(startswith({token}, 'X'), unhex({digits}), binary({unquoted(token)}))"
+            return f"IF(startswith({token}, 'X'), unhex({digits}), binary({unquoted(token)}))"
         case T.ArrayType() | T.StructType() | T.MapType():
-            value = f"from_json({unquoted(token)}, {text(data_type.json())}, {JSON_OPTIONS})"
-        case _:
-            raise TypeError(f"a value of type {data_type.simpleString()} has no SQL literal")
-    return f"IF({token} = 'NULL', NULL, {value})"
+            return f"from_json({unquoted(token)}, {text(data_type.json())}, {JSON_OPTIONS})"
+    raise TypeError(f"a value of type {data_type.simpleString()} has no SQL literal")
 
 
 def untyped_value(token: str) -> str:
@@ -135,7 +164,7 @@ def unquoted(token: str) -> str:
     for old, new in (("\\\\", "\\\\ "), ("\\n", "\n"), ("\\r", "\r")):
         value = f"replace({value}, {text(old)}, {text(new)})"
     value = f"regexp_replace({value}, {text(r'(?s)\\(?:(\\) |(.))')}, '$1$2')"
-    return f"IF(contains({token}, '\\\\'), {value}, {inner})"
+    return f"IF(contains({inner}, '\\\\'), {value}, {inner})"
 
 
 def without_ends(value: str, first: int | str, last: int) -> str:
@@ -144,9 +173,16 @@ def without_ends(value: str, first: int | str, last: int) -> str:
     return f"string(substring(binary({value}), {first} + 1, {length}))"
 
 
-def integer_key(tuple_text: str) -> str:
-    """The digits of a tuple's first value if that is an integer, of any size; else null."""
-    return f"nullif(regexp_extract({tuple_text}, {text(rf'\A\(({_INTEGER})[,)]')}), '')"
+def first_token(tuple_text: str) -> str:
+    """The first literal of a tuple, provided that it is not quoted text."""
+    return f"substring(substring_index(substring_index({tuple_text}, ',', 1), ')', 1), 2)"
+
+
+def _plain_spelling(data_type: T.DataType) -> str:
+    if isinstance(data_type, T.DecimalType) and 0 < data_type.scale < data_type.precision:
+        whole_digits = data_type.precision - data_type.scale
+        return rf"'-?[0-9]{{1,{whole_digits}}}+\.[0-9]{{{data_type.scale}}}'"
+    return _PLAIN_SPELLINGS.get(data_type, "(?!)")
 
 
 def _scanned_tokens(tuple_text: str) -> str:

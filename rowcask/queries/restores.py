@@ -181,8 +181,10 @@ def check_foreign_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _dump_one(
     spark: SparkSession, sf_dir: str, destination: str | None, name: str, key: str | None
 ) -> DumpFolder:
+    """Dump one table and open the dump anew, so that nothing but its files is known of it."""
     table = TableSnapshot.of_parquet(spark, "warehouse", name, table_path(sf_dir, name), key=key)
     options = DumpOptions(
         destination or new_folder(spark, "dump"), keyless_policy=KeylessPolicy.SINGLE_CHUNK
     )
-    return DumpJob(spark, Snapshot([table]), options).run()
+    DumpJob(spark, Snapshot([table]), options).run()
+    return DumpFolder(spark, options.destination)

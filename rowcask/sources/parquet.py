@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rowcask.catalog.selection import TableSelection
 from rowcask.plans.keys import discover_keys, is_integer
 from rowcask.sources.folder import Folder, exact_path
-from rowcask.sources.snapshot import Snapshot, TableSnapshot
+from rowcask.sources.snapshot import Snapshot, Source, TableSnapshot
 from rowcask.sources.workspace import in_parallel
 
 _ENDING = ".parquet"
@@ -31,7 +31,7 @@ def read_tables(spark: SparkSession, folder: str, names: Sequence[str]) -> dict[
 
 
 @dataclass(frozen=True)
-class ParquetSource:
+class ParquetSource(Source):
     """The tables in ``folder``, dumped as the database ``schema``.
 
     ``keys`` declares each table's chunk key, or None for a table that has none. For a table that

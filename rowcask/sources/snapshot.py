@@ -5,9 +5,10 @@ resumed dump all read exactly those files, so rows that arrive in the meantime n
 step and not in another.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
-from typing import Any, NamedTuple, Protocol, Self
+from dataclasses import dataclass, field, replace
+from typing import Any, NamedTuple, Self
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +20,9 @@ from rowcask.functions.ddl import create_table_sql
 from rowcask.functions.dump_format import file_stem
 from rowcask.functions.names import quote_name
 from rowcask.sources.folder import Folder, exact_path
+from rowcask.sources.workspace import in_parallel
 
-_TEXT_COLUMNS = "table_name string, id bigint, tuple_text string"
+_TEXT_COLUMNS = "id bigint, tuple_text string"
 
 
 class SourceFile(NamedTuple):
@@ -51,8 +53,8 @@ class TableSnapshot:
         key: A unique, non-null integer or time column, or None.
         condition: A Spark SQL condition, if only some rows are to be dumped.
         create_sql: The table's own ``CREATE TABLE``; without one it is derived from ``columns``.
-        is_text: The rows are SQL text already. Instead of ``columns`` the files then have
-            ``table_name``, the key as ``id``, and ``tuple_text``, which is written as it is.
+        is_text: The rows are SQL text already. Instead of ``columns`` the files then have the key
+            as ``id``, and ``tuple_text``, which is written as it is.
     """
 
     schema: str
@@ -130,22 +132,43 @@ class TableSnapshot:
             raise IntegrityError(f"a source file of {self.quoted_name} has been rewritten")
 
 
+class TableCount(NamedTuple):
+    """What a dry run needs to know of a table."""
+
+    schema: str
+    name: str
+    key: str | None
+    n_rows: int
+
+
+class Source(ABC):
+    """Something that a dump can read tables from."""
+
+    @abstractmethod
+    def snapshot(self, selection: TableSelection) -> "Snapshot":
+        """Fix the selected tables as they are now."""
+
+    def count_rows(self, spark: SparkSession, selection: TableSelection) -> list[TableCount]:
+        """The selected tables with their exact row counts."""
+
+        def count(table: TableSnapshot) -> TableCount:
+            return TableCount(table.schema, table.name, table.key, table.rows(spark).count())
+
+        return in_parallel(spark, count, self.snapshot(selection).tables)
+
+    def known_keyless(self, selection: TableSelection) -> list[tuple[str, str]]:
+        """Selected tables that are known to have no key, for a source whose snapshot is costly."""
+        return []
+
+
 @dataclass(frozen=True)
-class Snapshot:
+class Snapshot(Source):
     """Tables as of one moment, and text files to put beside them, such as the log position."""
 
     tables: Sequence[TableSnapshot]
     attachments: Mapping[str, str] = field(default_factory=dict)
 
     def snapshot(self, selection: TableSelection) -> Self:
-        """A snapshot is itself a :class:`Source`: the selected ones of its tables."""
+        """The selected ones of these tables."""
         chosen = set(selection.among([(table.schema, table.name) for table in self.tables]))
-        tables = [table for table in self.tables if (table.schema, table.name) in chosen]
-        return type(self)(tables, self.attachments)
-
-
-class Source(Protocol):
-    """Something that a dump can read tables from."""
-
-    def snapshot(self, selection: TableSelection) -> Snapshot:
-        """Fix the selected tables as they are now."""
+        return replace(self, tables=[t for t in self.tables if (t.schema, t.name) in chosen])

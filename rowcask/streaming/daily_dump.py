@@ -51,7 +51,9 @@ class DailyDump:
             f"spark_partition_id() div {_INPUTS_PER_FILE} AS share",
             f"concat({text(self._opening)}, tuples, ';') AS statement",
         )
-        writer = statements.repartition("day", "share").drop("share").writeStream
+        # The number is given because adaptive execution weighs bytes, not the many files to open.
+        n_tasks = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
+        writer = statements.repartition(n_tasks, "day", "share").drop("share").writeStream
         writer = writer.format("text").partitionBy("day")
         return writer.options(path=self._data, checkpointLocation=self._checkpoint)
 

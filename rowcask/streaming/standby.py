@@ -61,8 +61,7 @@ class Standby:
         return typed_rows(self._archive(lines).valid_tuples(), self._columns, *LINE_IDENTITY)
 
     def _invalid_lines(self, lines: DataFrame) -> DataFrame:
-        checked = self._archive(lines).checked_lines([self._table])
-        return checked.where("reason IS NOT NULL").drop("id")
+        return self._archive(lines).rejected_lines([self._table])
 
     def _archive(self, lines: DataFrame) -> Archive:
         return Archive(lines, {self._table: self._columns}, self._grammar)

@@ -1,5 +1,6 @@
 """Audits and restores of damaged backups. All backup text here is made up and broken on purpose."""
 
+from calendar import monthrange
 from datetime import UTC, datetime
 from decimal import Decimal
 
@@ -71,6 +72,14 @@ def test_each_line_gets_the_first_reason_that_applies(spark):
     assert_rows(rejected, expected, "line", "reason", "bad_position")
 
 
+def test_exactly_the_days_of_the_calendar_are_valid(spark):
+    days = [(y, m, d) for y in (1900, 2023, 2024) for m in range(14) for d in range(33)]
+    lines = {day: payment(paid="'{}-{:02}-{:02} 00:00:00'".format(*day)) for day in days}
+    unreal = [(y, m, d) for y, m, d in days if not (1 <= m <= 12 and 1 <= d <= monthrange(y, m)[1])]
+    archive = archive_of(spark, old={f"{PAYMENTS}-thread0.sql": list(lines.values())})
+    assert_rows(archive.rejected_lines(), [(lines[day],) for day in unreal], "line")
+
+
 def test_last_valid_line_wins_by_file_name_then_line(spark, tmp_path):
     files = {
         f"{PAYMENTS}-thread10.sql": [payment(staff="10")] * 5,
