@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from rowcask.errors import OptionError
 from rowcask.functions.constants import is_one_of
+from rowcask.functions.names import quote_name
 from rowcask.operators.frames import aggregate, listed_rows
 
 IS_BASE_TABLE = "table_type = 'BASE TABLE'"
@@ -43,12 +44,23 @@ class TableSelection:
 
     def among(self, available: Sequence[tuple[str, str]]) -> list[tuple[str, str]]:
         """The selected ones of a short list of (schema, table); a named table must be in it."""
-        if self.all_databases:
-            return list(available)
         missing = [".".join(table) for table in self.tables if table not in available]
-        if missing:
+        if missing and not self.all_databases:
             raise OptionError(f"the source has no table {', '.join(missing)}")
-        return [table for table in available if table[0] in self.databases or table in self.tables]
+        return [table for table in available if self.covers(*table)]
+
+    def covers(self, schema: str, table: str) -> bool:
+        """Whether a table is selected."""
+        return self.all_databases or schema in self.databases or (schema, table) in self.tables
+
+    def __str__(self) -> str:
+        """A text that is the same for all ways of writing one selection."""
+        entries = {f"{quote_name(database)}.*" for database in self.databases}
+        entries |= {quote_name(*table) for table in self.tables}
+        return "*.*" if self.all_databases else ",".join(sorted(entries))
+
+
+EVERY_TABLE = TableSelection(all_databases=True)
 
 
 def base_tables(catalog: DataFrame) -> DataFrame:

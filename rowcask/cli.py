@@ -20,6 +20,7 @@ from rowcask.dump.verify import verify_files
 from rowcask.errors import OptionError, RowcaskError
 from rowcask.restore.archived import restore_defined_table
 from rowcask.restore.database import apply_increment, restore_dump
+from rowcask.sources.folder import Folder
 from rowcask.sources.jdbc import Database
 from rowcask.sources.parquet import ParquetSource
 from rowcask.sources.server import ServerSource
@@ -48,7 +49,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return given.run(spark, given)
     except RowcaskError as error:
         _log.error("%s", error)
-        return FAILED
+    except Exception:
+        _log.exception("%s failed", given.command)
+    return FAILED
 
 
 def _dump(spark: SparkSession, given: argparse.Namespace) -> int:
@@ -100,7 +103,7 @@ def _restore(spark: SparkSession, given: argparse.Namespace) -> int:
     for name in restore_dump(spark, given.dump, given.target, selection):
         print(f"restored {given.target}/{name}")
     for increment in given.increment:
-        apply_increment(spark, increment, given.target)
+        apply_increment(spark, increment, given.target, selection)
         print(f"applied {increment}")
     return OK
 
@@ -124,6 +127,9 @@ def _audit(spark: SparkSession, given: argparse.Namespace) -> int:
 
 
 def _archive(spark: SparkSession, folders: Sequence[str]) -> Archive:
+    for folder in folders:
+        if not any(".sql" in name for name in Folder(spark, folder).names()):
+            raise OptionError(f"there is no backup in {folder}")
     lines = read_backup_lines(spark, {folder: folder for folder in folders})
     return Archive(materialize(lines), tables={})
 

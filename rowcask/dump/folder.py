@@ -51,7 +51,7 @@ class Commit(NamedTuple):
     Attributes:
         run_no: Which run of the job wrote them, from 1.
         staged: For each file's final name, where in the folder it was written. This is None for a
-            hash bucket of a keyless table into which no row has fallen.
+            file of a keyless table into which no row has fallen.
         n_not_finite: How many of their values were NaN or infinite and became null.
     """
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rowcask.dump.dry_run import summarise_tables
 from rowcask.dump.folder import Commit, Description, DumpFolder
-from rowcask.dump.layout import TABLES_PER_JOB, DataFile, commit_groups, lay_out
+from rowcask.dump.layout import DataFile, commit_groups, lay_out
 from rowcask.dump.manifest import write_manifest
 from rowcask.dump.options import DumpOptions, KeylessPolicy
 from rowcask.dump.writer import write_data_files
@@ -20,7 +20,7 @@ from rowcask.functions.dump_format import DEFINITION_ENDING, GZIP_ENDING
 from rowcask.functions.literals import tuple_text
 from rowcask.functions.names import quote_name
 from rowcask.plans.chunks import plan_tables
-from rowcask.sources.snapshot import Snapshot, Source, TableCount, TableSnapshot
+from rowcask.sources.snapshot import TABLES_PER_JOB, Snapshot, Source, TableCount, TableSnapshot
 from rowcask.sources.workspace import in_parallel, side_by_side
 
 _log = logging.getLogger(__name__)
@@ -47,7 +47,9 @@ def run_dump(
         The manifest, with one row per chunk. For a dry run, one row per table; see
         :func:`rowcask.dump.dry_run.summarise_tables`.
     """
-    if dry_run == (not dry_run if execute is None else execute):
+    if execute is None:
+        execute = not dry_run
+    if dry_run == execute:
         raise OptionError("choose either a dry run or to execute the dump")
     if dry_run:
         tables = source.count_rows(spark, options.selection)
@@ -97,7 +99,7 @@ class DumpJob:
 
         group_size = min(self.options.files_per_commit, max_files or self.options.files_per_commit)
         n_written = 0
-        for files in commit_groups(self.pending_files(), self.dump.tables, group_size):
+        for files in commit_groups(self.pending_files(), group_size):
             if max_files is not None and n_written >= max_files:
                 return self.dump
             self._write_group(files, run_no)
@@ -115,7 +117,7 @@ class DumpJob:
         snapshot = _take_snapshot(source, self.options)
         plan = self._store_plan(snapshot.tables)
         files = lay_out(plan, snapshot.tables, self.options)
-        self.dump.record_start(Description(snapshot, self.options.text_settings(), files))
+        self.dump.record_start(Description(snapshot, self.options.fixed_settings(), files))
         _log.info("planned %d data files for %d tables", len(files), len(snapshot.tables))
 
     def _store_plan(self, tables: Sequence[TableSnapshot]) -> DataFrame:
@@ -130,7 +132,7 @@ class DumpJob:
         return stored.read_parts(parts, plan.schema)
 
     def _check_resumable(self) -> None:
-        stored, given = self.dump.description.settings, self.options.text_settings()
+        stored, given = self.dump.description.settings, self.options.fixed_settings()
         if changed := [name for name in given if given[name] != stored[name]]:
             raise OptionError(f"the dump was started with other options: {', '.join(changed)}")
         unfinished = {file.table_no for file in self.pending_files()}

@@ -6,7 +6,7 @@ files are fixed before any row moves, the rows are shuffled once, straight to th
 
 import math
 from collections.abc import Iterator, Sequence
-from itertools import groupby
+from itertools import batched, groupby
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
@@ -17,20 +17,25 @@ from rowcask.functions.constants import pick
 from rowcask.functions.dump_format import GZIP_ENDING, SINGLE_CHUNK_SEQ, data_file_name
 from rowcask.operators.frames import aggregate
 from rowcask.operators.slices import MAX_SLICES
-from rowcask.sources.snapshot import TableSnapshot
-
-# A job over more tables than this would spend its time on query planning.
-TABLES_PER_JOB = 64
+from rowcask.sources.snapshot import TABLES_PER_JOB, TableSnapshot
 
 # For tables that compress so well that their size in Parquet says little about their text.
 _MAX_ROWS_PER_FILE = 10_000_000
 
+# Giving every core work is not worth many files smaller than this.
+MIN_ROWS_PER_FILE = 10_000
+
+# Rows without a key are dealt out by a hash of their place in the source. That place is the same in
+# every task and run, and it differs between copies of a row, so those do not pile up in one file.
+KEYLESS_ROUTE = "shiftrightunsigned(xxhash64(_metadata.file_path, _metadata.row_index), 32)"
+_KEYLESS_ROUTES = 2**32
+
 
 class DataFile(NamedTuple):
     """One data file of a dump.
 
-    It takes the rows from ``start`` up to, but without, ``end``. These are keys, or for a table
-    without a key the numbers of hash buckets. ``first_seq`` and ``lo`` belong to its first chunk.
+    It takes the rows from ``start`` up to, but without, ``end``. These are keys, or else values of
+    ``KEYLESS_ROUTE``. ``first_seq`` and ``lo`` belong to its first chunk.
     """
 
     table_no: int
@@ -66,7 +71,8 @@ def lay_out(
     for table_no, chunks in groupby(found, key=lambda chunk: chunk.table_no):
         table = tables[table_no]
         if table.key is None:
-            heads = [(SINGLE_CHUNK_SEQ, None, bucket) for bucket in range(n_files[table_no])]
+            width = math.ceil(_KEYLESS_ROUTES / n_files[table_no])
+            heads = [(SINGLE_CHUNK_SEQ, None, start) for start in range(0, _KEYLESS_ROUTES, width)]
         else:
             heads = [(chunk.seq, chunk.lo, chunk.min_key) for chunk in chunks]
         ends = [start for _, _, start in heads[1:]] + [None]
@@ -76,26 +82,19 @@ def lay_out(
     return files
 
 
-def commit_groups(
-    files: Sequence[DataFile], tables: Sequence[TableSnapshot], files_per_commit: int
-) -> Iterator[list[DataFile]]:
+def commit_groups(files: Sequence[DataFile], files_per_commit: int) -> Iterator[Sequence[DataFile]]:
     """Cut files into the groups that one Spark job writes and one record marks as finished.
 
-    A table without a key is never cut: which row goes to which of its files is settled only
-    within one job.
+    A table is spread over several groups, and so scanned again, only if it does not fit into one.
     """
     group: list[DataFile] = []
-    in_group: set[int] = set()
-    for file in files:
-        if file.table_no in in_group:
-            is_full = len(group) >= files_per_commit and tables[file.table_no].key is not None
-        else:
-            is_full = len(group) >= files_per_commit or len(in_group) >= TABLES_PER_JOB
-        if is_full:
-            yield group
-            group, in_group = [], set()
-        group.append(file)
-        in_group.add(file.table_no)
+    for table_no, own_files in groupby(files, key=lambda file: file.table_no):
+        for piece in batched(own_files, files_per_commit):
+            is_full = len(group) + len(piece) > files_per_commit
+            if group and (is_full or table_no - group[0].table_no >= TABLES_PER_JOB):
+                yield group
+                group = []
+            group += piece
     if group:
         yield group
 
@@ -122,14 +121,16 @@ def _table_sizes(plan: DataFrame, tables: Sequence[TableSnapshot]) -> dict[int,
 def _files_per_table(
     sizes: dict[int, Row], tables: Sequence[TableSnapshot], options: DumpOptions, cores: int
 ) -> dict[int, int]:
-    """Enough files to keep each of a bearable size, and to give a small dump work for all cores."""
+    """Enough files to keep each of a bearable size, to use the cores, and to stop halfway."""
     all_rows = sum(size.n_rows for size in sizes.values())
     n_files = {}
     for table_no, size in sizes.items():
+        share = size.n_rows / all_rows
         wanted = max(
             tables[table_no].n_bytes / options.source_bytes_per_file,
             size.n_rows / _MAX_ROWS_PER_FILE,
-            max(2, cores) * size.n_rows / all_rows,
+            min(cores * share, size.n_rows / MIN_ROWS_PER_FILE),
+            2 * share,
         )
         n_files[table_no] = math.ceil(min(wanted, size.n_rows / options.chunk_size, MAX_SLICES))
     return n_files

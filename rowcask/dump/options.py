@@ -4,7 +4,7 @@ from dataclasses import dataclass
 from enum import StrEnum
 from typing import Any
 
-from rowcask.catalog.selection import TableSelection
+from rowcask.catalog.selection import EVERY_TABLE, TableSelection
 from rowcask.errors import OptionError
 from rowcask.operators.slices import MAX_SLICES
 from rowcask.plans.chunks import DEFAULT_CHUNK_SIZE, check_chunk_size
@@ -40,7 +40,7 @@ class DumpOptions:
     """
 
     destination: str
-    selection: TableSelection = TableSelection(all_databases=True)
+    selection: TableSelection = EVERY_TABLE
     chunk_size: int = DEFAULT_CHUNK_SIZE
     statement_size: int = 0
     max_statement_bytes: int | None = None
@@ -76,7 +76,8 @@ class DumpOptions:
         """The most rows in one statement. A whole chunk includes the extra row of chunk 0."""
         return self.statement_size or self.chunk_size + 1
 
-    def text_settings(self) -> dict[str, Any]:
+    def fixed_settings(self) -> dict[str, Any]:
         """The options that shape the files, and so must not change when a dump is resumed."""
-        free = ("destination", "selection", "source_bytes_per_file", "files_per_commit")
-        return {name: value for name, value in vars(self).items() if name not in free}
+        free = ("destination", "source_bytes_per_file", "files_per_commit")
+        settings = {name: value for name, value in vars(self).items() if name not in free}
+        return {**settings, "selection": str(self.selection)}

@@ -10,7 +10,7 @@ from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowcask.dump.layout import DataFile, bad_key_error
+from rowcask.dump.layout import KEYLESS_ROUTE, DataFile, bad_key_error
 from rowcask.dump.options import DumpOptions
 from rowcask.dump.packing import cut_by_bytes
 from rowcask.functions import dump_format
@@ -100,23 +100,22 @@ def _rendered_rows(
     """The tuples of ``files``, with a ``key`` to sort by and a ``route`` to their file."""
     rows = table.rows(spark)
     if table.key is None:
-        # The input partition is hashed too, so that many copies of one row do not share a file.
         # The made-up key only fixes an order after the shuffle; it never decides where a row goes.
-        key = "monotonically_increasing_id()"
-        route = f"pmod(xxhash64(spark_partition_id(), tuple), {len(files)})"
+        key, route = "monotonically_increasing_id()", KEYLESS_ROUTE
     else:
-        key = key_ordinal(rows, table.key)
-        route = "key"
-        rows = rows.where(f"{key} >= {files[0].start}")
-        if files[-1].end is not None:
-            rows = rows.where(f"{key} < {files[-1].end}")
+        key = route = key_ordinal(rows, table.key)
     if table.is_text:
         rendered, not_finite = "tuple_text", "0"
     else:
         rendered, not_finite = tuple_text(table.columns), count_not_finite(table.columns)
-    return rows.selectExpr(
-        f"{key} AS key", f"{rendered} AS tuple", f"{not_finite} AS n_not_finite"
-    ).selectExpr("*", f"{table_no} AS table_no", f"{route} AS route")
+    below_end = "true" if files[-1].end is None else f"{route} < {files[-1].end}"
+    return rows.where(f"{route} >= {files[0].start} AND {below_end}").selectExpr(
+        f"{table_no} AS table_no",
+        f"{route} AS route",
+        f"{key} AS key",
+        f"{rendered} AS tuple",
+        f"{not_finite} AS n_not_finite",
+    )
 
 
 def _lines(tuples: DataFrame, file: _FileConstants, options: DumpOptions) -> DataFrame:

@@ -8,7 +8,7 @@ from rowcask.functions.constants import text
 from rowcask.functions.dump_format import DEFINITION_SETTINGS, STATEMENT_END
 from rowcask.functions.names import QUOTED_NAME, quote_name, undoubled
 
-# The column type that holds every value of a Spark type. Instants are written in UTC.
+# The column type that is declared for a Spark type. Types not listed are declared as text.
 _SQL_TYPES = {
     T.BooleanType(): "tinyint(1)",
     T.ByteType(): "tinyint",

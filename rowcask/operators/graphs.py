@@ -2,7 +2,8 @@
 
 Each step of these loops doubles the length of the paths that it has covered, so a chain of a
 thousand links takes ten steps, not a thousand. A step's result is written to the shared folder:
-plans stay short, and a lost executor costs one step at most.
+plans stay short, and a lost executor costs one step at most. Every join is between two such
+tables, a shape in which adaptive execution splits the partition of a node that many point to.
 """
 
 from pyspark.sql import DataFrame

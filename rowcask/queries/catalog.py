@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowcask.catalog import declared_keys, dependencies, statistics
 from rowcask.catalog.definitions import SchemaBackup
-from rowcask.catalog.selection import TableSelection, base_tables, select_tables, server_tables
+from rowcask.catalog.selection import (
+    EVERY_TABLE,
+    TableSelection,
+    base_tables,
+    select_tables,
+    server_tables,
+)
 from rowcask.functions.names import quoted_name
 from rowcask.plans.row_model import RowCountModel
 from rowcask.sources.parquet import read_table
@@ -19,7 +25,7 @@ _NAME = ("table_schema", "table_name")
 
 def select_all_databases(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every table that a backup of the whole server covers, with its quoted name."""
-    selected = select_tables(_catalog(spark, sf_dir), TableSelection(all_databases=True))
+    selected = select_tables(_catalog(spark, sf_dir), EVERY_TABLE)
     return selected.selectExpr(*_NAME, f"{quoted_name(*_NAME)} AS quoted_name")
 
 

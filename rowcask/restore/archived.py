@@ -101,34 +101,33 @@ def restore_all_tables(archive: Archive, folder: str, target: str) -> RestoredBa
     (definitions,) = _store(target, definitions=_defined_columns(backup))
 
     delivered = data_lines(backup.lines.where(IS_TUPLE_LINE))
-    lines = lookup_join(
-        delivered.distinct(),
-        definitions,
-        on=["table_name"],
-        spread_by=["file_name", "line_no"],
-        how="left",
-        keys_like=delivered,
-    )
-    reason = """CASE WHEN tokens IS NULL THEN 'syntax'
-                     WHEN columns IS NULL THEN 'no_definition'
-                     WHEN size(tokens) <> size(columns) THEN 'arity' END AS reason"""
-    checked = with_computed(lines, "tokens", archive.grammar.tokens("line")).selectExpr("*", reason)
-
-    row = ["table_name", "file_name", "line_no"]
-    values = (
-        checked.where("reason IS NULL")
-        .selectExpr(*row, "columns", "posexplode(tokens) AS (place, token)")
-        .selectExpr(
-            *row,
-            "place + 1 AS position",
-            "columns[place].column_name AS column_name",
-            f"{untyped_value('token')} AS value",
+
+    def checked(lines: DataFrame) -> DataFrame:
+        defined = lookup_join(
+            lines, definitions, ["table_name"], LINE_ORDER, how="left", keys_like=delivered
         )
-    )
-    rejected = checked.where("reason IS NOT NULL").drop("columns", "tokens")
+        return with_computed(defined, "tokens", backup.grammar.tokens("line")).selectExpr(
+            "*",
+            """CASE WHEN tokens IS NULL THEN 'syntax'
+                    WHEN columns IS NULL THEN 'no_definition'
+                    WHEN size(tokens) <> size(columns) THEN 'arity' END AS reason""",
+        )
+
+    values = _named_values(checked(delivered.distinct()).where("reason IS NULL"))
+    rejected = checked(delivered).where("reason IS NOT NULL").drop("columns", "tokens").distinct()
     return RestoredBackup(definitions, *_store(target, values=values, quarantine=rejected))
 
 
+def _named_values(lines: DataFrame) -> DataFrame:
+    row = ["table_name", *LINE_ORDER]
+    return lines.selectExpr(*row, "columns", "posexplode(tokens) AS (place, token)").selectExpr(
+        *row,
+        "place + 1 AS position",
+        "columns[place].column_name AS column_name",
+        f"{untyped_value('token')} AS value",
+    )
+
+
 def _store(target: str, **tables: DataFrame) -> list[DataFrame]:
     spark = next(iter(tables.values())).sparkSession
     return in_parallel(

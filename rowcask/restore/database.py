@@ -1,12 +1,14 @@
 """Restoring a complete dump from its folder alone."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from rowcask.catalog.selection import TableSelection
+from rowcask.catalog.selection import EVERY_TABLE, TableSelection
 from rowcask.dump.digests import DIGEST_PARTS, OF_TUPLES
 from rowcask.dump.folder import DumpFolder
 from rowcask.dump.reader import read_tuple_lines, typed_rows
-from rowcask.errors import IntegrityError
+from rowcask.errors import IntegrityError, OptionError
 from rowcask.operators.frames import aggregate
 from rowcask.restore.merge import merge_into
 from rowcask.sources.snapshot import TableSnapshot
@@ -25,10 +27,7 @@ def read_dumped_table(dump: DumpFolder, table: TableSnapshot, *more: str) -> Dat
 
 
 def restore_dump(
-    spark: SparkSession,
-    dump_path: str,
-    target: str,
-    selection: TableSelection = TableSelection(all_databases=True),
+    spark: SparkSession, dump_path: str, target: str, selection: TableSelection = EVERY_TABLE
 ) -> dict[str, DataFrame]:
     """Rebuild the tables of a dump as stored tables at ``target/<schema>.<table>``.
 
@@ -42,23 +41,18 @@ def restore_dump(
     Raises:
         IncompleteDumpError: The dump has not been finished.
         IntegrityError: The data files are not what the manifest recorded.
+        OptionError: The dump is an increment, which must not replace whole tables.
     """
     dump = DumpFolder(spark, dump_path)
-    totals = aggregate(dump.manifest(), ["stem"], *DIGEST_PARTS)
-    recorded = {row.stem: row for row in totals.collect()}
     tables = dump.description.snapshot.snapshot(selection).tables
-    needed = {name for table in tables for name in dump.data_files[table.stem]}
-    if lost := needed.difference(dump.folder.names()):
-        raise IntegrityError(f"{len(lost)} data files are missing, such as {min(lost)}")
+    if dump.description.settings["replace_rows"] and any(table.condition for table in tables):
+        raise OptionError(f"{dump_path} is an incremental dump; apply it to a restored full one")
+    return _restore_tables(dump, tables, target)
 
-    def restore(table: TableSnapshot) -> tuple[str, DataFrame]:
-        stored = StoredTable(spark, f"{target}/{table.stem}")
-        return table.stem, _restore_table(dump, table, recorded.get(table.stem), stored)
-
-    return dict(in_parallel(spark, restore, tables))
 
-
-def apply_increment(spark: SparkSession, dump_path: str, target: str) -> dict[str, DataFrame]:
+def apply_increment(
+    spark: SparkSession, dump_path: str, target: str, selection: TableSelection = EVERY_TABLE
+) -> dict[str, DataFrame]:
     """Lay an incremental dump over the tables that :func:`restore_dump` has put at ``target``.
 
     Increments must be applied oldest first. Applying the newest one again changes nothing.
@@ -66,13 +60,33 @@ def apply_increment(spark: SparkSession, dump_path: str, target: str) -> dict[st
     Returns:
         By ``schema.table``, the rows with their ``action``; see :mod:`rowcask.restore.merge`.
     """
-    increments = restore_dump(spark, dump_path, scratch_folder(spark))
+    dump = DumpFolder(spark, dump_path)
+    tables = [table for table in dump.tables if selection.covers(table.schema, table.name)]
+    increments = _restore_tables(dump, tables, scratch_folder(spark))
 
     def merge(table: TableSnapshot) -> tuple[str, DataFrame]:
         stored = StoredTable(spark, f"{target}/{table.stem}")
+        if table.condition is None:
+            stored.create_if_missing(table.columns)
         return table.stem, merge_into(stored, increments[table.stem], table.key)
 
-    return dict(in_parallel(spark, merge, DumpFolder(spark, dump_path).tables))
+    return dict(in_parallel(spark, merge, tables))
+
+
+def _restore_tables(
+    dump: DumpFolder, tables: Sequence[TableSnapshot], target: str
+) -> dict[str, DataFrame]:
+    totals = aggregate(dump.manifest(), ["stem"], *DIGEST_PARTS)
+    recorded = {row.stem: row for row in totals.collect()}
+    needed = {name for table in tables for name in dump.data_files[table.stem]}
+    if lost := needed.difference(dump.folder.names()):
+        raise IntegrityError(f"{len(lost)} data files are missing, such as {min(lost)}")
+
+    def restore(table: TableSnapshot) -> tuple[str, DataFrame]:
+        stored = StoredTable(dump.spark, f"{target}/{table.stem}")
+        return table.stem, _restore_table(dump, table, recorded.get(table.stem), stored)
+
+    return dict(in_parallel(dump.spark, restore, tables))
 
 
 def _restore_table(

@@ -2,13 +2,14 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rowcask.catalog.selection import TableSelection
 from rowcask.plans.keys import discover_keys, is_integer
 from rowcask.sources.folder import Folder, exact_path
-from rowcask.sources.snapshot import Snapshot, Source, TableSnapshot
+from rowcask.sources.snapshot import TABLES_PER_JOB, Snapshot, Source, TableSnapshot
 from rowcask.sources.workspace import in_parallel
 
 _ENDING = ".parquet"
@@ -57,7 +58,8 @@ class ParquetSource(Source):
         return TableSnapshot.of_parquet(self.spark, self.schema, name, path)
 
     def _discover(self, tables: Sequence[TableSnapshot]) -> dict[str, str | None]:
-        if not tables:
-            return {}
-        found = discover_keys({table.name: table.rows(self.spark) for table in tables}, is_integer)
-        return dict(found.select("table_name", "chunk_key").collect())
+        keys = {}
+        for batch in batched(tables, TABLES_PER_JOB):
+            found = discover_keys({t.name: t.rows(self.spark) for t in batch}, is_integer)
+            keys.update(found.select("table_name", "chunk_key").collect())
+        return keys

@@ -22,6 +22,9 @@ from rowcask.functions.names import quote_name
 from rowcask.sources.folder import Folder, exact_path
 from rowcask.sources.workspace import in_parallel
 
+# A job over more tables than this would spend its time on query planning.
+TABLES_PER_JOB = 64
+
 _TEXT_COLUMNS = "id bigint, tuple_text string"
 
 

@@ -23,9 +23,10 @@ class StoredTable:
         self.spark = spark
         self.folder = Folder(spark, path)
 
-    def exists(self) -> bool:
-        """Whether any version has been committed."""
-        return bool(self.folder.names(_VERSIONS))
+    def create_if_missing(self, columns: StructType) -> None:
+        """Commit an empty table unless there is one already."""
+        if not self._versions():
+            self.commit([], columns)
 
     def parts(self) -> list[str]:
         """The subfolders that hold the current rows."""

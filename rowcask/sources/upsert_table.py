@@ -39,8 +39,7 @@ class UpsertTable:
 
     def create_if_missing(self, like: DataFrame) -> None:
         """Make the table readable, with the columns of ``like``, before any row has arrived."""
-        if not self._table.exists():
-            self._table.commit([], like.schema)
+        self._table.create_if_missing(like.schema)
 
     def read(self) -> DataFrame:
         """The newest version of every key."""

@@ -29,6 +29,14 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="module")
+def tiny_data_files() -> Iterator[None]:
+    """Have even a table of a few rows dumped into as many files as a large one."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("rowcask.dump.layout.MIN_ROWS_PER_FILE", 1)
+        yield
+
+
 @pytest.fixture
 def set_conf(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
     """Change settings of the session for the length of one test."""

@@ -17,7 +17,7 @@ def test_dump_verify_audit_restore_and_salvage(spark, tmp_path, capsys):
     assert main([*command, "--dry-run"]) == OK
     assert capsys.readouterr().out == "   2 -> `shop`.`rentals`\n"
     assert main(command) == main([*command, "--dry-run", "--execute"]) == FAILED
-    assert main(["verify", str(dump)]) == FAILED
+    assert main(["verify", str(dump)]) == main(["audit", str(dump)]) == FAILED
     assert not dump.exists()
 
     assert main([*command, "--execute"]) == OK

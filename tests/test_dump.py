@@ -18,6 +18,8 @@ from rowcask.restore.database import apply_increment, read_dumped_table, restore
 from rowcask.sources.folder import Folder
 from tests.support import assert_rows, frame, rows_of
 
+pytestmark = pytest.mark.usefixtures("tiny_data_files")
+
 SETTINGS = (
     "SET NAMES utf8mb4;\nSET TIME_ZONE='+00:00';\nSET UNIQUE_CHECKS=0;\n"
     "SET FOREIGN_KEY_CHECKS=0;\nSET SQL_MODE='NO_AUTO_VALUE_ON_ZERO';\n"
@@ -148,12 +150,20 @@ def test_keyless_table_keeps_its_copies_and_spreads_them_over_files(spark, sourc
     assert max(rows_of(dump.tuples(), "file_name").values()) < 3000
 
 
-def test_keyless_table_of_nothing_but_copies(spark, source_of, out):
+def test_keyless_table_of_a_few_copies_can_be_resumed(spark, source_of, out):
     source = source_of(spark.range(9, numPartitions=1).selectExpr("'same' AS s"), key=None)
-    options = DumpOptions(out, chunk_size=2, keyless_policy="single-chunk")
+    options = DumpOptions(out, chunk_size=1, keyless_policy="single-chunk")
+    assert not DumpJob(spark, source, options).run(max_files=1).is_complete()
     assert_rows(dumped_rows(DumpJob(spark, source, options).run()), [("same",)] * 9)
 
 
+def test_columns_may_have_the_names_that_the_job_uses_itself(spark, source_of, out):
+    names = ["key", "route", "tuple", "table_no", "tokens", "value", "tuple_text", "seq"]
+    rows = spark.range(30).selectExpr(*(f"{n} - id AS {name}" for n, name in enumerate(names)))
+    dump = DumpJob(spark, source_of(rows, key="seq"), DumpOptions(out, chunk_size=4)).run()
+    assert rows_of(dumped_rows(dump)) == rows_of(rows)
+
+
 def test_empty_table_has_a_definition_and_no_data(spark, source_of, out):
     assert run_dump(spark, source_of(spark.range(0)), DumpOptions(out)).isEmpty()
     assert [file.name for file in out.glob("*.sql")] == ["db.t-definition.sql"]
@@ -218,6 +228,8 @@ def test_resume_keeps_the_snapshot_and_leaves_finished_files_untouched(spark, so
         stopped.manifest()
     with pytest.raises(OptionError, match="chunk_size"):
         DumpJob(spark, source, DumpOptions(out, chunk_size=11))
+    with pytest.raises(OptionError, match="selection"):
+        DumpJob(spark, source, DumpOptions(out, TableSelection.parse("other"), chunk_size=10))
 
     source_of(spark.range(1, 400, 2))
     dump = DumpJob(spark, source, options).run()
@@ -301,6 +313,8 @@ def test_increments_continue_from_the_recorded_mark(spark, tmp_path, monkeypatch
     assert high_water_marks(second) == {"db.t": datetime(2024, 1, 5, tzinfo=UTC)}
     assert "\nREPLACE INTO `t` VALUES \n(2,'B'," in data_text(tmp_path / "1")
 
+    with pytest.raises(OptionError, match="incremental"):
+        restore_dump(spark, tmp_path / "1", tmp_path / "tables")
     restore_dump(spark, tmp_path / "0", tmp_path / "tables")
     merged = apply_increment(spark, tmp_path / "1", tmp_path / "tables")["db.t"]
     actions = ["kept", "updated", "unchanged", "updated", "inserted"]

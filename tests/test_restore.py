@@ -16,6 +16,8 @@ from rowcask.restore.merge import merge_into
 from rowcask.sources.snapshot import Snapshot, TableSnapshot
 from tests.support import assert_rows, backup_lines, frame, rows_of
 
+pytestmark = pytest.mark.usefixtures("tiny_data_files")
+
 
 def numbers(spark):
     return spark.range(81).selectExpr("id", "concat('row;\\n-- ', id) AS note")
