@@ -90,7 +90,7 @@ def rows_per_stored_range(archive: Archive, folder: str, table: str, live: DataF
     share = f"""CASE event WHEN {_OPENS} THEN -n_passed
                            WHEN {_CLOSES} THEN n_passed
                            ELSE int(n_open = 0) END AS share"""
-    swept = with_totals_before(ends.union(keys), ["key", "event"], weights)
+    swept = with_totals_before(ends.union(keys), ["key", "event", "seq"], weights)
     shares = swept.selectExpr(*chunk, share)
     always = ranges.selectExpr(*chunk, "0").union(
         live.sparkSession.range(1, numPartitions=1).selectExpr(*uncovered, "0")

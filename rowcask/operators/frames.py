@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from rowcask.functions.constants import constant_array
 
+_MAX_SKETCHES = 4096
+
 
 def aggregate(rows: DataFrame, by: Sequence[str], *aggregates: str) -> DataFrame:
     """``groupBy(by).agg(aggregates)`` with both given as SQL expressions."""
@@ -27,6 +29,11 @@ def listed_rows(spark: SparkSession, rows: Sequence[Mapping], columns: str) -> D
     return spark.sql(f"SELECT inline({constant_array(rows, f'struct<{columns}>')})")
 
 
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """Rows in a limited number of partitions, because one task must merge a sketch from each."""
+    return rows.coalesce(_MAX_SKETCHES)
+
+
 def with_computed(rows: DataFrame, name: str, expression: str) -> DataFrame:
     """Add a costly column that is evaluated once per row, however often it is used.
 

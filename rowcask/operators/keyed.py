@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from rowcask.functions.names import quote_name
-from rowcask.operators.frames import aggregate
+from rowcask.operators.frames import aggregate, for_sketching
 
 _MAX_HOT_KEYS = 500
 _MAX_SALTS = 2_000
@@ -62,5 +62,5 @@ def lookup_join(
 
 def _hot_values(rows: DataFrame, value: str, share: float) -> list[int]:
     most_frequent = f"approx_top_k({value}, {_MAX_HOT_KEYS})"
-    n_rows, frequent = rows.selectExpr("count(*)", most_frequent).first()
+    n_rows, frequent = for_sketching(rows).selectExpr("count(*)", most_frequent).first()
     return [item for item, count in frequent if count > share * n_rows]

@@ -10,7 +10,7 @@ from rowcask.functions.constants import pick
 from rowcask.functions.literals import is_nested, json_text
 from rowcask.functions.names import quote_name
 from rowcask.functions.ordinals import has_ordinal, ordinal
-from rowcask.operators.frames import aggregate, union_all
+from rowcask.operators.frames import aggregate, for_sketching, union_all
 
 # 2**14 registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -53,7 +53,8 @@ def sketch_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     ``approx_distinct`` from a HyperLogLog sketch.
     """
     estimate = f"hll_sketch_estimate(hll_sketch_agg({{value}}, {_SKETCH_BITS}))"
-    return _per_ordinal_column(tables, f"{estimate} AS approx_distinct")
+    gathered = {name: for_sketching(rows) for name, rows in tables.items()}
+    return _per_ordinal_column(gathered, f"{estimate} AS approx_distinct")
 
 
 def span_columns(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -10,7 +10,7 @@ from rowcask.errors import OptionError
 from rowcask.functions.constants import constant_array, text
 from rowcask.functions.literals import is_nested, literal, tuple_text
 from rowcask.functions.names import quote_name
-from rowcask.operators.frames import aggregate, union_all
+from rowcask.operators.frames import aggregate, for_sketching, union_all
 from rowcask.plans.chunks import key_ordinal
 
 # A KLL sketch of this size misplaces a rank by under 0.07% of the rows, 99 times in 100.
@@ -57,7 +57,7 @@ def approx_key_ranges(tables: Mapping[str, tuple[DataFrame, str]], n_ranges: int
         for name, (rows, key) in tables.items()
     )
     sketches = aggregate(
-        keys,
+        for_sketching(keys),
         ["table_name"],
         f"kll_sketch_agg_bigint(key, {_SKETCH_SIZE}) AS sketch",
         "count(*) AS n_rows",

@@ -48,8 +48,11 @@ def restore_database(spark: SparkSession, sf_dir: str, destination: str | None =
 def roundtrip_long_text(
     spark: SparkSession, sf_dir: str, destination: str | None = None
 ) -> DataFrame:
-    """Dump ``documents`` and read them back, with the length that each text has as a literal."""
-    dump = _dump_one(spark, sf_dir, destination, "documents", key="doc_id")
+    """Dump ``documents`` and read them back, with the length that each text has as a literal.
+
+    The statements hold few rows, because a reader must fit a whole statement into memory.
+    """
+    dump = _dump_one(spark, sf_dir, destination, "documents", key="doc_id", statement_size=50)
     (table,) = dump.tables
     literal = f"tokens[{table.columns.names.index('text')}]"
     return read_dumped_table(dump, table, f"bigint(octet_length({literal})) AS literal_bytes")
@@ -162,7 +165,7 @@ def restore_to_server(
     table = database.quote("renters")
     for _ in range(2):
         load_table(database, renters, table, key=["customer_id"])
-    return database.read(table, database.shares_by("customer_id"), renters.schema)
+    return database.read_in_shares(table, renters.schema)
 
 
 def cascade_key_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -179,12 +182,19 @@ def check_foreign_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _dump_one(
-    spark: SparkSession, sf_dir: str, destination: str | None, name: str, key: str | None
+    spark: SparkSession,
+    sf_dir: str,
+    destination: str | None,
+    name: str,
+    key: str | None,
+    statement_size: int = 0,
 ) -> DumpFolder:
     """Dump one table and open the dump anew, so that nothing but its files is known of it."""
     table = TableSnapshot.of_parquet(spark, "warehouse", name, table_path(sf_dir, name), key=key)
     options = DumpOptions(
-        destination or new_folder(spark, "dump"), keyless_policy=KeylessPolicy.SINGLE_CHUNK
+        destination or new_folder(spark, "dump"),
+        statement_size=statement_size,
+        keyless_policy=KeylessPolicy.SINGLE_CHUNK,
     )
     DumpJob(spark, Snapshot([table]), options).run()
     return DumpFolder(spark, options.destination)
