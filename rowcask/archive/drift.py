@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame
 
+from rowcask.archive.audit import inventory
 from rowcask.archive.lines import definition_lines, stored_ranges
 from rowcask.archive.tuples import Archive
+from rowcask.catalog.selection import server_tables
 from rowcask.functions import ddl
 from rowcask.operators.frames import aggregate
 from rowcask.operators.ordered import with_totals_before
@@ -17,6 +19,38 @@ _OPENS, _ROW, _CLOSES = range(3)
 _LARGEST_KEY = 2**63 - 1
 
 
+def coverage(archive: Archive, catalog: DataFrame) -> DataFrame:
+    """Which tables of the server could be rebuilt from the archive, and which could not.
+
+    Returns:
+        One row per table that a whole-server backup covers or that a backup holds: ``table_name``
+        (``schema.table``), ``n_backups``, the ``newest_backup`` by name and its ``n_tuple_lines``,
+        the catalog's ``table_rows``, and ``status``: ``unprotected`` if no backup has the table,
+        ``retired`` if the server no longer does, ``no_definition`` if the newest backup lacks
+        that, else ``covered``.
+    """
+    archived = aggregate(
+        inventory(archive),
+        ["table_name"],
+        "count(*) AS n_backups",
+        "max(struct(folder, n_tuple_lines, has_definition)) AS newest",
+    )
+    live = server_tables(catalog).selectExpr(
+        "concat(table_schema, '.', table_name) AS table_name", "table_rows", "true AS is_live"
+    )
+    return live.join(archived, "table_name", "full").selectExpr(
+        "table_name",
+        "coalesce(n_backups, 0) AS n_backups",
+        "newest.folder AS newest_backup",
+        "newest.n_tuple_lines",
+        "table_rows",
+        """CASE WHEN newest IS NULL THEN 'unprotected'
+                WHEN is_live IS NULL THEN 'retired'
+                WHEN newest.has_definition THEN 'covered'
+                ELSE 'no_definition' END AS status""",
+    )
+
+
 def changed_definitions(archive: Archive, catalog: DataFrame) -> DataFrame:
     """The columns in which archived definitions differ from today's catalog.
 

@@ -3,7 +3,6 @@
 import gzip
 import logging
 from collections.abc import Sequence
-from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -122,14 +121,17 @@ class DumpJob:
 
     def _store_plan(self, tables: Sequence[TableSnapshot]) -> DataFrame:
         stored = self.dump.plan_table
-        parts = []
-        for batch in batched(tables, TABLES_PER_JOB):
+
+        def plan_from(first: int) -> DataFrame:
+            batch = tables[first : first + TABLES_PER_JOB]
             keyed_rows = [(table.rows(self.spark), table.key) for table in batch]
-            table_no = F.expr(f"table_no + {len(parts) * TABLES_PER_JOB}")
-            plan = plan_tables(keyed_rows, self.options.chunk_size).withColumn("table_no", table_no)
-            parts.append(stored.write_part(plan))
-        stored.commit(parts, plan.schema)
-        return stored.read_parts(parts, plan.schema)
+            plan = plan_tables(keyed_rows, self.options.chunk_size)
+            return plan.withColumn("table_no", F.expr(f"table_no + {first}"))
+
+        plans = in_parallel(self.spark, plan_from, range(0, len(tables), TABLES_PER_JOB))
+        parts = in_parallel(self.spark, stored.write_part, plans)
+        stored.commit(parts, plans[0].schema)
+        return stored.read_parts(parts, plans[0].schema)
 
     def _check_resumable(self) -> None:
         stored, given = self.dump.description.settings, self.options.fixed_settings()

@@ -1,8 +1,8 @@
 """Learning row counts from the sizes and column types of tables.
 
-The model is a ridge regression of ln(1 + rows). Spark sums the normal equations in one pass, and
-only that small matrix is collected. The sums are of integers, so they do not depend on the order
-of the rows, and a rerun gives the very same predictions.
+The model is a ridge regression of ln(1 + rows). Spark sums the normal equations, and only that
+small matrix is collected. The sums are of integers, so they do not depend on the order of the
+rows, and a rerun gives the very same predictions.
 """
 
 from collections.abc import Sequence
@@ -61,28 +61,17 @@ class RowCountModel:
 
     @classmethod
     def fit(cls, tables: DataFrame) -> Self:
-        """Learn from the catalog rows that have a row count. Without any, all predictions are 0."""
-        size = len(_features())
-        point = f"transform(array_append(features, {_TARGET}), x -> bigint(x * {_FIXED_POINT}))"
-        points = with_computed(_with_features(tables.where("table_rows >= 0")), "point", point)
-        products = ", ".join(f"sum(x * point[{column}])" for column in range(size + 1))
-        sums = aggregate(
-            points.selectExpr("point", "posexplode(point) AS (line, x)"),
-            ["line"],
-            f"array({products})",
-        )
-        gram = np.zeros((size + 1, size + 1))
-        for line, values in sums.collect():
-            gram[line] = values
-        gram /= _FIXED_POINT**2
-        weights = np.linalg.solve(gram[:size, :size] + _RIDGE * np.eye(size), gram[:size, size])
-        return cls(weights.tolist())
+        """Learn from the catalog rows that have a row count. Without any, all predictions are 0.
+
+        Some statistics are badly stale, so a second fit plays down tables that the first misses.
+        """
+        known = _with_features(tables.where("table_rows >= 0"))
+        rough = cls(_least_squares(known, trust="1"))
+        return cls(_least_squares(known, f"1 / greatest(1, abs({rough._log_rows()} - {_TARGET}))"))
 
     def predict(self, tables: DataFrame) -> DataFrame:
         """Add ``predicted_rows``, which is never null or negative, to catalog rows."""
-        terms = f"zip_with(features, {constant_array(self.weights, 'double')}, (x, w) -> x * w)"
-        log_rows = f"aggregate({terms}, 0D, (total, term) -> total + term)"
-        rows = f"bigint(rint(expm1(least(greatest({log_rows}, 0), {_MAX_LOG_ROWS}))))"
+        rows = f"bigint(rint(expm1(least(greatest({self._log_rows()}, 0), {_MAX_LOG_ROWS}))))"
         return _with_features(tables).selectExpr(*tables.columns, f"{rows} AS predicted_rows")
 
     def evaluate(self, training: DataFrame, held_out: DataFrame) -> ModelReport:
@@ -97,6 +86,28 @@ class RowCountModel:
         )
         return ModelReport(*errors.first())
 
+    def _log_rows(self) -> str:
+        terms = f"zip_with(features, {constant_array(self.weights, 'double')}, (x, w) -> x * w)"
+        return f"aggregate({terms}, 0D, (total, term) -> total + term)"
+
+
+def _least_squares(tables: DataFrame, trust: str) -> list[float]:
+    """The weights that fit best when each table's error is multiplied by its ``trust``."""
+    size = len(_features())
+    point = f"transform(array_append(features, {_TARGET}), x -> bigint(x * scale))"
+    scaled = with_computed(tables, "scale", f"{_FIXED_POINT} * {trust}")
+    products = ", ".join(f"sum(x * point[{column}])" for column in range(size + 1))
+    sums = aggregate(
+        with_computed(scaled, "point", point).selectExpr("point", "posexplode(point) AS (line, x)"),
+        ["line"],
+        f"array({products})",
+    )
+    gram = np.zeros((size + 1, size + 1))
+    for line, values in sums.collect():
+        gram[line] = values
+    gram /= _FIXED_POINT**2
+    return np.linalg.solve(gram[:size, :size] + _RIDGE * np.eye(size), gram[:size, size]).tolist()
+
 
 def _features() -> list[str]:
     log_data = "log1p(greatest(data_length, 0))"

@@ -25,6 +25,11 @@ def backup_inventory(spark: SparkSession, sf_dir: str) -> DataFrame:
     return audit.inventory(shop_archive(spark, sf_dir))
 
 
+def backup_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which of the server's tables no backup holds, and which survive only in a backup."""
+    return drift.coverage(shop_archive(spark, sf_dir), read_table(spark, sf_dir, "catalog_tables"))
+
+
 def audit_chunk_contents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each archived chunk, whether it is empty, broken off or has keys outside its range."""
     return audit.chunk_contents(shop_archive(spark, sf_dir))

@@ -1,5 +1,6 @@
 """What the jobs of :mod:`rowcask.queries.archives` return, in DuckDB SQL."""
 
+from rowcask.queries.catalog_sql import SELECT_ALL_DATABASES
 from rowcask.queries.common_sql import (
     DATA_LINES,
     DEFINITION_LINES,
@@ -33,6 +34,19 @@ FROM (FROM ({DATA_LINES}) UNION ALL BY NAME FROM ({DEFINITION_LINES}))
 GROUP BY folder, table_name
 """
 
+BACKUP_COVERAGE = f"""
+WITH newest AS (
+    SELECT *, count(*) OVER (PARTITION BY table_name) AS n FROM ({BACKUP_INVENTORY})
+    QUALIFY folder = max(folder) OVER (PARTITION BY table_name)),
+live AS (
+    SELECT table_schema || '.' || table_name AS table_name, table_rows, table_type
+    FROM catalog_tables SEMI JOIN ({SELECT_ALL_DATABASES}) USING (table_schema, table_name))
+SELECT table_name, coalesce(n, 0) AS n_backups, folder AS newest_backup, n_tuple_lines, table_rows,
+       CASE WHEN folder IS NULL THEN 'unprotected' WHEN table_type IS NULL THEN 'retired'
+            WHEN NOT has_definition THEN 'no_definition' ELSE 'covered' END AS status
+FROM live FULL JOIN newest USING (table_name)
+"""
+
 AUDIT_CHUNK_CONTENTS = f"""
 WITH lines AS ({DATA_LINES}),
 headers AS (
