@@ -12,7 +12,7 @@ from rowcask.restore.database import restore_dump
 from rowcask.sources.jdbc import Database
 from rowcask.sources.parquet import ParquetSource
 from rowcask.sources.server import ServerSource
-from rowcask.sources.stored_table import StoredTable
+from rowcask.storage.stored_table import StoredTable
 
 __version__ = "0.1.0"
 

@@ -19,7 +19,7 @@ from rowcask.functions.parsing import first_token
 from rowcask.operators.frames import aggregate
 from rowcask.operators.ordered import with_nearest
 from rowcask.operators.slices import Slices
-from rowcask.sources.workspace import materialize
+from rowcask.storage.workspace import materialize
 
 _LARGEST_KEY = 2**63 - 1
 

@@ -10,7 +10,7 @@ from rowcask.functions import ddl
 from rowcask.operators.frames import aggregate
 from rowcask.operators.ordered import with_totals_before
 from rowcask.plans.chunks import key_ordinal
-from rowcask.sources.workspace import materialize
+from rowcask.storage.workspace import materialize
 
 # The number under which the rows in no stored range are reported.
 UNCOVERED_SEQ = -1

@@ -4,12 +4,12 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowcask.dump.position import FILE_LABEL, OFFSET_LABEL, LogPosition, parse_position
 from rowcask.dump.reader import UNCOMPRESSED_NAME
 from rowcask.functions import dump_format
 from rowcask.functions.constants import is_one_of, text
 from rowcask.operators.frames import aggregate, union_all
-from rowcask.sources.folder import exact_path
+from rowcask.sources.position import FILE_LABEL, OFFSET_LABEL, LogPosition, parse_position
+from rowcask.storage.folder import exact_path
 
 LINE_IDENTITY = ("folder", "file_name", "line_no")
 

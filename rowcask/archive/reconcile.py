@@ -12,7 +12,7 @@ from rowcask.operators.compare import changed_columns, pair_by_key, verdict
 from rowcask.operators.frames import aggregate
 from rowcask.operators.ordered import with_totals_before
 from rowcask.plans.chunks import DEFAULT_CHUNK_SIZE, check_chunk_size, chunk_of, key_ordinal
-from rowcask.sources.workspace import materialize_observed
+from rowcask.storage.workspace import materialize_observed
 
 _STATUS = verdict(only_old="extra", only_new="missing", changed="changed") + " AS status"
 

@@ -10,9 +10,11 @@ from rowcask.dump.job import DumpJob
 from rowcask.dump.options import DumpOptions
 from rowcask.functions.constants import constant_array
 from rowcask.functions.dump_format import DEFINITION_ENDING, POSITION_FILE, REPLICATION_FILE
+from rowcask.functions.parsing import on_one_line
+from rowcask.parallel import side_by_side
 from rowcask.sources.snapshot import Snapshot, Source, SourceFile, TableSnapshot, list_files
-from rowcask.sources.stored_table import StoredTable
-from rowcask.sources.workspace import new_folder, side_by_side
+from rowcask.storage.stored_table import StoredTable
+from rowcask.storage.workspace import new_folder
 
 QUARANTINE = "meta/quarantine"
 
@@ -69,6 +71,8 @@ def _write_latest_tuples(backup: Archive) -> tuple[SourceFile, ...]:
     spark = backup.lines.sparkSession
     path = new_folder(spark, "valid-tuples")
     table_no = f"array_position({constant_array(list(backup.tables), 'string')}, table_name)"
-    tuples = backup.latest_tuples().selectExpr(f"{table_no} AS table_no", "id", "tuple_text")
+    tuples = backup.latest_tuples().selectExpr(
+        f"{table_no} AS table_no", "id", f"{on_one_line('tuple_text')} AS tuple_text"
+    )
     tuples.write.partitionBy("table_no").parquet(path)
     return list_files(spark, [path])

@@ -9,8 +9,8 @@ from rowcask.functions.constants import text
 from rowcask.functions.ddl import definition_template
 from rowcask.functions.dump_format import DEFINITION_ENDING
 from rowcask.functions.names import quoted_name
-from rowcask.sources.stored_table import StoredTable
-from rowcask.sources.workspace import observed
+from rowcask.storage.stored_table import StoredTable
+from rowcask.storage.workspace import observed
 
 _log = logging.getLogger(__name__)
 

@@ -20,12 +20,12 @@ from rowcask.dump.verify import verify_files
 from rowcask.errors import OptionError, RowcaskError
 from rowcask.restore.archived import restore_defined_table
 from rowcask.restore.database import apply_increment, restore_dump
-from rowcask.sources.folder import Folder
 from rowcask.sources.jdbc import Database
 from rowcask.sources.parquet import ParquetSource
 from rowcask.sources.server import ServerSource
 from rowcask.sources.snapshot import Source
-from rowcask.sources.workspace import materialize
+from rowcask.storage.folder import Folder
+from rowcask.storage.workspace import materialize
 
 _log = logging.getLogger("rowcask")
 

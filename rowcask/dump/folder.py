@@ -21,15 +21,15 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from rowcask.dump.layout import DataFile
-from rowcask.dump.position import LogPosition, parse_position
 from rowcask.dump.reader import read_statements, split_tuples
 from rowcask.errors import IncompleteDumpError
 from rowcask.functions.constants import constant_array, text
 from rowcask.functions.dump_format import GZIP_ENDING, POSITION_FILE
 from rowcask.operators.frames import listed_rows
-from rowcask.sources.folder import Folder
+from rowcask.sources.position import LogPosition, parse_position
 from rowcask.sources.snapshot import Snapshot, TableSnapshot
-from rowcask.sources.stored_table import StoredTable
+from rowcask.storage.folder import Folder
+from rowcask.storage.stored_table import StoredTable
 
 _DESCRIPTION = "meta/dump.json"
 _PROGRESS = "meta/progress"

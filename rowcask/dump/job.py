@@ -18,9 +18,9 @@ from rowcask.functions.ddl import definition_template
 from rowcask.functions.dump_format import DEFINITION_ENDING, GZIP_ENDING
 from rowcask.functions.literals import tuple_text
 from rowcask.functions.names import quote_name
+from rowcask.parallel import in_parallel, side_by_side
 from rowcask.plans.chunks import plan_tables
 from rowcask.sources.snapshot import TABLES_PER_JOB, Snapshot, Source, TableCount, TableSnapshot
-from rowcask.sources.workspace import in_parallel, side_by_side
 
 _log = logging.getLogger(__name__)
 

@@ -8,7 +8,7 @@ from rowcask.dump.reader import read_statements, split_tuples
 from rowcask.errors import IntegrityError
 from rowcask.functions.constants import pick
 from rowcask.operators.frames import aggregate
-from rowcask.sources.workspace import observed
+from rowcask.storage.workspace import observed
 
 _FROM_PLAN = ("table_no", "kind", "lo", "hi", "min_key", "max_key", "planned_rows")
 

@@ -14,7 +14,7 @@ from rowcask.functions import dump_format
 from rowcask.functions.constants import text
 from rowcask.functions.parsing import first_token, tuple_tokens, typed_columns, without_ends
 from rowcask.operators.frames import with_computed
-from rowcask.sources.folder import exact_path
+from rowcask.storage.folder import exact_path
 
 # Spark reports file names in URI form, in which a plus sign stands for itself.
 FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"

@@ -20,7 +20,7 @@ from rowcask.operators.frames import union_all
 from rowcask.operators.slices import Slices
 from rowcask.plans.chunks import chunk_of, fills_chunk, key_ordinal, position_of
 from rowcask.sources.snapshot import TableSnapshot
-from rowcask.sources.workspace import observed
+from rowcask.storage.workspace import observed
 
 # Hadoop's names for the gzip levels 1 to 9.
 _GZIP_LEVELS = (

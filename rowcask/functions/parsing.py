@@ -167,6 +167,12 @@ def unquoted(token: str) -> str:
     return f"IF(contains({inner}, '\\\\'), {value}, {inner})"
 
 
+def on_one_line(tuple_text: str) -> str:
+    r"""A tuple with the same values, in which any raw line feed is spelled ``\n``."""
+    unescaped = f"regexp_replace({tuple_text}, {text(r'(\\[^\n])|\\(\n)')}, '$1$2')"
+    return f"IF(contains({tuple_text}, '\\n'), replace({unescaped}, '\\n', '\\\\n'), {tuple_text})"
+
+
 def without_ends(value: str, first: int | str, last: int) -> str:
     """Text without its ``first`` and ``last`` bytes. Cutting by characters would scan all of it."""
     length = f"octet_length({value}) - ({first}) - {last}"

@@ -9,7 +9,7 @@ tables, a shape in which adaptive execution splits the partition of a node that
 from pyspark.sql import DataFrame
 
 from rowcask.operators.frames import aggregate
-from rowcask.sources.workspace import materialize_observed
+from rowcask.storage.workspace import materialize_observed
 
 # A node takes over the open ancestors of its open ancestors only while that leaves it at most
 # this many. Otherwise it waits for them to be settled, which is slower but just as exact.

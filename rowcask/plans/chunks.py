@@ -18,7 +18,7 @@ from rowcask.functions.ordinals import ordinal
 from rowcask.operators.frames import aggregate, union_all
 from rowcask.operators.ordered import with_rank, with_totals_before
 from rowcask.operators.slices import Slices
-from rowcask.sources.workspace import materialize
+from rowcask.storage.workspace import materialize
 
 DEFAULT_CHUNK_SIZE = 1000
 MAX_CHUNK_SIZE = 1_000_000_000

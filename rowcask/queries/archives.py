@@ -10,9 +10,10 @@ from rowcask.archive.rewrite import rewrite
 from rowcask.dump.options import DumpOptions
 from rowcask.functions.constants import text
 from rowcask.operators.frames import listed_rows, union_all
+from rowcask.parallel import in_parallel
 from rowcask.shop.tables import NEWER_BACKUP, OLDER_BACKUP, shop_archive
 from rowcask.sources.parquet import read_table
-from rowcask.sources.workspace import in_parallel, new_folder
+from rowcask.storage.workspace import new_folder
 
 _REWRITTEN_CHUNK = (
     "folder string, table_name string, seq bigint, n_rows bigint, "

@@ -16,7 +16,7 @@ from rowcask.catalog.selection import (
 from rowcask.functions.names import quoted_name
 from rowcask.plans.row_model import RowCountModel
 from rowcask.sources.parquet import read_table
-from rowcask.sources.workspace import new_folder
+from rowcask.storage.workspace import new_folder
 
 _log = logging.getLogger(__name__)
 

@@ -10,7 +10,6 @@ from rowcask.catalog.statistics import estimated_chunks
 from rowcask.dump.incremental import dump_increment
 from rowcask.dump.job import DumpJob, run_dump
 from rowcask.dump.options import DumpOptions, KeylessPolicy
-from rowcask.dump.position import position_at, position_text
 from rowcask.dump.reader import STATEMENT_FIGURES, TUPLE_KEY, typed_rows
 from rowcask.functions.constants import is_one_of, text
 from rowcask.functions.dump_format import POSITION_FILE
@@ -26,8 +25,9 @@ from rowcask.shop.tables import (
     shop_tables,
 )
 from rowcask.sources.parquet import ParquetSource, read_table, table_path
+from rowcask.sources.position import position_at, position_text
 from rowcask.sources.snapshot import Snapshot, TableSnapshot
-from rowcask.sources.workspace import new_folder
+from rowcask.storage.workspace import new_folder
 
 _SINGLE_CHUNK = KeylessPolicy.SINGLE_CHUNK
 

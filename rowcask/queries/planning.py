@@ -8,7 +8,7 @@ from rowcask.plans import chunks, estimates, keys, ranges
 from rowcask.plans.chunks import DEFAULT_CHUNK_SIZE
 from rowcask.shop.tables import KEYS, SCHEMA
 from rowcask.sources.parquet import read_table, read_tables
-from rowcask.sources.workspace import materialize_observed
+from rowcask.storage.workspace import materialize_observed
 
 
 def plan_chunks(

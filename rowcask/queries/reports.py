@@ -9,8 +9,8 @@ from rowcask.functions.ordinals import instant
 from rowcask.shop import film_text, listings, sales, stock
 from rowcask.shop.tables import OLDER_BACKUP, STATE_TIME, shop_archive
 from rowcask.sources.parquet import read_tables
-from rowcask.sources.stored_table import StoredTable
-from rowcask.sources.workspace import new_folder
+from rowcask.storage.stored_table import StoredTable
+from rowcask.storage.workspace import new_folder
 
 _CASTS = ["films", "film_actors", "actors"]
 _STOCK = ["inventory", "rentals"]

@@ -12,6 +12,7 @@ from rowcask.dump.options import DumpOptions, KeylessPolicy
 from rowcask.functions.ordinals import instant
 from rowcask.operators.compare import count_mismatches
 from rowcask.operators.profile import profile_columns
+from rowcask.parallel import side_by_side
 from rowcask.restore.archived import restore_all_tables, restore_table
 from rowcask.restore.cascade import cascade
 from rowcask.restore.database import apply_increment, read_dumped_table, restore_dump
@@ -19,13 +20,22 @@ from rowcask.restore.integrity import count_orphans
 from rowcask.restore.merge import merge_into
 from rowcask.restore.recovery import recover
 from rowcask.restore.server import load_table
-from rowcask.shop import tables as shop
-from rowcask.shop.tables import NEWER_BACKUP, OLDER_BACKUP, shop_archive
+from rowcask.shop.tables import (
+    FOREIGN_KEYS,
+    NEWER_BACKUP,
+    NEWER_BACKUP_TIME,
+    OLDER_BACKUP,
+    STATE_TIME,
+    TABLES,
+    shop_archive,
+    shop_source,
+    shop_tables,
+)
 from rowcask.sources.jdbc import Database, embedded_database
 from rowcask.sources.parquet import read_table, read_tables, table_path
 from rowcask.sources.snapshot import Snapshot, TableSnapshot
-from rowcask.sources.stored_table import StoredTable
-from rowcask.sources.workspace import materialize, new_folder, side_by_side
+from rowcask.storage.stored_table import StoredTable
+from rowcask.storage.workspace import materialize, new_folder
 
 
 def restore_database(spark: SparkSession, sf_dir: str, destination: str | None = None) -> DataFrame:
@@ -35,9 +45,9 @@ def restore_database(spark: SparkSession, sf_dir: str, destination: str | None =
     """
     folder = destination or new_folder(spark, "drill")
     options = DumpOptions(
-        f"{folder}/dump", shop.shop_tables(*shop.TABLES), keyless_policy=KeylessPolicy.SINGLE_CHUNK
+        f"{folder}/dump", shop_tables(*TABLES), keyless_policy=KeylessPolicy.SINGLE_CHUNK
     )
-    dump = DumpJob(spark, shop.shop_source(spark, sf_dir), options).run()
+    dump = DumpJob(spark, shop_source(spark, sf_dir), options).run()
     restored = restore_dump(spark, options.destination, f"{folder}/tables")
     copies = {table.name: restored[table.stem] for table in dump.tables}
     sources = {table.name: table.rows(spark) for table in dump.tables}
@@ -121,13 +131,13 @@ def restore_with_increment(
     move ``last_update`` are lost. ``action`` tells what the increment did to each row.
     """
     folder = destination or new_folder(spark, "recovery")
-    options = DumpOptions(f"{folder}/increment", shop.shop_tables("renters"))
-    source, table = shop.shop_source(spark, sf_dir), "shop.renters"
+    options = DumpOptions(f"{folder}/increment", shop_tables("renters"))
+    source, table = shop_source(spark, sf_dir), "shop.renters"
     backup = shop_archive(spark, sf_dir).rows(NEWER_BACKUP, table)
     side_by_side(
         spark,
         lambda: StoredTable(spark, f"{folder}/tables/{table}").replace(backup),
-        lambda: dump_increment(spark, source, options, since=shop.NEWER_BACKUP_TIME),
+        lambda: dump_increment(spark, source, options, since=NEWER_BACKUP_TIME),
     )
     return apply_increment(spark, options.destination, f"{folder}/tables")[table]
 
@@ -171,14 +181,14 @@ def restore_to_server(
 def cascade_key_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Follow each copy's film through the id changes and deletes logged since the tables' state."""
     inventory, changes = read_tables(spark, sf_dir, ["inventory", "film_changes"]).values()
-    later = changes.where(f"changed_at >= {instant(shop.STATE_TIME)}")
+    later = changes.where(f"changed_at >= {instant(STATE_TIME)}")
     followed = cascade(inventory, "inventory_id", later, "film_id")
     return followed.withColumnRenamed("deleted", "film_deleted")
 
 
 def check_foreign_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The dangling values of each of the shop's twelve foreign keys."""
-    return count_orphans(read_tables(spark, sf_dir, shop.TABLES), shop.FOREIGN_KEYS)
+    return count_orphans(read_tables(spark, sf_dir, TABLES), FOREIGN_KEYS)
 
 
 def _dump_one(

@@ -20,8 +20,8 @@ from rowcask.functions.dump_format import DEFINITION_ENDING
 from rowcask.functions.parsing import untyped_value
 from rowcask.operators.frames import aggregate, with_computed
 from rowcask.operators.keyed import latest_per_key, lookup_join
-from rowcask.sources.stored_table import StoredTable
-from rowcask.sources.workspace import in_parallel
+from rowcask.parallel import in_parallel
+from rowcask.storage.stored_table import StoredTable
 
 _PLACE = "place_in_backup"
 

@@ -10,10 +10,11 @@ from rowcask.dump.folder import DumpFolder
 from rowcask.dump.reader import read_tuple_lines, typed_rows
 from rowcask.errors import IntegrityError, OptionError
 from rowcask.operators.frames import aggregate
+from rowcask.parallel import in_parallel
 from rowcask.restore.merge import merge_into
 from rowcask.sources.snapshot import TableSnapshot
-from rowcask.sources.stored_table import StoredTable
-from rowcask.sources.workspace import in_parallel, observed, scratch_folder
+from rowcask.storage.stored_table import StoredTable
+from rowcask.storage.workspace import observed, scratch_folder
 
 _CHECKED = {name: OF_TUPLES[name] for name in ("n_rows", "n_bytes", "fingerprint")}
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from rowcask.functions.names import quote_name
 from rowcask.operators.compare import pair_by_key, verdict
-from rowcask.sources.stored_table import StoredTable
+from rowcask.storage.stored_table import StoredTable
 
 _ACTION = verdict(only_old="kept", only_new="inserted", changed="updated", equal="unchanged")
 

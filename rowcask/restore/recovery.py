@@ -4,10 +4,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from rowcask.dump.position import LogPosition
 from rowcask.functions.ordinals import instant
 from rowcask.operators.changes import LOG_ORDER, apply_changes
-from rowcask.sources.stored_table import StoredTable
+from rowcask.sources.position import LogPosition
+from rowcask.storage.stored_table import StoredTable
 
 _LAST_APPLIED = "last_applied_position"
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from rowcask.operators.changes import apply_changes
-from rowcask.sources.stored_table import StoredTable
+from rowcask.storage.stored_table import StoredTable
 
 COLUMNS = ("film_id", "title", "description")
 

@@ -17,7 +17,7 @@ from rowcask.operators.frames import aggregate
 from rowcask.operators.keyed import lookup_join
 from rowcask.operators.ordered import with_rank
 from rowcask.shop.listings import EACH_CATEGORY, FULL_NAME
-from rowcask.sources.workspace import materialize
+from rowcask.storage.workspace import materialize
 
 _LATE_FEE_PER_DAY = "1.00"
 _SUM = "sum(amount) AS amount"

@@ -1 +1 @@
-"""Where rows come from and where they are kept: files, databases and stored tables."""
+"""Where the tables of a dump come from, and how they are fixed as of one moment."""

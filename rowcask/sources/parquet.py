@@ -7,10 +7,10 @@ from itertools import batched
 from pyspark.sql import DataFrame, SparkSession
 
 from rowcask.catalog.selection import TableSelection
+from rowcask.parallel import in_parallel
 from rowcask.plans.keys import discover_keys, is_integer
-from rowcask.sources.folder import Folder, exact_path
 from rowcask.sources.snapshot import TABLES_PER_JOB, Snapshot, Source, TableSnapshot
-from rowcask.sources.workspace import in_parallel
+from rowcask.storage.folder import Folder, exact_path
 
 _ENDING = ".parquet"
 

@@ -19,8 +19,8 @@ from rowcask.errors import IntegrityError
 from rowcask.functions.ddl import create_table_sql
 from rowcask.functions.dump_format import file_stem
 from rowcask.functions.names import quote_name
-from rowcask.sources.folder import Folder, exact_path
-from rowcask.sources.workspace import in_parallel
+from rowcask.parallel import in_parallel
+from rowcask.storage.folder import Folder, exact_path
 
 # A job over more tables than this would spend its time on query planning.
 TABLES_PER_JOB = 64

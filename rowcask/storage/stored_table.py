@@ -11,7 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from rowcask.sources.folder import Folder, exact_path, unique_name
+from rowcask.storage.folder import Folder, exact_path, unique_name
 
 _VERSIONS = "versions"
 

@@ -1,22 +1,16 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
-import operator
 import tempfile
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rowcask.errors import OptionError
-from rowcask.sources.folder import Folder, exact_path, unique_name
+from rowcask.storage.folder import Folder, exact_path, unique_name
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_CONCURRENT_CALLS = 16
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -66,23 +60,3 @@ def materialize_observed(rows: DataFrame, **aggregates: str) -> tuple[DataFrame,
     """:func:`materialize`, which also returns the named aggregates without a second job."""
     rows, observation = observed(rows, **aggregates)
     return materialize(rows), observation.get
-
-
-def in_parallel[Item, Result](
-    spark: SparkSession, function: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Call ``function`` on each item from several threads, so that their Spark jobs overlap.
-
-    The threads inherit the caller's job group and scheduler pool. Results keep the items' order.
-    """
-    items = list(items)
-    if len(items) < 2:
-        return [function(item) for item in items]
-    with ThreadPoolExecutor(_CONCURRENT_CALLS) as pool:
-        calls = [pool.submit(inheritable_thread_target(spark)(function), item) for item in items]
-        return [call.result() for call in calls]
-
-
-def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
-    """Run steps that do not depend on one another at the same time, and return their results."""
-    return in_parallel(spark, operator.call, steps)

@@ -15,7 +15,7 @@ from rowcask.functions.literals import tuple_text
 from rowcask.functions.names import quote_name
 from rowcask.operators.frames import aggregate
 from rowcask.plans.chunks import DEFAULT_CHUNK_SIZE
-from rowcask.sources.folder import exact_path
+from rowcask.storage.folder import exact_path
 
 # So many input partitions of a batch share one file per day: few files, yet none without bound.
 _INPUTS_PER_FILE = 8

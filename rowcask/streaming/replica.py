@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from rowcask.operators.changes import LOG_ORDER, row_effects
-from rowcask.sources.upsert_table import UpsertTable
+from rowcask.streaming.upsert_table import UpsertTable
 
 
 class Replica:

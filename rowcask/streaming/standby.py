@@ -8,8 +8,8 @@ from rowcask.archive.lines import LINE_IDENTITY, LINE_ORDER
 from rowcask.archive.tuples import Archive
 from rowcask.dump.reader import typed_rows
 from rowcask.functions.parsing import FULL, Grammar
-from rowcask.sources.upsert_table import UpsertTable
-from rowcask.sources.workspace import side_by_side
+from rowcask.parallel import side_by_side
+from rowcask.streaming.upsert_table import UpsertTable
 
 
 class Standby:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from rowcask.operators.keyed import latest_per_key
-from rowcask.sources.stored_table import StoredTable
+from rowcask.storage.stored_table import StoredTable
 
 _PARTS_PER_MERGE = 8
 _LEVELS = "levels"

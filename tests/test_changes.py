@@ -4,11 +4,11 @@ import random
 from datetime import UTC, datetime, timedelta
 from typing import NamedTuple
 
-from rowcask.dump.position import LogPosition, parse_position, position_at, position_text
 from rowcask.restore.cascade import cascade
 from rowcask.restore.recovery import last_applied, recover
 from rowcask.shop import film_text
-from rowcask.sources.stored_table import StoredTable
+from rowcask.sources.position import LogPosition, parse_position, position_at, position_text
+from rowcask.storage.stored_table import StoredTable
 from tests.support import assert_rows, frame
 
 START = datetime(2025, 1, 1, tzinfo=UTC)

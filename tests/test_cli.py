@@ -2,7 +2,7 @@
 
 from rowcask.cli import DAMAGE_FOUND, FAILED, OK, main
 from rowcask.sources.parquet import read_table
-from rowcask.sources.stored_table import StoredTable
+from rowcask.storage.stored_table import StoredTable
 from tests.support import data_dir, rows_of
 
 

@@ -15,7 +15,7 @@ from rowcask.dump.chunk_text import render_chunks
 from rowcask.dump.incremental import dump_increment, high_water_marks
 from rowcask.errors import IncompleteDumpError, IntegrityError, KeylessTableError, OptionError
 from rowcask.restore.database import apply_increment, read_dumped_table, restore_dump
-from rowcask.sources.folder import Folder
+from rowcask.storage.folder import Folder
 from tests.support import assert_rows, frame, rows_of
 
 pytestmark = pytest.mark.usefixtures("tiny_data_files")

@@ -13,7 +13,7 @@ from rowcask.dump.reader import typed_rows
 from rowcask.functions.constants import pick, text
 from rowcask.functions.literals import count_not_finite, literal, tuple_text
 from rowcask.functions.ordinals import ordinal
-from rowcask.functions.parsing import FULL, unquoted
+from rowcask.functions.parsing import FULL, on_one_line, unquoted
 from tests.support import assert_rows, frame, rows_of
 
 AWKWARD_CHARACTERS = "ab'\"\\\\\n\rnr ,();$%\t\0\x1a\x85 é😀X"
@@ -74,6 +74,13 @@ def test_escapes_are_undone_once_from_left_to_right(spark):
     assert_rows(rows.selectExpr("token", unquoted("token")), cases)
 
 
+def test_raw_line_feeds_are_respelled_without_changing_the_value(spark):
+    tokens = frame(spark, zip(["'a\nb'", "'\\\n'", "'\\\\\n\\n'", "'\\x'"]), "token string")
+    respelled = tokens.selectExpr("token", f"{on_one_line('token')} AS line")
+    is_sound = f"{unquoted('token')} = {unquoted('line')} AND NOT contains(line, '\\n')"
+    assert_rows(respelled.selectExpr(is_sound), [(True,)] * 4)
+
+
 def test_every_finite_number_survives_exactly(spark):
     chance = random.Random(3)
     numbers = [struct.unpack("<df", chance.randbytes(12)) for _ in range(5000)]

@@ -6,13 +6,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import StructType
 
-from rowcask.sources import upsert_table
-from rowcask.sources.stored_table import StoredTable
-from rowcask.sources.upsert_table import UpsertTable
+from rowcask.storage.stored_table import StoredTable
+from rowcask.streaming import upsert_table
 from rowcask.streaming.daily_dump import DailyDump
 from rowcask.streaming.files import catch_up, read_deliveries
 from rowcask.streaming.replica import Replica
 from rowcask.streaming.standby import Standby
+from rowcask.streaming.upsert_table import UpsertTable
 from tests.support import LINE_COLUMNS, assert_rows, frame
 
 
