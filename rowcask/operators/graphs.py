@@ -2,13 +2,13 @@
 
 Each step of these loops doubles the length of the paths that it has covered, so a chain of a
 thousand links takes ten steps, not a thousand. A step's result is written to the shared folder:
-plans stay short, and a lost executor costs one step at most. Every join is between two such
-tables, a shape in which adaptive execution splits the partition of a node that many point to.
+plans stay short, and a lost executor costs one step at most.
 """
 
 from pyspark.sql import DataFrame
 
 from rowcask.operators.frames import aggregate
+from rowcask.operators.keyed import lookup_join
 from rowcask.storage.workspace import materialize_observed
 
 # A node takes over the open ancestors of its open ancestors only while that leaves it at most
@@ -18,6 +18,9 @@ _MAX_OPEN_ANCESTORS = 1024
 # Path lengths on a cycle double for ever. They are never reported, but must not overflow.
 _LONGEST_PATH = 2**31 - 1
 
+# With fewer open paths than this, looking for hot nodes would cost more than joining them unsplit.
+_WORTH_SALTING = 20_000
+
 
 def reachable(edges: DataFrame) -> DataFrame:
     """Every other node that can be reached from each node, and in how few steps.
@@ -37,7 +40,7 @@ def reachable(edges: DataFrame) -> DataFrame:
         # A shortest path beyond the horizon begins with a shortest path of exactly that length.
         far = paths.where(f"distance = {horizon}").selectExpr("node AS start", "target AS node")
         longer = (
-            far.join(paths, "node")
+            _join(far, paths, on="node", spread_by="start", n_rows=found["n_far"])
             .where("start <> target")
             .selectExpr("start AS node", "target", f"distance + {horizon} AS distance")
         )
@@ -69,15 +72,16 @@ def longest_paths(nodes: DataFrame) -> DataFrame:
             depth = "IF(size(open) = 0, int(depth), NULL) AS depth"
             return state.selectExpr("node", "n_parents", depth)
         n_unsettled = found["n_unsettled"]
-        state = state.where("size(open) = 0").union(_skip_ancestors(state))
+        state = state.where("size(open) = 0").union(_skip_ancestors(state, n_unsettled))
 
 
-def _skip_ancestors(state: DataFrame) -> DataFrame:
+def _skip_ancestors(state: DataFrame, n_unsettled: int) -> DataFrame:
     """Replace each open ancestor of the unsettled nodes by that ancestor's own open ancestors."""
     waiting = state.selectExpr("node", "n_parents", "depth", "size(open) AS n_open", "inline(open)")
     ancestors = state.selectExpr("node AS ancestor", "depth AS its_depth", "open AS its_open")
     skip = f"size(its_open) <= greatest(1, {_MAX_OPEN_ANCESTORS} div n_open)"
-    further = waiting.join(ancestors, "ancestor").selectExpr(
+    joined = _join(waiting, ancestors, on="ancestor", spread_by="node", n_rows=n_unsettled)
+    further = joined.selectExpr(
         "node",
         "n_parents",
         "steps",
@@ -114,7 +118,16 @@ def follow_to_end(links: DataFrame) -> DataFrame:
         if not found["n_walking"]:
             return links.drop("next")
         ahead = links.selectExpr("node AS next", "struct(next, weight, outcome) AS ahead")
-        jumped = links.join(ahead, "next").selectExpr(
+        walking = links.where("next IS NOT NULL")
+        joined = _join(walking, ahead, on="next", spread_by="node", n_rows=found["n_walking"])
+        jumped = joined.selectExpr(
             *kept, "ahead.next", "weight + ahead.weight AS weight", "ahead.outcome"
         )
         links = links.where("next IS NULL").unionByName(jumped)
+
+
+def _join(paths: DataFrame, onward: DataFrame, on: str, spread_by: str, n_rows: int) -> DataFrame:
+    """Join paths to what lies beyond their ends. Many of them may end in the same node."""
+    if n_rows < _WORTH_SALTING:
+        return paths.join(onward, on)
+    return lookup_join(paths, onward, [on], [spread_by])

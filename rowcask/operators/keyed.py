@@ -32,16 +32,16 @@ def lookup_join(
     how: str = "inner",
     keys_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join many rows to the one row that ``lookup`` has per key, salting the hot keys.
+    """Join many rows to what ``lookup`` has for their key, salting the hot keys.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which
     an aggregated lookup does not. So the rows of each key that would overfill a task are spread
-    over many tasks here, and its lookup row is repeated for each of them. Other keys are not
+    over many tasks here, and its lookup rows are repeated for each of them. Other keys are not
     touched, and Spark still broadcasts a lookup that it finds small enough.
 
     Args:
         rows: The side with repeated keys.
-        lookup: The side with unique keys.
+        lookup: The side with one row per key, or few.
         on: The key columns, of the same types on both sides.
         spread_by: Columns of ``rows`` that vary among the rows of one key.
         how: ``inner`` or ``left``.

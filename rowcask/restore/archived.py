@@ -101,20 +101,21 @@ def restore_all_tables(archive: Archive, folder: str, target: str) -> RestoredBa
     (definitions,) = _store(target, definitions=_defined_columns(backup))
 
     delivered = data_lines(backup.lines.where(IS_TUPLE_LINE))
+    lines = lookup_join(
+        delivered.distinct(),
+        definitions,
+        on=["table_name"],
+        spread_by=LINE_ORDER,
+        how="left",
+        keys_like=delivered,
+    )
+    reason = """CASE WHEN tokens IS NULL THEN 'syntax'
+                     WHEN columns IS NULL THEN 'no_definition'
+                     WHEN size(tokens) <> size(columns) THEN 'arity' END AS reason"""
+    checked = with_computed(lines, "tokens", backup.grammar.tokens("line")).selectExpr("*", reason)
 
-    def checked(lines: DataFrame) -> DataFrame:
-        defined = lookup_join(
-            lines, definitions, ["table_name"], LINE_ORDER, how="left", keys_like=delivered
-        )
-        return with_computed(defined, "tokens", backup.grammar.tokens("line")).selectExpr(
-            "*",
-            """CASE WHEN tokens IS NULL THEN 'syntax'
-                    WHEN columns IS NULL THEN 'no_definition'
-                    WHEN size(tokens) <> size(columns) THEN 'arity' END AS reason""",
-        )
-
-    values = _named_values(checked(delivered.distinct()).where("reason IS NULL"))
-    rejected = checked(delivered).where("reason IS NOT NULL").drop("columns", "tokens").distinct()
+    values = _named_values(checked.where("reason IS NULL"))
+    rejected = checked.where("reason IS NOT NULL").drop("columns", "tokens")
     return RestoredBackup(definitions, *_store(target, values=values, quarantine=rejected))
 
 

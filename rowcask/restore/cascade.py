@@ -7,6 +7,7 @@ from rowcask.operators.frames import aggregate
 from rowcask.operators.graphs import follow_to_end
 from rowcask.operators.keyed import lookup_join
 from rowcask.operators.ordered import with_nearest
+from rowcask.storage.workspace import materialize
 
 
 def cascade(children: DataFrame, child_key: str, changes: DataFrame, key: str) -> DataFrame:
@@ -44,7 +45,7 @@ def _linked_events(changes: DataFrame, key: str) -> DataFrame:
     """The moves and deletes, each move linked to the next event of the key that it leads to."""
     old, new = f"old_{key}", f"new_{key}"
     is_delete, is_move = f"op = 'delete' AND {old} IS NOT NULL", f"op = 'update' AND {old} <> {new}"
-    events = (
+    events = materialize(
         changes.where(f"({is_delete}) OR ({is_move})")
         .selectExpr(*LOG_ORDER, f"{old} AS start", f"IF(op = 'update', {new}, NULL) AS target")
         .distinct()
