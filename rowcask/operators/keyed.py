@@ -7,7 +7,10 @@ from pyspark.sql import DataFrame
 from rowcask.functions.names import quote_name
 from rowcask.operators.frames import aggregate, for_sketching
 
-_MAX_HOT_KEYS = 500
+# The sketch that finds hot keys errs by the row count over a third of its size. This many entries
+# per partition keep that error small beside the rows of one task, up to Spark's largest sketch.
+_SKETCH_ENTRIES_PER_PARTITION = 50
+_LARGEST_SKETCH = 1_000_000
 _MAX_SALTS = 2_000
 
 
@@ -49,7 +52,7 @@ def lookup_join(
     """
     digest = f"xxhash64({', '.join(on)})"
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = _hot_values(rows if keys_like is None else keys_like, digest, share=1 / partitions)
+    hot = _hot_values(rows if keys_like is None else keys_like, digest, partitions)
     if not hot:
         return rows.join(lookup, list(on), how)
     is_hot = f"{digest} IN ({', '.join(f'{value}L' for value in hot)})"
@@ -60,7 +63,9 @@ def lookup_join(
     return salted.drop("salt")
 
 
-def _hot_values(rows: DataFrame, value: str, share: float) -> list[int]:
-    most_frequent = f"approx_top_k({value}, {_MAX_HOT_KEYS})"
+def _hot_values(rows: DataFrame, value: str, partitions: int) -> list[int]:
+    """The values with more rows than a partition's share. There are fewer than ``partitions``."""
+    entries = min(_SKETCH_ENTRIES_PER_PARTITION * partitions, _LARGEST_SKETCH)
+    most_frequent = f"approx_top_k({value}, {min(partitions, entries)}, {entries})"
     n_rows, frequent = for_sketching(rows).selectExpr("count(*)", most_frequent).first()
-    return [item for item, count in frequent if count > share * n_rows]
+    return [item for item, count in frequent if count > max(1, n_rows / partitions)]

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowcask.functions.constants import pick
-from rowcask.operators.frames import with_computed
+from rowcask.operators.frames import aggregate, with_computed
 
 SLICE = "slice_no"
 
@@ -19,7 +19,7 @@ MAX_SLICES = 100_000
 
 _ROWS_PER_SLICE = 4_000_000
 _MIN_ROWS_PER_SLICE = 2_000
-_SAMPLES_PER_SLICE = 100
+_SAMPLES_PER_TASK = 200
 _MAX_SAMPLES = 1_000_000
 
 
@@ -41,23 +41,32 @@ class Slices:
     starts: Sequence[Mapping[str, object]]
 
     @classmethod
-    def sample(cls, rows: DataFrame, order_by: Sequence[str]) -> Self:
+    def sample(
+        cls, rows: DataFrame, order_by: Sequence[str], rows_per_slice: int = _ROWS_PER_SLICE
+    ) -> Self:
         """Slices of nearly equal row count, however the values are clustered.
 
-        Only ``order_by`` is read, and only a sample of limited size is collected. The sample
-        decides how even the slices are, never what is computed from them, so ``rows`` may be a
-        cheaper stand-in for the rows that will be sliced.
+        Only ``order_by`` is read, in one pass: the rows are dealt at random into a limited number
+        of lots, and each lot reports its size and one of its rows. That sample decides how even
+        the slices are, never what is computed from them, so ``rows`` may be a cheaper stand-in for
+        the rows that will be sliced.
         """
-        keys = rows.select(*order_by)
-        n_rows = keys.count()
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        wanted = max(2, min(cores, n_rows // _MIN_ROWS_PER_SLICE), n_rows // _ROWS_PER_SLICE)
+        keys, spark = rows.select(*order_by), rows.sparkSession
+        cores = spark.sparkContext.defaultParallelism
+        tasks = max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        lot = f"int(rand(0) * {min(tasks * _SAMPLES_PER_TASK, _MAX_SAMPLES)}) AS sample_lot"
+        drawn = keys.selectExpr("*", lot, f"rand({1 << 40}) AS sample_draw")
+        one_row = [f"min_by({column}, sample_draw)" for column in order_by]
+        lots = aggregate(drawn, ["sample_lot"], "count(*)", *one_row).collect()
+
+        n_rows = sum(lot[1] for lot in lots)
+        wanted = max(2, min(cores, n_rows // _MIN_ROWS_PER_SLICE), n_rows // rows_per_slice)
         wanted = min(wanted, MAX_SLICES)
-        fraction = min(1.0, min(wanted * _SAMPLES_PER_SLICE, _MAX_SAMPLES) / max(n_rows, 1))
-        sample = keys.sample(fraction, seed=0).collect()
+        sample = [lot[2:] for lot in lots]
         sample.sort(key=lambda row: [(value is not None, value) for value in row])
         stride = max(1, math.ceil(len(sample) / wanted))
-        starts = [row.asDict() for row in dict.fromkeys(sample[stride::stride])]
+        borders = dict.fromkeys(sample[stride::stride])
+        starts = [dict(zip(keys.columns, border, strict=True)) for border in borders]
         return cls(tuple(order_by), keys.schema.simpleString(), starts)
 
     def __len__(self) -> int:
