@@ -11,7 +11,6 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +29,6 @@ SEQUENCE_LENGTH = 2048
 # Token ids are stored as bytes, the way that training code maps them into memory.
 TOKEN_TYPE = np.dtype("<u4")
 
-_WORDS_PER_CALL = 2_000
-
 
 def token_pieces(
     docs: DataFrame, vocabulary: Vocabulary, capacity: int = SEQUENCE_LENGTH, end_id: int = 0
@@ -189,16 +186,7 @@ class _Cutter:
 
     @cached_property
     def _cache(self) -> WordCache:
-        return WordCache(self._encode)
-
-    def _encode(self, words: list[str]) -> pa.Array:
-        encode = self.vocabulary.tokenizer.encode_batch_fast
-        ids = [
-            encoding.ids
-            for some in batched(words, _WORDS_PER_CALL)
-            for encoding in encode(some, add_special_tokens=False)
-        ]
-        return pa.array(ids, pa.list_(pa.uint32()))
+        return WordCache(self.vocabulary.encode_parts)
 
     def cut(self, texts: pa.Array) -> pa.Array:
         parts = self.vocabulary.separable_parts(texts)

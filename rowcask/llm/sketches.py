@@ -43,7 +43,7 @@ def similarity_sketches(sets: Ragged, size: int) -> np.ndarray:
     value of the earliest pass that reached it. Later passes cannot change a full sketch, so only
     unfinished sets go on, and they take more passes at a time.
     """
-    sketches = np.full((len(sets), size), _EMPTY)
+    sketches = np.full((len(sets), size), _EMPTY, np.uint64)
     elements, owners = sets.values, sets.owners()
     done = 0
     while len(elements):

@@ -1,9 +1,10 @@
 """Tokenizer files, and tokenizing each distinct word only once."""
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import batched
 from pathlib import Path
 from typing import Self
 
@@ -13,6 +14,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from rowcask.errors import OptionError
+from rowcask.llm.arrays import Ragged
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 MAX_TOKENIZER_BYTES = 64 << 20
@@ -21,6 +23,9 @@ MAX_TOKENIZER_BYTES = 64 << 20
 WORD_BLOCK_BYTES = 4 << 20
 _CACHE_BYTES = 32 << 20
 
+_WORDS_PER_CALL = 500
+_SEPARATOR = " \x01 "
+
 # A tokenizer that gives white space no meaning encodes this text as it encodes its words.
 _SPACING_PROBE = " It's  a\ttest ,\n\n1 2 of the\rspaces\v.\fx "
 
@@ -52,11 +57,8 @@ class Vocabulary:
     @cached_property
     def ignores_spacing(self) -> bool:
         """Whether the tokens of a text are those of its words, one word after the other."""
-        whole, *words = (
-            self.tokenizer.encode(text, add_special_tokens=False).ids
-            for text in (_SPACING_PROBE, *_SPACING_PROBE.split())
-        )
-        return whole == [token for word in words for token in word]
+        by_word = [token for word in _SPACING_PROBE.split() for token in self._ids(word)]
+        return by_word == self._ids(_SPACING_PROBE)
 
     def separable_parts(self, texts: pa.Array) -> pa.ListArray:
         """Each text as parts that can be tokenized alone: its words, or else the whole text."""
@@ -64,6 +66,23 @@ class Vocabulary:
             return pc.ascii_split_whitespace(texts)
         return pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32), texts)
 
+    def encode_parts(self, parts: Sequence[str]) -> pa.ListArray:
+        """The token ids of each of the parts that :meth:`separable_parts` gives."""
+        encoded = [self._encode_together(some) for some in batched(parts, _WORDS_PER_CALL)]
+        return pa.chunked_array(encoded, pa.list_(pa.uint32())).combine_chunks()
+
+    def _encode_together(self, parts: Sequence[str]) -> pa.ListArray:
+        """Encode words in one call and cut at a separator, unless a word holds its token too."""
+        if self.ignores_spacing and len(separator := self._ids(_SEPARATOR)) == 1:
+            ids = np.array(self._ids(_SEPARATOR.join([*parts, ""])), np.uint32)
+            ends = np.flatnonzero(ids == separator[0])
+            if len(ends) == len(parts):
+                return Ragged(ids, np.append(0, ends)).where(ids != separator[0]).to_arrow()
+        return pa.array(map(self._ids, parts), pa.list_(pa.uint32()))
+
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
 
 class WordCache:
     """The results of a function of words, kept in Arrow arrays of bounded size.
