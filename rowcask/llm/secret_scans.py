@@ -133,7 +133,9 @@ class SecretScanner:
     def _suspects(self, texts: pa.Array) -> list[str | None]:
         """The texts, with None for those in which one pass of RE2 sees nothing to look at."""
         anything = "|".join([*(rule.pattern for rule in self.rules), MAY_BE_ENCODED])
-        return pc.if_else(pc.match_substring_regex(texts, anything), texts, None).to_pylist()
+        # Arrow's if_else would be shorter, but it garbles the strings of a sliced array.
+        marked = zip(texts, pc.match_substring_regex(texts, anything).to_pylist(), strict=True)
+        return [text.as_py() if is_suspect else None for text, is_suspect in marked]
 
     def _find_in_block(self, texts: pa.Array) -> pa.Array:
         found = [self.scan(text) if text else [] for text in self._suspects(texts)]

@@ -106,7 +106,8 @@ def test_odd_texts_are_redacted_whole(spark):
     assert evaluate(spark, SecretScanner().findings("text"), []) == []
 
 
-def test_shared_documents_match_the_restated_rules(spark):
+def test_shared_documents_in_many_blocks_match_the_restated_rules(spark, monkeypatch):
+    monkeypatch.setattr("rowcask.llm.secret_scans._BLOCK_BYTES", 100_000)
     expected = []
     for doc_id, text in rows_of(run_sql("SELECT doc_id, text FROM documents", data_dir("sf0.01"))):
         spans = plain_spans(text)

@@ -133,7 +133,9 @@ def test_sequences_hold_every_token_of_awkward_and_repeated_rows(spark):
     assert sorted(found, key=str) == sorted(expected, key=str)
 
 
-def test_shared_documents_are_counted_and_packed(spark):
+def test_shared_documents_in_many_blocks_are_counted_and_packed(spark, monkeypatch):
+    for module in ("token_counts", "packing"):
+        monkeypatch.setattr(f"rowcask.llm.{module}.WORD_BLOCK_BYTES", 300_000)
     folder = data_dir("sf0.01")
     texts = dict(rows_of(run_sql("SELECT doc_id, text FROM documents", folder)).keys())
     tokens = {doc_id: ids(text) for doc_id, text in texts.items()}
