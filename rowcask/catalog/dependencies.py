@@ -7,6 +7,7 @@ from rowcask.functions import ddl
 from rowcask.operators.frames import aggregate
 from rowcask.operators.graphs import longest_paths, reachable
 from rowcask.operators.keyed import lookup_join
+from rowcask.storage.workspace import materialize
 
 _TABLE = "struct(table_schema, table_name)"
 
@@ -28,7 +29,8 @@ def foreign_key_edges(catalog: DataFrame) -> DataFrame:
         f"explode(array_distinct(transform({constraints}, line -> {parent}))) AS target",
     ).where("node <> target")
     existing = tables.selectExpr(f"{_TABLE} AS target")
-    return lookup_join(named, existing, on=["target"], spread_by=["node"]).select("node", "target")
+    edges = lookup_join(materialize(named), existing, on=["target"], spread_by=["node"])
+    return edges.select("node", "target")
 
 
 def restore_waves(catalog: DataFrame) -> DataFrame:

@@ -7,20 +7,10 @@ plans stay short, and a lost executor costs one step at most.
 
 from pyspark.sql import DataFrame
 
-from rowcask.operators.frames import aggregate
+from rowcask.operators.frames import aggregate, union_all
 from rowcask.operators.keyed import lookup_join
 from rowcask.storage.workspace import materialize_observed
 
-# A node takes over the open ancestors of its open ancestors only while that leaves it at most
-# this many. Otherwise it waits for them to be settled, which is slower but just as exact.
-_MAX_OPEN_ANCESTORS = 1024
-
-# Path lengths on a cycle double for ever. They are never reported, but must not overflow.
-_LONGEST_PATH = 2**31 - 1
-
-# With fewer open paths than this, looking for hot nodes would cost more than joining them unsplit.
-_WORTH_SALTING = 20_000
-
 
 def reachable(edges: DataFrame) -> DataFrame:
     """Every other node that can be reached from each node, and in how few steps.
@@ -31,20 +21,23 @@ def reachable(edges: DataFrame) -> DataFrame:
     Returns:
         ``node``, ``target`` and ``distance``.
     """
-    paths = edges.selectExpr("node", "target", "1 AS distance")
-    horizon = 1
+    new_paths = edges.selectExpr("node", "target", "1 AS distance")
+    known, horizon = [], 1
     while True:
-        paths, found = materialize_observed(paths, n_far=f"count_if(distance = {horizon})")
+        new_paths, found = materialize_observed(new_paths, n_far=f"count_if(distance = {horizon})")
+        known.append(new_paths)
+        paths = union_all(known)
         if not found["n_far"]:
             return paths
         # A shortest path beyond the horizon begins with a shortest path of exactly that length.
-        far = paths.where(f"distance = {horizon}").selectExpr("node AS start", "target AS node")
+        far = new_paths.where(f"distance = {horizon}").selectExpr("node AS start", "target AS node")
         longer = (
-            _join(far, paths, on="node", spread_by="start", n_rows=found["n_far"])
+            lookup_join(far, paths, on=["node"], spread_by=["start"])
             .where("start <> target")
             .selectExpr("start AS node", "target", f"distance + {horizon} AS distance")
         )
-        paths = aggregate(paths.union(longer), ["node", "target"], "min(distance) AS distance")
+        shortest = aggregate(paths.union(longer), ["node", "target"], "min(distance) AS distance")
+        new_paths = shortest.where(f"distance > {horizon}")
         horizon *= 2
 
 
@@ -57,49 +50,29 @@ def longest_paths(nodes: DataFrame) -> DataFrame:
     Returns:
         ``node``, ``n_parents`` and ``depth``, which is null if a cycle can be reached.
     """
+    # A node has one row for each ancestor to which a path of exactly ``horizon`` steps leads, and
+    # one without an ancestor, whose depth is that of the node or the horizon, whichever is less.
     state = nodes.selectExpr(
         "node",
         "bigint(size(parents)) AS n_parents",
-        "0L AS depth",
-        "transform(parents, parent -> struct(parent AS ancestor, 1L AS steps)) AS open",
+        "explode(array_append(parents, NULL)) AS ancestor",
+        "bigint(least(size(parents), 1)) AS depth",
     )
-    n_unsettled = None
+    horizon, n_unsettled = 1, None
     while True:
-        state, found = materialize_observed(state, n_unsettled="count_if(size(open) > 0)")
-        # A step settles every node whose open ancestors are all settled. If there was none, each
-        # node left waits for another that is left, so they all lead to a cycle.
-        if found["n_unsettled"] in (0, n_unsettled):
-            depth = "IF(size(open) = 0, int(depth), NULL) AS depth"
-            return state.selectExpr("node", "n_parents", depth)
-        n_unsettled = found["n_unsettled"]
-        state = state.where("size(open) = 0").union(_skip_ancestors(state, n_unsettled))
-
-
-def _skip_ancestors(state: DataFrame, n_unsettled: int) -> DataFrame:
-    """Replace each open ancestor of the unsettled nodes by that ancestor's own open ancestors."""
-    waiting = state.selectExpr("node", "n_parents", "depth", "size(open) AS n_open", "inline(open)")
-    ancestors = state.selectExpr("node AS ancestor", "depth AS its_depth", "open AS its_open")
-    skip = f"size(its_open) <= greatest(1, {_MAX_OPEN_ANCESTORS} div n_open)"
-    joined = _join(waiting, ancestors, on="ancestor", spread_by="node", n_rows=n_unsettled)
-    further = joined.selectExpr(
-        "node",
-        "n_parents",
-        "steps",
-        f"IF({skip}, greatest(depth, steps + its_depth), depth) AS depth",
-        f"explode_outer(IF({skip}, its_open, array(struct(ancestor, 0L AS steps)))) AS next",
-    )
-    per_ancestor = aggregate(
-        further.repartition("node"),
-        ["node", "n_parents", "next.ancestor AS ancestor"],
-        f"least(max(depth), {_LONGEST_PATH}) AS depth",
-        f"least(max(steps + next.steps), {_LONGEST_PATH}) AS steps",
-    )
-    return aggregate(
-        per_ancestor,
-        ["node", "n_parents"],
-        "max(depth) AS depth",
-        "collect_list(struct(ancestor, steps)) FILTER (WHERE ancestor IS NOT NULL) AS open",
-    )
+        unsettled = f"count_if(ancestor IS NULL AND depth = {horizon})"
+        state, found = materialize_observed(state, n_unsettled=unsettled)
+        depths = state.where("ancestor IS NULL")
+        # Depths have no gaps. So if a step has settled no node, all that are left lead to a cycle.
+        if (found["n_unsettled"] or 0) in (0, n_unsettled):
+            depth = f"IF(depth < {horizon}, int(depth), NULL) AS depth"
+            return depths.selectExpr("node", "n_parents", depth)
+        beyond = state.selectExpr("node AS ancestor", "ancestor AS further", "depth AS its_depth")
+        joined = lookup_join(state.where("ancestor IS NOT NULL"), beyond, ["ancestor"], ["node"])
+        doubled = joined.selectExpr("node", "n_parents", "further", f"its_depth + {horizon}")
+        by = ["node", "n_parents", "ancestor"]
+        state = aggregate(depths.union(doubled), by, "max(depth) AS depth")
+        horizon, n_unsettled = 2 * horizon, found["n_unsettled"]
 
 
 def follow_to_end(links: DataFrame) -> DataFrame:
@@ -119,15 +92,8 @@ def follow_to_end(links: DataFrame) -> DataFrame:
             return links.drop("next")
         ahead = links.selectExpr("node AS next", "struct(next, weight, outcome) AS ahead")
         walking = links.where("next IS NOT NULL")
-        joined = _join(walking, ahead, on="next", spread_by="node", n_rows=found["n_walking"])
+        joined = lookup_join(walking, ahead, on=["next"], spread_by=["node"])
         jumped = joined.selectExpr(
             *kept, "ahead.next", "weight + ahead.weight AS weight", "ahead.outcome"
         )
         links = links.where("next IS NULL").unionByName(jumped)
-
-
-def _join(paths: DataFrame, onward: DataFrame, on: str, spread_by: str, n_rows: int) -> DataFrame:
-    """Join paths to what lies beyond their ends. Many of them may end in the same node."""
-    if n_rows < _WORTH_SALTING:
-        return paths.join(onward, on)
-    return lookup_join(paths, onward, [on], [spread_by])

@@ -75,8 +75,7 @@ def test_longest_paths_and_cycles_in_few_steps(spark, steps):
     assert len(steps) <= 11
 
 
-def test_walks_through_a_hub_are_the_same_when_it_is_salted(spark, monkeypatch):
-    monkeypatch.setattr(graphs, "_WORTH_SALTING", 0)
+def test_walks_through_a_hub_are_the_same_when_it_is_salted(spark):
     parents = {0: [], 1: [0], 2: [1]} | {n: [2] for n in range(3, 200)}
     nodes = frame(spark, parents.items(), "node int, parents array<int>")
     assert_rows(graphs.longest_paths(nodes), expected_depths(parents))
@@ -89,8 +88,9 @@ def test_walks_through_a_hub_are_the_same_when_it_is_salted(spark, monkeypatch):
     assert_rows(graphs.follow_to_end(links), [(node, min(node, 3) + 1, 0) for node in parents])
 
 
-def test_longest_paths_stay_exact_when_ancestors_cannot_be_taken_over(spark, monkeypatch):
-    monkeypatch.setattr(graphs, "_MAX_OPEN_ANCESTORS", 1)
-    parents = {n: list(range(max(0, n - 3), n)) for n in range(7)} | {8: [9, 6], 9: [8, 5]}
+def test_ladder_takes_a_logarithmic_number_of_steps(spark, steps):
+    parents = {n: list(range(max(0, n - 3), n)) for n in range(250)}
+    parents |= {800: [900, 6], 900: [800, 5]}
     nodes = frame(spark, parents.items(), "node int, parents array<int>")
     assert_rows(graphs.longest_paths(nodes), expected_depths(parents))
+    assert len(steps) <= 10
