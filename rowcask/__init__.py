@@ -7,16 +7,19 @@ from rowcask.catalog.selection import TableSelection
 from rowcask.dump.folder import DumpFolder
 from rowcask.dump.job import DumpJob, run_dump
 from rowcask.dump.options import DumpOptions, KeylessPolicy
-from rowcask.dump.verify import verify_files
+from rowcask.dump.verify import verify_dump, verify_files
 from rowcask.restore.database import restore_dump
+from rowcask.restore.replay import repair_dump
+from rowcask.sources.catalog import CatalogSource
 from rowcask.sources.jdbc import Database
 from rowcask.sources.parquet import ParquetSource
 from rowcask.sources.server import ServerSource
 from rowcask.storage.stored_table import StoredTable
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
 
 __all__ = [
+    "CatalogSource",
     "Database",
     "DumpFolder",
     "DumpJob",
@@ -26,7 +29,9 @@ __all__ = [
     "ServerSource",
     "StoredTable",
     "TableSelection",
+    "repair_dump",
     "restore_dump",
     "run_dump",
+    "verify_dump",
     "verify_files",
 ]

@@ -18,7 +18,6 @@ from rowcask.functions.dump_format import SINGLE_CHUNK_SEQ, data_file_table, is_
 from rowcask.functions.parsing import first_token
 from rowcask.operators.frames import aggregate
 from rowcask.operators.ordered import with_nearest
-from rowcask.operators.slices import Slices
 from rowcask.storage.workspace import materialize
 
 _LARGEST_KEY = 2**63 - 1
@@ -52,7 +51,7 @@ def inventory(archive: Archive) -> DataFrame:
 def chunk_contents(archive: Archive) -> DataFrame:
     """One row per chunk header, describing the lines from there to the next header of its file.
 
-    Each line is reduced to a few flags before it is shuffled, and a long file is spread over many
+    The lines are read once and reduced to a few flags each. A long file is then spread over many
     tasks.
 
     Returns:
@@ -66,7 +65,7 @@ def chunk_contents(archive: Archive) -> DataFrame:
     key = f"""CASE WHEN contains('-0123456789', substring(line, 2, 1)) THEN coalesce(
         try_cast({first_token("line")} AS bigint),
         IF(startswith(line, '(-'), -{_LARGEST_KEY}, {_LARGEST_KEY})) END"""
-    facts = (
+    facts = materialize(
         data_lines(archive.lines)
         .where(f"{IS_TUPLE_LINE} OR startswith(line, '-- ')")
         .selectExpr(
@@ -80,9 +79,8 @@ def chunk_contents(archive: Archive) -> DataFrame:
         )
         .distinct()
     )
-    slices = Slices.sample(archive.lines, LINE_IDENTITY)
     file = ["folder", "file_name"]
-    placed = with_nearest(facts, file, ["line_no"], "header", "above", slices=slices)
+    placed = with_nearest(facts, file, ["line_no"], "header", "above")
     return aggregate(
         placed.selectExpr("*", "coalesce(header, above) AS chunk").where("chunk IS NOT NULL"),
         [*file, "chunk.line_no AS line_no", "chunk.seq AS seq"],

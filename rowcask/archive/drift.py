@@ -24,16 +24,19 @@ def coverage(archive: Archive, catalog: DataFrame) -> DataFrame:
 
     Returns:
         One row per table that a whole-server backup covers or that a backup holds: ``table_name``
-        (``schema.table``), ``n_backups``, the ``newest_backup`` by name and its ``n_tuple_lines``,
-        the catalog's ``table_rows``, and ``status``: ``unprotected`` if no backup has the table,
-        ``retired`` if the server no longer does, ``no_definition`` if the newest backup lacks
-        that, else ``covered``.
+        (``schema.table``), ``n_backups``, the ``newest_backup`` to rebuild it from and its
+        ``n_tuple_lines``, the catalog's ``table_rows``, and ``status``. A backup with rows and a
+        definition is preferred to a newer one with less, and rows to a definition alone. The
+        status is ``unprotected`` if no backup has the table, ``retired`` if the server no longer
+        does, ``no_data`` if no backup has a row of it although the catalog does not call it empty,
+        ``no_definition`` if the chosen backup lacks that, else ``covered``.
     """
+    merit = "struct(n_tuple_lines > 0, has_definition, folder)"
     archived = aggregate(
         inventory(archive),
         ["table_name"],
         "count(*) AS n_backups",
-        "max(struct(folder, n_tuple_lines, has_definition)) AS newest",
+        f"max_by(struct(folder, n_tuple_lines, has_definition), {merit}) AS newest",
     )
     live = server_tables(catalog).selectExpr(
         "concat(table_schema, '.', table_name) AS table_name", "table_rows", "true AS is_live"
@@ -46,6 +49,7 @@ def coverage(archive: Archive, catalog: DataFrame) -> DataFrame:
         "table_rows",
         """CASE WHEN newest IS NULL THEN 'unprotected'
                 WHEN is_live IS NULL THEN 'retired'
+                WHEN newest.n_tuple_lines = 0 AND NOT table_rows <=> 0 THEN 'no_data'
                 WHEN newest.has_definition THEN 'covered'
                 ELSE 'no_definition' END AS status""",
     )

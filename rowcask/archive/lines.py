@@ -108,8 +108,9 @@ def recorded_position(lines: DataFrame, folder: str) -> LogPosition | None:
     return parse_position(row.line for row in firsts.collect())
 
 
-def small_files(lines: DataFrame, folder: str, names: Iterable[str]) -> dict[str, str]:
-    """The text of a few of a backup's definition or position files, by name."""
-    wanted = in_folder(lines, folder).where(is_one_of("file_name", names))
+def small_files(lines: DataFrame, names: Iterable[str]) -> dict[tuple[str, str], str]:
+    """The text of a few definition or position files, by backup and name."""
+    wanted = lines.where(is_one_of("file_name", names))
     content = "array_join(array_sort(collect_set(struct(line_no, line))).line, '\\n') || '\\n'"
-    return dict(aggregate(wanted, ["file_name"], content).collect())
+    files = aggregate(wanted, ["folder", "file_name"], content).collect()
+    return {(folder, name): found for folder, name, found in files}

@@ -1,20 +1,22 @@
 """Turning a scattered and damaged backup into a clean dump, without the source."""
 
 from dataclasses import dataclass
+from urllib.parse import quote
 
-from rowcask.archive.lines import data_lines, small_files
+from rowcask.archive.lines import small_files
 from rowcask.archive.tuples import Archive
 from rowcask.catalog.selection import TableSelection
 from rowcask.dump.folder import DumpFolder
 from rowcask.dump.job import DumpJob
 from rowcask.dump.options import DumpOptions
-from rowcask.functions.constants import constant_array
+from rowcask.functions.constants import constant_array, text
 from rowcask.functions.dump_format import DEFINITION_ENDING, POSITION_FILE, REPLICATION_FILE
 from rowcask.functions.parsing import on_one_line
 from rowcask.parallel import side_by_side
-from rowcask.sources.snapshot import Snapshot, Source, SourceFile, TableSnapshot, list_files
+from rowcask.sources.snapshot import Snapshot, Source, TableSnapshot, files_below, list_files
+from rowcask.storage.folder import Folder
 from rowcask.storage.stored_table import StoredTable
-from rowcask.storage.workspace import new_folder
+from rowcask.storage.workspace import WorkingCopy
 
 QUARANTINE = "meta/quarantine"
 
@@ -26,53 +28,75 @@ def rewrite(archive: Archive, folder: str, options: DumpOptions) -> DumpFolder:
     are. The new dump has complete statements and a manifest, so it can be verified and restored
     like any other. Lines that had to be left out are kept in the stored table ``meta/quarantine``.
     """
-    spark = archive.lines.sparkSession
-    quarantine = StoredTable(spark, f"{options.destination}/{QUARANTINE}")
-    job, _ = side_by_side(
-        spark,
-        lambda: DumpJob(spark, BackupSource(archive, folder), options),
-        lambda: quarantine.replace(archive.backup(folder).rejected_lines(list(archive.tables))),
-    )
-    return job.run()
+    source = BackupSource(archive.backup(folder), f"{options.destination}/{QUARANTINE}")
+    return DumpJob(archive.lines.sparkSession, source, options).run()
+
+
+def rewrite_all(archive: Archive, options: DumpOptions) -> DumpFolder:
+    """Like :func:`rewrite` for every backup, in one dump and a fixed number of Spark jobs.
+
+    The names of each backup's files start with ``backup-<folder>+``.
+    """
+    source = BackupSource(archive, f"{options.destination}/{QUARANTINE}", labelled=True)
+    return DumpJob(archive.lines.sparkSession, source, options).run()
+
+
+def labelled_folder(stem: str) -> str:
+    """The expression for the backup that a file stem of :func:`rewrite_all` belongs to."""
+    return f"url_decode(regexp_extract({stem}, {text('^backup-([^+]*)')}))"
 
 
 @dataclass(frozen=True)
 class BackupSource(Source):
-    """The valid tuples of one archived backup, as the source of a dump."""
+    """The valid tuples of archived backups as the source of a dump; the rest go to ``quarantine``."""
 
     archive: Archive
-    folder: str
+    quarantine: str
+    labelled: bool = False
 
     def snapshot(self, selection: TableSelection) -> Snapshot:
         """Put each key's last valid tuple into the shared folder."""
-        backup = self.archive.backup(self.folder)
-        carried = [POSITION_FILE, REPLICATION_FILE, *(t + DEFINITION_ENDING for t in backup.tables)]
-        files, attachments, with_data = side_by_side(
-            backup.lines.sparkSession,
-            lambda: _write_latest_tuples(backup),
-            lambda: small_files(backup.lines, self.folder, carried),
-            data_lines(backup.lines, backup.tables).select("table_name").distinct().collect,
+        spark, known = self.archive.lines.sparkSession, self.archive.tables
+        definitions = {table + DEFINITION_ENDING: table for table in known}
+        archive, carried = side_by_side(
+            spark,
+            lambda: self.archive.checked_once(list(known)),
+            lambda: small_files(self.archive.lines, [POSITION_FILE, REPLICATION_FILE, *definitions]),
         )
+        with_data = archive.checked.select("folder", "table_name").distinct().collect()
+        defined = [(folder, definitions[name]) for folder, name in carried if name in definitions]
+        versions = sorted({*map(tuple, with_data), *defined})
+
+        copy = WorkingCopy(spark)
+        side_by_side(
+            spark,
+            lambda: _write_latest_tuples(archive, versions, copy.path),
+            lambda: StoredTable(spark, self.quarantine).replace(archive.rejected_lines()),
+        )
+        listed, root = list_files(spark, [copy.path]), Folder(spark, copy.path).absolute_path()
         tables = [
             TableSnapshot(
                 *table.split(".", 1),
-                columns=columns,
-                files=tuple(file for file in files if f"/table_no={number}/" in file.path),
-                key=columns.names[0],
+                columns=known[table],
+                files=files_below(listed, f"{root}/table_no={number}"),
+                key=known[table].names[0],
                 is_text=True,
+                label=self._label(folder),
             )
-            for number, (table, columns) in enumerate(backup.tables.items(), start=1)
-            if (table,) in with_data or table + DEFINITION_ENDING in attachments
+            for number, (folder, table) in enumerate(versions, start=1)
         ]
-        return Snapshot(tables, attachments).snapshot(selection)
+        attachments = {self._label(folder) + name: carried[folder, name] for folder, name in carried}
+        return Snapshot(tables, attachments, [copy]).snapshot(selection)
+
+    def _label(self, folder: str) -> str:
+        return f"backup-{quote(folder, safe='')}+" if self.labelled else ""
 
 
-def _write_latest_tuples(backup: Archive) -> tuple[SourceFile, ...]:
-    spark = backup.lines.sparkSession
-    path = new_folder(spark, "valid-tuples")
-    table_no = f"array_position({constant_array(list(backup.tables), 'string')}, table_name)"
-    tuples = backup.latest_tuples().selectExpr(
-        f"{table_no} AS table_no", "id", f"{on_one_line('tuple_text')} AS tuple_text"
+def _write_latest_tuples(archive: Archive, versions: list[tuple[str, str]], path: str) -> None:
+    listed = constant_array(versions, "array<string>")
+    tuples = archive.latest_tuples().selectExpr(
+        f"array_position({listed}, array(folder, table_name)) AS table_no",
+        "id",
+        f"{on_one_line('tuple_text')} AS tuple_text",
     )
     tuples.write.partitionBy("table_no").parquet(path)
-    return list_files(spark, [path])

@@ -13,6 +13,7 @@ from rowcask.functions.constants import is_one_of, text
 from rowcask.functions.parsing import FULL, Grammar, first_token, is_plainly_valid, without_ends
 from rowcask.operators.frames import with_computed
 from rowcask.operators.keyed import latest_per_key
+from rowcask.storage.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -27,15 +28,22 @@ class Archive:
         tables: The columns of each known ``schema.table``. Whatever works per ``id`` needs the
             first column to be the table's integer key, and declared as not nullable.
         grammar: The literals that the backups may hold.
+        checked: The result of :meth:`checked_lines`, if :meth:`checked_once` has stored it.
     """
 
     lines: DataFrame
     tables: Mapping[str, StructType]
     grammar: Grammar = FULL
+    checked: DataFrame | None = None
 
     def backup(self, *folders: str) -> Self:
         """The part of the archive that belongs to the named backups."""
-        return replace(self, lines=in_folder(self.lines, *folders))
+        return replace(self, lines=in_folder(self.lines, *folders), checked=None)
+
+    def checked_once(self, tables: Sequence[str]) -> Self:
+        """The archive of some known tables, checked now, for a job that wants rows and rejects."""
+        narrowed = replace(self, lines=data_lines(self.lines, tables).drop("table_name"))
+        return replace(narrowed, checked=materialize(self.checked_lines(tables)))
 
     def checked_lines(self, tables: Sequence[str] | None = None) -> DataFrame:
         """The tuple lines of some tables, or of all, with ``reason`` and ``bad_position``.
@@ -45,6 +53,8 @@ class Archive:
         ``bad_position`` is the place, from 1, of the first value that does not fit its column.
         Tables whose columns are not known are checked for syntax alone.
         """
+        if self.checked is not None:
+            return self.checked.where(is_one_of("table_name", tables or self.tables))
         known = {name: self.tables[name] for name in tables or self.tables}
         lines = data_lines(self.lines.where(IS_TUPLE_LINE), tables)
         is_plain = _per_table(known, lambda columns: is_plainly_valid("line", columns), "false")

@@ -16,7 +16,7 @@ from rowcask.catalog.selection import TableSelection
 from rowcask.dump.folder import DumpFolder
 from rowcask.dump.job import run_dump
 from rowcask.dump.options import DumpOptions, KeylessPolicy
-from rowcask.dump.verify import verify_files
+from rowcask.dump.verify import verify_dump, verify_files
 from rowcask.errors import OptionError, RowcaskError
 from rowcask.restore.archived import restore_defined_table
 from rowcask.restore.database import apply_increment, restore_dump
@@ -93,8 +93,11 @@ def _assignments(entries: Sequence[str]) -> dict[str, str]:
 
 
 def _verify(spark: SparkSession, given: argparse.Namespace) -> int:
+    if _report("damaged files", verify_dump(spark, given.dump).where("status <> 'ok'")) == OK:
+        return OK
     chunks = verify_files(DumpFolder(spark, given.dump).manifest(), given.dump)
-    return _report("damaged chunks", chunks.where("status <> 'ok'"))
+    _report("damaged chunks", chunks.where("status <> 'ok'"))
+    return DAMAGE_FOUND
 
 
 def _restore(spark: SparkSession, given: argparse.Namespace) -> int:
@@ -221,4 +224,4 @@ def _add_output(parser: argparse.ArgumentParser) -> None:
     add("--compression-level", type=int, metavar="1-9", help="default: 1")
     add("--add-drop-table", action="store_true", help="drop each table before creating it")
     add("--skip-use-database", dest="use_database", action="store_false", help="write no USE")
-    add("--files-per-commit", type=int, metavar="N", help="record progress after N data files")
+    add("--files-per-commit", type=int, metavar="N", help="the most data files per Spark job")

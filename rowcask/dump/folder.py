@@ -7,8 +7,10 @@
     master-data.sql              the source's log position, if it has one
     meta/dump.json               the snapshot that was read, the options and the list of data files
     meta/plan/                   the chunk plan
+    meta/attempts/               one record per Spark job that has begun to write data files
     meta/progress/               one record per group of finished data files
     meta/manifest/               rows, bytes and checksums per chunk, as found in the data files
+    meta/files/                  a digest of the whole text of every SQL file
     _COMPLETE                    written last
 """
 
@@ -32,6 +34,7 @@ from rowcask.storage.folder import Folder
 from rowcask.storage.stored_table import StoredTable
 
 _DESCRIPTION = "meta/dump.json"
+_ATTEMPTS = "meta/attempts"
 _PROGRESS = "meta/progress"
 _COMPLETE = "_COMPLETE"
 
@@ -45,6 +48,14 @@ class Description:
     files: Sequence[DataFile]
 
 
+class Attempt(NamedTuple):
+    """A Spark job of run ``run_no`` that writes file ``names[n]`` into ``staging/file_no=n``."""
+
+    run_no: int
+    staging: str
+    names: Sequence[str]
+
+
 class Commit(NamedTuple):
     """Data files that have been written in full.
 
@@ -77,6 +88,11 @@ class DumpFolder:
         """Where the manifest is kept."""
         return StoredTable(self.spark, self.folder.path("meta/manifest"))
 
+    @cached_property
+    def file_table(self) -> StoredTable:
+        """Where the digests of whole files are kept."""
+        return StoredTable(self.spark, self.folder.path("meta/files"))
+
     @cached_property
     def description(self) -> Description:
         """What the dump consists of. It never changes once it is written."""
@@ -110,6 +126,11 @@ class DumpFolder:
         names = self.folder.names(_PROGRESS)
         return [Commit(**self.folder.read_json(f"{_PROGRESS}/{name}")) for name in names]
 
+    def last_attempt(self) -> Attempt | None:
+        """The latest job that has begun to write data files, finished or not."""
+        names = self.folder.names(_ATTEMPTS)
+        return Attempt(**self.folder.read_json(f"{_ATTEMPTS}/{names[-1]}")) if names else None
+
     def n_not_finite(self) -> int:
         """How many source values had no SQL literal and have been written as null."""
         return sum(commit.n_not_finite for commit in self.commits())
@@ -172,11 +193,18 @@ class DumpFolder:
         self.folder.write_json(_DESCRIPTION, document)
         self.description = description
 
+    def record_attempt(self, attempt: Attempt) -> None:
+        """Note where a job is about to write, so that a later run finds what it has finished."""
+        self._append(_ATTEMPTS, attempt)
+
     def record_commit(self, commit: Commit) -> None:
         """Mark data files as finished."""
-        number = len(self.folder.names(_PROGRESS)) + 1
-        self.folder.write_json(f"{_PROGRESS}/{number:010}.json", commit._asdict())
+        self._append(_PROGRESS, commit)
 
     def record_completion(self) -> None:
         """Mark the dump as complete."""
         self.folder.write_bytes(_COMPLETE, b"")
+
+    def _append(self, log: str, record: Attempt | Commit) -> None:
+        number = len(self.folder.names(log)) + 1
+        self.folder.write_json(f"{log}/{number:010}.json", record._asdict())

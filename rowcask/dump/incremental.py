@@ -45,10 +45,12 @@ def dump_increment(
         column: The time at which a row was last written.
     """
     options = replace(options, replace_rows=True, keyless_policy=KeylessPolicy.ERROR)
-    dump = DumpJob(spark, _RecentRows(source, since, column), options).run()
-    if not dump.folder.exists(_MARKS):
-        dump.folder.write_json(_MARKS, _latest_writes(dump, column))
-    return dump
+    job = DumpJob(spark, _RecentRows(source, since, column), options)
+    if not job.dump.folder.exists(_MARKS):
+        # The marks are taken first, because a finished dump releases its copy of a server.
+        marks = _latest_writes(job.dump, column)
+        job.run().folder.write_json(_MARKS, marks)
+    return job.dump
 
 
 def high_water_marks(dump: DumpFolder) -> dict[str, datetime]:

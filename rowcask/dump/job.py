@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowcask.dump.dry_run import summarise_tables
-from rowcask.dump.folder import Commit, Description, DumpFolder
+from rowcask.dump.folder import Attempt, Commit, Description, DumpFolder
 from rowcask.dump.layout import DataFile, commit_groups, lay_out
 from rowcask.dump.manifest import write_manifest
 from rowcask.dump.options import DumpOptions, KeylessPolicy
-from rowcask.dump.writer import write_data_files
-from rowcask.errors import KeylessTableError, OptionError
+from rowcask.dump.verify import file_digests
+from rowcask.dump.writer import count_not_finite_in, write_data_files
+from rowcask.errors import EmptySelectionError, KeylessTableError, OptionError
 from rowcask.functions.ddl import definition_template
 from rowcask.functions.dump_format import DEFINITION_ENDING, GZIP_ENDING
 from rowcask.functions.literals import tuple_text
@@ -21,6 +22,7 @@ from rowcask.functions.names import quote_name
 from rowcask.parallel import in_parallel, side_by_side
 from rowcask.plans.chunks import plan_tables
 from rowcask.sources.snapshot import TABLES_PER_JOB, Snapshot, Source, TableCount, TableSnapshot
+from rowcask.storage.workspace import WorkingCopy
 
 _log = logging.getLogger(__name__)
 
@@ -62,15 +64,18 @@ class DumpJob:
 
     Creating the job fixes the snapshot and stores it at the destination together with the plan.
     If the destination holds a dump already, the job continues with that one's snapshot and plan
-    instead, and the source is not asked. :meth:`run` then writes what is still missing.
+    instead, and the source is not asked. It takes over every file that the stopped run had written
+    in full, even in the middle of a Spark job. :meth:`run` then writes what is still missing.
     """
 
     def __init__(self, spark: SparkSession, source: Source, options: DumpOptions):
         self.spark = spark
         self.options = options
         self.dump = DumpFolder(spark, options.destination)
+        self._copies: Sequence[WorkingCopy] = ()
         if self.dump.is_started():
             self._check_resumable()
+            self._adopt_whole_files()
         else:
             self._start(source)
 
@@ -104,8 +109,10 @@ class DumpJob:
             self._write_group(files, run_no)
             n_written += len(files)
 
-        side_by_side(self.spark, self._write_text_files, lambda: write_manifest(self.dump))
+        side_by_side(self.spark, self._finish_files, lambda: write_manifest(self.dump))
         self.dump.record_completion()
+        for copy in self._copies:
+            copy.release()
         if n_not_finite := self.dump.n_not_finite():
             _log.warning("%d values were NaN or infinite and are dumped as NULL", n_not_finite)
         return self.dump
@@ -114,6 +121,7 @@ class DumpJob:
         if any(".sql" in name for name in self.dump.folder.names()):
             raise OptionError(f"{self.options.destination} holds the files of another backup")
         snapshot = _take_snapshot(source, self.options)
+        self._copies = snapshot.copies
         plan = self._store_plan(snapshot.tables)
         files = lay_out(plan, snapshot.tables, self.options)
         self.dump.record_start(Description(snapshot, self.options.fixed_settings(), files))
@@ -141,23 +149,39 @@ class DumpJob:
         tables = [self.dump.tables[table_no] for table_no in unfinished]
         in_parallel(self.spark, lambda table: table.check_unchanged(self.spark), tables)
 
+    def _adopt_whole_files(self) -> None:
+        attempt, pending = self.dump.last_attempt(), self.pending_files()
+        staged = self._staged_files(attempt) if attempt and pending else {}
+        if whole := [file for file in pending if staged.get(file.name)]:
+            n_not_finite = count_not_finite_in(self.spark, self.dump.tables, whole)
+            adopted = {file.name: staged[file.name] for file in whole}
+            self._commit(Commit(attempt.run_no, adopted, n_not_finite))
+            _log.info("took over %d data files from a stopped job", len(whole))
+
     def _write_group(self, files: Sequence[DataFile], run_no: int) -> None:
         folder = self.dump.folder
         with folder.staging() as staging:
+            attempt = Attempt(run_no, staging, [file.name for file in files])
+            self.dump.record_attempt(attempt)
             n_not_finite = write_data_files(
                 self.spark, self.dump.tables, files, self.options, folder.path(staging)
             )
+            self._commit(Commit(run_no, self._staged_files(attempt), n_not_finite))
+        _log.info("finished %d data files, the last being %s", len(files), files[-1].name)
 
-            def locate(number: int) -> tuple[str, str | None]:
-                subfolder = f"{staging}/file_no={number}"
-                (written,) = folder.names(subfolder) or [None]
-                return files[number].name, written and f"{subfolder}/{written}"
+    def _staged_files(self, attempt: Attempt) -> dict[str, str | None]:
+        """Where each file of an attempt lies, or None if no task has delivered it."""
 
-            staged = dict(in_parallel(self.spark, locate, range(len(files))))
-            commit = Commit(run_no, staged, n_not_finite)
-            self.dump.record_commit(commit)
-            self._publish(commit)
-        _log.info("finished %d data files, the last being %s", len(files), files[-1].name)
+        def locate(number: int) -> tuple[str, str | None]:
+            subfolder = f"{attempt.staging}/file_no={number}"
+            (written,) = self.dump.folder.names(subfolder) or [None]
+            return attempt.names[number], written and f"{subfolder}/{written}"
+
+        return dict(in_parallel(self.spark, locate, range(len(attempt.names))))
+
+    def _commit(self, commit: Commit) -> None:
+        self.dump.record_commit(commit)
+        self._publish(commit)
 
     def _publish(self, commit: Commit) -> None:
         """Give committed files their final names. A run that was stopped may have left some."""
@@ -168,6 +192,10 @@ class DumpJob:
             [name for name, staged in commit.staged.items() if staged and name not in present],
         )
 
+    def _finish_files(self) -> None:
+        self._write_text_files()
+        self.dump.file_table.replace(file_digests(self.spark, self.dump.folder.root))
+
     def _write_text_files(self) -> None:
         template = definition_template(self.options.use_database, self.options.add_drop_table)
         contents = {
@@ -180,13 +208,16 @@ class DumpJob:
         }
         contents |= self.dump.description.snapshot.attachments
         present = set(self.dump.folder.names())
-        for name, content in contents.items():
-            data = content.encode()
+
+        def write(name: str) -> None:
+            data = contents[name].encode()
             if self.options.compress:
                 name, data = name + GZIP_ENDING, gzip.compress(data, self.options.compression_level)
             if name not in present:
                 self.dump.folder.write_bytes(name, data)
 
+        in_parallel(self.spark, write, contents)
+
 
 def _take_snapshot(source: Source, options: DumpOptions) -> Snapshot:
     """The snapshot to dump, if every table in it can be dumped under these options."""
@@ -204,7 +235,7 @@ def _take_snapshot(source: Source, options: DumpOptions) -> Snapshot:
 
 def _check_tables(tables: Sequence[TableSnapshot | TableCount], options: DumpOptions) -> None:
     if not tables:
-        raise OptionError("no table is selected")
+        raise EmptySelectionError("no table is selected")
     if options.keyless_policy == KeylessPolicy.ERROR:
         _refuse_keyless([(table.schema, table.name) for table in tables if table.key is None])
 

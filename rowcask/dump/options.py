@@ -25,7 +25,8 @@ class DumpOptions:
         destination: The folder to write to.
         selection: The tables to dump; by default all that the source has.
         chunk_size: Rows per key range.
-        statement_size: Rows per ``INSERT``; 0 means a whole chunk.
+        statement_size: Rows per ``INSERT``. 0 means the chunk size, and None a whole chunk, which
+            for chunk 0 is one row more.
         max_statement_bytes: The target server's packet limit. A statement is ended before a row
             would take it over this length; a row that is too long by itself stands alone.
         keyless_policy: Whether a table without a key stops the dump or becomes a single chunk.
@@ -35,14 +36,14 @@ class DumpOptions:
         use_database: Write ``USE`` statements. Without them the dump loads into any database.
         replace_rows: Write ``REPLACE`` statements, whose rows overwrite those with the same key.
         source_bytes_per_file: How much of the source's Parquet goes into one data file.
-        files_per_commit: How many data files one Spark job writes before progress is recorded.
-            Every such job scans its tables, so lower this only if they are clustered by key.
+        files_per_commit: The most data files that one Spark job writes. Every such job scans its
+            tables. A stopped job loses only its unfinished files, however many it had.
     """
 
     destination: str
     selection: TableSelection = EVERY_TABLE
     chunk_size: int = DEFAULT_CHUNK_SIZE
-    statement_size: int = 0
+    statement_size: int | None = None
     max_statement_bytes: int | None = None
     keyless_policy: KeylessPolicy | str = KeylessPolicy.ERROR
     compress: bool = False
@@ -60,7 +61,7 @@ class DumpOptions:
         if self.keyless_policy not in KeylessPolicy:
             known = " or ".join(KeylessPolicy)
             raise OptionError(f"the keyless policy must be {known}, not {self.keyless_policy!r}")
-        if self.statement_size < 0:
+        if self.statement_size is not None and self.statement_size < 0:
             raise OptionError("the statement size must not be negative")
         if self.max_statement_bytes is not None and self.max_statement_bytes < 1:
             raise OptionError("the length limit of a statement must be positive")
@@ -73,8 +74,10 @@ class DumpOptions:
 
     @property
     def rows_per_statement(self) -> int:
-        """The most rows in one statement. A whole chunk includes the extra row of chunk 0."""
-        return self.statement_size or self.chunk_size + 1
+        """The most rows in one statement."""
+        if self.statement_size is None:
+            return self.chunk_size + 1
+        return self.statement_size or self.chunk_size
 
     def fixed_settings(self) -> dict[str, Any]:
         """The options that shape the files, and so must not change when a dump is resumed."""

@@ -2,16 +2,18 @@
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
 
 
 def cut_by_bytes(rows: DataFrame, max_bytes: int, max_rows: int) -> DataFrame:
     """Cut each chunk greedily into statements of at most ``max_bytes`` and ``max_rows``.
 
     Where a statement ends depends on where the one before it ended, which no window function can
-    express. So each task walks through its sorted rows once, keeping three counters.
+    express. So the lengths, and only they, go to NumPy. A search in their running sum tells for
+    all rows at once where a statement that began there would end; the task then hops from end to end.
 
     Args:
         rows: Whole chunks in key order in each partition, with ``ends_chunk``, ``empty_bytes``
@@ -24,28 +26,33 @@ def cut_by_bytes(rows: DataFrame, max_bytes: int, max_rows: int) -> DataFrame:
         The rows with ``stmt``, from 0 in each chunk, and the flags ``opens`` and ``closes``.
     """
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # The statement that the previous batch has left open.
         stmt = n_rows = n_bytes = 0
         for batch in batches:
-            inputs = ("ends_chunk", "empty_bytes", "row_bytes", "next_row_bytes")
-            columns = [batch[name].to_numpy(zero_copy_only=False).tolist() for name in inputs]
-            stmts, opens, closes = [], [], []
-            for ends_chunk, empty_bytes, row_bytes, next_row_bytes in zip(*columns, strict=True):
-                n_rows += 1
-                n_bytes += row_bytes
-                is_full = n_rows == max_rows or empty_bytes + n_bytes + next_row_bytes > max_bytes
-                stmts.append(stmt)
-                opens.append(n_rows == 1)
-                closes.append(ends_chunk or is_full)
-                if ends_chunk or is_full:
-                    stmt = 0 if ends_chunk else stmt + 1
-                    n_rows = n_bytes = 0
-            yield (
-                batch.append_column("stmt", pa.array(stmts, pa.int64()))
-                .append_column("opens", pa.array(opens, pa.bool_()))
-                .append_column("closes", pa.array(closes, pa.bool_()))
+            ends_chunk, empty, own, following = (
+                field.to_numpy(zero_copy_only=False) for field in batch.flatten()
             )
-
-    result = StructType(list(rows.schema))
-    result.add("stmt", "long").add("opens", "boolean").add("closes", "boolean")
-    return rows.mapInArrow(cut, result)
+            places, totals = np.arange(len(batch)), n_bytes + np.cumsum(own)
+            bytes_before, first_rows = np.append(0, totals[:-1]), np.append(-n_rows, places[1:])
+            chunk_ends = np.append(np.flatnonzero(ends_chunk), len(batch))
+            full = np.searchsorted(totals + following, bytes_before + max_bytes - empty, "right")
+            last = np.minimum(np.maximum(full, places), first_rows + max_rows - 1)
+            last = np.minimum(last, chunk_ends[np.searchsorted(chunk_ends, places)])
+
+            closes, start = np.zeros(len(batch), bool), 0
+            while start < len(batch) and last[start] < len(batch):
+                closes[last[start]] = True
+                start = last[start] + 1
+            numbers = stmt + np.append(0, np.cumsum(closes))
+            numbers -= np.maximum.accumulate(np.where(np.append(False, ends_chunk), numbers, 0))
+            columns = [numbers[:-1], np.append(n_rows == 0, closes[:-1]), closes]
+            yield pa.StructArray.from_arrays(columns, ["stmt", "opens", "closes"])
+
+            stmt, n_rows, n_bytes = numbers[-1], 0, 0
+            if start < len(batch):
+                n_rows, n_bytes = len(batch) - first_rows[start], totals[-1] - bytes_before[start]
+
+    in_order = F.arrow_udf(cut, "stmt bigint, opens boolean, closes boolean").asNondeterministic()
+    lengths = F.struct("ends_chunk", "empty_bytes", "row_bytes", "next_row_bytes")
+    return rows.withColumn("cut", in_order(lengths)).select(*rows.columns, "cut.*")

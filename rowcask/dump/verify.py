@@ -1,12 +1,62 @@
-"""Checking data files against a manifest, without the source."""
+"""Checking a dump against what was recorded when it was written, without the source."""
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from rowcask.dump.digests import DIGEST_PARTS, DIGEST_TUPLES, OF_PARTS
-from rowcask.dump.reader import read_records, split_tuples
+from rowcask.dump.folder import DumpFolder
+from rowcask.dump.reader import FILE_NAME, read_records, split_tuples
 from rowcask.functions.constants import text
-from rowcask.functions.dump_format import labelled_seq
-from rowcask.operators.frames import aggregate
+from rowcask.functions.dump_format import STATEMENT_END, labelled_seq
+from rowcask.operators.frames import aggregate, listed_rows
+from rowcask.parallel import in_parallel
+from rowcask.storage.folder import exact_path
+
+
+def verify_dump(spark: SparkSession, path: str) -> DataFrame:
+    """Check every line of every SQL file of a complete dump: settings, statements and definitions.
+
+    :func:`verify_files` then tells which chunks a damaged data file has cost.
+
+    Returns:
+        ``file_name`` and ``status``: ``ok``, ``missing``, ``unreadable`` if reading it fails,
+        ``altered``, or ``unlisted`` for a file that the dump did not write.
+    """
+    dump = DumpFolder(spark, path)
+    dump.require_complete()
+    recorded = dict(dump.file_table.read().collect())
+    found = dict(file_digests(spark, dump.folder.root, ignoreCorruptFiles="true").collect())
+    present = {name for name in dump.folder.names() if name.endswith((".sql", ".sql.gz"))}
+
+    def status(name: str) -> str:
+        if name not in recorded:
+            return "unlisted"
+        if name not in present:
+            return "missing"
+        if found.get(name) == recorded[name]:
+            return "ok"
+        try:
+            file_digests(spark, dump.folder.path(name), ignoreCorruptFiles="false").collect()
+        except Py4JJavaError:
+            return "unreadable"
+        return "altered"
+
+    files = in_parallel(spark, lambda n: {"file_name": n, "status": status(n)}, {*recorded, *present})
+    return listed_rows(spark, files, "file_name string, status string")
+
+
+def file_digests(spark: SparkSession, path: str, **reader_options: str) -> DataFrame:
+    """The ``file_name`` of each SQL file, and a ``digest`` of its size and all its statements."""
+    statements = spark.read.options(**reader_options).text(
+        exact_path(path), lineSep=STATEMENT_END, pathGlobFilter="*.sql{,.gz}"
+    )
+    hashes = statements.selectExpr(
+        f"{FILE_NAME} AS file_name",
+        "_metadata.file_size",
+        "CAST(xxhash64(value) AS decimal(28, 0)) AS hash",
+    )
+    digest = "struct(max(file_size) AS n_bytes, count(*) AS n_statements, sum(hash) AS hash_sum)"
+    return aggregate(hashes, ["file_name"], f"{digest} AS digest")
 
 
 def verify_files(manifest: DataFrame, folder: str) -> DataFrame:

@@ -5,10 +5,14 @@ A window over the file then tells each row whether it opens or closes a statemen
 one line of output, so no chunk or statement is ever held in memory as a whole.
 """
 
+import re
 from collections.abc import Sequence
-from itertools import groupby
+from itertools import groupby, pairwise
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import LongType
 
 from rowcask.dump.layout import KEYLESS_ROUTE, DataFile, bad_key_error
 from rowcask.dump.options import DumpOptions
@@ -16,6 +20,8 @@ from rowcask.dump.packing import cut_by_bytes
 from rowcask.functions import dump_format
 from rowcask.functions.constants import pick, text
 from rowcask.functions.literals import count_not_finite, tuple_text
+from rowcask.functions.names import quote_name
+from rowcask.functions.ordinals import constant_of
 from rowcask.operators.frames import union_all
 from rowcask.operators.slices import Slices
 from rowcask.plans.chunks import chunk_of, fills_chunk, key_ordinal, position_of
@@ -37,6 +43,11 @@ _GZIP_LEVELS = (
 
 _IN_FILE = "OVER (PARTITION BY file_no ORDER BY key)"
 
+# Each task moves its file into place as soon as it is whole, so the file outlives a stopped job.
+_COMMIT_BY_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+
+_REPEATED_KEY = "a key repeats in data file "
+
 
 def write_data_files(
     spark: SparkSession,
@@ -53,26 +64,47 @@ def write_data_files(
     Raises:
         IntegrityError: A key occurs twice.
     """
-    tuples = union_all(
-        _rendered_rows(spark, table_no, tables[table_no], list(own_files))
-        for table_no, own_files in groupby(files, key=lambda file: file.table_no)
-    )
-    starts = [{"table_no": file.table_no, "route": file.start} for file in files[1:]]
-    routes = Slices(("table_no", "route"), "struct<table_no: int, route: bigint>", starts)
-    routed = routes.assign(tuples, "file_no").repartitionById(len(files), "file_no")
-
+    routed = _routed_rows(spark, tables, files).repartitionById(len(files), "file_no")
     lines = _lines(routed, _FileConstants(tables, files, options), options)
-    lines, seen = observed(lines, n_not_finite="sum(n_not_finite)", ambiguous="min(ambiguous)")
+    lines, seen = observed(lines, n_not_finite="sum(n_not_finite)")
     writer = lines.sortWithinPartitions("file_no", "key").select("file_no", "line").write
     if options.compress:
         level = _GZIP_LEVELS[options.compression_level - 1]
         writer = writer.option("compression", "gzip").option("zlib.compress.level", level)
-    writer.partitionBy("file_no").text(path)
-    if (file_no := seen.get["ambiguous"]) is not None:
-        raise bad_key_error(tables[files[file_no].table_no])
+    try:
+        writer.options(**_COMMIT_BY_TASK).partitionBy("file_no").text(path)
+    except (PySparkException, Py4JJavaError) as error:
+        if found := re.search(f"{_REPEATED_KEY}([0-9]+)", str(error)):
+            raise bad_key_error(tables[files[int(found[1])].table_no]) from error
+        raise
     return seen.get["n_not_finite"] or 0
 
 
+def count_not_finite_in(
+    spark: SparkSession, tables: Sequence[TableSnapshot], files: Sequence[DataFile]
+) -> int:
+    """What :func:`write_data_files` would have returned, from the keys and fractions alone."""
+    return _routed_rows(spark, tables, files).selectExpr("sum(n_not_finite)").first()[0] or 0
+
+
+def _routed_rows(
+    spark: SparkSession, tables: Sequence[TableSnapshot], files: Sequence[DataFile]
+) -> DataFrame:
+    """The rendered rows of exactly these files, each with its file's place among them."""
+    tuples = union_all(
+        _rendered_rows(spark, table_no, tables[table_no], list(own_files))
+        for table_no, own_files in groupby(files, key=lambda file: file.table_no)
+    )
+    starts = [{"table_no": file.table_no, "route": file.start} for file in files[1:]]
+    routes = Slices(("table_no", "route"), "struct<table_no: int, route: bigint>", starts)
+    routed = routes.assign(tuples, "file_no")
+    if all(a.table_no != b.table_no or a.end == b.start for a, b in pairwise(files)):
+        return routed
+    # Between these files lie others that are finished.
+    end = pick([file.end for file in files], "bigint", "file_no")
+    return routed.where(f"(route >= {end}) IS NOT TRUE")
+
+
 class _FileConstants:
     """Expressions for what all rows of a file share, looked up by ``file_no``."""
 
@@ -102,14 +134,18 @@ def _rendered_rows(
     if table.key is None:
         # The made-up key only fixes an order after the shuffle; it never decides where a row goes.
         key, route = "monotonically_increasing_id()", KEYLESS_ROUTE
+        bounded, bound_type = route, LongType()
     else:
         key = route = key_ordinal(rows, table.key)
+        bounded, bound_type = quote_name(table.key), rows.schema[table.key].dataType
     if table.is_text:
         rendered, not_finite = "tuple_text", "0"
     else:
         rendered, not_finite = tuple_text(table.columns), count_not_finite(table.columns)
-    below_end = "true" if files[-1].end is None else f"{route} < {files[-1].end}"
-    return rows.where(f"{route} >= {files[0].start} AND {below_end}").selectExpr(
+    rows = rows.where(f"{bounded} >= {constant_of(files[0].start, bound_type)}")
+    if files[-1].end is not None:
+        rows = rows.where(f"{bounded} < {constant_of(files[-1].end, bound_type)}")
+    return rows.selectExpr(
         f"{table_no} AS table_no",
         f"{route} AS route",
         f"{key} AS key",
@@ -150,12 +186,13 @@ def _lines(tuples: DataFrame, file: _FileConstants, options: DumpOptions) -> Dat
         IF(position = 0, {file.use}, ''),
         {comment},
         {file.insert})"""
+    line = f"concat(IF(opens, {opening}, ''), tuple, IF(closes, ';', ','))"
+    refusal = f"raise_error(concat({text(_REPEATED_KEY)}, file_no))"
     return _with_statements(placed, file, options).selectExpr(
         "file_no",
         "key",
         "n_not_finite",
-        "IF(key = previous_key, file_no, NULL) AS ambiguous",
-        f"concat(IF(opens, {opening}, ''), tuple, IF(closes, ';', ',')) AS line",
+        f"IF(key = previous_key, {refusal}, {line}) AS line",
     )
 
 

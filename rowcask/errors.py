@@ -9,6 +9,10 @@ class OptionError(RowcaskError, ValueError):
     """An option is missing, out of range or contradicts another. Nothing was written."""
 
 
+class EmptySelectionError(OptionError):
+    """The selection holds no table that can be dumped."""
+
+
 class KeylessTableError(RowcaskError):
     """A table has no chunk key and the keyless policy is ``error``."""
 

@@ -50,6 +50,8 @@ _SPARK_TYPES = {
 
 _COLUMN_LINE = rf"\A  {QUOTED_NAME} ([A-Za-z]+)"
 _COLUMN_WITH_SIZE = re.compile(_COLUMN_LINE + r"(?:\(([0-9]+)(?:,([0-9]+))?\))?( unsigned)?")
+_ARGUMENTS = r"\(((?:'(?:[^'\\]++|\\.)*+'|[^')]++)*+)\)"
+_COLUMN_WITH_RULES = f"(?s){_COLUMN_LINE}(?:{_ARGUMENTS})?( unsigned)?( NOT NULL)?"
 _PARENT = rf"(?s)\A  CONSTRAINT(?>.*?\) REFERENCES )(?:{QUOTED_NAME}\.)?{QUOTED_NAME}(?!\.)"
 
 
@@ -100,6 +102,31 @@ def column_type(line: str) -> str:
     return f"regexp_extract({line}, {text(_COLUMN_LINE)}, 2)"
 
 
+def column_rules(line: str) -> str:
+    """A struct of a column line's ``name``, ``type``, ``sizes``, ``unsigned`` and ``not_null``."""
+
+    def part(number: int) -> str:
+        return f"regexp_extract({line}, {text(_COLUMN_WITH_RULES)}, {number})"
+
+    return f"""struct(
+        {column_name(line)} AS name,
+        {column_type(line)} AS type,
+        try_cast(split({part(3)}, ',') AS array<int>) AS sizes,
+        {part(4)} <> '' AS unsigned,
+        {part(5)} <> '' AS not_null)"""
+
+
+def is_primary_key_line(line: str) -> str:
+    """Whether a line of a definition declares the primary key."""
+    return f"startswith({line}, '  PRIMARY KEY (')"
+
+
+def key_names(line: str) -> str:
+    """The array of the names in a line that declares a key."""
+    names = f"regexp_extract_all({line}, {text(QUOTED_NAME)})"
+    return f"transform({names}, name -> {undoubled('name')})"
+
+
 def is_foreign_key_line(line: str) -> str:
     """Whether a line of a definition is a constraint that names a parent table."""
     return f"({line} RLIKE {text(_PARENT)})"

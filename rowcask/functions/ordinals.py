@@ -35,6 +35,18 @@ def ordinal(value: str, data_type: T.DataType) -> str:
     raise TypeError(f"a column of type {data_type.simpleString()} cannot be a chunk key")
 
 
+def constant_of(number: int, data_type: T.DataType) -> str:
+    """The constant whose ordinal is ``number``. Comparing a column with it reaches the scan."""
+    match data_type:
+        case T.DateType():
+            return f"date_from_unix_date({number})"
+        case T.TimestampType():
+            return f"timestamp_micros({number})"
+        case T.TimestampNTZType():
+            return utc_wall_clock(f"timestamp_micros({number})")
+    return str(number)
+
+
 def utc_wall_clock(instant: str) -> str:
     """What a clock in UTC shows at an instant, as a ``timestamp_ntz``."""
     return f"timestampadd(MICROSECOND, unix_micros({instant}), {_WALL_CLOCK_EPOCH})"

@@ -18,12 +18,14 @@ from rowcask.operators.keyed import latest_per_key
 LOG_ORDER = ("log_file", "log_pos")
 
 
-def row_effects(changes: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
+def row_effects(
+    changes: DataFrame, key: str, values: Sequence[str], carried: Sequence[str] = ()
+) -> DataFrame:
     """What each change leaves of each key that it touches.
 
     Returns:
-        The key, ``deleted``, the values (null if deleted) and the position. An update that changes
-        the key gives two rows.
+        The key, ``deleted``, the values (null if deleted), the position and the ``carried`` columns
+        of the log. An update that changes the key gives two rows.
     """
     keys = changes.selectExpr(
         "*",
@@ -35,6 +37,7 @@ def row_effects(changes: DataFrame, key: str, values: Sequence[str]) -> DataFram
         "NOT touched_key <=> set_key AS deleted",
         *(f"IF(touched_key = set_key, new_{name}, NULL) AS {name}" for name in values),
         *LOG_ORDER,
+        *carried,
     )
 
 

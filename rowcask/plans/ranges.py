@@ -5,7 +5,8 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 
 from rowcask.functions.constants import text
-from rowcask.plans.chunks import key_ordinal
+from rowcask.functions.names import quote_name
+from rowcask.functions.ordinals import constant_of
 
 # How a chunk is asked of the server. The comment keeps the result out of the query cache.
 _SELECT = "SELECT /*!40001 SQL_NO_CACHE */ * FROM "
@@ -35,11 +36,11 @@ def read_chunks(rows: DataFrame, key: str, plan: DataFrame, seqs: Collection[int
     For all chunks of a table, use :func:`rowcask.plans.chunks.assign_chunks`.
     """
     chosen = plan.where(plan["seq"].isin(list(seqs))).select("seq", "lo", "hi").collect()
-    value = key_ordinal(rows, key)
+    value, key_type = quote_name(key), rows.schema[key].dataType
     conditions = {}
     for seq, lo, hi in chosen:
-        lower = "true" if seq == 0 else f"{value} >= {lo}"
-        upper = "true" if hi is None else f"{value} <= {hi}"
+        lower = "true" if seq == 0 else f"{value} >= {constant_of(lo, key_type)}"
+        upper = "true" if hi is None else f"{value} <= {constant_of(hi, key_type)}"
         conditions[seq] = f"({lower} AND {upper})"
     branches = "".join(f"IF({condition}, {seq}, NULL), " for seq, condition in conditions.items())
     return (

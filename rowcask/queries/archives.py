@@ -1,17 +1,12 @@
-"""Jobs that audit, compare and compact the archived backups in ``backup_lines``."""
-
-from urllib.parse import quote
+"""Jobs that audit, compare and compact the archived backups, plain or compressed."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rowcask.archive import audit, drift, reconcile
-from rowcask.archive.lines import data_lines
-from rowcask.archive.rewrite import rewrite
+from rowcask.archive.rewrite import labelled_folder, rewrite_all
 from rowcask.dump.options import DumpOptions
-from rowcask.functions.constants import text
-from rowcask.operators.frames import listed_rows, union_all
-from rowcask.parallel import in_parallel
-from rowcask.shop.tables import NEWER_BACKUP, OLDER_BACKUP, shop_archive
+from rowcask.operators.frames import listed_rows
+from rowcask.shop.tables import NEWER_BACKUP, OLDER_BACKUP, shop_archive, till_backups
 from rowcask.sources.parquet import read_table
 from rowcask.storage.workspace import new_folder
 
@@ -79,17 +74,29 @@ def diff_backups(spark: SparkSession, sf_dir: str) -> DataFrame:
 def rewrite_backup(
     spark: SparkSession, sf_dir: str, destination: str | None = None, chunk_size: int = 5000
 ) -> DataFrame:
-    """Compact the shop's tables of every backup into a clean dump each, and list the new chunks."""
+    """Compact the shop's tables of every backup into one clean dump, and list the new chunks."""
     archive = shop_archive(spark, sf_dir)
-    root = destination or new_folder(spark, "rewritten")
-
-    def rewritten_chunks(folder: str) -> DataFrame:
-        options = DumpOptions(f"{root}/backup-{quote(folder, safe='')}", chunk_size=chunk_size)
-        manifest = rewrite(archive, folder, options).manifest()
-        return manifest.selectExpr(
-            text(folder), "stem", "seq", "n_rows", "min_key", "max_key", "bigint(checksum)"
-        )
-
-    backups = data_lines(archive.lines, archive.tables).select("folder").distinct().collect()
-    chunks = in_parallel(spark, rewritten_chunks, [backup.folder for backup in backups])
-    return union_all([listed_rows(spark, [], _REWRITTEN_CHUNK), *chunks])
+    if archive.checked_lines(list(archive.tables)).isEmpty():
+        return listed_rows(spark, [], _REWRITTEN_CHUNK)
+    options = DumpOptions(destination or new_folder(spark, "rewritten"), chunk_size=chunk_size)
+    manifest = rewrite_all(archive, options).manifest()
+    return manifest.selectExpr(
+        f"{labelled_folder('stem')} AS folder",
+        "concat(table_schema, '.', table_name) AS table_name",
+        "seq",
+        "n_rows",
+        "min_key",
+        "max_key",
+        "bigint(checksum) AS checksum",
+    )
+
+
+def verify_compressed_dump(
+    spark: SparkSession, sf_dir: str, destination: str | None = None
+) -> DataFrame:
+    """Name the sections of the tills' gzip backups that are lost to missing, cut or edited files.
+
+    Whether each backup as a whole is ``sound`` is stored beside them, as the table ``backups``.
+    """
+    report = till_backups(spark, sf_dir).verify(destination or new_folder(spark, "verified"))
+    return report.sections

@@ -37,12 +37,14 @@ GROUP BY folder, table_name
 BACKUP_COVERAGE = f"""
 WITH newest AS (
     SELECT *, count(*) OVER (PARTITION BY table_name) AS n FROM ({BACKUP_INVENTORY})
-    QUALIFY folder = max(folder) OVER (PARTITION BY table_name)),
+    QUALIFY row_number() OVER (
+        PARTITION BY table_name ORDER BY n_tuple_lines = 0, NOT has_definition, folder DESC) = 1),
 live AS (
     SELECT table_schema || '.' || table_name AS table_name, table_rows, table_type
     FROM catalog_tables SEMI JOIN ({SELECT_ALL_DATABASES}) USING (table_schema, table_name))
 SELECT table_name, coalesce(n, 0) AS n_backups, folder AS newest_backup, n_tuple_lines, table_rows,
        CASE WHEN folder IS NULL THEN 'unprotected' WHEN table_type IS NULL THEN 'retired'
+            WHEN n_tuple_lines = 0 AND table_rows IS DISTINCT FROM 0 THEN 'no_data'
             WHEN NOT has_definition THEN 'no_definition' ELSE 'covered' END AS status
 FROM live FULL JOIN newest USING (table_name)
 """

@@ -1,7 +1,5 @@
 """Jobs over the server's catalog, ``catalog_tables``."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from rowcask.catalog import declared_keys, dependencies, statistics
@@ -16,10 +14,9 @@ from rowcask.catalog.selection import (
 from rowcask.functions.names import quoted_name
 from rowcask.plans.row_model import RowCountModel
 from rowcask.sources.parquet import read_table
+from rowcask.storage.stored_table import StoredTable
 from rowcask.storage.workspace import new_folder
 
-_log = logging.getLogger(__name__)
-
 _NAME = ("table_schema", "table_name")
 
 
@@ -76,22 +73,24 @@ def dependency_closure(spark: SparkSession, sf_dir: str) -> DataFrame:
     return dependencies.needed_tables(_catalog(spark, sf_dir))
 
 
-def learn_row_estimates(spark: SparkSession, sf_dir: str) -> DataFrame:
+def learn_row_estimates(
+    spark: SparkSession, sf_dir: str, destination: str | None = None
+) -> DataFrame:
     """Predict every base table's rows and chunks from its size and column types.
 
-    A fifth of the tables, chosen by a hash of the name, is held out of training. The model's error
-    on them is logged beside that of guessing the median.
+    A fifth of the tables, chosen by a hash of the name, is held out of training. The predictions
+    are kept as a stored table, whose properties report on the ``n_tables`` held out: the
+    ``model_error`` beside the ``median_error`` of always guessing the median.
     """
     held_out = "crc32(concat(table_schema, '.', table_name)) % 5 = 0 AS held_out"
     tables = base_tables(_catalog(spark, sf_dir)).selectExpr("*", held_out)
     training = tables.where("NOT held_out")
     model = RowCountModel.fit(training)
-    _log.info(
-        "mean absolute error of ln(1 + rows) on %d held-out tables: model %s, median guess %s",
-        *model.evaluate(training, tables.where("held_out")),
-    )
+    report = model.evaluate(training, tables.where("held_out"))
     chunks = f"{statistics.estimated_chunks('predicted_rows')} AS estimated_chunks"
-    return model.predict(tables).selectExpr(*_NAME, "held_out", "predicted_rows", chunks)
+    predictions = model.predict(tables).selectExpr(*_NAME, "held_out", "predicted_rows", chunks)
+    stored = StoredTable(spark, destination or new_folder(spark, "row-estimates"))
+    return stored.replace(predictions, report._asdict())
 
 
 def _catalog(spark: SparkSession, sf_dir: str) -> DataFrame:

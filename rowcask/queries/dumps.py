@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowcask.catalog.selection import TableSelection
 from rowcask.catalog.statistics import estimated_chunks
+from rowcask.dump.by_catalog import dump_catalogued
 from rowcask.dump.incremental import dump_increment
 from rowcask.dump.job import DumpJob, run_dump
 from rowcask.dump.options import DumpOptions, KeylessPolicy
@@ -39,6 +40,18 @@ def dump_database(spark: SparkSession, sf_dir: str, destination: str | None = No
     return manifest.select("table_name", "seq", "kind", "lo", "hi", "n_rows")
 
 
+def dump_by_catalog(spark: SparkSession, sf_dir: str, destination: str | None = None) -> DataFrame:
+    """Back up the shop with the tables, keys and definitions that its catalog gives, and sum up."""
+    options = DumpOptions(
+        destination or new_folder(spark, "dump"),
+        TableSelection(databases=(SCHEMA,)),
+        keyless_policy=_SINGLE_CHUNK,
+    )
+    locations = {(SCHEMA, name): table_path(sf_dir, name) for name in TABLES}
+    report = dump_catalogued(read_table(spark, sf_dir, "catalog_tables"), locations, options)
+    return report.drop("table_schema")
+
+
 def dump_dry_run(spark: SparkSession, sf_dir: str, destination: str | None = None) -> DataFrame:
     """How many chunks :func:`dump_database` would write, beside what the catalog suggests."""
     options = _options(spark, destination, TABLES, keyless_policy=_SINGLE_CHUNK)

@@ -10,18 +10,23 @@ from rowcask.dump.incremental import dump_increment
 from rowcask.dump.job import DumpJob
 from rowcask.dump.options import DumpOptions, KeylessPolicy
 from rowcask.functions.ordinals import instant
+from rowcask.functions.parsing import STRICT
 from rowcask.operators.compare import count_mismatches
 from rowcask.operators.profile import profile_columns
 from rowcask.parallel import side_by_side
 from rowcask.restore.archived import restore_all_tables, restore_table
 from rowcask.restore.cascade import cascade
 from rowcask.restore.database import apply_increment, read_dumped_table, restore_dump
+from rowcask.restore.fallback import restore_newest_intact
 from rowcask.restore.integrity import count_orphans
 from rowcask.restore.merge import merge_into
 from rowcask.restore.recovery import recover
 from rowcask.restore.server import load_table
+from rowcask.restore.typed import restore_typed
 from rowcask.shop.tables import (
     FOREIGN_KEYS,
+    GIFT_CARD_COLUMNS,
+    GIFT_CARDS,
     NEWER_BACKUP,
     NEWER_BACKUP_TIME,
     OLDER_BACKUP,
@@ -30,6 +35,7 @@ from rowcask.shop.tables import (
     shop_archive,
     shop_source,
     shop_tables,
+    till_backups,
 )
 from rowcask.sources.jdbc import Database, embedded_database
 from rowcask.sources.parquet import read_table, read_tables, table_path
@@ -50,7 +56,8 @@ def restore_database(spark: SparkSession, sf_dir: str, destination: str | None =
     dump = DumpJob(spark, shop_source(spark, sf_dir), options).run()
     restored = restore_dump(spark, options.destination, f"{folder}/tables")
     copies = {table.name: restored[table.stem] for table in dump.tables}
-    sources = {table.name: table.rows(spark) for table in dump.tables}
+    # The source is read anew, so that whatever the dump's snapshot has missed shows as a mismatch.
+    sources = read_tables(spark, sf_dir, TABLES, merge_columns=True)
     figures = profile_columns(copies).drop("min_value", "max_value")
     return figures.join(count_mismatches(sources, copies), "table_name")
 
@@ -106,6 +113,22 @@ def restore_by_definitions(
     return restore_all_tables(shop_archive(spark, sf_dir), NEWER_BACKUP, target).column_summary()
 
 
+def restore_typed_by_definition(
+    spark: SparkSession, sf_dir: str, destination: str | None = None
+) -> DataFrame:
+    """Restore every table of every backup by its own types and keys, and list the values."""
+    lines = read_table(spark, sf_dir, "backup_lines")
+    return restore_typed(lines, destination or new_folder(spark, "restore")).values()
+
+
+def restore_with_fallback(
+    spark: SparkSession, sf_dir: str, destination: str | None = None
+) -> DataFrame:
+    """Recover the gift cards from damaged gzip backups, filling lost key ranges from older ones."""
+    backups, target = till_backups(spark, sf_dir), destination or new_folder(spark, "restore")
+    return restore_newest_intact(backups, GIFT_CARDS, GIFT_CARD_COLUMNS, target, STRICT).rows
+
+
 def restore_quarantine(
     spark: SparkSession, sf_dir: str, destination: str | None = None
 ) -> DataFrame:
@@ -197,7 +220,7 @@ def _dump_one(
     destination: str | None,
     name: str,
     key: str | None,
-    statement_size: int = 0,
+    statement_size: int | None = None,
 ) -> DumpFolder:
     """Dump one table and open the dump anew, so that nothing but its files is known of it."""
     table = TableSnapshot.of_parquet(spark, "warehouse", name, table_path(sf_dir, name), key=key)

@@ -4,6 +4,7 @@ from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rowcask.archive.lines import (
     IS_TUPLE_LINE,
@@ -22,6 +23,7 @@ from rowcask.operators.frames import aggregate, with_computed
 from rowcask.operators.keyed import latest_per_key, lookup_join
 from rowcask.parallel import in_parallel
 from rowcask.storage.stored_table import StoredTable
+from rowcask.storage.workspace import materialize
 
 _PLACE = "place_in_backup"
 
@@ -70,8 +72,9 @@ def restore_table(archive: Archive, folder: str, table: str, target: str) -> Res
 
     Of several valid lines for one key the last counts. A rerun replaces both tables.
     """
-    rejected = archive.backup(folder).rejected_lines([table])
-    return RestoredTable(*_store(target, rows=archive.rows(folder, table), quarantine=rejected))
+    backup = archive.backup(folder).checked_once([table])
+    rows = typed_rows(backup.latest_tuples([table]), backup.tables[table])
+    return RestoredTable(*store_tables(target, rows=rows, quarantine=backup.rejected_lines()))
 
 
 def restore_defined_table(archive: Archive, folder: str, table: str, target: str) -> RestoredTable:
@@ -80,15 +83,15 @@ def restore_defined_table(archive: Archive, folder: str, table: str, target: str
     The primary key may have any columns. A table without one keeps its repeated rows.
     """
     name = table + DEFINITION_ENDING
-    definition = small_files(archive.lines, folder, [name]).get(name, "")
+    definition = small_files(archive.backup(folder).lines, [name]).get((folder, name), "")
     columns, key = ddl.defined_columns(definition), ddl.defined_primary_key(definition)
     if not columns:
         raise IncompleteDumpError(f"the backup {folder} has no definition of {table}")
-    backup = replace(archive.backup(folder), tables={table: columns})
+    backup = replace(archive.backup(folder), tables={table: columns}).checked_once([table])
     place = f"struct({', '.join(LINE_ORDER)}) AS {_PLACE}"
     versions = typed_rows(backup.valid_tuples(), columns, place)
     rows = latest_per_key(versions, key or [_PLACE], [_PLACE]).drop(_PLACE)
-    return RestoredTable(*_store(target, rows=rows, quarantine=backup.rejected_lines([table])))
+    return RestoredTable(*store_tables(target, rows=rows, quarantine=backup.rejected_lines()))
 
 
 def restore_all_tables(archive: Archive, folder: str, target: str) -> RestoredBackup:
@@ -98,7 +101,7 @@ def restore_all_tables(archive: Archive, folder: str, target: str) -> RestoredBa
     fixed. Types are not checked and repeated keys stay.
     """
     backup = archive.backup(folder)
-    (definitions,) = _store(target, definitions=_defined_columns(backup))
+    (definitions,) = store_tables(target, definitions=_defined_columns(backup))
 
     delivered = data_lines(backup.lines.where(IS_TUPLE_LINE))
     lines = lookup_join(
@@ -113,10 +116,11 @@ def restore_all_tables(archive: Archive, folder: str, target: str) -> RestoredBa
                      WHEN columns IS NULL THEN 'no_definition'
                      WHEN size(tokens) <> size(columns) THEN 'arity' END AS reason"""
     checked = with_computed(lines, "tokens", backup.grammar.tokens("line")).selectExpr("*", reason)
+    checked = materialize(checked.withColumn("line", F.expr("IF(reason IS NULL, NULL, line)")))
 
     values = _named_values(checked.where("reason IS NULL"))
     rejected = checked.where("reason IS NOT NULL").drop("columns", "tokens")
-    return RestoredBackup(definitions, *_store(target, values=values, quarantine=rejected))
+    return RestoredBackup(definitions, *store_tables(target, values=values, quarantine=rejected))
 
 
 def _named_values(lines: DataFrame) -> DataFrame:
@@ -129,7 +133,8 @@ def _named_values(lines: DataFrame) -> DataFrame:
     )
 
 
-def _store(target: str, **tables: DataFrame) -> list[DataFrame]:
+def store_tables(target: str, **tables: DataFrame) -> list[DataFrame]:
+    """Replace the stored table of each name below ``target``, and return their new rows."""
     spark = next(iter(tables.values())).sparkSession
     return in_parallel(
         spark, lambda name: StoredTable(spark, f"{target}/{name}").replace(tables[name]), tables

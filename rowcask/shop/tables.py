@@ -5,11 +5,12 @@ from datetime import UTC, datetime
 from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
+from rowcask.archive.compressed import CompressedBackups
 from rowcask.archive.tuples import Archive
 from rowcask.catalog.selection import TableSelection
 from rowcask.functions.parsing import STRICT
 from rowcask.restore.integrity import ForeignKey
-from rowcask.sources.parquet import ParquetSource, read_table
+from rowcask.sources.parquet import ParquetSource, read_table, read_tables
 
 SCHEMA = "shop"
 
@@ -95,6 +96,16 @@ ARCHIVED_TABLES = {
     ),
 }
 
+# The gift cards of the tills' server, which survive only in its compressed backups.
+GIFT_CARDS = "till.gift_cards"
+GIFT_CARD_COLUMNS = _columns(
+    card_id=T.LongType(),
+    customer_id=T.LongType(),
+    balance=T.DecimalType(5, 2),
+    greeting=T.StringType(),
+    last_update=T.TimestampType(),
+)
+
 
 def shop_source(spark: SparkSession, folder: str) -> ParquetSource:
     """The shop's tables in a folder, as the source of a dump."""
@@ -109,3 +120,8 @@ def shop_tables(*names: str) -> TableSelection:
 def shop_archive(spark: SparkSession, folder: str) -> Archive:
     """The server's older backups, from the table ``backup_lines`` in a folder."""
     return Archive(read_table(spark, folder, "backup_lines"), ARCHIVED_TABLES, STRICT)
+
+
+def till_backups(spark: SparkSession, folder: str) -> CompressedBackups:
+    """The gzip backups of the tills' server, from ``gzip_files`` and ``gzip_manifest``."""
+    return CompressedBackups(*read_tables(spark, folder, ["gzip_files", "gzip_manifest"]).values())

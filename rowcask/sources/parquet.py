@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rowcask.catalog.selection import TableSelection
 from rowcask.parallel import in_parallel
 from rowcask.plans.keys import discover_keys, is_integer
-from rowcask.sources.snapshot import TABLES_PER_JOB, Snapshot, Source, TableSnapshot
+from rowcask.sources.snapshot import TABLES_PER_JOB, Snapshot, Source, TableSnapshot, fix_tables
 from rowcask.storage.folder import Folder, exact_path
 
 _ENDING = ".parquet"
@@ -20,14 +20,18 @@ def table_path(folder: str, name: str) -> str:
     return f"{str(folder).rstrip('/')}/{name}{_ENDING}"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One table of a folder."""
-    return spark.read.parquet(exact_path(table_path(folder, name)))
+def read_table(
+    spark: SparkSession, folder: str, name: str, merge_columns: bool = False
+) -> DataFrame:
+    """One table of a folder. With ``merge_columns``, every file is asked for its columns."""
+    return spark.read.parquet(exact_path(table_path(folder, name)), mergeSchema=merge_columns or None)
 
 
-def read_tables(spark: SparkSession, folder: str, names: Sequence[str]) -> dict[str, DataFrame]:
+def read_tables(
+    spark: SparkSession, folder: str, names: Sequence[str], merge_columns: bool = False
+) -> dict[str, DataFrame]:
     """Several tables of a folder by name. They are listed side by side."""
-    frames = in_parallel(spark, lambda name: read_table(spark, folder, name), names)
+    frames = in_parallel(spark, lambda name: read_table(spark, folder, name, merge_columns), names)
     return dict(zip(names, frames, strict=True))
 
 
@@ -48,15 +52,11 @@ class ParquetSource(Source):
         """Fix the files that the selected tables consist of now."""
         entries = Folder(self.spark, self.folder).names()
         available = [(self.schema, e.removesuffix(_ENDING)) for e in entries if e.endswith(_ENDING)]
-        names = [name for _, name in selection.among(available)]
-        tables = in_parallel(self.spark, self._fix_table, names)
+        roots = {name: table_path(self.folder, name[1]) for name in selection.among(available)}
+        tables = fix_tables(self.spark, roots)
         keys = {**self._discover([t for t in tables if t.name not in self.keys]), **self.keys}
         return Snapshot([replace(table, key=keys[table.name]) for table in tables])
 
-    def _fix_table(self, name: str) -> TableSnapshot:
-        path = table_path(self.folder, name)
-        return TableSnapshot.of_parquet(self.spark, self.schema, name, path)
-
     def _discover(self, tables: Sequence[TableSnapshot]) -> dict[str, str | None]:
         keys = {}
         for batch in batched(tables, TABLES_PER_JOB):

@@ -6,10 +6,12 @@ step and not in another.
 """
 
 from abc import ABC, abstractmethod
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import Any, NamedTuple, Self
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -21,6 +23,7 @@ from rowcask.functions.dump_format import file_stem
 from rowcask.functions.names import quote_name
 from rowcask.parallel import in_parallel
 from rowcask.storage.folder import Folder, exact_path
+from rowcask.storage.workspace import WorkingCopy
 
 # A job over more tables than this would spend its time on query planning.
 TABLES_PER_JOB = 64
@@ -37,10 +40,23 @@ class SourceFile(NamedTuple):
 
 
 def list_files(spark: SparkSession, paths: Sequence[str]) -> tuple[SourceFile, ...]:
-    """The data files at or below the given paths. Their content is not read."""
-    found = spark.read.format("binaryFile").load([exact_path(path) for path in paths])
+    """The data files at or below any number of paths, sorted. Their content is not read."""
+    if not paths:
+        return ()
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    found = reader.load([exact_path(path) for path in paths])
     listed = found.selectExpr("path", "length", "unix_millis(modificationTime)").collect()
-    return tuple(sorted(SourceFile(*row) for row in listed))
+    return tuple(sorted({SourceFile(*row) for row in listed}))
+
+
+def files_below(listed: Sequence[SourceFile], root: str) -> tuple[SourceFile, ...]:
+    """Those of the sorted files that are at or below an absolute path."""
+
+    def between(first: str, beyond: str) -> tuple[SourceFile, ...]:
+        return tuple(listed[bisect_left(listed, (first,)) : bisect_left(listed, (beyond,))])
+
+    # "0" is the character that follows the slash.
+    return between(root, root + "\0") or between(root + "/", root + "0")
 
 
 @dataclass(frozen=True)
@@ -58,6 +74,7 @@ class TableSnapshot:
         create_sql: The table's own ``CREATE TABLE``; without one it is derived from ``columns``.
         is_text: The rows are SQL text already. Instead of ``columns`` the files then have the key
             as ``id``, and ``tuple_text``, which is written as it is.
+        label: What the table's file names start with, if a dump holds several versions of it.
     """
 
     schema: str
@@ -69,18 +86,40 @@ class TableSnapshot:
     condition: str | None = None
     create_sql: str | None = None
     is_text: bool = False
+    label: str = ""
 
     @classmethod
     def of_parquet(
-        cls, spark: SparkSession, schema: str, name: str, root: str, **more: Any
+        cls,
+        spark: SparkSession,
+        schema: str,
+        name: str,
+        root: str,
+        listed: Sequence[SourceFile] | None = None,
+        **more: Any,
     ) -> Self:
-        """Fix the Parquet table at ``root`` as it is now; ``more`` sets further attributes."""
-        files = list_files(spark, [root])
-        if "columns" not in more:
-            more["columns"] = spark.read.parquet(exact_path(root)).schema
+        """Fix the Parquet table at ``root`` as it is now; ``more`` sets further attributes.
+
+        Unless they are given, the columns are all that any of the files has, matched by name.
+        ``listed`` is a result of :func:`list_files` that covers ``root``, if there is one already.
+
+        Raises:
+            IntegrityError: Two files give one column different types.
+        """
         base_path = Folder(spark, root).absolute_path()
+        files = list_files(spark, [root]) if listed is None else files_below(listed, base_path)
         if any(file.path == base_path for file in files):
             base_path = None
+        if "columns" not in more:
+            reader = spark.read.option("basePath", base_path) if base_path else spark.read
+            try:
+                paths = [exact_path(file.path) for file in files]
+                more["columns"] = reader.parquet(*paths, mergeSchema=True).schema
+            except Py4JJavaError as error:
+                if "CANNOT_MERGE" not in str(error):
+                    raise
+                problem = f"the files of {quote_name(schema, name)} disagree on a column's type"
+                raise IntegrityError(problem) from error
         return cls(schema=schema, name=name, files=files, base_path=base_path, **more)
 
     @classmethod
@@ -102,7 +141,7 @@ class TableSnapshot:
     @property
     def stem(self) -> str:
         """What the names of the table's files in a dump start with."""
-        return file_stem(self.schema, self.name)
+        return self.label + file_stem(self.schema, self.name)
 
     @property
     def n_bytes(self) -> int:
@@ -111,7 +150,9 @@ class TableSnapshot:
 
     def definition(self) -> str:
         """The table's ``CREATE TABLE`` statement."""
-        return self.create_sql or create_table_sql(self.name, self.columns, self.key)
+        if self.create_sql is None:
+            return create_table_sql(self.name, self.columns, self.key)
+        return self.create_sql
 
     def rows(self, spark: SparkSession) -> DataFrame:
         """The rows as of the snapshot."""
@@ -135,6 +176,14 @@ class TableSnapshot:
             raise IntegrityError(f"a source file of {self.quoted_name} has been rewritten")
 
 
+def fix_tables(spark: SparkSession, roots: Mapping[tuple[str, str], str]) -> list[TableSnapshot]:
+    """Fix Parquet tables, given by schema and name, with one listing for all of them."""
+    listed = list_files(spark, list(roots.values()))
+    return in_parallel(
+        spark, lambda name: TableSnapshot.of_parquet(spark, *name, roots[name], listed), roots
+    )
+
+
 class TableCount(NamedTuple):
     """What a dry run needs to know of a table."""
 
@@ -166,10 +215,14 @@ class Source(ABC):
 
 @dataclass(frozen=True)
 class Snapshot(Source):
-    """Tables as of one moment, and text files to put beside them, such as the log position."""
+    """Tables as of one moment, and text files to put beside them, such as the log position.
+
+    ``copies`` were made for this snapshot alone, and are released when its dump is complete.
+    """
 
     tables: Sequence[TableSnapshot]
     attachments: Mapping[str, str] = field(default_factory=dict)
+    copies: Sequence[WorkingCopy] = ()
 
     def snapshot(self, selection: TableSelection) -> Self:
         """The selected ones of these tables."""

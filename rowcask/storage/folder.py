@@ -3,7 +3,7 @@
 import json
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import Any
 
@@ -93,15 +93,20 @@ class Folder:
         if not self._file_system.rename(self._hadoop_path(old), target):
             raise OSError(f"cannot rename {self.path(old)} to {self.path(new)}")
 
+    def temporary(self, purpose: str) -> tuple[str, Callable[[], object]]:
+        """Name a new subfolder, and give the function that removes it again."""
+        name = unique_name(purpose)
+        return name, lambda: self._file_system.delete(self._hadoop_path(name), True)
+
     @contextmanager
     def staging(self) -> Iterator[str]:
         """Name a new hidden subfolder, and remove it when the block has succeeded.
 
         After a failure it stays, because a later run may still need what lies in it.
         """
-        name = unique_name("_staging")
+        name, remove = self.temporary("_staging")
         yield name
-        self._file_system.delete(self._hadoop_path(name), True)
+        remove()
 
     def scratch(self) -> str:
         """Make a new subfolder that is removed when the application ends, and return its path."""

@@ -1,6 +1,6 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
-import tempfile
+import os
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -10,12 +10,13 @@ from rowcask.errors import OptionError
 from rowcask.storage.folder import Folder, exact_path, unique_name
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+LOCAL_FOLDER_VARIABLE = "ROWCASK_WORK_DIR"
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
 
-    Only a local session may leave it unset, and then gets a temporary folder of its own.
+    Only a local session may leave it unset. It then uses ``$ROWCASK_WORK_DIR`` or its warehouse.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -23,8 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise OptionError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="rowcask-"))
-    return context.getCheckpointDir()
+    return os.environ.get(LOCAL_FOLDER_VARIABLE) or spark.conf.get("spark.sql.warehouse.dir")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -32,6 +32,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{unique_name(purpose)}"
 
 
+class WorkingCopy:
+    """A new folder for a copy of source rows, which outlives a stopped job but not a finished one."""
+
+    def __init__(self, spark: SparkSession):
+        shared = Folder(spark, shared_folder(spark))
+        name, self.release = shared.temporary("copy")
+        self.path = shared.path(name)
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder in the shared folder, which is removed when the application ends."""
     return Folder(spark, shared_folder(spark)).scratch()

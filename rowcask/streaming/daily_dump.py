@@ -1,67 +1,72 @@
-"""Backing up an append-only table continuously, into SQL files by day."""
+"""Backing up an append-only table continuously, into SQL files by day.
 
-from collections.abc import Iterator
-from itertools import batched
+::
+
+    shop.payments-definition.sql
+    data/batch-.../day=2024-01-31/    the statements that one batch has added to one day
+    manifest/                         lines and a checksum per file, as a stored table
+    checkpoint/                       Spark's record of the input that has been consumed
+"""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
-from rowcask.dump.reader import TUPLE_KEY, tuple_lines
-from rowcask.errors import OptionError
+from rowcask.dump.reader import TUPLE_KEY, tuple_lines, typed_rows
+from rowcask.errors import IncompleteDumpError, IntegrityError, OptionError
+from rowcask.functions import dump_format
 from rowcask.functions.constants import text
-from rowcask.functions.dump_format import DATA_FILE_SETTINGS, insert_line, use_statement
+from rowcask.functions.ddl import create_table_sql, definition_template
 from rowcask.functions.literals import tuple_text
 from rowcask.functions.names import quote_name
 from rowcask.operators.frames import aggregate
 from rowcask.plans.chunks import DEFAULT_CHUNK_SIZE
-from rowcask.storage.folder import exact_path
+from rowcask.storage.folder import Folder, exact_path, unique_name
+from rowcask.storage.stored_table import StoredTable
 
 # So many input partitions of a batch share one file per day: few files, yet none without bound.
 _INPUTS_PER_FILE = 8
 
+# A file's path below ``data``, or the name of the definition file.
+_FILE = r"regexp_extract(_metadata.file_path, '(batch-[^/]*/day=[^/]*/)?[^/]*$', 0)"
+
 
 class DailyDump:
-    """The continuous dump at ``path`` of ``schema.table``, with its files in ``data/day=<date>``.
+    """The continuous dump at ``path`` of ``schema.table``.
 
-    Files are committed by Spark's streaming file sink, so every row is written exactly once across
-    restarts. A late row simply adds a file to its day; there is no state and no watermark.
+    A batch counts only once the manifest lists it together with its number, so every row is there
+    exactly once across restarts. A late row simply adds a file to its day; there is no state and
+    no watermark.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, table: str):
-        self._spark = spark
-        self._opening = DATA_FILE_SETTINGS + use_statement(schema) + insert_line(table)
-        self._data = f"{path}/data"
-        self._checkpoint = f"{path}/checkpoint"
+        self._spark, self._schema, self._table = spark, schema, table
+        self._folder = Folder(spark, path)
+        self._manifest = StoredTable(spark, self._folder.path("manifest"))
 
     def follow(
         self, rows: DataFrame, time_column: str, statement_size: int = DEFAULT_CHUNK_SIZE
     ) -> DataStreamWriter:
         """The job that appends a stream of rows, grouped by the day of a date or wall-clock time.
 
-        Each statement comes with its own settings, so any file can be loaded by itself.
+        Each file opens with its own settings, so it can be loaded by itself.
         """
         if statement_size < 1:
             raise OptionError("the statement size must be at least 1")
-        tuples = rows.selectExpr(
-            f"date({quote_name(time_column)}) AS day", f"{tuple_text(rows.schema)} AS tuples"
-        )
-        statements = _joined_by_day(tuples, statement_size).selectExpr(
-            "day",
-            f"spark_partition_id() div {_INPUTS_PER_FILE} AS share",
-            f"concat({text(self._opening)}, tuples, ';') AS statement",
-        )
-        # The number is given because adaptive execution weighs bytes, not the many files to open.
-        n_tasks = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
-        writer = statements.repartition(n_tasks, "day", "share").drop("share").writeStream
-        writer = writer.format("text").partitionBy("day")
-        return writer.options(path=self._data, checkpointLocation=self._checkpoint)
+
+        def append(batch: DataFrame, number: int) -> None:
+            if number > self._manifest.properties().get("last_batch", -1):
+                self._append(self._lines_by_day(batch, time_column, statement_size), number)
+
+        if not self._manifest.parts():
+            self._start(rows.schema)
+        checkpoint = self._folder.path("checkpoint")
+        return rows.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
 
     def tuples(self) -> DataFrame:
         """The ``day`` and ``tuple_text`` of every row in the committed files."""
-        lines = self._spark.read.text(exact_path(self._data), lineSep="\n")
-        day = "day" if "day" in lines.columns else "NULL"
-        return tuple_lines(lines, kept=[f"date({day}) AS day"])
+        day = "try_cast(regexp_extract(file, '/day=([^/]*)/') AS date) AS day"
+        return tuple_lines(self._read(self._entries()).where("contains(file, '/')"), kept=[day])
 
     def daily_totals(self) -> DataFrame:
         """Per ``day`` of a table keyed by its first column: rows, key span and sum of CRC-32."""
@@ -74,21 +79,75 @@ class DailyDump:
             "sum(crc32(tuple_text)) AS checksum",
         )
 
-
-def _joined_by_day(tuples: DataFrame, statement_size: int) -> DataFrame:
-    """Join up to ``statement_size`` tuples of one day into the body of a statement.
-
-    This is done within each Arrow batch. A streaming aggregate would keep every row as state.
-    """
-
-    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            days = pa.table(batch).group_by("day", use_threads=False)
-            bodies = [
-                {"day": day["day"], "tuples": ",\n".join(some)}
-                for day in days.aggregate([("tuples", "list")]).to_pylist()
-                for some in batched(day["tuples_list"], statement_size)
-            ]
-            yield pa.RecordBatch.from_pylist(bodies, batch.schema)
-
-    return tuples.mapInArrow(join, tuples.schema)
+    def verify(self) -> DataFrame:
+        """Each ``file`` with its ``status``: ``ok``, ``altered``, ``unlisted``, or ``missing`` if
+        no line of it can be read."""
+        present = [name for name in self._entries() if self._folder.exists(name)]
+        found = _digests(self._read(present, ignoreCorruptFiles="true")).toDF("file", "found")
+        status = """CASE WHEN digest IS NULL THEN 'unlisted' WHEN found IS NULL THEN 'missing'
+                         WHEN digest = found THEN 'ok' ELSE 'altered' END AS status"""
+        return self._manifest.read().join(found, "file", "full").selectExpr("file", status)
+
+    def restore(self, target: StoredTable) -> DataFrame:
+        """Replace a stored table by the dumped rows, or raise :class:`IntegrityError`."""
+        if damaged := self.verify().where("status <> 'ok'").first():
+            raise IntegrityError(f"{damaged.file} of {self._folder.root} is {damaged.status}")
+        columns = StructType.fromJson(self._manifest.properties()["columns"])
+        return target.replace(typed_rows(self.tuples(), columns))
+
+    def _start(self, columns: StructType) -> None:
+        name = dump_format.file_stem(self._schema, self._table) + dump_format.DEFINITION_ENDING
+        definition = definition_template(use_database=True, add_drop_table=False).format(
+            schema=quote_name(self._schema), create_sql=create_table_sql(self._table, columns, None)
+        )
+        if not self._folder.exists(name):
+            self._folder.write_bytes(name, definition.encode())
+        self._commit(name, columns=columns.jsonValue())
+
+    def _append(self, lines: DataFrame, number: int) -> None:
+        name = f"data/{unique_name(f'batch-{number}')}"
+        lines.write.partitionBy("day").text(self._folder.path(name))
+        self._commit(name, last_batch=number)
+
+    def _commit(self, name: str, **properties: object) -> None:
+        """Read a new file or folder back and add it to the manifest."""
+        digests, before = _digests(self._read([name])), self._manifest.properties()
+        parts = [*self._manifest.parts(), self._manifest.write_part(digests)]
+        entries = [*before.get("entries", []), name]
+        self._manifest.commit(parts, digests.schema, {**before, **properties, "entries": entries})
+
+    def _entries(self) -> list[str]:
+        if not (properties := self._manifest.properties()):
+            raise IncompleteDumpError(f"there is no continuous dump in {self._folder.root}")
+        return properties["entries"]
+
+    def _read(self, names: list[str], **options: str) -> DataFrame:
+        paths = [exact_path(self._folder.path(name)) for name in names]
+        reader = self._spark.read.options(recursiveFileLookup="true", **options)
+        return reader.text(paths, lineSep="\n").selectExpr(f"{_FILE} AS file", "value")
+
+    def _lines_by_day(self, rows: DataFrame, time_column: str, statement_size: int) -> DataFrame:
+        """Each row as a line, with the start and the end of its statement where they fall."""
+        tuples = rows.selectExpr(
+            f"date({quote_name(time_column)}) AS day",
+            f"spark_partition_id() div {_INPUTS_PER_FILE} AS share",
+            f"{tuple_text(rows.schema)} AS tuple",
+        )
+        # The number is given because adaptive execution weighs bytes, not the many files to open.
+        n_tasks = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
+        in_file = "OVER (PARTITION BY day, share ORDER BY tuple)"
+        placed = tuples.repartition(n_tasks, "day", "share").selectExpr(
+            "*", f"row_number() {in_file} - 1 AS place", f"lead(true) {in_file} IS NULL AS is_last"
+        )
+        settings = dump_format.DATA_FILE_SETTINGS + dump_format.use_statement(self._schema)
+        line = f"""concat(
+            IF(place = 0, {text(settings)}, ''),
+            IF(place % {statement_size} = 0, {text(dump_format.insert_line(self._table))}, ''),
+            tuple,
+            IF(is_last OR (place + 1) % {statement_size} = 0, ';', ',')) AS line"""
+        return placed.sortWithinPartitions("day", "share", "place").selectExpr("day", line)
+
+
+def _digests(lines: DataFrame) -> DataFrame:
+    checksum = "sum(CAST(xxhash64(value) AS decimal(28, 0)))"
+    return aggregate(lines, ["file"], f"struct(count(*) AS n_lines, {checksum} AS hash) AS digest")

@@ -4,10 +4,13 @@ import gzip
 import math
 import random
 import sqlite3
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from rowcask import DumpFolder, DumpJob, DumpOptions, ParquetSource, TableSelection, run_dump
 from rowcask.dump import job
@@ -106,6 +109,12 @@ def test_compressed_small_statements_load_into_a_database(spark, source_of, out)
     database.close()
 
 
+@pytest.mark.parametrize(("size", "sizes"), [(None, [4, 3]), (0, [3, 1, 3])])
+def test_statement_size_0_is_the_chunk_size_and_none_a_chunk(spark, source_of, out, size, sizes):
+    run_dump(spark, source_of(spark.range(7)), DumpOptions(out, chunk_size=3, statement_size=size))
+    assert [statement.count("(") for statement in data_text(out).split("INSERT")[1:]] == sizes
+
+
 def test_compression_level_takes_effect(spark, source_of, out):
     source = source_of(spark.range(20_000).selectExpr("id", "repeat(string(id % 977), 9) AS s"))
     sizes = []
@@ -264,6 +273,29 @@ def test_job_killed_at_each_step_loses_and_repeats_nothing(spark, source_of, out
     assert_rows(dumped_rows(DumpJob(spark, source, options).run()), zip(range(300)))
 
 
+def test_job_cancelled_while_writing_keeps_its_whole_files(spark, source_of, out):
+    rows = spark.range(12_000).selectExpr("id", "IF(id % 100 = 0, double('NaN'), 0.5) AS d")
+    source, options = source_of(rows), DumpOptions(out, chunk_size=100, source_bytes_per_file=1)
+    first = DumpJob(spark, source, options)
+    with ThreadPoolExecutor(1) as pool, pytest.raises(Py4JJavaError, match="cancelled"):
+        run = pool.submit(first.run)
+        while not run.done() and len(list(out.glob("_staging*/file_no=*/part-*"))) < 5:
+            time.sleep(0.005)
+        spark.sparkContext.cancelAllJobs()
+        run.result()
+    # Tasks end in any order, so one whole file is taken away to be sure of a gap.
+    lost, *whole = sorted(out.glob("_staging*/file_no=*/part-*"))[1:]
+    lost.unlink()
+    written = {(file.stat().st_ino, file.stat().st_mtime_ns) for file in whole}
+
+    second = DumpJob(spark, source, options)
+    assert 0 < len(second.pending_files()) < 120 - len(whole)
+    dump = second.run()
+    assert written < {(file.stat().st_ino, file.stat().st_mtime_ns) for file in out.glob("*.sql")}
+    assert_rows(dumped_rows(dump), zip(range(12_000)), "id")
+    assert dump.n_not_finite() == 120
+
+
 def test_resume_refuses_a_source_that_has_been_rewritten(spark, source_of, out, tmp_path):
     source = source_of(spark.range(50))
     DumpJob(spark, source, DumpOptions(out))

@@ -14,6 +14,7 @@ from rowcask.plans.row_model import RowCountModel
 from rowcask.queries import catalog, planning, planning_sql
 from rowcask.queries.common_sql import tuple_of
 from rowcask.sources.parquet import read_table
+from rowcask.storage.stored_table import StoredTable
 from tests.support import assert_rows, data_dir, rows_of, run_sql
 
 
@@ -81,8 +82,8 @@ def test_sample_is_a_row_of_its_table(spark):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
-def test_learned_row_counts_beat_the_median_on_held_out_tables(spark, scale):
-    result = catalog.learn_row_estimates(spark, data_dir(scale))
+def test_learned_row_counts_beat_the_median_on_held_out_tables(spark, scale, tmp_path):
+    result = catalog.learn_row_estimates(spark, data_dir(scale), str(tmp_path))
     predicted = {row[:2]: row for row in result.collect()}
     tables = run_sql("FROM catalog_tables WHERE table_type = 'BASE TABLE'", data_dir(scale))
     training, tested = [], []
@@ -96,6 +97,9 @@ def test_learned_row_counts_beat_the_median_on_held_out_tables(spark, scale):
     median = statistics.median(truth for truth, _ in training)
     assert not predicted
     assert sum(abs(t - p) for t, p in tested) <= sum(abs(t - median) for t, _ in tested) / 4
+    report = StoredTable(spark, tmp_path).properties()
+    assert report["n_tables"] == pytest.approx(len(tested), rel=0.1)
+    assert 0 < report["model_error"] <= report["median_error"] / 4
 
 
 def test_held_out_row_counts_and_row_order_do_not_influence_predictions(spark, tmp_path):

@@ -7,6 +7,7 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from rowcask.errors import OptionError
 from rowcask.queries import dumps, dumps_sql, reports, reports_sql
@@ -24,12 +25,32 @@ def specified_jobs():
                 yield pytest.param(job, getattr(specifications, name.upper()), id=name)
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plans of all jobs that write files."""
+    plans = []
+
+    def recording(write):
+        def record(writer, *arguments, **options):
+            plans.append(physical_plan(writer._df))
+            return write(writer, *arguments, **options)
+
+        return record
+
+    for name in ("parquet", "text"):
+        monkeypatch.setattr(DataFrameWriter, name, recording(getattr(DataFrameWriter, name)))
+    return plans
+
+
 @pytest.mark.parametrize(("job", "sql"), list(specified_jobs()))
-def test_job_matches_its_specification_with_a_plan_that_scales(spark, job, sql):
+def test_job_matches_its_specification_with_plans_that_scale(spark, job, sql, written_plans):
     result = job(spark, data_dir("sf0.01"))
-    plan = physical_plan(result)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
-    assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan)
+    plans = "\n".join([*written_plans, physical_plan(result)])
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plans)
+    one_task = r"Window .*\n.*Sort .*\n.*Exchange SinglePartition"
+    assert not re.search(one_task, physical_plan(result))
+    # A dump may ask for one task if it has only one file to write, but no window may need one.
+    assert not re.search(f"{one_task}, ENSURE_REQUIREMENTS", plans)
     assert_matches_sql(result, sql, data_dir("sf0.01"))
 
 

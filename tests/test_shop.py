@@ -1,6 +1,6 @@
 """The shop's reports on rows that are built to hit their corner cases."""
 
-from datetime import datetime
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
@@ -62,6 +62,18 @@ def shop(spark):
             "rental_id bigint, customer_id bigint, amount decimal(5,2), payment_date timestamp_ntz",
         ),
         "renters": frame(spark, [(7,), (8,)], "customer_id bigint"),
+        "addresses": frame(
+            spark,
+            [(1, "1 Way", "007", "", "Ulm", "DE"), (2, "2 Way", None, "5", "Pau", "FR")],
+            "address_id bigint, address string, postal_code string, phone string, city string, "
+            "country string",
+        ),
+        "staff": frame(
+            spark,
+            [(3, "late", "x", 1, 1, 1), (2, "Al ", "", 1, 1, 2), (1, "no", "home", 9, 1, None)],
+            "staff_id bigint, first_name string, last_name string, address_id bigint, "
+            "store_id bigint, store_address_id bigint",
+        ),
     }
 
 
@@ -86,6 +98,8 @@ def test_stock(shop):
     given = tables(shop, "inventory rentals")
     holders = [(1, "held", 7), (2, "conflict", None), (3, "free", None), (4, "free", None)]
     assert_rows(stock.copy_holders(**given), holders)
+    copies = [(1, False, 2, 1), (2, False, 2, 2), (3, True, 0, 0), (4, True, 0, 0)]
+    assert_rows(stock.copy_status(**given), copies)
     assert_rows(stock.available_copies(**given), [(1, 1, 0, []), (2, 1, 2, [3, 4])])
     assert_rows(stock.copies_out(**given), [(1, 1, 1, 2), (2, 1, 1, 2)])
 
@@ -103,3 +117,35 @@ def test_tied_categories_are_numbered_by_name(shop):
 def test_null_is_no_orphan(shop):
     key = ForeignKey("payments", "rental_id", "rentals", "rental_id")
     assert_rows(count_orphans(shop, [key]), [("payments", "rental_id", "rentals", 4, 1, 1, 1, 9)])
+
+
+def test_people_without_a_known_address_are_not_listed(shop):
+    at_home = ("1 Way", "007", "", "Ulm", "DE")
+    employees = listings.employees(**tables(shop, "staff addresses"))
+    assert_rows(employees, [(3, "late x", *at_home, 1), (2, "Al  ", *at_home, 1)])
+    renters = shop["staff"].selectExpr("*", "staff_id AS customer_id", "staff_id = 3 AS active")
+    expected = [(3, "late x", *at_home, "active", 1), (2, "Al  ", *at_home, "", 1)]
+    assert_rows(listings.customers(renters, shop["addresses"]), expected)
+
+
+def test_store_with_two_managers_counts_once_and_refunds_count(shop):
+    stores = sales.store_sales(**tables(shop, "payments rentals inventory staff addresses"))
+    assert_rows(stores, [(1, "Pau,FR", "Al  ", 3, 1)])
+
+
+def test_monthly_takings_keep_payments_of_unknown_staff_and_months(spark, shop):
+    columns = "staff_id bigint, payment_date timestamp_ntz, amount decimal(5,2)"
+    live = frame(spark, [(1, day(31, 23), RATE), (9, day(1), RATE)], columns)
+    restored = frame(spark, [(2, day(1), -RATE), (2, None, RATE)], columns)
+    march = date(2024, 3, 1)
+    expected = [(1, march, 2, 1, 0), (None, march, 1, 0, RATE), (1, None, 1, 1, RATE)]
+    assert_rows(sales.monthly_takings(live, restored, shop["staff"]), expected)
+
+
+@pytest.mark.parametrize(
+    ("month", "payments", "amount", "rewarded"),
+    [(4, 2, "11.99", [(7, 1)]), (4, 3, "11.99", []), (4, 2, "12.00", []), (3, 2, "11.99", [])],
+)
+def test_reward_needs_more_than_both_minimums_last_month(shop, month, payments, amount, rewarded):
+    given = (shop["payments"], shop["renters"], date(2024, month, 1), payments, Decimal(amount))
+    assert_rows(sales.rewarded_customers(*given), rewarded)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import StructType
 
+from rowcask.errors import IntegrityError
 from rowcask.storage.stored_table import StoredTable
 from rowcask.streaming import upsert_table
 from rowcask.streaming.daily_dump import DailyDump
@@ -80,13 +81,40 @@ def test_daily_dump_writes_each_row_once_in_complete_statements(spark, tmp_path,
 
     totals = [(date(2024, 1, 1), 4, 1, 5), (date(2024, 1, 2), 1, 4, 4), (None, 1, 6, 6)]
     assert_rows(dump.daily_totals().drop("checksum"), totals)
-    (file,) = (tmp_path / "dump/data/day=2024-01-02").glob("part-*")
+    (file,) = tmp_path.glob("dump/data/*/day=2024-01-02/part-*")
     assert file.read_text().startswith("SET NAMES")
     assert file.read_text().endswith(
         "USE `db`;\nINSERT INTO `t` VALUES \n(4,'2024-01-02 00:00:00');\n"
     )
 
 
+def test_daily_dump_survives_a_repeated_batch_and_is_verified_and_restored(
+    spark, tmp_path, deliver, monkeypatch
+):
+    rows = [(n, f"it's\n{n}", date(2024, 1, 1)) for n in range(5)]
+    stream = deliver("id int, s string, at date", rows)
+    dump, append = DailyDump(spark, f"{tmp_path}/dump", "db", "t"), DailyDump._append
+
+    def append_then_fail(*arguments):
+        append(*arguments)
+        raise RuntimeError("stopped before the batch was marked as done")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(DailyDump, "_append", append_then_fail)
+        catch_up(dump.follow(stream, "at", statement_size=2))
+    catch_up(dump.follow(stream, "at", statement_size=2))
+    assert_rows(dump.restore(StoredTable(spark, tmp_path / "restored")), rows)
+
+    (file,) = tmp_path.glob("dump/data/*/*/part-*")
+    assert file.read_text().count("INSERT") == 3
+    file.with_name(f".{file.name}.crc").unlink()
+    file.write_text(file.read_text().replace("+00:00", "+01:00"))
+    (tmp_path / "dump/db.t-definition.sql").unlink()
+    assert_rows(dump.verify(), [("altered",), ("missing",)], "status")
+    with pytest.raises(IntegrityError):
+        dump.restore(StoredTable(spark, tmp_path / "restored"))
+
+
 def test_upserts_are_merged_so_that_parts_stay_few(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(upsert_table, "_PARTS_PER_MERGE", 2)
     table = UpsertTable(spark, tmp_path, ["id"], ["version"])
