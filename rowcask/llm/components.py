@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowcask.llm.arrays import mix, sorted_distinct
-from rowcask.llm.tasks import supply_library
+from rowcask.llm.tasks import prepare_tasks
 from rowcask.operators.keyed import lookup_join
 from rowcask.storage.workspace import materialize, materialize_observed
 
@@ -32,7 +32,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     Returns:
         ``node`` and ``component``, once for each node that has an edge.
     """
-    supply_library(edges.sparkSession)
+    prepare_tasks(edges.sparkSession)
     levels, n_edges = [], edges.count()
     while n_edges or not levels:
         n_tasks = max(1, math.ceil(n_edges / edges_per_task))

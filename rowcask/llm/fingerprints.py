@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowcask.llm.arrays import Ragged, sorted_distinct
-from rowcask.llm.tasks import supply_library, valid_text
+from rowcask.llm.tasks import prepare_tasks, valid_text
 
 SIGNATURE_SIZE = 256
 
@@ -45,7 +45,7 @@ def fingerprints(*texts: Column | str, size: int = SIGNATURE_SIZE) -> Column:
     Equal texts have equal fingerprints, and that of a null or empty text is empty. A text that
     recurs within a row or the next one is parsed only once.
     """
-    supply_library(SparkSession.active())
+    prepare_tasks(SparkSession.active())
 
     def of_rows(*columns: pa.Array) -> pa.Array:
         recent = lru_cache(2 * len(columns))(signature)

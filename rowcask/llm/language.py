@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from rowcask.llm.arrays import Ragged, sorted_distinct, struct_array
 from rowcask.llm.selection import sample_each_class
-from rowcask.llm.tasks import blocks, map_texts, supply_library, valid_text
+from rowcask.llm.tasks import blocks, map_texts, prepare_tasks, valid_text
 from rowcask.llm.text import code_points, growing_ngrams, plain_alphabet
 from rowcask.storage.workspace import materialize
 
@@ -196,7 +196,7 @@ def _normal_equations(
     sample: DataFrame, landmarks: Landmarks, languages: Sequence[str]
 ) -> np.ndarray:
     """``K' [K Y]``, for the kernel ``K`` of the sample and its 0/1 matrix of languages ``Y``."""
-    supply_library(sample.sparkSession)
+    prepare_tasks(sample.sparkSession)
     shared = sample.sparkSession.sparkContext.broadcast(landmarks)
     shape = (len(landmarks.norms), len(landmarks.norms) + len(languages))
 

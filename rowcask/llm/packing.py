@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from rowcask.errors import OptionError
 from rowcask.llm.arrays import Ragged, offsets_of, struct_array
-from rowcask.llm.tasks import map_texts, supply_library
+from rowcask.llm.tasks import map_texts, prepare_tasks
 from rowcask.llm.vocabulary import WORD_BLOCK_BYTES, Vocabulary, WordCache
 from rowcask.operators.frames import aggregate, union_all
 from rowcask.storage.workspace import materialize, materialize_observed
@@ -76,7 +76,7 @@ def pack_pieces(
     """
     if fan_in < 2:
         raise OptionError("the fan-in must be at least 2")
-    supply_library(pieces.sparkSession)
+    prepare_tasks(pieces.sparkSession)
     pieces, found = materialize_observed(
         pieces.drop("sequence_id", "offset"),
         n_pieces="count(*)",

@@ -22,15 +22,21 @@ from rowcask.storage.workspace import scratch_folder
 BLOCK_BYTES = 1 << 18
 _BYTES_PER_ROW = 512
 
+# Spark's default batch of 64 MB is held several times over, in the JVM and in every Python worker.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
 _LIBRARY = Path(__file__).parents[1]
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
-def supply_library(spark: SparkSession) -> None:
-    """Send the library's code to the executors, once per application.
+def prepare_tasks(spark: SparkSession) -> None:
+    """Make Arrow batches small, unless the session has set their size, and send the library's code.
 
-    A library that is imported from an archive came through ``--py-files`` and is there already.
+    The code goes to the executors once per application. A library that is imported from an archive
+    came through ``--py-files`` and is there already.
     """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(_BATCH_BYTES))
     if spark.sparkContext in _supplied or not _LIBRARY.is_dir():
         return
     content = io.BytesIO()
@@ -71,11 +77,14 @@ def map_texts(
     the size of that model. A Python worker keeps it from one task of a stage to the next.
     """
     spark = SparkSession.active()
-    supply_library(spark)
+    prepare_tasks(spark)
     shared = spark.sparkContext.broadcast(function)
 
     def over_blocks(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([shared.value(texts[rows]) for rows in blocks(texts, block_bytes)])
+        results = [shared.value(texts[rows]) for rows in blocks(texts, block_bytes)]
+        # Arrow's allocator would otherwise stay at its peak for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
+        return pa.concat_arrays(results)
 
     # The mark keeps Catalyst from copying the call into a filter, where it would run again.
     return F.arrow_udf(over_blocks, return_type).asNondeterministic()(valid_text(text))

@@ -19,8 +19,8 @@ from rowcask.llm.arrays import Ragged
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 MAX_TOKENIZER_BYTES = 64 << 20
 
-# Looking words up has a cost per block that follows the size of the cache, so blocks are large.
-WORD_BLOCK_BYTES = 4 << 20
+# Looking words up has a cost per block that follows the size of the cache, so a block takes a batch.
+WORD_BLOCK_BYTES = 8 << 20
 _CACHE_BYTES = 32 << 20
 
 _WORDS_PER_CALL = 500
