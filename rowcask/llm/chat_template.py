@@ -28,7 +28,9 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(?=\\*+\|)", "<")
 
 
-def format_conversations(turns: DataFrame, trained_roles: Sequence[str] = ("assistant",)) -> DataFrame:
+def format_conversations(
+    turns: DataFrame, trained_roles: Sequence[str] = ("assistant",)
+) -> DataFrame:
     """Write each branch of a conversation as one text, which must fit into a task.
 
     A null role or text is empty. Rows with the same turn go by what is written for them.

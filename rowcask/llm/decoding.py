@@ -44,7 +44,8 @@ _STANDARD_DIGITS = str.maketrans("-_", "+/")
 
 # The first bytes of each compressed format.
 _COMPRESSED = re.compile(
-    "(?P<gzip>\x1f\x8b\x08)|(?P<zlib>\x78[\x01\x5e\x9c\xda])|(?P<bzip2>BZh[1-9]1AY&SY)|(?P<xz>\xfd7zXZ)"
+    "(?P<gzip>\x1f\x8b\x08)|(?P<zlib>\x78[\x01\x5e\x9c\xda])"
+    "|(?P<bzip2>BZh[1-9]1AY&SY)|(?P<xz>\xfd7zXZ)"
 )
 _DECOMPRESSORS = {
     "gzip": lambda: zlib.decompressobj(16 + zlib.MAX_WBITS),

@@ -34,7 +34,7 @@ def phrases(text: str) -> set[str]:
 
 
 def signature(text: str, size: int = SIGNATURE_SIZE) -> np.ndarray:
-    """The ``size`` smallest 31-bit hashes of a text's phrases, ascending; fewer for a short text."""
+    """Up to ``size`` of the smallest 31-bit hashes of a text's phrases, ascending."""
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, map(str.encode, phrases(text))), np.uint64)
     return sorted_distinct((hashes >> np.uint64(33)).astype(np.int32))[:size].copy()
 

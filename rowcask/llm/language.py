@@ -64,7 +64,7 @@ class Spectrum:
         return cls(grams[is_new], np.cumsum(is_new) - 1, rows, norms)
 
     def presence(self, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """A 0/1 matrix of texts by the block's n-grams in ``vocabulary``, and their places there."""
+        """A 0/1 matrix of texts by the block's n-grams in ``vocabulary``, and their places."""
         places = np.searchsorted(vocabulary, self.grams)
         known = np.searchsorted(vocabulary, self.grams, "right") > places
         matrix = np.zeros((known.sum(), len(self.norms)), np.float32)

@@ -97,7 +97,8 @@ def find_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     linkable = sketched.where("size > 0 AND doc_id IS NOT NULL")
     first_copy = "min_by(struct(doc_id, text_hash, buckets), struct(doc_id, text_hash)) AS copy"
     nodes = aggregate(linkable, ["digest"], first_copy)
-    nodes = materialize(nodes.selectExpr("monotonically_increasing_id() AS node", "digest", "copy.*"))
+    number = "monotonically_increasing_id() AS node"
+    nodes = materialize(nodes.selectExpr(number, "digest", "copy.*"))
 
     grouped = _with_component(nodes.drop("buckets"), _link_nodes(nodes, texts, likeness))
     grouped = materialize(grouped.select("digest", "doc_id", "component"))

@@ -90,7 +90,8 @@ def pack_pieces(
         F.struct("*").alias("piece"),
         F.pmod(F.xxhash64("doc_id", "piece"), F.lit(n_groups)).alias("group"),
     )
-    number = "row_number() OVER (PARTITION BY group ORDER BY piece.doc_id, piece.piece, piece.length)"
+    order = "piece.doc_id, piece.piece, piece.length"
+    number = f"row_number() OVER (PARTITION BY group ORDER BY {order})"
     rows = rows.selectExpr(
         "*", f"shiftleft(group, 32) + {number} AS sequence_id", "0L AS offset", "false AS finished"
     )
@@ -150,7 +151,7 @@ def _concatenated(parts: Column) -> Column:
 
 @dataclass(frozen=True)
 class _GroupPacker:
-    """One level of packing. The items of a group are the sequences that its pieces are in so far."""
+    """One level of packing. A group's items are the sequences that its pieces are in so far."""
 
     capacity: int
     enough: float

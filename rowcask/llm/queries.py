@@ -134,7 +134,7 @@ def packing_layout(docs: DataFrame) -> DataFrame:
 
 
 def formatted_digests(turns: DataFrame) -> DataFrame:
-    """Format each conversation, and digest its turns and its trained text as read back from that."""
+    """Format each conversation, read it back, and digest its turns and its trained text."""
     chats = format_conversations(best_branches(as_reply_chains(turns)))
     read_back = chats.select(
         "conv_id",

@@ -46,7 +46,8 @@ def best_branches(messages: DataFrame, per_conversation: int = 1) -> DataFrame:
         messages ``turn`` from 0, ``message_id``, ``role`` and ``text``.
     """
     score = "coalesce(nanvl(double(score), 0D), 0D) AS score"
-    known = messages.selectExpr(*_MESSAGE, "parent_id", "role", "text", score).dropna(subset=_MESSAGE)
+    known = messages.selectExpr(*_MESSAGE, "parent_id", "role", "text", score)
+    known = known.dropna(subset=_MESSAGE)
     known = materialize(latest_per_key(known, _MESSAGE, ["score", "parent_id", "role", "text"]))
     paths, jumps = _measure_paths(known)
 

@@ -53,7 +53,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def run_stages(spark: SparkSession, stages: Sequence[tuple[str, Stage]], sf_dir: str) -> DataFrame:
-    """Apply named stages to ``documents``. Each result is written to the shared folder and reread."""
+    """Apply named stages to ``documents``. Each result is written as Parquet and reread."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in stages:
         docs = materialize(stage(spark, docs, sf_dir))

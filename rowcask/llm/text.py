@@ -124,6 +124,6 @@ def growing_ngrams(items: Ragged, longest: int) -> Iterator[tuple[np.ndarray, np
 
 
 def ngrams(items: Ragged, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """A well-mixed hash of the n items that begin at each place, and whether they lie in one row."""
+    """A well-mixed hash of the n items from each place on, and whether they lie in one row."""
     *_, (hashes, whole) = growing_ngrams(items, n)
     return mix(hashes), whole

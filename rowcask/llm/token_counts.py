@@ -86,7 +86,7 @@ def count_merges(symbols: Sequence[str], ranks: Mapping[tuple[str, str], int]) -
 
 
 class TokenCounter:
-    """Counts by the merge rules of a vocabulary, in the pieces that its tokenizer cuts a text into."""
+    """Counts by the merge rules of a vocabulary, within the pieces that its tokenizer cuts."""
 
     def __init__(self, vocabulary: Vocabulary):
         definition = json.loads(vocabulary.definition)

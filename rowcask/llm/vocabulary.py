@@ -19,7 +19,7 @@ from rowcask.llm.arrays import Ragged
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 MAX_TOKENIZER_BYTES = 64 << 20
 
-# Looking words up has a cost per block that follows the size of the cache, so a block takes a batch.
+# Every block searches the whole cache once, so a block takes a whole batch.
 WORD_BLOCK_BYTES = 8 << 20
 _CACHE_BYTES = 32 << 20
 

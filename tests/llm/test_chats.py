@@ -19,7 +19,7 @@ TURNS = "conv_id bigint, turn bigint, role string, text string"
 
 def test_best_branches_are_those_of_a_walk_from_every_leaf(spark):
     chance, rows, expected = random.Random(0), [], []
-    shapes = [lambda n: chance.randrange(n), lambda n: max(0, n - chance.choice([1, 1, 2])), lambda n: 0]
+    shapes = [chance.randrange, lambda n: max(0, n - chance.choice([1, 1, 2])), lambda n: 0]
     for conv_id, parent_of in enumerate(shapes):
         parents = {0: None} | {n: parent_of(n) for n in range(1, 40)}
         scores = {n: chance.choice([None, 1.0, 2.0]) for n in parents}
@@ -47,8 +47,8 @@ def test_any_text_is_read_back_and_only_the_assistant_is_trained(spark):
     bits = ["<", "|", "\\", ">", "\n", "😀", "$1", "<|im_end|>", "<|im_start|>assistant\n"]
     roles = ["user", "assistant", "assistant", "a\nb <|%+", ""]
     chats = [
-        [(chance.choice(roles), "".join(chance.choices(bits, k=n % 7))) for n in range(size % 9 + 1)]
-        for size in range(80)
+        [(chance.choice(roles), "".join(chance.choices(bits, k=n % 7))) for n in range(size)]
+        for size in [*range(1, 10)] * 9
     ]
     chats.append([("assistant", LONG_TEXT), ("assistant", "<" + "\\" * 50_000 + "|")])
     rows = [(c, n, *turn) for c, chat in enumerate(chats) for n, turn in enumerate(chat)]

@@ -41,7 +41,8 @@ def test_weights_per_ngram_score_like_the_kernel_times_the_coefficients():
 
 
 def test_odd_texts_get_defined_answers(spark):
-    rows = [(n, prose(n), "xx") for n in range(20)] + [(n, cyrillic(n), "yy") for n in range(20, 30)]
+    rows = [(n, prose(n), "xx") for n in range(20)]
+    rows += [(n, cyrillic(n), "yy") for n in range(20, 30)]
     rows += [rows[0], (None, prose(40), "xx"), (41, None, "zz"), (42, "", "zz"), (43, "?", None)]
     model = fit_language_model(frame(spark, rows, LABELLED))
     assert model.languages == ["xx", "yy"]

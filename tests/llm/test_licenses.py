@@ -67,9 +67,11 @@ def test_corpus_without_text_still_gives_a_model(spark):
 
 
 def test_shared_documents_get_the_families_of_their_licence_lines(spark):
-    found = dict(rows_of(queries.scan_licenses(spark, data_dir("sf0.01")), "doc_id", "licenses").keys())
+    scanned = queries.scan_licenses(spark, data_dir("sf0.01"))
+    found = dict(scanned.select("doc_id", "licenses").collect())
+    traces = ("icense", "Released", "rights", "reserved", "BY-NC")
     for doc_id, text in rows_of(run_sql("SELECT doc_id, text FROM documents", data_dir("sf0.01"))):
         if families := [family for line, family in LINES.items() if line in text]:
             assert found[doc_id] == ",".join(families)
-        elif not any(word in text for word in ("icense", "Released", "rights", "reserved", "BY-NC")):
+        elif not any(word in text for word in traces):
             assert found[doc_id] == "unknown"

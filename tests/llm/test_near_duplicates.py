@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from rowcask.llm import queries, queries_sql
 from rowcask.llm.arrays import Ragged, mix
 from rowcask.llm.components import connected_components
-from rowcask.llm.near_duplicates import Likeness, drop_near_duplicates, find_near_duplicates
+from rowcask.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from rowcask.llm.sketches import shingle_sets, similarity_sketches
 from tests.llm.corpora import LONG_TEXT, documents, prose, words
 from tests.support import assert_matches_sql, assert_rows, data_dir, frame
@@ -46,7 +46,7 @@ def brute_force(texts):
 
 
 def crowded_corpus():
-    """A crowd of edited copies, a shared passage, a drifting chain, and texts that are barely any."""
+    """A crowd of edited copies, a shared passage, a drifting chain, and very short texts."""
     chance, original, passage = random.Random(1), words(1, 120), words(2, 60)
     texts = [None, "", " \n", "One two", "one\ttwo ", "one two three", "É a", "é a"]
     for seed in range(150):

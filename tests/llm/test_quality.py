@@ -14,7 +14,8 @@ RATINGS = "doc_id bigint, grade int"
 
 
 def graded_text(seed, grade):
-    return [prose(seed).upper().replace(" ", "!! "), f"{prose(seed)} you rascal", prose(seed)][grade]
+    good = prose(seed)
+    return [good.upper().replace(" ", "!! "), f"{good} you rascal", good][grade]
 
 
 def test_fit_recovers_the_weights_and_thresholds_that_made_the_grades():
@@ -53,7 +54,8 @@ def test_without_a_choice_of_grades_the_model_is_constant(spark, ratings, grade)
 
 def test_held_out_documents_are_graded(spark):
     ratings = queries.graded_ratings(read_table(spark, data_dir("sf0.1"), "labels"))
-    found = queries.grade_quality(spark, data_dir("sf0.1")).where("held_out").join(ratings, "doc_id")
+    found = queries.grade_quality(spark, data_dir("sf0.1")).where("held_out")
+    found = found.join(ratings, "doc_id")
     kept = dict(found.selectExpr("grade", "int(kept)").groupBy("grade").avg("kept").collect())
     assert kept[queries.JUNK] < 0.02
     assert kept[queries.ABUSIVE] < 0.15

@@ -20,6 +20,7 @@ from tests.support import assert_rows, data_dir, rows_of, run_sql
 
 SECRET = b"password=NotARealOne42"
 KINDS = ("assign", "access", "hex")
+FRAGMENTS = ["Token", "ſecret", "=", ': "', "AKIA", "ABC123", "0af" * 6, " 😀"]
 WRAPPERS = {
     "url": lambda data: quote_from_bytes(data, safe="").encode(),
     "unicode": lambda data: b"".join(b"\\u%04x" % byte for byte in data),
@@ -43,7 +44,7 @@ def plain_spans(text):
     return [(KINDS[k], a, b) for a, k, b in sorted((m.start(), k, m.end()) for m, k in found)]
 
 
-@given(st.lists(st.sampled_from(["Token", "ſecret", "=", ': "', "AKIA", "ABC123", "0af" * 6, " 😀"])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_plain_findings_are_exactly_the_base_matches(parts):
     text = "".join(parts)
     assert [it[:3] for it in SecretScanner().scan(text) if not it.encodings] == plain_spans(text)

@@ -57,4 +57,5 @@ def test_redaction_keeps_the_columns_and_updates_only_the_lengths_that_changed(s
     docs = documents(spark, rows).selectExpr("*", "99L AS n_chars", "0 AS clean")
     redacted = stages.redact_secrets(spark, docs, "unused")
     assert redacted.dtypes == docs.dtypes
-    assert_rows(redacted, [("passwd: [REDACTED]", 18), (None, 99), ("clean", 99)], "text", "n_chars")
+    expected = [("passwd: [REDACTED]", 18), (None, 99), ("clean", 99)]
+    assert_rows(redacted, expected, "text", "n_chars")
