@@ -104,7 +104,7 @@ class CompressedBackups:
 
 
 def _inflated(content: str) -> Column:
-    """A struct of a file's ``state`` and ``text``. Spark has no function that reads a cut stream."""
+    """A struct of a file's ``state`` and ``text``. Spark itself cannot read a cut stream."""
 
     def inflate(data: bytes) -> tuple[str, bytes | None]:
         stream = zlib.decompressobj(16 + zlib.MAX_WBITS)

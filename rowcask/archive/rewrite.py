@@ -48,7 +48,7 @@ def labelled_folder(stem: str) -> str:
 
 @dataclass(frozen=True)
 class BackupSource(Source):
-    """The valid tuples of archived backups as the source of a dump; the rest go to ``quarantine``."""
+    """The valid tuples of archived backups as a source. The others go to ``quarantine``."""
 
     archive: Archive
     quarantine: str
@@ -58,10 +58,11 @@ class BackupSource(Source):
         """Put each key's last valid tuple into the shared folder."""
         spark, known = self.archive.lines.sparkSession, self.archive.tables
         definitions = {table + DEFINITION_ENDING: table for table in known}
+        small = [POSITION_FILE, REPLICATION_FILE, *definitions]
         archive, carried = side_by_side(
             spark,
             lambda: self.archive.checked_once(list(known)),
-            lambda: small_files(self.archive.lines, [POSITION_FILE, REPLICATION_FILE, *definitions]),
+            lambda: small_files(self.archive.lines, small),
         )
         with_data = archive.checked.select("folder", "table_name").distinct().collect()
         defined = [(folder, definitions[name]) for folder, name in carried if name in definitions]
@@ -85,8 +86,8 @@ class BackupSource(Source):
             )
             for number, (folder, table) in enumerate(versions, start=1)
         ]
-        attachments = {self._label(folder) + name: carried[folder, name] for folder, name in carried}
-        return Snapshot(tables, attachments, [copy]).snapshot(selection)
+        texts = {self._label(folder) + name: carried[folder, name] for folder, name in carried}
+        return Snapshot(tables, texts, [copy]).snapshot(selection)
 
     def _label(self, folder: str) -> str:
         return f"backup-{quote(folder, safe='')}+" if self.labelled else ""

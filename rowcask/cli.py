@@ -93,11 +93,12 @@ def _assignments(entries: Sequence[str]) -> dict[str, str]:
 
 
 def _verify(spark: SparkSession, given: argparse.Namespace) -> int:
-    if _report("damaged files", verify_dump(spark, given.dump).where("status <> 'ok'")) == OK:
-        return OK
-    chunks = verify_files(DumpFolder(spark, given.dump).manifest(), given.dump)
-    _report("damaged chunks", chunks.where("status <> 'ok'"))
-    return DAMAGE_FOUND
+    dump = DumpFolder(spark, given.dump)
+    findings = {"damaged chunks": verify_files(dump.manifest(), given.dump)}
+    # Dumps of version 0.1 have no digests of whole files.
+    if dump.file_table.parts():
+        findings["damaged files"] = verify_dump(spark, given.dump)
+    return max(_report(what, rows.where("status <> 'ok'")) for what, rows in findings.items())
 
 
 def _restore(spark: SparkSession, given: argparse.Namespace) -> int:

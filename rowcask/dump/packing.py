@@ -13,7 +13,8 @@ def cut_by_bytes(rows: DataFrame, max_bytes: int, max_rows: int) -> DataFrame:
 
     Where a statement ends depends on where the one before it ended, which no window function can
     express. So the lengths, and only they, go to NumPy. A search in their running sum tells for
-    all rows at once where a statement that began there would end; the task then hops from end to end.
+    all rows at once where a statement that began there would end. The task then hops from one
+    statement to the next.
 
     Args:
         rows: Whole chunks in key order in each partition, with ``ends_chunk``, ``empty_bytes``

@@ -41,7 +41,8 @@ def verify_dump(spark: SparkSession, path: str) -> DataFrame:
             return "unreadable"
         return "altered"
 
-    files = in_parallel(spark, lambda n: {"file_name": n, "status": status(n)}, {*recorded, *present})
+    names = sorted({*recorded, *present})
+    files = in_parallel(spark, lambda name: {"file_name": name, "status": status(name)}, names)
     return listed_rows(spark, files, "file_name string, status string")
 
 

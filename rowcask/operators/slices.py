@@ -19,7 +19,8 @@ MAX_SLICES = 100_000
 
 _ROWS_PER_SLICE = 4_000_000
 _MIN_ROWS_PER_SLICE = 2_000
-_SAMPLES_PER_TASK = 200
+_SAMPLES_PER_CORE = 500
+_SAMPLES_PER_PARTITION = 50
 _MAX_SAMPLES = 1_000_000
 
 
@@ -53,8 +54,9 @@ class Slices:
         """
         keys, spark = rows.select(*order_by), rows.sparkSession
         cores = spark.sparkContext.defaultParallelism
-        tasks = max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
-        lot = f"int(rand(0) * {min(tasks * _SAMPLES_PER_TASK, _MAX_SAMPLES)}) AS sample_lot"
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        n_lots = max(cores * _SAMPLES_PER_CORE, partitions * _SAMPLES_PER_PARTITION)
+        lot = f"int(rand(0) * {min(n_lots, _MAX_SAMPLES)}) AS sample_lot"
         drawn = keys.selectExpr("*", lot, f"rand({1 << 40}) AS sample_draw")
         one_row = [f"min_by({column}, sample_draw)" for column in order_by]
         lots = aggregate(drawn, ["sample_lot"], "count(*)", *one_row).collect()

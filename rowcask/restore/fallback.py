@@ -43,7 +43,11 @@ class FilledTable(NamedTuple):
 
 
 def restore_newest_intact(
-    backups: CompressedBackups, table: str, columns: StructType, target: str, grammar: Grammar = FULL
+    backups: CompressedBackups,
+    table: str,
+    columns: StructType,
+    target: str,
+    grammar: Grammar = FULL,
 ) -> FilledTable:
     """Restore a table, keyed by its first column, into ``target/rows`` and ``target/gaps``.
 
@@ -80,7 +84,8 @@ def restore_newest_intact(
     latest = text(folders[0])
     standing = swept.where("is_row AND (cover > folder) IS NOT TRUE")
     rows = typed_rows(standing, columns, "folder", f"folder <> {latest} AS stale")
-    ranges = with_nearest(swept.where("NOT is_row"), ["is_row"], ["id"], "id", "end", following=True)
+    borders = swept.where("NOT is_row")
+    ranges = with_nearest(borders, ["is_row"], ["id"], "id", "end", following=True)
     gaps = ranges.where(f"NOT cover <=> {latest}").selectExpr(
         f"nullif(id, {_LEAST_KEY}L) AS lo", "end - 1 AS hi", "cover AS folder"
     )
@@ -92,7 +97,8 @@ def _borders(chunks: DataFrame, folders: Sequence[str]) -> DataFrame:
     ends = chunks.where("(lo > hi) IS NOT TRUE").selectExpr(
         "folder", f"stack(2, coalesce(lo, {_LEAST_KEY}L), 1, try_add(hi, 1), -1) AS (id, step)"
     )
-    start = listed_rows(chunks.sparkSession, [{"id": _LEAST_KEY}], "folder string, id long, step int")
+    columns = "folder string, id bigint, step int"
+    start = listed_rows(chunks.sparkSession, [{"id": _LEAST_KEY}], columns)
     return aggregate(
         ends.union(start).where("id IS NOT NULL"),
         ["id"],

@@ -29,6 +29,8 @@ from rowcask.storage.workspace import materialize
 _TABLE = ["folder", "table_name"]
 
 _INTEGER_BITS = {"tinyint": 8, "smallint": 16, "mediumint": 24, "int": 32, "bigint": 64}
+_NOT_TEXT = (*_INTEGER_BITS, "decimal", "double", "date", "datetime", "timestamp")
+_VALUE_KINDS = ("number", "double", "time", "text")
 
 # How the values of each kind are spelled in a backup.
 _SPELLINGS = {
@@ -91,7 +93,8 @@ def restore_typed(lines: DataFrame, target: str) -> TypedArchive:
     rows = latest_per_key(accepted, [*_TABLE, "key"], LINE_ORDER).drop("key")
     rejected = checked.where("reason IS NOT NULL").drop("cells", "key").distinct()
     rows, quarantine = store_tables(target, rows=rows, quarantine=rejected)
-    undefined = aggregate(quarantine.where("reason = 'no_definition'"), _TABLE, "count(*) AS n_lines")
+    orphaned = quarantine.where("reason = 'no_definition'")
+    undefined = aggregate(orphaned, _TABLE, "count(*) AS n_lines")
     return TypedArchive(definitions, rows, quarantine, *store_tables(target, undefined=undefined))
 
 
@@ -109,14 +112,15 @@ def _readable_definitions(lines: DataFrame) -> DataFrame:
         f"transform(column_lines, line -> {ddl.column_rules('line')}) AS columns",
         f"{ddl.key_names('key_line')} AS primary_key",
     )
-    return definitions.where("size(columns) > 0 AND size(array_except(primary_key, columns.name)) = 0")
+    key_is_known = "size(array_except(primary_key, columns.name)) = 0"
+    return definitions.where(f"size(columns) > 0 AND {key_is_known}")
 
 
 def _checked(lines: DataFrame) -> DataFrame:
     """Each line's ``cells`` and ``key``, or else the ``reason`` to reject it and its ``line``."""
     lines = with_computed(lines, "tokens", STRICT.tokens("line"))
     lines = with_computed(lines, "cells", f"zip_with(tokens, columns, (token, it) -> {_cell()})")
-    is_empty = " AND ".join(f"cell.{kind}_value IS NULL" for kind in ("number", "double", "time", "text"))
+    is_empty = " AND ".join(f"cell.{kind}_value IS NULL" for kind in _VALUE_KINDS)
     reason = f"""CASE
         WHEN columns IS NULL THEN 'no_definition'
         WHEN tokens IS NULL THEN 'syntax'
@@ -129,7 +133,7 @@ def _checked(lines: DataFrame) -> DataFrame:
         filter(cells, cell -> array_contains(primary_key, cell.column_name)) AS cells,
         IF(size(primary_key) = 0, struct({", ".join(LINE_ORDER)}), NULL) AS place) AS key"""
     return lines.selectExpr("*", reason).selectExpr(
-        *LINE_IDENTITY, "table_name", "reason", "cells", key, "IF(reason IS NULL, NULL, line) AS line"
+        *LINE_IDENTITY, "table_name", "reason", "cells", key, "nvl2(reason, line, NULL) AS line"
     )
 
 
@@ -156,7 +160,7 @@ def _cell() -> str:
         f"it.type = 'date' AND {spells('date')} "
         f"OR it.type IN ('datetime', 'timestamp') AND {spells('time')}"
     )
-    others = ", ".join(map(text, [*_INTEGER_BITS, "decimal", "double", "date", "datetime", "timestamp"]))
+    others = ", ".join(map(text, _NOT_TEXT))
     return f"""struct(
         it.name AS column_name,
         CASE {ranges}

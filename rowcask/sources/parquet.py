@@ -24,7 +24,8 @@ def read_table(
     spark: SparkSession, folder: str, name: str, merge_columns: bool = False
 ) -> DataFrame:
     """One table of a folder. With ``merge_columns``, every file is asked for its columns."""
-    return spark.read.parquet(exact_path(table_path(folder, name)), mergeSchema=merge_columns or None)
+    reader = spark.read.option("mergeSchema", "true") if merge_columns else spark.read
+    return reader.parquet(exact_path(table_path(folder, name)))
 
 
 def read_tables(

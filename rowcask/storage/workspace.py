@@ -33,7 +33,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 class WorkingCopy:
-    """A new folder for a copy of source rows, which outlives a stopped job but not a finished one."""
+    """A new folder for copied source rows. It outlives a stopped job but not a finished one."""
 
     def __init__(self, spark: SparkSession):
         shared = Folder(spark, shared_folder(spark))

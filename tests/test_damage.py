@@ -81,7 +81,8 @@ def backups(spark):
             sections.append((seq, lo, hi, len(keys), text.encode()))
         file_id = len(files)
         for seq, *figures, data in sections:
-            manifest.append((file_id, seq, folder, "f", "a.t", *figures, len(data), zlib.crc32(data)))
+            figures += [len(data), zlib.crc32(data)]
+            manifest.append((file_id, seq, folder, "f", "a.t", *figures))
         files.append((file_id, damage(b"".join(section[-1] for section in sections))))
 
     old = [(0, None, 5, [1, 2]), (1, 6, 25, [7, 11, 12, 21])]
@@ -144,7 +145,8 @@ def test_every_table_is_held_to_its_own_definition(spark, tmp_path):
         "a.odd-definition.sql": ["  `s` text,", "  PRIMARY KEY (`gone`)"],
         "a.odd-thread0.sql": ["('x');"],
     }
-    restored = restore_typed(frame(spark, backup_lines("1", files) * 2, LINE_COLUMNS), str(tmp_path))
+    delivered_twice = frame(spark, backup_lines("1", files) * 2, LINE_COLUMNS)
+    restored = restore_typed(delivered_twice, str(tmp_path))
 
     moment = datetime(2024, 3, 10, 2, 30, tzinfo=UTC)
     table = restored.table("1", "a.t")
