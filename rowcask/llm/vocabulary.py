@@ -1,6 +1,7 @@
 """Tokenizer files, and tokenizing each distinct word only once."""
 
 import os
+import string
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -29,6 +30,11 @@ _SEPARATOR = " \x01 "
 # A tokenizer that gives white space no meaning encodes this text as it encodes its words.
 _SPACING_PROBE = " It's  a\ttest ,\n\n1 2 of the\rspaces\v.\fx "
 
+# One that also ignores case, and ends a word at any mark, encodes this text and its simplified form
+# alike. The apostrophe is left out, because it may begin a contraction.
+_MARKS = string.punctuation.replace("'", "")
+_SIMPLIFYING_PROBE = " ".join(f"It'S{mark} ABC{mark}{mark}d{mark}'s" for mark in _MARKS)
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -63,7 +69,7 @@ class Vocabulary:
     def separable_parts(self, texts: pa.Array) -> pa.ListArray:
         """Each text as parts that can be tokenized alone: its words, or else the whole text."""
         if self.ignores_spacing:
-            return pc.ascii_split_whitespace(texts)
+            return pc.ascii_split_whitespace(self._simplified(texts) if self._simplifies else texts)
         return pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32), texts)
 
     def encode_parts(self, parts: Sequence[str]) -> pa.ListArray:
@@ -71,6 +77,38 @@ class Vocabulary:
         encoded = [self._encode_together(some) for some in batched(parts, _WORDS_PER_CALL)]
         return pa.chunked_array(encoded, pa.list_(pa.uint32())).combine_chunks()
 
+    @cached_property
+    def _simplifies(self) -> bool:
+        (simplified,) = self._simplified(pa.array([_SIMPLIFYING_PROBE])).to_pylist()
+        is_tried = simplified != _SIMPLIFYING_PROBE
+        return is_tried and self._ids(simplified) == self._ids(_SIMPLIFYING_PROBE)
+
+    def _simplified(self, texts: pa.Array) -> pa.Array:
+        """Texts with the same tokens and fewer distinct words: ``Word,`` becomes ``word ,``.
+
+        Only ASCII is touched, and no letter that an accent may follow. A block that has an added
+        token, in whatever case, stays as it is.
+        """
+        texts = texts.cast(pa.string())
+        _, offsets, data = texts.buffers()
+        offsets = np.frombuffer(offsets, np.int32, len(texts) + 1, 4 * texts.offset)
+        original = data[offsets[0] : offsets[-1]].to_pybytes()
+        lowered, added = original.lower(), self.tokenizer.get_added_tokens_decoder().values()
+        if any(token.content.encode().lower() in lowered for token in added):
+            return texts
+
+        own, lower = (np.frombuffer(content, np.uint8) for content in (original, lowered))
+        is_mark = np.isin(np.arange(256), list(_MARKS.encode()))
+        marks = np.flatnonzero(np.frombuffer(original.translate(is_mark.tobytes()), bool))
+        cuts = marks[(lower[marks - 1] >= ord("a")) & (lower[marks - 1] <= ord("z"))]
+        simplified, accented = lower.copy(), np.flatnonzero(own[1:] >= 0x80)
+        simplified[accented] = own[accented]
+
+        starts = offsets - offsets[0]
+        starts = (starts + np.searchsorted(cuts, starts)).astype(np.int32)
+        buffers = map(pa.py_buffer, (starts, np.insert(simplified, cuts, ord(" "))))
+        return pa.StringArray.from_buffers(len(texts), *buffers)
+
     def _encode_together(self, parts: Sequence[str]) -> pa.ListArray:
         """Encode words in one call and cut at a separator, unless a word holds its token too."""
         if self.ignores_spacing and len(separator := self._ids(_SEPARATOR)) == 1:

@@ -24,6 +24,7 @@ from tests.support import assert_rows, data_dir, frame, rows_of, run_sql
 
 FILES = ("word_bpe_49k.json", "byte_bpe_50k.json")
 PIECES = "doc_id bigint, piece int, length bigint"
+FRAGMENTS = [*"aJSÉ1 '.,<=\u030c\u0338", "|ENDOFTEXT|>", "|endoftext|>"]
 AWKWARD = [
     None,
     "",
@@ -74,6 +75,15 @@ def test_any_text_is_counted_and_encoded_by_parts_as_the_library_does_it_whole(n
     assert vocabulary(name).encode_parts(parts).flatten().to_pylist() == ids(text, name)
 
 
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=2, max_size=4))
+@settings(deadline=None, max_examples=1_000)
+def test_simplifying_case_and_marks_never_changes_a_token(texts):
+    found = vocabulary().separable_parts(pa.array(texts)[1:]).to_pylist()
+    for text, parts in zip(texts[1:], found, strict=True):
+        assert [token for part in parts for token in ids(part)] == ids(text)
+    assert vocabulary().separable_parts(pa.array(["Word,"])).to_pylist() == [["word", ","]]
+
+
 def test_full_cache_forgets_words_but_not_how_to_get_them():
     cached = WordCache(lambda words: pa.array(map(len, words), pa.int32()), max_bytes=60)
     for seed in range(20):
