@@ -7,51 +7,65 @@ in Raff and Nicholas, "An Alternative to NCD for Large Sequences, Lempel-Ziv Jac
 so their likeness is about 0.2 rather than 0.
 """
 
-from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowcask.llm.arrays import Ragged, sorted_distinct
-from rowcask.llm.tasks import prepare_tasks, valid_text
+from rowcask.llm.arrays import Ragged, mix, offsets_of, sorted_distinct
+from rowcask.llm.tasks import blocks, prepare_tasks, valid_text
+from rowcask.llm.text import code_points, run_hashes
 
 SIGNATURE_SIZE = 256
 
 
-def phrases(text: str) -> set[str]:
-    """Cut a text, from the left, into the shortest pieces that have not been cut off before."""
-    dictionary: set[str] = set()
-    phrase = ""
-    for character in text:
-        phrase += character
-        if phrase not in dictionary:
-            dictionary.add(phrase)
-            phrase = ""
-    return dictionary
-
+def phrase_lengths(text: str) -> list[int]:
+    """Cut a text, from the left, into the shortest pieces that have not been cut off before.
 
-def signature(text: str, size: int = SIGNATURE_SIZE) -> np.ndarray:
-    """Up to ``size`` of the smallest 31-bit hashes of a text's phrases, ascending."""
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, map(str.encode, phrases(text))), np.uint64)
-    return sorted_distinct((hashes >> np.uint64(33)).astype(np.int32))[:size].copy()
+    The dictionary is a trie, so a character costs one step and no phrase is ever spelled out. The
+    lengths add up to that of the text, so the last piece may repeat an earlier one.
+    """
+    root: dict[str, dict] = {}
+    lengths = []
+    node, length = root, 1
+    for character in text:
+        if character in node:
+            node = node[character]
+            length += 1
+        else:
+            node[character] = {}
+            lengths.append(length)
+            node, length = root, 1
+    return lengths if node is root else [*lengths, length - 1]
+
+
+def signatures(texts: pa.Array, size: int = SIGNATURE_SIZE) -> pa.Array:
+    """For each text of a block, up to ``size`` of the smallest 31-bit hashes of its phrases."""
+    points = code_points(texts)
+    lengths = chain.from_iterable(map(phrase_lengths, texts.to_pylist()))
+    cuts = offsets_of(np.fromiter(lengths, np.int64))
+    hashes = (mix(run_hashes(points.values, cuts)) >> np.uint64(33)).astype(np.int32)
+    by_text = Ragged(hashes, np.searchsorted(cuts, points.offsets))
+    return Ragged.of([sorted_distinct(row)[:size] for row in by_text]).to_arrow()
 
 
 def fingerprints(*texts: Column | str, size: int = SIGNATURE_SIZE) -> Column:
-    """An array with the fingerprint, an array of integers, of each of a row's whole texts.
+    """An array with the fingerprint, an ascending array of integers, of each of a row's texts.
 
-    Equal texts have equal fingerprints, and that of a null or empty text is empty. A text that
-    recurs within a row or the next one is parsed only once.
+    Texts are read whole. Equal texts have equal fingerprints, and that of a null or empty text is
+    empty. A text that recurs within a batch of rows is parsed only once.
     """
     prepare_tasks(SparkSession.active())
 
     def of_rows(*columns: pa.Array) -> pa.Array:
-        recent = lru_cache(2 * len(columns))(signature)
-        found = [recent(text.as_py(), size) for row in zip(*columns, strict=True) for text in row]
-        offsets = np.arange(0, len(found) + 1, len(columns), dtype=np.int32)
-        return pa.ListArray.from_arrays(offsets, Ragged.of(found).to_arrow())
+        encoded = pa.concat_arrays(columns).dictionary_encode()
+        distinct = encoded.dictionary
+        found = pa.concat_arrays([signatures(distinct[rows], size) for rows in blocks(distinct)])
+        row_by_row = encoded.indices.to_numpy().reshape(len(columns), -1).T.ravel()
+        offsets = np.arange(0, len(row_by_row) + 1, len(columns), dtype=np.int32)
+        return pa.ListArray.from_arrays(offsets, found.take(row_by_row))
 
     return F.arrow_udf(of_rows, "array<array<int>>")(*map(valid_text, texts))
 

@@ -89,20 +89,26 @@ def split_words(points: Ragged, alphabet: Alphabet) -> Words:
     is_cut[1:-1] = (kinds[1:] != kinds[:-1]) | (kinds[1:] == IDEOGRAPH)
     is_cut[points.offsets] = True
     cuts = np.flatnonzero(is_cut)
-    lengths = np.diff(cuts)
 
-    # A multilinear hash: each character times a random factor for its place in the word.
-    places = np.arange(len(kinds))
+    runs = np.flatnonzero(kinds[cuts[:-1]] != GAP)
+    starts, ends = cuts[runs], cuts[runs + 1]
+    hashes = mix(run_hashes(alphabet.folded.take(points.values), cuts)[runs])
+    return Words(Ragged(hashes, np.searchsorted(starts, points.offsets)), starts, ends)
+
+
+def run_hashes(points: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """An unmixed hash of the code points between each two cuts, which go from 0 to the end.
+
+    The hash is multilinear: each character times a random factor for its place in the run.
+    """
+    lengths = cuts[1:] - cuts[:-1]
+    places = np.arange(len(points))
     places -= np.repeat(cuts[:-1], lengths)
     terms = mix(np.arange(lengths.max(initial=0))).take(places)
-    terms *= alphabet.folded.take(points.values) + np.uint32(1)
-    sums = np.zeros(len(kinds) + 1, np.uint64)
+    terms *= points + np.uint32(1)
+    sums = np.zeros(len(points) + 1, np.uint64)
     np.cumsum(terms, out=sums[1:])
-
-    runs = np.flatnonzero(kinds[cuts[:-1]] != GAP)
-    starts, ends = cuts[runs], cuts[runs + 1]
-    hashes = Ragged(mix(sums[ends] - sums[starts]), np.searchsorted(starts, points.offsets))
-    return Words(hashes, starts, ends)
+    return np.diff(sums[cuts])
 
 
 def growing_ngrams(items: Ragged, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -1,20 +1,49 @@
 """Lempel-Ziv fingerprints against the Jaccard similarity of the whole dictionaries."""
 
+from itertools import accumulate, pairwise
+
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from rowcask.llm.fingerprints import compare_versions, fingerprint, phrases
+from rowcask.llm.fingerprints import compare_versions, fingerprint, phrase_lengths, signatures
 from tests.llm.corpora import LONG_TEXT, evaluate, prose
 from tests.support import frame
 
 VERSIONS = "doc_id bigint, text string, edited_text string, next_text string"
 
 
+def phrases(text):
+    dictionary, phrase = set(), ""
+    for character in text:
+        phrase += character
+        if phrase not in dictionary:
+            dictionary.add(phrase)
+            phrase = ""
+    return dictionary
+
+
 def jaccard(first, second):
     return len(phrases(first) & phrases(second)) / len(phrases(first) | phrases(second))
 
 
 def test_each_phrase_is_an_earlier_one_and_a_character():
     assert phrases("abababa😀ab") == {"a", "b", "ab", "aba", "😀"}
+    assert phrase_lengths("abababa😀ab") == [1, 1, 2, 3, 1, 2]
+
+
+@settings(deadline=None)
+@given(st.text("ab\0😀", max_size=300))
+def test_the_trie_finds_the_phrases_of_a_plain_dictionary_and_each_gets_its_own_hash(text):
+    cuts = accumulate(phrase_lengths(text), initial=0)
+    assert {text[start:end] for start, end in pairwise(cuts)} == phrases(text)
+    first, empty, _, again = signatures(pa.array([text, "", "aa", text])).to_pylist()
+    assert first == again and empty == [] and len(first) == len(phrases(text))
+
+
+def test_one_repeated_character_makes_a_deep_trie():
+    assert phrase_lengths("a" * (3_000 * 3_001 // 2)) == list(range(1, 3_001))
 
 
 def test_equal_texts_have_equal_fingerprints_and_the_end_of_a_long_text_counts(spark):
