@@ -4,10 +4,11 @@ One weight vector over hashed features of the text gives a score. Ordered thresh
 into grades: ``P(grade >= g) = sigmoid(score - threshold[g])``. From these tail probabilities
 follow the expected grade and the chance of reaching any wanted grade.
 
-The features are how densely a text uses each word, and what share of its tokens has which shape.
-The shapes expose shouting, symbol runs, menus and stuttering in any language; the words expose
-subject matter such as abuse. Spark counts every word of the rated sample by grade, and only those
-that tell grades apart are fitted, which bounds the model.
+The features are how densely a text uses each word and stem, and what share of its tokens has which
+shape. The shapes expose shouting, symbol runs, menus and stuttering in any language; the words
+expose subject matter such as abuse, and the stems carry that over to forms that no rated text has.
+Spark counts every word and stem of the rated sample by grade, and only those that tell grades apart
+are fitted, which bounds the model.
 """
 
 from dataclasses import dataclass
@@ -19,11 +20,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowcask.errors import OptionError
-from rowcask.llm.arrays import Ragged, SparseMatrix, places_in, struct_array
+from rowcask.llm.arrays import Ragged, SparseMatrix, mix, places_in, struct_array
 from rowcask.llm.fitting import minimize, sigmoid
 from rowcask.llm.selection import as_join_keys, sample_at_most
 from rowcask.llm.tasks import map_texts
-from rowcask.llm.text import code_points, punctuated_alphabet, split_words
+from rowcask.llm.text import Words, code_points, punctuated_alphabet, split_words
 from rowcask.operators.frames import aggregate
 from rowcask.storage.workspace import materialize
 
@@ -38,6 +39,9 @@ _N_SHAPES = _N_TRAIT_SHAPES + _LONGEST_SHAPE + 1
 # Shares are at most 1 and few, so they are stretched to weigh as much as a handful of words.
 _SHAPE_GAIN = 10.0
 
+# A stem is this many characters from the start of a word. It counts as a word of its own.
+_STEM_LENGTHS = (4, 6)
+
 # A word has the value 1 if it is one in this many tokens, and approaches 2 if it is more frequent.
 _TOKENS_PER_USE = 200
 
@@ -63,10 +67,14 @@ def text_features(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
     ):
         shapes = 2 * shapes + trait
     lengths = _N_TRAIT_SHAPES + np.minimum(words.ends - words.starts, _LONGEST_SHAPE)
-    hashed = (hashes >> np.uint64(64 - _FEATURE_BITS)).view(np.int64)
 
-    uses = owners << _FEATURE_BITS | np.stack([hashed, shapes, lengths])
-    uses, counts = np.unique(uses, return_counts=True)
+    in_text = owners << _FEATURE_BITS
+    uses = [in_text | feature for feature in (_as_features(hashes), shapes, lengths)]
+    folded = alphabet.folded.take(points.values)
+    for length in _STEM_LENGTHS:
+        long_enough, stems = _stems(folded, words, length)
+        uses.append(in_text[long_enough] | _as_features(stems))
+    uses, counts = np.unique(np.concatenate(uses), return_counts=True)
     rows, features = uses >> _FEATURE_BITS, uses & (1 << _FEATURE_BITS) - 1
     shares = counts / words.hashes.lengths()[rows]
     saturated = 2 * shares / (shares + 1 / _TOKENS_PER_USE)
@@ -74,6 +82,19 @@ def text_features(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
     return Ragged(features, np.searchsorted(rows, np.arange(len(texts) + 1))), values
 
 
+def _as_features(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - _FEATURE_BITS)).view(np.int64)
+
+
+def _stems(points: np.ndarray, words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which words have at least ``length`` characters, and a hash of the first so many."""
+    long_enough = np.flatnonzero(words.ends - words.starts >= length)
+    starts, hashes = words.starts[long_enough], np.full(len(long_enough), length, np.uint64)
+    for place in range(length):
+        hashes = mix(hashes + points[starts + place])
+    return long_enough, hashes
+
+
 def _repeats(hashes: np.ndarray, owners: np.ndarray, distance: int) -> np.ndarray:
     """Whether each token equals the one that stands ``distance`` before it in the same text."""
     same = np.zeros(len(hashes), bool)

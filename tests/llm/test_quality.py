@@ -46,6 +46,15 @@ def test_odd_ratings_and_texts(spark):
     assert_rows(keep_graded(docs, model, 1), [(1,), (2,), (5,), (6,)], "doc_id")
 
 
+def test_an_unseen_form_of_a_telling_word_counts_by_its_stem(spark):
+    rows = [(n, prose(n) + (f" rascal{n}" if n % 2 else f" friend{n}")) for n in range(100)]
+    ratings = frame(spark, [(n, 1 - n % 2) for n in range(100)], RATINGS)
+    model = fit_quality_model(documents(spark, rows), ratings, 2)
+    texts = [f"{prose(500)} {word}" for word in ("rascally", "friendly")]
+    found = evaluate(spark, model.grade("text"), texts)
+    assert [round(it["expected_grade"]) for it in found] == [0, 1]
+
+
 @pytest.mark.parametrize(("ratings", "grade"), [([], 2), ([(1, 1)], 1)])
 def test_without_a_choice_of_grades_the_model_is_constant(spark, ratings, grade):
     model = fit_quality_model(documents(spark, [(1, "text")]), frame(spark, ratings, RATINGS), 3)
