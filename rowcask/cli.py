@@ -84,6 +84,7 @@ def _source(spark: SparkSession, given: argparse.Namespace, chunk_size: int) ->
         lock_tables=given.lock_tables,
         log_position=given.log_position,
         replication_position=given.replication_position,
+        estimate_rows=given.estimate_rows,
     )
 
 
@@ -211,6 +212,7 @@ def _add_source(parser: argparse.ArgumentParser) -> None:
     add("--no-lock-tables", dest="lock_tables", action="store_false", help="let writers go on")
     add("--log-position", action="store_true", help="record the server's log position")
     add("--replication-position", action="store_true", help="record its position as a replica")
+    add("--estimate-rows", action="store_true", help="base a dry run on the server's statistics")
 
 
 def _add_output(parser: argparse.ArgumentParser) -> None:
