@@ -12,11 +12,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rowcask.errors import OptionError
 from rowcask.llm.tasks import valid_text
 
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
 
+TURNS_PER_PART = 4096
+
 
 def escape(text: Column) -> Column:
     """The text without anything that could be taken for a marker."""
@@ -29,36 +32,44 @@ def unescape(text: Column) -> Column:
 
 
 def format_conversations(
-    turns: DataFrame, trained_roles: Sequence[str] = ("assistant",)
+    turns: DataFrame,
+    trained_roles: Sequence[str] = ("assistant",),
+    turns_per_part: int = TURNS_PER_PART,
 ) -> DataFrame:
-    """Write each branch of a conversation as one text, which must fit into a task.
+    """Write each branch of a conversation as one text.
 
-    A null role or text is empty. Rows with the same turn go by what is written for them.
+    A branch with very many turns continues in further rows, which different tasks write. Put end
+    to end, these parts are its text. A null role or text is empty. Rows without a turn come first,
+    and rows with the same turn go by what is written for them.
 
     Args:
-        turns: ``conv_id``, ``branch``, ``turn``, ``role`` and ``text``.
+        turns: ``conv_id``, ``branch``, ``turn`` from 0, ``role`` and ``text``.
         trained_roles: Whose texts the loss is computed on.
+        turns_per_part: How many turn numbers one row covers.
 
     Returns:
-        ``conv_id``, ``branch``, ``formatted`` and ``loss_mask``: the ``start`` and exclusive
-        ``end``, in code points of ``formatted``, of each text of a trained role.
+        ``conv_id``, ``branch``, ``part`` from 0, ``formatted`` and ``loss_mask``: the ``start`` and
+        exclusive ``end``, in code points of ``formatted``, of each text of a trained role.
     """
+    if turns_per_part < 1:
+        raise OptionError("a part must hold at least one turn")
     header = F.concat(F.lit(TURN_START), F.url_encode(valid_text("role")), F.lit("\n"))
     written = turns.select(
         "conv_id",
         "branch",
+        F.expr(f"greatest(turn div {turns_per_part}, 0) AS part"),
         "turn",
         F.concat(header, escape(valid_text("text")), F.lit(TURN_END)).alias("written"),
         F.when(F.col("role").isin(*trained_roles), F.length(header)).alias("header_length"),
     )
-    so_far = Window.partitionBy("conv_id", "branch").orderBy("turn", "written")
+    so_far = Window.partitionBy("conv_id", "branch", "part").orderBy("turn", "written")
     end = F.sum(F.length("written")).over(so_far.rowsBetween(Window.unboundedPreceding, 0))
     placed = written.withColumn("end", end)
 
     start = placed.end - F.length("written") + placed.header_length
     span = F.struct(start.alias("start"), (placed.end - len(TURN_END)).alias("end"))
     in_order = F.sort_array(F.collect_list(F.struct("end", "written")))
-    return placed.groupBy("conv_id", "branch").agg(
+    return placed.groupBy("conv_id", "branch", "part").agg(
         F.array_join(in_order.written, "").alias("formatted"),
         F.sort_array(F.collect_list(F.when(start.isNotNull(), span))).alias("loss_mask"),
     )

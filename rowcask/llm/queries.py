@@ -8,7 +8,8 @@ results mark as ``held_out``, so that their accuracy can be measured there.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowcask.llm.chat_template import format_conversations, masked_texts, read_turns
+from rowcask.llm.chat_digests import digest_conversations
+from rowcask.llm.chat_template import format_conversations
 from rowcask.llm.decontamination import find_contamination
 from rowcask.llm.language import fit_language_model
 from rowcask.llm.licenses import UNKNOWN, fit_license_model
@@ -135,22 +136,7 @@ def packing_layout(docs: DataFrame) -> DataFrame:
 
 def formatted_digests(turns: DataFrame) -> DataFrame:
     """Format each conversation, read it back, and digest its turns and its trained text."""
-    chats = format_conversations(best_branches(as_reply_chains(turns)))
-    read_back = chats.select(
-        "conv_id",
-        read_turns(chats.formatted).alias("turns"),
-        F.array_join(masked_texts(chats.formatted, chats.loss_mask), "").alias("trained"),
-        F.length("formatted").alias("formatted_chars"),
-    )
-    lines = r"transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n'))"
-    return read_back.selectExpr(
-        "conv_id",
-        "bigint(size(turns)) AS n_turns",
-        f"sha2(array_join({lines}, ''), 256) AS turns_sha256",
-        "bigint(length(trained)) AS loss_chars",
-        "sha2(trained, 256) AS loss_sha256",
-        "bigint(formatted_chars) AS formatted_chars",
-    )
+    return digest_conversations(format_conversations(best_branches(as_reply_chains(turns))))
 
 
 def _listed_spans(spans: Column, label: str) -> Column:

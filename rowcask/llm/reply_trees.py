@@ -9,22 +9,30 @@ of the chosen paths only. Texts take no part until the last join.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowcask.operators.frames import union_all
+from rowcask.operators.frames import aggregate, union_all
 from rowcask.operators.keyed import latest_per_key, lookup_join
 from rowcask.storage.workspace import materialize, materialize_observed
 
 _MESSAGE = ["conv_id", "message_id"]
+_LAST_BLOCK = 2**63 - 1
 
 
-def as_reply_chains(turns: DataFrame) -> DataFrame:
+def as_reply_chains(turns: DataFrame, turns_per_block: int = 4096) -> DataFrame:
     """Turn ``conv_id``, ``turn``, ``role`` and ``text`` into messages that each answer the last.
 
-    Every row becomes a message, repeated rows too. Rows without a turn come last, and rows with
-    the same turn go by role, then text.
+    Every row that has a conversation becomes a message, repeated rows too. Rows without a turn
+    come last, and rows with the same turn go by role, then text. Blocks of turns are numbered
+    apart, each starting from the count of those before it, so a huge conversation is shared out.
     """
+    block = f"coalesce(turn div {turns_per_block}, {_LAST_BLOCK}L) AS block"
+    turns = turns.selectExpr("conv_id", block, "turn", "role", "text")
+    blocks = aggregate(turns, ["conv_id", "block"], "count(*) AS n").selectExpr(
+        "conv_id", "block", "sum(n) OVER (PARTITION BY conv_id ORDER BY block) - n AS n_before"
+    )
     order = "turn NULLS LAST, role NULLS LAST, text NULLS LAST"
-    number = f"row_number() OVER (PARTITION BY conv_id ORDER BY {order}) AS message_id"
-    return turns.selectExpr("conv_id", number, "role", "text").selectExpr(
+    number = f"n_before + row_number() OVER (PARTITION BY conv_id, block ORDER BY {order})"
+    turns = turns.join(blocks, ["conv_id", "block"])
+    return turns.selectExpr("conv_id", f"{number} AS message_id", "role", "text").selectExpr(
         "*", "nullif(message_id - 1, 0) AS parent_id", "0D AS score"
     )
 
@@ -47,11 +55,11 @@ def best_branches(messages: DataFrame, per_conversation: int = 1) -> DataFrame:
     """
     score = "coalesce(nanvl(double(score), 0D), 0D) AS score"
     known = messages.selectExpr(*_MESSAGE, "parent_id", "role", "text", score)
-    known = known.dropna(subset=_MESSAGE)
-    known = materialize(latest_per_key(known, _MESSAGE, ["score", "parent_id", "role", "text"]))
-    paths, jumps = _measure_paths(known)
+    known = materialize(known.dropna(subset=_MESSAGE))
+    links = latest_per_key(known.drop("role", "text"), _MESSAGE, ["score", "parent_id"])
+    paths, jumps = _measure_paths(links)
 
-    parents = known.selectExpr("conv_id", "parent_id AS message_id").distinct()
+    parents = links.selectExpr("conv_id", "parent_id AS message_id").distinct()
     order = "total / length DESC, length DESC, message_id"
     leaves = paths.join(parents, _MESSAGE, "left_anti").selectExpr(
         *_MESSAGE,
@@ -65,7 +73,8 @@ def best_branches(messages: DataFrame, per_conversation: int = 1) -> DataFrame:
         both = f"inline(array(struct(message_id, turn), {above}))"
         turns = turns.join(jump, _MESSAGE, "left")
         turns = turns.selectExpr("conv_id", "branch", "branch_score", both).where("turn >= 0")
-    return turns.join(known, _MESSAGE).select(
+    texts = latest_per_key(known, _MESSAGE, ["score", "parent_id", "role", "text"])
+    return turns.join(texts, _MESSAGE).select(
         "conv_id", "branch", "branch_score", "turn", "message_id", "role", "text"
     )
 

@@ -3,10 +3,12 @@
 All conversations are made up for the test.
 """
 
+import hashlib
 import random
 
 from pyspark.sql import functions as F
 
+from rowcask.llm.chat_digests import digest_conversations
 from rowcask.llm.chat_template import format_conversations, masked_texts, read_turns
 from rowcask.llm.queries import formatted_digests
 from rowcask.llm.reply_trees import as_reply_chains, best_branches
@@ -70,3 +72,23 @@ def test_rows_with_nulls_ties_and_repeats_all_become_turns(spark):
     assert chat.formatted == "".join(f"<|im_start|>{turn}<|im_end|>\n" for turn in written)
     assert [tuple(span) for span in chat.loss_mask] == [(76, 76), (109, 109)]
     assert formatted_digests(frame(spark, [], TURNS)).count() == 0
+
+
+def test_conversations_in_several_parts_digest_like_whole_ones(spark):
+    def sha256(text):
+        return hashlib.sha256(text.encode()).hexdigest()
+
+    rows, expected = [], []
+    for conv_id, size in enumerate([1, 2, 3, 4, 6, 14]):
+        chat = [(["user", "assistant"][n % 2], f"é<|{conv_id} {n}") for n in range(size)]
+        numbers = [*range(-5, 3 * size - 8, 3), None]
+        rows += [(conv_id, number, *turn) for number, turn in zip(numbers, chat, strict=True)]
+        lines = "".join(f"{role}\n{text}\n" for role, text in chat)
+        trained = "".join(text for _, text in chat[1::2])
+        n_chars = sum(len(f"<|im_start|>{role}\n\\{text}<|im_end|>\n") for role, text in chat)
+        expected.append((conv_id, size, sha256(lines), len(trained), sha256(trained), n_chars))
+    messages = as_reply_chains(frame(spark, rows[::-1], TURNS), turns_per_block=4)
+    chats = format_conversations(best_branches(messages), turns_per_part=3)
+    assert_rows(digest_conversations(chats, turns_per_part=3), expected)
+    sizes = chats.where("conv_id = 5").select("part", F.size(read_turns(chats.formatted)))
+    assert_rows(sizes, enumerate([3, 3, 3, 3, 2]))
