@@ -4,7 +4,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowcask.dump.reader import UNCOMPRESSED_NAME
+from rowcask.dump.reader import uncompressed_name
 from rowcask.functions import dump_format
 from rowcask.functions.constants import is_one_of, text
 from rowcask.operators.frames import aggregate, union_all
@@ -39,7 +39,7 @@ def read_backup_lines(spark: SparkSession, folders: Mapping[str, str]) -> DataFr
     pieces = union_all(
         spark.read.text(exact_path(path), lineSep="\n", pathGlobFilter="*.sql{,.gz}").selectExpr(
             f"{text(name)} AS folder",
-            f"{UNCOMPRESSED_NAME} AS file_name",
+            f"{uncompressed_name()} AS file_name",
             "_metadata.file_block_start AS split_start",
             "monotonically_increasing_id() AS read_order",
             "value AS line",

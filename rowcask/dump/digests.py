@@ -23,3 +23,16 @@ OF_PARTS = {
 
 DIGEST_TUPLES = tuple(f"{digest} AS {name}" for name, digest in OF_TUPLES.items())
 DIGEST_PARTS = tuple(f"{digest} AS {name}" for name, digest in OF_PARTS.items())
+
+# The aggregates over all records of a file, which also cover its settings, comments and separators.
+OF_RECORDS = {
+    "file_size": "max(file_size)",
+    "n_records": "count(*)",
+    "hash_sum": "sum(CAST(record_hash AS decimal(28, 0)))",
+}
+
+# The aggregate that combines those into the digest of a file.
+DIGEST_FILE = (
+    "struct(max(file_size) AS n_bytes, sum(n_records) AS n_statements, sum(hash_sum) AS hash_sum) "
+    "AS digest"
+)

@@ -12,14 +12,13 @@ from rowcask.dump.folder import Attempt, Commit, Description, DumpFolder
 from rowcask.dump.layout import DataFile, commit_groups, lay_out
 from rowcask.dump.manifest import write_manifest
 from rowcask.dump.options import DumpOptions, KeylessPolicy
-from rowcask.dump.verify import file_digests
 from rowcask.dump.writer import count_not_finite_in, write_data_files
 from rowcask.errors import EmptySelectionError, KeylessTableError, OptionError
 from rowcask.functions.ddl import definition_template
 from rowcask.functions.dump_format import DEFINITION_ENDING, GZIP_ENDING
 from rowcask.functions.literals import tuple_text
 from rowcask.functions.names import quote_name
-from rowcask.parallel import in_parallel, side_by_side
+from rowcask.parallel import in_parallel
 from rowcask.plans.chunks import plan_tables
 from rowcask.sources.snapshot import TABLES_PER_JOB, Snapshot, Source, TableCount, TableSnapshot
 from rowcask.storage.workspace import WorkingCopy
@@ -109,7 +108,8 @@ class DumpJob:
             self._write_group(files, run_no)
             n_written += len(files)
 
-        side_by_side(self.spark, self._finish_files, lambda: write_manifest(self.dump))
+        self._write_text_files()
+        write_manifest(self.dump)
         self.dump.record_completion()
         for copy in self._copies:
             copy.release()
@@ -192,10 +192,6 @@ class DumpJob:
             [name for name, staged in commit.staged.items() if staged and name not in present],
         )
 
-    def _finish_files(self) -> None:
-        self._write_text_files()
-        self.dump.file_table.replace(file_digests(self.spark, self.dump.folder.root))
-
     def _write_text_files(self) -> None:
         template = definition_template(self.options.use_database, self.options.add_drop_table)
         contents = {

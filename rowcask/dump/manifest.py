@@ -2,19 +2,23 @@
 
 from pyspark.sql import DataFrame
 
-from rowcask.dump.digests import DIGEST_PARTS, DIGEST_TUPLES
+from rowcask.dump.digests import DIGEST_FILE, DIGEST_PARTS, OF_RECORDS, OF_TUPLES
 from rowcask.dump.folder import DumpFolder
-from rowcask.dump.reader import read_statements, split_tuples
+from rowcask.dump.reader import read_sql_files, uncompressed_name
 from rowcask.errors import IntegrityError
 from rowcask.functions.constants import pick
+from rowcask.functions.dump_format import data_file_table, is_data_file, labelled_seq
+from rowcask.functions.parsing import without_ends
 from rowcask.operators.frames import aggregate
+from rowcask.parallel import side_by_side
+from rowcask.storage.stored_table import StoredTable
 from rowcask.storage.workspace import observed
 
 _FROM_PLAN = ("table_no", "kind", "lo", "hi", "min_key", "max_key", "planned_rows")
 
 
 def write_manifest(dump: DumpFolder) -> None:
-    """Read the data files back, hold them against the plan and store the result.
+    """Read the files back once, hold them against the plan and store what chunks and files hold.
 
     The manifest has one row per chunk: ``table_schema``, ``table_name``, ``chunk_key``, ``stem``
     and ``seq``; from the plan ``kind``, ``lo``, ``hi``, ``min_key`` and ``max_key``; and from the
@@ -23,8 +27,39 @@ def write_manifest(dump: DumpFolder) -> None:
     Raises:
         IntegrityError: The files do not hold the planned number of rows for every chunk.
     """
+    digests = _read_back(dump)
+    with dump.folder.staging() as staging:
+        stored = StoredTable(dump.spark, dump.folder.path(staging))
+        found = stored.read_parts([stored.write_part(digests)], digests.schema)
+        side_by_side(
+            dump.spark,
+            lambda: _store_chunks(dump, found),
+            lambda: dump.file_table.replace(aggregate(found, ["file_name"], DIGEST_FILE)),
+        )
+
+
+def _read_back(dump: DumpFolder) -> DataFrame:
+    """The digests of tuples and of records by ``file_name`` and ``seq``, null outside of chunks."""
+    seq = labelled_seq("substring_index(record, '\\n', 1)")
+    records = read_sql_files(dump.spark, dump.folder.root).selectExpr(
+        "*", f"IF({is_data_file(uncompressed_name('file_name'))}, {seq}, NULL) AS seq"
+    )
+    lines = records.selectExpr("*", "posexplode(split(record || ';', '\\n')) AS (line_no, line)")
+    return aggregate(
+        lines.selectExpr(
+            "*",
+            "seq IS NOT NULL AND startswith(line, '(') AS is_tuple",
+            f"{without_ends('line', 0, 1)} AS tuple_text",
+        ),
+        ["file_name", "seq"],
+        *(f"{total} FILTER (WHERE is_tuple) AS {name}" for name, total in OF_TUPLES.items()),
+        *(f"{total} FILTER (WHERE line_no = 0) AS {name}" for name, total in OF_RECORDS.items()),
+    )
+
+
+def _store_chunks(dump: DumpFolder, found: DataFrame) -> None:
     chunks, seen = observed(
-        _planned_and_found(dump), n_wrong="count_if(NOT n_rows <=> planned_rows)"
+        _planned_and_found(dump, found), n_wrong="count_if(NOT n_rows <=> planned_rows)"
     )
     manifest = chunks.drop("table_no", "planned_rows")
     part = dump.manifest_table.write_part(manifest)
@@ -33,14 +68,14 @@ def write_manifest(dump: DumpFolder) -> None:
     dump.manifest_table.commit([part], manifest.schema)
 
 
-def _planned_and_found(dump: DumpFolder) -> DataFrame:
+def _planned_and_found(dump: DumpFolder, found: DataFrame) -> DataFrame:
     def of_table(attribute: str) -> str:
         return pick([getattr(table, attribute) for table in dump.tables], "string", "table_no")
 
     plan = dump.plan_table.read().withColumnRenamed("n_rows", "planned_rows")
     planned = plan.selectExpr("*", f"{of_table('stem')} AS stem")
-    tuples = split_tuples(read_statements(dump.spark, dump.folder.root))
-    found = aggregate(tuples, ["file_name", "stem", "seq"], *DIGEST_TUPLES)
+    stem = f"{data_file_table(uncompressed_name('file_name'))} AS stem"
+    found = found.where("n_rows > 0").selectExpr(stem, "seq", *OF_TUPLES)
     chunks = aggregate(
         planned.unionByName(found, allowMissingColumns=True),
         ["stem", "seq"],

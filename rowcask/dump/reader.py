@@ -18,7 +18,6 @@ from rowcask.storage.folder import exact_path
 
 # Spark reports file names in URI form, in which a plus sign stands for itself.
 FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
-UNCOMPRESSED_NAME = f"regexp_replace({FILE_NAME}, {text(r'\.gz\z')}, '')"
 
 _FIRST_TUPLE = "substring_index(substring_index(statement, '\\n', 2), '\\n', -1)"
 _LAST_TUPLE = "substring_index(statement, '\\n', -1)"
@@ -32,6 +31,28 @@ STATEMENT_FIGURES = (
 )
 
 
+def uncompressed_name(file_name: str = FILE_NAME) -> str:
+    """The expression for a file's name without the ending that compression adds."""
+    return f"regexp_replace({file_name}, {text(r'\.gz\z')}, '')"
+
+
+def read_sql_files(spark: SparkSession, path: str, **reader_options: str) -> DataFrame:
+    """The text between the statement ends of all SQL files: data, definitions and positions.
+
+    Returns:
+        ``file_name``, ``file_size``, ``record`` and ``record_hash``.
+    """
+    records = spark.read.options(**reader_options).text(
+        exact_path(path), lineSep=dump_format.STATEMENT_END, pathGlobFilter="*.sql{,.gz}"
+    )
+    return records.selectExpr(
+        f"{FILE_NAME} AS file_name",
+        "_metadata.file_size",
+        "value AS record",
+        "xxhash64(value) AS record_hash",
+    )
+
+
 def read_records(spark: SparkSession, folder: str, **reader_options: str) -> DataFrame:
     """The text between the statement ends of a folder's plain and gzip data files.
 
@@ -42,9 +63,9 @@ def read_records(spark: SparkSession, folder: str, **reader_options: str) -> Dat
     records = spark.read.options(**reader_options).text(
         exact_path(folder), lineSep=dump_format.STATEMENT_END, pathGlobFilter="*[0-9].sql{,.gz}"
     )
-    return records.where(dump_format.is_data_file(UNCOMPRESSED_NAME)).selectExpr(
+    return records.where(dump_format.is_data_file(uncompressed_name())).selectExpr(
         f"{FILE_NAME} AS file_name",
-        f"{dump_format.data_file_table(UNCOMPRESSED_NAME)} AS stem",
+        f"{dump_format.data_file_table(uncompressed_name())} AS stem",
         "_metadata.file_block_start AS split_start",
         "value AS record",
     )

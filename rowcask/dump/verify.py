@@ -3,14 +3,13 @@
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
-from rowcask.dump.digests import DIGEST_PARTS, DIGEST_TUPLES, OF_PARTS
+from rowcask.dump.digests import DIGEST_FILE, DIGEST_PARTS, DIGEST_TUPLES, OF_PARTS, OF_RECORDS
 from rowcask.dump.folder import DumpFolder
-from rowcask.dump.reader import FILE_NAME, read_records, split_tuples
+from rowcask.dump.reader import read_records, read_sql_files, split_tuples
 from rowcask.functions.constants import text
 from rowcask.functions.dump_format import STATEMENT_END, labelled_seq
 from rowcask.operators.frames import aggregate, listed_rows
 from rowcask.parallel import in_parallel
-from rowcask.storage.folder import exact_path
 
 
 def verify_dump(spark: SparkSession, path: str) -> DataFrame:
@@ -48,16 +47,9 @@ def verify_dump(spark: SparkSession, path: str) -> DataFrame:
 
 def file_digests(spark: SparkSession, path: str, **reader_options: str) -> DataFrame:
     """The ``file_name`` of each SQL file, and a ``digest`` of its size and all its statements."""
-    statements = spark.read.options(**reader_options).text(
-        exact_path(path), lineSep=STATEMENT_END, pathGlobFilter="*.sql{,.gz}"
-    )
-    hashes = statements.selectExpr(
-        f"{FILE_NAME} AS file_name",
-        "_metadata.file_size",
-        "CAST(xxhash64(value) AS decimal(28, 0)) AS hash",
-    )
-    digest = "struct(max(file_size) AS n_bytes, count(*) AS n_statements, sum(hash) AS hash_sum)"
-    return aggregate(hashes, ["file_name"], f"{digest} AS digest")
+    sums = (f"{total} AS {name}" for name, total in OF_RECORDS.items())
+    files = aggregate(read_sql_files(spark, path, **reader_options), ["file_name"], *sums)
+    return aggregate(files, ["file_name"], DIGEST_FILE)
 
 
 def verify_files(manifest: DataFrame, folder: str) -> DataFrame:
