@@ -7,7 +7,7 @@ step and not in another.
 
 from abc import ABC, abstractmethod
 from bisect import bisect_left
-from collections.abc import Mapping, Sequence
+from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import Any, NamedTuple, Self
 
@@ -22,12 +22,16 @@ from rowcask.functions.ddl import create_table_sql
 from rowcask.functions.dump_format import file_stem
 from rowcask.functions.names import quote_name
 from rowcask.parallel import in_parallel
+from rowcask.sources.footers import declared_layout
 from rowcask.storage.folder import Folder, exact_path
 from rowcask.storage.workspace import WorkingCopy
 
 # A job over more tables than this would spend its time on query planning.
 TABLES_PER_JOB = 64
 
+# Up to this many footers of a table are cheaper to compare directly than to read in a job.
+_FEW_FILES = 8
+
 _TEXT_COLUMNS = "id bigint, tuple_text string"
 
 
@@ -110,17 +114,9 @@ class TableSnapshot:
         files = list_files(spark, [root]) if listed is None else files_below(listed, base_path)
         if any(file.path == base_path for file in files):
             base_path = None
-        if "columns" not in more:
-            reader = spark.read.option("basePath", base_path) if base_path else spark.read
-            try:
-                paths = [exact_path(file.path) for file in files]
-                more["columns"] = reader.parquet(*paths, mergeSchema=True).schema
-            except Py4JJavaError as error:
-                if "CANNOT_MERGE" not in str(error):
-                    raise
-                problem = f"the files of {quote_name(schema, name)} disagree on a column's type"
-                raise IntegrityError(problem) from error
-        return cls(schema=schema, name=name, files=files, base_path=base_path, **more)
+        attributes = {"columns": StructType(), **more}
+        table = cls(schema=schema, name=name, files=files, base_path=base_path, **attributes)
+        return table if "columns" in more else replace(table, columns=_merged_columns(spark, table))
 
     @classmethod
     def from_json(cls, document: Mapping[str, Any]) -> Self:
@@ -177,11 +173,45 @@ class TableSnapshot:
 
 
 def fix_tables(spark: SparkSession, roots: Mapping[tuple[str, str], str]) -> list[TableSnapshot]:
-    """Fix Parquet tables, given by schema and name, with one listing for all of them."""
+    """Fix Parquet tables, given by schema and name, with one listing for all of them.
+
+    Small tables whose files are laid out alike, as those of many tenants are, also share the job
+    that finds their columns.
+    """
     listed = list_files(spark, list(roots.values()))
-    return in_parallel(
-        spark, lambda name: TableSnapshot.of_parquet(spark, *name, roots[name], listed), roots
-    )
+
+    def without_columns(name: tuple[str, str]) -> TableSnapshot:
+        return TableSnapshot.of_parquet(spark, *name, roots[name], listed, columns=StructType())
+
+    tables = in_parallel(spark, without_columns, roots)
+    layouts = in_parallel(spark, lambda table: _layout(spark, table), tables)
+    examples = dict(zip(layouts, tables, strict=True))
+    found = in_parallel(spark, lambda table: _merged_columns(spark, table), examples.values())
+    columns = dict(zip(examples, found, strict=True))
+    return [replace(table, columns=columns[it]) for table, it in zip(tables, layouts, strict=True)]
+
+
+def _layout(spark: SparkSession, table: TableSnapshot) -> Hashable:
+    """A value that only tables with the same columns share. Subfolders may add columns."""
+    if len(table.files) > _FEW_FILES:
+        return table.schema, table.name
+
+    def subfolder(file: SourceFile) -> str:
+        return file.path.removeprefix(table.base_path or file.path).rpartition("/")[0]
+
+    return tuple((subfolder(f), declared_layout(spark, f.path, f.n_bytes)) for f in table.files)
+
+
+def _merged_columns(spark: SparkSession, table: TableSnapshot) -> StructType:
+    reader = spark.read.option("basePath", table.base_path) if table.base_path else spark.read
+    paths = [exact_path(file.path) for file in table.files]
+    try:
+        return reader.parquet(*paths, mergeSchema=True).schema
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE" not in str(error):
+            raise
+        problem = f"the files of {table.quoted_name} disagree on a column's type"
+        raise IntegrityError(problem) from error
 
 
 class TableCount(NamedTuple):

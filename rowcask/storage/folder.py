@@ -57,10 +57,11 @@ class Folder:
         """Create a subfolder, and the folders above it, unless it exists."""
         self._file_system.mkdirs(self._hadoop_path(name))
 
-    def read_bytes(self, name: str) -> bytes:
-        """The whole content of a file."""
+    def read_bytes(self, name: str, start: int = 0) -> bytes:
+        """The content of a file, from the byte ``start`` to its end."""
         stream = self._file_system.open(self._hadoop_path(name))
         try:
+            stream.seek(start)
             return bytes(stream.readAllBytes())
         finally:
             stream.close()

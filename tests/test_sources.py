@@ -15,8 +15,9 @@ from rowcask.plans.keys import profile_keys
 from rowcask.plans.ranges import read_chunks
 from rowcask.restore.database import read_dumped_table
 from rowcask.restore.replay import REPLAYED_FILE, repair_dump
+from rowcask.sources.footers import declared_layout
 from rowcask.sources.position import LogPosition, position_text
-from rowcask.sources.snapshot import Snapshot, TableSnapshot, files_below, list_files
+from rowcask.sources.snapshot import Snapshot, TableSnapshot, files_below, fix_tables, list_files
 from tests.support import assert_rows, frame, physical_plan
 
 CATALOG = (
@@ -54,6 +55,28 @@ def test_listing_many_tables_takes_no_job_per_table(spark, tmp_path):
     assert [len(files_below(listed, f"file:{root}")) for root in roots] == [1] * 200
 
 
+def test_tables_with_one_layout_share_the_job_that_finds_their_columns(spark, tmp_path):
+    roots = {("db", f"t{n}"): write(tmp_path / f"t{n}", id=range(n + 1)) for n in range(200)}
+    write(tmp_path / "text/1", id=["a"])
+    write(tmp_path / "grown/1", id=[1])
+    write(tmp_path / "grown/2", id=[2], more=[0.5])
+    write(tmp_path / "parted/day=7/1", id=[1])
+    roots |= {("db", name): f"{tmp_path}/{name}" for name in ("text", "grown", "parted")}
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "columns")
+    tables = fix_tables(spark, roots)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("columns")) <= 6
+    expected = ["id:bigint"] * 200 + ["id:string", "id:bigint,more:double", "id:bigint,day:int"]
+    assert [t.columns.simpleString() for t in tables] == [f"struct<{it}>" for it in expected]
+
+
+# These damaged files are made up for the test.
+@pytest.mark.parametrize("content", [b"", b"PAR1", b"no table at all", b"PAR1xxxx\4\0\0\0PAR1"])
+def test_a_damaged_file_shares_its_layout_with_no_other(spark, tmp_path, content):
+    (tmp_path / "file").write_bytes(content)
+    assert declared_layout(spark, f"{tmp_path}/file", len(content)) == f"{tmp_path}/file"
+
+
 def test_catalog_gives_the_tables_keys_and_definitions(spark, tmp_path):
     unique = [("s", "varchar", "PRI", False), ("n", "int", "UNI", True)]
     entries = [
