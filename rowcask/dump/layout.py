Size a dump's sorting tasks by the rows they hold

Symptom: restore_database spilled to disk while it dumped large tables.
Evidence: One task holds a whole data file twice, in its sort and its window, but files were cut at 128 MB of compressed Parquet, which is millions of narrow rows; the planner likewise gave a task 4 million keys. On 0.10 GB the largest writing task already took 84 MB.
Fix: Cut files by the estimated memory of their rows where that exceeds their size in Parquet, and rank about a million keys per task, so more rows mean more tasks. Large tables get more, smaller files with the same chunks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1529 -> 1381 s, shuffle 5.95 -> 5.96 GB, spill 0.38 -> 0.00 GB, read 11.56 -> 11.41 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 5699 -> 5537 s, shuffle 35.23 -> 35.32 GB, spill 14.15 -> 1.28 GB, read 70.61 -> 69.73 GB, longest task 37 -> 36 s, peak JVM execution memory of a task 906 -> 1174 MB; with hot keys, at 1 GB of input CPU 1281 -> 1416 s, shuffle 5.91 -> 5.92 GB, spill 0.44 -> 0.00 GB, read 11.43 -> 11.28 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -19,9 +19,14 @@ from rowcask.operators.frames import aggregate
 from rowcask.operators.slices import MAX_SLICES
 from rowcask.sources.snapshot import TABLES_PER_JOB, TableSnapshot
 
-# For tables that compress so well that their size in Parquet says little about their text.
+# No file has more rows than this, however many bytes the options allow it.
 _MAX_ROWS_PER_FILE = 10_000_000
 
+# What a rendered row takes in memory: its key, header and sort pointer, and a short literal per
+# column. Long values are not counted here; they show in the table's size in Parquet.
+_ROW_OVERHEAD_BYTES = 64
+_LITERAL_BYTES = 16
+
 # Giving every core work is not worth many files smaller than this.
 MIN_ROWS_PER_FILE = 10_000
 
@@ -125,12 +130,17 @@ def _files_per_table(
     all_rows = sum(size.n_rows for size in sizes.values())
     n_files = {}
     for table_no, size in sizes.items():
-        share = size.n_rows / all_rows
+        table, share = tables[table_no], size.n_rows / all_rows
         wanted = max(
-            tables[table_no].n_bytes / options.source_bytes_per_file,
+            max(table.n_bytes, _held_bytes(table, size.n_rows)) / options.source_bytes_per_file,
             size.n_rows / _MAX_ROWS_PER_FILE,
             min(cores * share, size.n_rows / MIN_ROWS_PER_FILE),
             2 * share,
         )
         n_files[table_no] = math.ceil(min(wanted, size.n_rows / options.chunk_size, MAX_SLICES))
     return n_files
+
+
+def _held_bytes(table: TableSnapshot, n_rows: int) -> int:
+    """Roughly the memory for writing rows, which a task holds twice: in its sort and its window."""
+    return 2 * n_rows * (_ROW_OVERHEAD_BYTES + _LITERAL_BYTES * len(table.columns))

@@ -35,7 +35,8 @@ class DumpOptions:
         add_drop_table: Put ``DROP TABLE IF EXISTS`` before each ``CREATE TABLE``.
         use_database: Write ``USE`` statements. Without them the dump loads into any database.
         replace_rows: Write ``REPLACE`` statements, whose rows overwrite those with the same key.
-        source_bytes_per_file: How much of the source's Parquet goes into one data file.
+        source_bytes_per_file: How much of the source goes into one data file, and so into one task.
+            Rows count with their size in Parquet, or their estimated size in memory if it is more.
         files_per_commit: The most data files that one Spark job writes. Every such job scans its
             tables. A stopped job loses only its unfinished files, however many it had.
     """

@@ -26,6 +26,9 @@ MAX_CHUNK_SIZE = 1_000_000_000
 # The number of the chunk that holds the rows whose value is null.
 NULLS_SEQ = -1
 
+# A task holds its keys twice, in its sort and in its window. So many take about 128 MB there.
+_KEYS_PER_SLICE = 1_000_000
+
 
 def check_chunk_size(chunk_size: int) -> None:
     """Raise :class:`OptionError` for a size that no plan can have."""
@@ -67,7 +70,8 @@ def assign_chunks(
     ``series`` names a column that numbers several stacked tables, each chunked by itself.
     """
     check_chunk_size(chunk_size)
-    return with_rank(rows, key, series).selectExpr(
+    slices = Slices.sample(rows, [series, *key] if series else key, _KEYS_PER_SLICE)
+    return with_rank(rows, key, series, slices).selectExpr(
         "*",
         f"{chunk_of('rank', chunk_size)} AS seq",
         f"{position_of('rank', chunk_size)} AS position",

@@ -42,6 +42,11 @@ def test_tables_of_every_awkward_size_are_planned_together(spark, size):
     assert_rows(counted, [(len(values), len(cut(values, size))) for values in tables])
 
 
+def test_more_keys_are_ranked_by_more_tasks_not_by_larger_ones(spark):
+    assigned = chunks.assign_chunks(spark.range(20_000_000), ["id"], 1000)
+    assert assigned.rdd.getNumPartitions() >= 20
+
+
 def test_keyless_table_is_one_chunk_unless_it_is_empty(spark):
     plan = chunks.plan_tables([(spark.range(0), None), (spark.range(25), None)], 10)
     assert_rows(plan, [(1, 1, "single", None, None, 25, None, None)])

@@ -159,6 +159,20 @@ def test_keyless_table_keeps_its_copies_and_spreads_them_over_files(spark, sourc
     assert max(rows_of(dump.tuples(), "file_name").values()) < 3000
 
 
+@pytest.mark.parametrize("key", ["id", None])
+def test_rows_that_compress_well_do_not_overfill_their_files(spark, source_of, out, key):
+    times = [f"TIMESTAMP_NTZ '2024-01-01 00:00:00' AS time_{n}" for n in range(4)]
+    rows = spark.range(40_000).selectExpr(key or "id % 2 AS id", "string(NULL) AS note", *times)
+    limit = 2**19
+    options = DumpOptions(
+        out, chunk_size=100, keyless_policy="single-chunk", source_bytes_per_file=limit
+    )
+    dump = DumpJob(spark, source_of(rows, key), options).run()
+    assert dump.tables[0].n_bytes < limit
+    assert 2 * max(file.stat().st_size for file in out.glob("db.t-thread*")) < limit
+    assert rows_of(dumped_rows(dump)) == rows_of(rows)
+
+
 def test_keyless_table_of_a_few_copies_can_be_resumed(spark, source_of, out):
     source = source_of(spark.range(9, numPartitions=1).selectExpr("'same' AS s"), key=None)
     options = DumpOptions(out, chunk_size=1, keyless_policy="single-chunk")
