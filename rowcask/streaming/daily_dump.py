Count daily totals while a batch is read back

Symptom: stream_dump listed and read every file it had written twice, and each call for daily totals read the whole dump again.
Evidence: For 1,581,182 payments it read 6,347,982 rows. The second pass over the files took 38 of 93 task CPU seconds, and both passes worked out the file's name anew for every line.
Fix: The read-back that records a file's digest now also counts its rows, key span and CRC-32 sum, naming the file once, and daily totals add these up from the manifest. They show the files as committed; verify() finds later damage. Dumps begun without totals are read as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 980 -> 382 s, shuffle 0.56 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 3.47 -> 2.10 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 4782 -> 893 s, shuffle 3.47 -> 3.47 GB, spill 0.00 -> 0.00 GB, read 21.38 -> 12.85 GB, longest task 35 -> 12 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 932 -> 428 s, shuffle 0.56 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 3.43 -> 2.08 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -4,13 +4,13 @@
 
     shop.payments-definition.sql
     data/batch-.../day=2024-01-31/    the statements that one batch has added to one day
-    manifest/                         lines and a checksum per file, as a stored table
+    manifest/                         lines, a checksum and totals per file, as a stored table
     checkpoint/                       Spark's record of the input that has been consumed
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from rowcask.dump.reader import TUPLE_KEY, tuple_lines, typed_rows
 from rowcask.errors import IncompleteDumpError, IntegrityError, OptionError
@@ -19,6 +19,7 @@ from rowcask.functions.constants import text
 from rowcask.functions.ddl import create_table_sql, definition_template
 from rowcask.functions.literals import tuple_text
 from rowcask.functions.names import quote_name
+from rowcask.functions.parsing import first_token, without_ends
 from rowcask.operators.frames import aggregate
 from rowcask.plans.chunks import DEFAULT_CHUNK_SIZE
 from rowcask.storage.folder import Folder, exact_path, unique_name
@@ -28,7 +29,16 @@ from rowcask.storage.stored_table import StoredTable
 _INPUTS_PER_FILE = 8
 
 # A file's path below ``data``, or the name of the definition file.
-_FILE = r"regexp_extract(_metadata.file_path, '(batch-[^/]*/day=[^/]*/)?[^/]*$', 0)"
+_FILE = r"regexp_extract(path, '(batch-[^/]*/day=[^/]*/)?[^/]*$', 0) AS file"
+_DAY = "try_cast(regexp_extract(file, '/day=([^/]*)/') AS date) AS day"
+_IS_DATA_FILE = "contains(file, '/')"
+
+_TOTALS = (
+    "count(tuple_text) AS n_rows",
+    "min(key) AS min_key",
+    "max(key) AS max_key",
+    "sum(crc32(tuple_text)) AS checksum",
+)
 
 
 class DailyDump:
@@ -65,18 +75,27 @@ class DailyDump:
 
     def tuples(self) -> DataFrame:
         """The ``day`` and ``tuple_text`` of every row in the committed files."""
-        day = "try_cast(regexp_extract(file, '/day=([^/]*)/') AS date) AS day"
-        return tuple_lines(self._read(self._entries()).where("contains(file, '/')"), kept=[day])
+        lines = self._read(self._entries()).selectExpr(_FILE, "value")
+        return tuple_lines(lines.where(_IS_DATA_FILE), kept=[_DAY])
 
     def daily_totals(self) -> DataFrame:
-        """Per ``day`` of a table keyed by its first column: rows, key span and sum of CRC-32."""
+        """Per ``day`` of a table keyed by its first column: rows, key span and sum of CRC-32.
+
+        They are what the files held when they were committed; :meth:`verify` finds later damage.
+        The files are read again only if the manifest has no totals, as in older dumps.
+        """
+        if not self._manifest.properties().get("has_totals"):
+            keyed = self.tuples().selectExpr("*", f"{TUPLE_KEY} AS key")
+            return aggregate(keyed, ["day"], *_TOTALS)
+        # A null key is dumped like any other, but the word NULL fails the cast to a number here.
+        min_key = "coalesce(bigint(IF(n_null_keys > 0, 'NULL', NULL)), min_key)"
         return aggregate(
-            self.tuples().selectExpr("*", f"{TUPLE_KEY} AS key"),
-            ["day"],
-            "count(*) AS n_rows",
-            "min(key) AS min_key",
-            "max(key) AS max_key",
-            "sum(crc32(tuple_text)) AS checksum",
+            self._manifest.read().where(_IS_DATA_FILE),
+            [_DAY],
+            "sum(n_rows) AS n_rows",
+            f"min({min_key}) AS min_key",
+            "max(max_key) AS max_key",
+            "sum(checksum) AS checksum",
         )
 
     def verify(self) -> DataFrame:
@@ -102,7 +121,8 @@ class DailyDump:
         )
         if not self._folder.exists(name):
             self._folder.write_bytes(name, definition.encode())
-        self._commit(name, columns=columns.jsonValue())
+        has_integer_key = isinstance(columns[0].dataType, IntegralType)
+        self._commit(name, columns=columns.jsonValue(), has_totals=has_integer_key)
 
     def _append(self, lines: DataFrame, number: int) -> None:
         name = f"data/{unique_name(f'batch-{number}')}"
@@ -111,10 +131,11 @@ class DailyDump:
 
     def _commit(self, name: str, **properties: object) -> None:
         """Read a new file or folder back and add it to the manifest."""
-        digests, before = _digests(self._read([name])), self._manifest.properties()
+        lines, properties = self._read([name]), {**self._manifest.properties(), **properties}
+        digests = _digests_and_totals(lines) if properties.get("has_totals") else _digests(lines)
         parts = [*self._manifest.parts(), self._manifest.write_part(digests)]
-        entries = [*before.get("entries", []), name]
-        self._manifest.commit(parts, digests.schema, {**before, **properties, "entries": entries})
+        entries = [*properties.get("entries", []), name]
+        self._manifest.commit(parts, digests.schema, {**properties, "entries": entries})
 
     def _entries(self) -> list[str]:
         if not (properties := self._manifest.properties()):
@@ -124,7 +145,7 @@ class DailyDump:
     def _read(self, names: list[str], **options: str) -> DataFrame:
         paths = [exact_path(self._folder.path(name)) for name in names]
         reader = self._spark.read.options(recursiveFileLookup="true", **options)
-        return reader.text(paths, lineSep="\n").selectExpr(f"{_FILE} AS file", "value")
+        return reader.text(paths, lineSep="\n").selectExpr("_metadata.file_path AS path", "value")
 
     def _lines_by_day(self, rows: DataFrame, time_column: str, statement_size: int) -> DataFrame:
         """Each row as a line, with the start and the end of its statement where they fall."""
@@ -148,6 +169,16 @@ class DailyDump:
         return placed.sortWithinPartitions("day", "share", "place").selectExpr("day", line)
 
 
-def _digests(lines: DataFrame) -> DataFrame:
+def _digests(lines: DataFrame, *more: str) -> DataFrame:
+    """Each ``file`` with the ``digest`` of its lines, and ``more`` aggregates over them."""
     checksum = "sum(CAST(xxhash64(value) AS decimal(28, 0)))"
-    return aggregate(lines, ["file"], f"struct(count(*) AS n_lines, {checksum} AS hash) AS digest")
+    digest = f"struct(count(*) AS n_lines, {checksum} AS hash) AS digest"
+    return aggregate(lines, ["path"], digest, *more).selectExpr(_FILE, "*").drop("path")
+
+
+def _digests_and_totals(lines: DataFrame) -> DataFrame:
+    """:func:`_digests` with the totals of each file's tuples, and its ``n_null_keys``."""
+    tuples = f"IF(startswith(value, '('), {without_ends('value', 0, 1)}, NULL) AS tuple_text"
+    key = f"try_cast({first_token('tuple_text')} AS bigint) AS key"
+    keyed = lines.selectExpr("*", tuples).selectExpr("*", key)
+    return _digests(keyed, *_TOTALS, "count(tuple_text) - count(key) AS n_null_keys")

@@ -1,9 +1,10 @@
 """Streaming jobs end in the same state however their input is delivered and interrupted."""
 
+import zlib
 from datetime import date, datetime
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import NumberFormatException, StreamingQueryException
 from pyspark.sql.types import StructType
 
 from rowcask.errors import IntegrityError
@@ -115,6 +116,39 @@ def test_daily_dump_survives_a_repeated_batch_and_is_verified_and_restored(
         dump.restore(StoredTable(spark, tmp_path / "restored"))
 
 
+def test_daily_totals_do_not_read_the_data_files_again(spark, tmp_path, deliver):
+    day = date(2024, 1, 1)
+    first, second = [(7, None, day), (7, None, day), (-2, "", None)], [(3, "a\n(b", day)]
+    dump = DailyDump(spark, f"{tmp_path}/dump", "db", "t")
+    catch_up(dump.follow(deliver("id int, s string, at date", first, [], second), "at"))
+
+    checksum = 2 * zlib.crc32(b"(7,NULL,'2024-01-01')") + zlib.crc32(rb"(3,'a\n(b','2024-01-01')")
+    totals = dump.daily_totals()
+    assert_rows(totals, [(day, 3, 3, 7, checksum), (None, 1, -2, -2, zlib.crc32(b"(-2,'',NULL)"))])
+    assert all("/manifest/" in file for file in totals.inputFiles())
+
+
+@pytest.mark.parametrize(("key_type", "keys"), [("int", [1, None]), ("string", ["a"])])
+def test_key_that_is_no_number_is_dumped_but_has_no_span(spark, tmp_path, deliver, key_type, keys):
+    rows = [(key, date(2024, 1, 1)) for key in keys]
+    dump = DailyDump(spark, f"{tmp_path}/dump", "db", "t")
+    catch_up(dump.follow(deliver(f"id {key_type}, at date", rows), "at"))
+    assert dump.tuples().count() == len(rows)
+    with pytest.raises(NumberFormatException):
+        dump.daily_totals().collect()
+
+
+def test_daily_dump_begun_without_totals_is_continued(spark, tmp_path, deliver):
+    day, dump = date(2024, 1, 1), DailyDump(spark, f"{tmp_path}/dump", "db", "t")
+    catch_up(dump.follow(deliver("id int, at date", [(1, day)]), "at"))
+    manifest = StoredTable(spark, tmp_path / "dump/manifest")
+    properties = {name: it for name, it in manifest.properties().items() if name != "has_totals"}
+    manifest.replace(manifest.read().select("file", "digest"), properties)
+
+    catch_up(dump.follow(deliver("id int, at date", [(2, day)]), "at"))
+    assert_rows(dump.daily_totals().drop("checksum"), [(day, 2, 1, 2)])
+
+
 def test_upserts_are_merged_so_that_parts_stay_few(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(upsert_table, "_PARTS_PER_MERGE", 2)
     table = UpsertTable(spark, tmp_path, ["id"], ["version"])
