@@ -21,7 +21,7 @@ from rowcask.functions.names import quote_name
 from rowcask.parallel import in_parallel
 from rowcask.plans.chunks import plan_tables
 from rowcask.sources.snapshot import TABLES_PER_JOB, Snapshot, Source, TableCount, TableSnapshot
-from rowcask.storage.workspace import WorkingCopy
+from rowcask.storage.workspace import WorkingCopy, disk_cache
 
 _log = logging.getLogger(__name__)
 
@@ -129,15 +129,16 @@ class DumpJob:
 
     def _store_plan(self, tables: Sequence[TableSnapshot]) -> DataFrame:
         stored = self.dump.plan_table
+        with disk_cache() as keep:
 
-        def plan_from(first: int) -> DataFrame:
-            batch = tables[first : first + TABLES_PER_JOB]
-            keyed_rows = [(table.rows(self.spark), table.key) for table in batch]
-            plan = plan_tables(keyed_rows, self.options.chunk_size)
-            return plan.withColumn("table_no", F.expr(f"table_no + {first}"))
+            def plan_from(first: int) -> DataFrame:
+                batch = tables[first : first + TABLES_PER_JOB]
+                keyed_rows = [(table.rows(self.spark), table.key) for table in batch]
+                plan = plan_tables(keyed_rows, self.options.chunk_size, keep)
+                return plan.withColumn("table_no", F.expr(f"table_no + {first}"))
 
-        plans = in_parallel(self.spark, plan_from, range(0, len(tables), TABLES_PER_JOB))
-        parts = in_parallel(self.spark, stored.write_part, plans)
+            plans = in_parallel(self.spark, plan_from, range(0, len(tables), TABLES_PER_JOB))
+            parts = in_parallel(self.spark, stored.write_part, plans)
         stored.commit(parts, plans[0].schema)
         return stored.read_parts(parts, plans[0].schema)
 

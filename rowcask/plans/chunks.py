@@ -7,7 +7,7 @@ chunk has the kind ``last`` and no upper bound. A table without a key is one ``s
 All borders come from one distributed rank of the key column, not from a search per chunk.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -103,9 +103,16 @@ def chunk_ranges(assigned: DataFrame, chunk_size: int) -> DataFrame:
     )
 
 
-def plan_tables(tables: Sequence[tuple[DataFrame, str | None]], chunk_size: int) -> DataFrame:
+def plan_tables(
+    tables: Sequence[tuple[DataFrame, str | None]],
+    chunk_size: int,
+    keep: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Plan several tables, each given with its unique key or None, in one shuffle of their keys.
 
+    The keys are sampled, counted and ranked in three passes. With ``keep``, which comes from
+    :func:`rowcask.storage.workspace.disk_cache`, those share one scan of the tables.
+
     Returns:
         One row per chunk: ``table_no`` (the index in ``tables``), ``seq``, ``kind``, the inclusive
         bounds ``lo`` and ``hi``, ``n_rows``, ``min_key`` and ``max_key``. Keys are ordinals. The
@@ -121,7 +128,8 @@ def plan_tables(tables: Sequence[tuple[DataFrame, str | None]], chunk_size: int)
         else:
             keyed.append(rows.selectExpr(table_no, f"{key_ordinal(rows, key)} AS key"))
     if keyed:
-        assigned = assign_chunks(union_all(keyed), ["key"], chunk_size, series="table_no")
+        keys = keep(union_all(keyed)) if keep else union_all(keyed)
+        assigned = assign_chunks(keys, ["key"], chunk_size, series="table_no")
         plans.append(chunk_ranges(assigned, chunk_size))
     if keyless:
         plans.append(_single_chunks(union_all(keyless)))

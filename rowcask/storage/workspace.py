@@ -1,8 +1,11 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import os
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from typing import Any
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,6 +61,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(exact_path(path))
 
 
+@contextmanager
+def disk_cache() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a function that keeps rows on the executors' own disks until the block ends.
+
+    Unlike :func:`materialize` this keeps the lineage, so what an executor loses is computed again.
+    """
+    with ExitStack() as kept:
+
+        def keep(rows: DataFrame) -> DataFrame:
+            kept.callback(rows.unpersist)
+            return rows.persist(StorageLevel.DISK_ONLY)
+
+        yield keep
+
+
 def observed(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, Observation]:
     """Have the first job that runs ``rows`` compute the named aggregates on the way."""
     observation = Observation()

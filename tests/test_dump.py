@@ -6,6 +6,7 @@ import random
 import sqlite3
 import time
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -17,6 +18,7 @@ from rowcask.dump import job
 from rowcask.dump.chunk_text import render_chunks
 from rowcask.dump.incremental import dump_increment, high_water_marks
 from rowcask.errors import IncompleteDumpError, IntegrityError, KeylessTableError, OptionError
+from rowcask.operators.slices import Slices
 from rowcask.restore.database import apply_increment, read_dumped_table, restore_dump
 from rowcask.storage.folder import Folder
 from tests.support import assert_rows, frame, rows_of
@@ -235,6 +237,28 @@ def test_declared_key_that_is_null_or_repeats_fails_before_any_row(spark, source
     assert not list(out.glob("*.sql"))
 
 
+def test_planning_reads_the_source_once(spark, source_of, out, tmp_path, monkeypatch):
+    source, sample = source_of(spark.range(25)), Slices.sample
+
+    def sample_then_hide_source(*arguments):
+        slices = sample(*arguments)
+        (tmp_path / "source").rename(tmp_path / "hidden")
+        return slices
+
+    monkeypatch.setattr(Slices, "sample", sample_then_hide_source)
+    plan = DumpJob(spark, source, DumpOptions(out, chunk_size=10)).dump.plan_table.read()
+    assert_rows(plan, [(0, 0, 10), (1, 11, 20), (2, 21, 24)], "seq", "min_key", "max_key")
+
+
+@pytest.mark.parametrize("ids", [[], [1, 2, 3], [1, None, 3], [1, 2, 2, 3]])
+def test_planning_releases_its_keys_whether_or_not_they_are_valid(spark, source_of, out, ids):
+    source, cached = source_of(frame(spark, zip(ids), "id int")), spark._jsc.getPersistentRDDs()
+    is_valid = len(set(ids) - {None}) == len(ids)
+    with nullcontext() if is_valid else pytest.raises(IntegrityError, match="null or repeats"):
+        DumpJob(spark, source, DumpOptions(out, chunk_size=1))
+    assert set(spark._jsc.getPersistentRDDs()) <= set(cached)
+
+
 def test_folder_of_another_backup_is_left_alone(spark, source_of, out):
     out.mkdir()
     (out / "db.t-thread0.sql").write_text("(1);\n")
